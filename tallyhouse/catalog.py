@@ -11,6 +11,14 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     "sales.queries",
     "customers.queries",
+    "salary.queries",
+    "streaming.queries",
+    "recipes.loading",
+    "recipes.filtering",
+    "recipes.joining",
+    "recipes.aggregating",
+    "recipes.ordering",
+    "recipes.converting",
 )
 
 

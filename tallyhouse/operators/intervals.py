@@ -21,7 +21,7 @@ def gaps_between(numbers: Column) -> Column:
     after_each = F.transform(
         numbers,
         lambda number, index: F.struct(
-            (number + 1).alias("first"), (F.get(numbers, index + 1) - 1).alias("last")
+            F.try_add(number, F.lit(1)).alias("first"), (F.get(numbers, index + 1) - 1).alias("last")
         ),
     )
     return F.filter(after_each, lambda gap: gap["first"] <= gap["last"])
@@ -53,7 +53,7 @@ def missing_ranges(points: DataFrame, keys: Sequence[str], point: str) -> DataFr
     next_start = F.lead("start").over(Window.partitionBy(*keys).orderBy("start"))
     across = (
         blocks.select(*keys, F.array_min("points").alias("start"), F.array_max("points").alias("end"))
-        .select(*keys, (F.col("end") + 1).alias("first"), (next_start - 1).alias("last"))
+        .select(*keys, F.try_add("end", F.lit(1)).alias("first"), (next_start - 1).alias("last"))
         .where(F.col("first") <= F.col("last"))
     )
     return inside.unionByName(across)

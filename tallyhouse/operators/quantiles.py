@@ -75,7 +75,7 @@ def exact_quantiles(
     weight: str | None = None,
     resolutions: Sequence[int] = FOR_AMOUNTS,
 ) -> DataFrame:
-    """Named quantiles per group, interpolated linearly at position ``share * (n - 1)``.
+    """Per group, its ``value_count`` n and named quantiles, interpolated at position ``share * (n - 1)``.
 
     Decimal values give exact decimal quantiles. Groups without a value are absent.
     """
@@ -93,7 +93,7 @@ def exact_quantiles(
         return (below + (above - below) * (position(F.col("value_count"), shares[name]) % 1)).alias(name)
 
     found = order_statistics(rows, keys, value, neighbours, weight=weight, resolutions=resolutions)
-    return found.select(*keys, *map(interpolated, shares))
+    return found.select(*keys, "value_count", *map(interpolated, shares))
 
 
 def approximate_quantiles(

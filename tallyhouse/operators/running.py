@@ -51,3 +51,12 @@ def with_range_band(rows: DataFrame, order: Sequence[Column], band: str) -> Data
     make every reader see the same ones.
     """
     return materialize(rows.repartitionByRange(*order).withColumn(band, F.spark_partition_id()))
+
+
+def with_rank(rows: DataFrame, measure: str, rank: str) -> DataFrame:
+    """Add every row's rank among all rows, highest measure first and null before all; ties leave gaps."""
+    order = [F.desc_nulls_first(measure)]
+    levels = with_range_band(rows.groupBy(measure).agg(F.count("*").alias("_tied")), order, "_band")
+    counted = with_running_totals(levels, [], ["_band"], order, {"_rows": F.col("_tied")})
+    ranks = counted.select(measure, (F.col("_rows_through") - F.col("_tied") + 1).alias(rank))
+    return join_groups(rows, ranks, [measure])

@@ -50,10 +50,14 @@ class Calendar:
         return len(self.weeks) - 1
 
     def days(self) -> DataFrame:
-        """The dimension plus ``reported`` and ``week_no``, that of the first reported week from the day's on."""
-        labels, own = self._labels(), F.col("year_week")
-        earlier = F.filter(labels, lambda label: label < own)
-        return self.dates.withColumns({"week_no": F.size(earlier), "reported": F.array_contains(labels, own)})
+        """The dimension plus each day's ``week_no``, and whether its week is ``reported``."""
+        own = F.col("year_week")
+        reported = F.array_contains(self._labels(), own)
+        return self.dates.withColumns({"week_no": self.number(own), "reported": reported})
+
+    def number(self, label: Column) -> Column:
+        """The number of a week or, if it is not reported, of the next one that is or would be."""
+        return F.size(F.filter(self._labels(), lambda other: other < label))
 
     def label(self, week_no: Column | str) -> Column:
         """The label of a reported week's number; null for any other number."""

@@ -1,0 +1 @@
+{{salary/salary_table_replace}}

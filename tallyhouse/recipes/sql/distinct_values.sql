@@ -1,0 +1 @@
+SELECT DISTINCT article, unit_price FROM bakery_sales

@@ -1,0 +1 @@
+SELECT * FROM fact_conversions WHERE order_number IS NULL

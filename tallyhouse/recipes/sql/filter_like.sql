@@ -1,0 +1 @@
+SELECT * FROM bakery_sales WHERE article LIKE '%BAGUETTE%'

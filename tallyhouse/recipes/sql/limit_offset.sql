@@ -1,0 +1 @@
+SELECT * FROM fact_conversions ORDER BY conversion_id LIMIT 100 OFFSET 100

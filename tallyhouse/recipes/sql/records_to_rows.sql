@@ -1,0 +1,4 @@
+SELECT element ->> '_id' AS "_id", sector AS "Sector", last_name AS "Last Name", first_name AS "First Name",
+       salary AS "Salary", benefits AS "Benefits", employer AS "Employer", job_title AS "Job title",
+       pay_year AS "Year"
+FROM ({{salary/elements}})

@@ -1,0 +1 @@
+SELECT record_id, salary, benefits, pay_year FROM ({{salary/typed_rows}})

@@ -10,12 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize, runs_in_one_process
 from tallyhouse.sources.schemas import conform
 
-# The environment variable that supplies each connection property.
+# The environment variables that supply the address and each connection property.
+URL_VARIABLE = "TALLYHOUSE_DB_URL"
 CREDENTIAL_VARIABLES = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB_PASSWORD"}
 
+_IN_PROCESS_URL = "jdbc:derby:memory:tallyhouse;create=true"
 _ROW_ID = "staged_row_id"
 
 
@@ -34,6 +36,15 @@ class Database:
         variables = CREDENTIAL_VARIABLES.items()
         return cls(url, {key: os.environ[name] for key, name in variables if name in os.environ}, **settings)
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Database":
+        """The database that the environment names or else, in local mode only, one inside this process."""
+        if url := os.environ.get(URL_VARIABLE):
+            return cls.from_environment(url)
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"set {URL_VARIABLE} to a database that all executors can reach")
+        return cls(_IN_PROCESS_URL, connections=1)
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel over ranges of the integer column ``split_by`` if one is named."""
         reader = spark.read.format("jdbc").options(

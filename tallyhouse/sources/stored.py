@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.files import Folder
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _SLICE = "slice"
 _DEFAULT_SLICE = "default"
 
@@ -44,7 +46,12 @@ def key_block(key: str, block_size: int = 1 << 20, slices: int = 4096) -> Column
     return F.pmod(F.floor(F.col(key) / block_size), F.lit(slices))
 
 
-def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+def month_of(timestamp: Column | str) -> Column:
+    """A slicing by calendar month, each named by its first day."""
+    return F.trunc(timestamp, "month")
+
+
+def summed_by(*keys: str) -> Combine:
     """The way to merge additive totals: one row per key, with every other column summed."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -102,20 +109,18 @@ class StoredTable:
         """Add the rows."""
         self._commit(rows, progress, keeps=lambda name: True)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: dict | None = None
-    ) -> set[str] | None:
+    def merge(self, changes: DataFrame, combine: Combine, progress: dict | None = None) -> None:
         """Rewrite the slices in which the changes lie as ``combine(their rows and the changes)``.
 
-        Returns those slices, or None if the table was new and so all of it was written.
+        The changes may lack columns that ``combine`` derives.
         """
         if not self.exists():
             self.replace(combine(changes), progress)
-            return None
+            return
         changes = materialize(changes)
         touched = self.slices_of(changes)
-        self.replace_slices(touched, combine(self.read(touched).unionByName(changes)), progress)
-        return touched
+        both = self.read(touched).unionByName(changes, allowMissingColumns=True)
+        self.replace_slices(touched, combine(both), progress)
 
     def slices_of(self, rows: DataFrame) -> set[str]:
         """The slices to which the rows belong."""
