@@ -63,7 +63,7 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     """Show the first rows of a stored table, or list the folders that it no longer needs."""
     table = StoredTable(spark, args.table)
     if args.unused:
-        print(*table.unused_folders(), sep="\n")
+        print(*table.unused_paths(), sep="\n")
     else:
         table.read().show()
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.customers.star import Star
-from tallyhouse.customers.weekly_view import SORT_COLUMNS, customer_360, weeks_of_customers
-from tallyhouse.functions.numbers import MONEY
+from tallyhouse.customers.weekly_view import in_table_order, stretches, weekly_rows
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.intervals import expand_range
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import first_per_key
@@ -17,7 +17,7 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.sources.loads import LoadWindow
 from tallyhouse.sources.schemas import check_schema
-from tallyhouse.sources.stored import StoredTable, key_block
+from tallyhouse.sources.stored import KEYS_PER_SLICE, StoredTable, key_block
 
 # Among an order's rows that arrived at the same time, the least in these columns is current.
 _ORDER_TIE_BREAKERS = (
@@ -32,106 +32,108 @@ _ORDER_TIE_BREAKERS = (
 _WEEK_ROW_KEY = ["customer_id", "order_week", "week_counter"]
 
 
-def upsert_orders(load: DataFrame, location: str) -> DataFrame:
+def upsert_orders(load: DataFrame, location: str, keys_per_slice: int = KEYS_PER_SLICE) -> DataFrame:
     """Merge a load of order rows into a table with one current row per order, and return the table.
 
     The row that arrived last wins whole, so loads may come in any order or twice. Feeding the
     lifecycle table from here keeps resent and corrected orders from being counted again.
     """
     newest_first = [F.desc("loaded_at"), *map(F.asc_nulls_last, _ORDER_TIE_BREAKERS)]
-    table = StoredTable(load.sparkSession, location, slice_by=key_block("order_number"))
-    table.merge(
-        check_schema(load, "fact_orders"), lambda rows: first_per_key(rows, ["order_number"], newest_first)
-    )
+    table = StoredTable(load.sparkSession, location, slice_by=key_block("order_number", keys_per_slice))
+    table.merge(check_schema(load, "fact_orders"), lambda rows: first_per_key(rows, ["order_number"], newest_first))
     return table.read()
 
 
 def build_customer_360(star: Star, location: str, as_of: date | None = None) -> DataFrame:
-    """Replace the stored lifecycle table, whose files are in sort order, and return its rows sorted."""
-    table = StoredTable(star.orders.sparkSession, location)
-    table.replace(customer_360(star.checked(), as_of))
-    return table.read().orderBy(*map(F.asc_nulls_last, SORT_COLUMNS))
+    """Replace the stored lifecycle table, whose files are in sort order, and return its rows in that order.
+
+    Spark reads files in no fixed order. Instead of sorting the whole table again, the result expands
+    the same checkpoint of sorted stretches from which the table was written.
+    """
+    star = star.checked()
+    calendar = Calendar.until(star.dates, as_of)
+    rows = weekly_rows(materialize(in_table_order(stretches(star, calendar))), calendar)
+    StoredTable(rows.sparkSession, location).replace(rows)
+    return rows
 
 
 def refresh_customer_360(
     star: Star, location: str, as_of: date | None = None, until: datetime | None = None
 ) -> DataFrame:
-    """Bring a lifecycle table that is split by week up to a cut-off and to the facts loaded before ``until``.
-
-    The first run builds the table. Later runs recompute only the customers whom new facts or new
-    weeks affect, carry the others forward through the new weeks, and rewrite only weeks that
-    differ. Changes to existing dimension rows are not looked for and need a new table.
+    """Bring a stored lifecycle table up to a cut-off and to the facts loaded before ``until``, and return it.
 
-    Returns the table with ``changed`` marking the rows that the latest effective run wrote anew.
+    The first run builds the table. Later runs recompute only the customers whom new facts affect,
+    from the first week that those facts can alter, and carry the others through the new weeks.
+    ``changed`` marks the rows that the table did not hold before the last run that had work to do.
+    Changes to existing dimension rows are not looked for and need a new table.
     """
     star, as_of = star.checked(), as_of or date.today()
-    table = StoredTable(star.orders.sparkSession, location, slice_by=F.col("order_week"))
+    table = StoredTable(star.orders.sparkSession, location)
     reached = table.progress()
     window = LoadWindow.after(reached, until, star.orders, star.conversions)
     if not window.is_empty or reached["as_of"] != as_of.isoformat():
-        revision = reached.get("revision", 0) + 1
-        progress = {**window.progress(), "as_of": as_of.isoformat(), "revision": revision}
-        known = replace(
-            star, orders=window.known_rows(star.orders), conversions=window.known_rows(star.conversions)
-        )
+        known = replace(star, orders=window.known_rows(star.orders), conversions=window.known_rows(star.conversions))
         calendar = Calendar.until(star.dates, as_of)
         if reached:
             previous = Calendar.until(star.dates, date.fromisoformat(reached["as_of"]))
-            _apply_changes(table, known, window, previous, calendar, progress)
+            rows = _merged_rows(table.read(), known, window, previous, calendar)
         else:
-            rows = weeks_of_customers(known, calendar)
-            table.replace(rows.withColumn("revision", F.lit(revision)), progress)
-    is_latest = F.col("revision") == table.progress()["revision"]
-    return table.read().withColumn("changed", is_latest).drop("revision")
+            rows = weekly_rows(stretches(known, calendar), calendar, "repeats").withColumn("changed", F.lit(True))
+        table.replace(rows, {**window.progress(), "as_of": as_of.isoformat()})
+    return table.read().drop("repeats")
 
 
-def _apply_changes(
-    table: StoredTable, star: Star, window: LoadWindow, previous: Calendar, calendar: Calendar, progress: dict
-) -> None:
-    affected = broadcast_if_small(materialize(_affected_customers(star, window, previous, calendar)))
-    stored = table.read().drop("revision").join(affected, "customer_id", "semi")
-    differences = materialize(_differences(stored, weeks_of_customers(star, calendar, affected)))
-    last_rows = table.read(previous.weeks[-1:]).drop("revision").join(affected, "customer_id", "anti")
+def _merged_rows(
+    stored: DataFrame, star: Star, window: LoadWindow, previous: Calendar, calendar: Calendar
+) -> DataFrame:
+    """The stored rows that still hold, their idle continuations, and recomputed rows in place of the rest.
 
-    added = differences.where(F.col("sign") > 0).drop("sign")
-    added = added.unionByName(_carried_forward(last_rows, previous, calendar))
-    removed = broadcast_if_small(differences.where(F.col("sign") < 0).select(*_WEEK_ROW_KEY))
-    weeks = table.slices_of(differences) | (set(calendar.weeks) - set(previous.weeks))
-    kept = table.read(weeks).join(removed, _WEEK_ROW_KEY, "anti")
-    rows = added.withColumn("revision", F.lit(progress["revision"])).unionByName(kept)
-    table.replace_slices(weeks, rows, progress)
+    A new conversion alters every week of the term before it, so some row changes in nearly every
+    file, however the table is split. It is therefore rewritten in one pass rather than by slices.
+    """
+    affected = broadcast_if_small(materialize(_affected_customers(star, window, previous, calendar)))
+    since_no = F.col("since_no")
+    is_outdated = since_no.isNotNull() & ((since_no == 0) | (F.col("order_week") >= calendar.label(since_no)))
+    stored = stored.drop("changed").join(affected, "customer_id", "left")
+
+    recomputed = weekly_rows(stretches(star, calendar, affected), calendar, "repeats")
+    content = F.struct(*recomputed.drop("repeats", *_WEEK_ROW_KEY).columns)
+    outdated = stored.where(is_outdated).select(*_WEEK_ROW_KEY, content.alias("before"))
+    recomputed = recomputed.join(outdated, _WEEK_ROW_KEY, "left").select(
+        *recomputed.columns, (~content.eqNullSafe(F.col("before"))).alias("changed")
+    )
+    return recomputed.unionByName(_carried_forward(stored.where(~is_outdated), previous, calendar))
 
 
 def _affected_customers(star: Star, window: LoadWindow, previous: Calendar, calendar: Calendar) -> DataFrame:
-    """The customers whose rows can differ from their stored ones followed by idle weeks."""
+    """Rows ``(customer_id, since_no)``: whose rows can differ from the stored ones and idle weeks, from when."""
+    from_the_start = F.lit(0).alias("week_no")
     if calendar.weeks[: len(previous.weeks)] != previous.weeks:
-        return star.customers.select("customer_id").distinct()
-    in_new_week = F.col("week_no").between(previous.last_week_no + 1, calendar.last_week_no)
-    is_news = window.contains() | in_new_week
-    conversions = star.resolved_conversions(calendar)
-    new_numbers = window.new_rows(star.orders).select("order_number").distinct()
-    ordered = star.resolved_orders(calendar).where(F.col("reported") & is_news).select("customer_id")
-    converted = conversions.where(is_news).select("customer_id")
-    got_first_order = join_groups(conversions, new_numbers, ["order_number"], "semi").select("customer_id")
-    return ordered.union(converted).union(got_first_order).distinct()
-
-
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows found on one side only, with ``sign`` -1 if that is ``before`` and 1 if it is ``after``."""
-    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-    return signed.groupBy(*after.columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
-
-
-def _carried_forward(last_rows: DataFrame, previous: Calendar, calendar: Calendar) -> DataFrame:
-    """Idle rows for the new weeks, continuing from the rows of the last stored week."""
-    repeats = last_rows.groupBy("customer_id").agg(F.count("*").alias("repeats"))
-    new_weeks = calendar.last_week_no - previous.last_week_no
-    rows = expand_range(join_groups(last_rows, repeats, ["customer_id"]), F.lit(1), F.lit(new_weeks), "ahead")
-    idle_week = {
-        "week_counter": (F.col("week_counter") + F.col("ahead") * F.col("repeats")).cast("int"),
-        "order_week": calendar.label(F.col("ahead") + previous.last_week_no),
-        "grand_total": F.lit(None).cast(MONEY),
-        "total_discount": F.lit(None).cast(MONEY),
-        "total_paid": F.lit(0).cast(MONEY),
+        news = star.customers.select("customer_id", from_the_start)
+    else:
+        is_news = window.contains() | F.col("week_no").between(previous.last_week_no + 1, calendar.last_week_no)
+        conversions = star.resolved_conversions(calendar)
+        new_numbers = window.new_rows(star.orders).select("order_number").distinct()
+        got_first_order = join_groups(conversions, new_numbers, ["order_number"], "semi")
+        ordered = star.resolved_orders(calendar).where(F.col("reported") & is_news).select("customer_id", "week_no")
+        news = ordered.union(conversions.where(is_news).union(got_first_order).select("customer_id", from_the_start))
+    first_new_week = F.lit(previous.last_week_no + 1)
+    return news.groupBy("customer_id").agg(F.least(F.min("week_no"), first_new_week).alias("since_no"))
+
+
+def _carried_forward(kept: DataFrame, previous: Calendar, calendar: Calendar) -> DataFrame:
+    """The kept rows, with those of an unaffected customer's last week continued as idle weeks."""
+    continues = F.col("since_no").isNull() & F.col("order_week").isin(*previous.weeks[-1:])
+    new_weeks = F.when(continues, calendar.last_week_no - previous.last_week_no).otherwise(0)
+    ahead = F.col("ahead")
+    is_stored = ahead == 0
+    new_label = calendar.label(ahead + previous.last_week_no)
+    week = {
+        "week_counter": (F.col("week_counter") + ahead * F.col("repeats")).cast("int"),
+        "order_week": F.when(is_stored, F.col("order_week")).otherwise(new_label),
+        "grand_total": F.when(is_stored, F.col("grand_total")),
+        "total_discount": F.when(is_stored, F.col("total_discount")),
+        "total_paid": or_zero(F.when(is_stored, F.col("total_paid"))),
+        "changed": ~is_stored,
     }
-    return rows.withColumns(idle_week).drop("repeats", "ahead")
+    return expand_range(kept, F.lit(0), new_weeks, "ahead").withColumns(week).drop("since_no", "ahead")

@@ -17,12 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.customers.lifecycle import (
-    FIRST_ORDER_COLUMNS,
-    first_orders,
-    order_totals,
-    sequence_conversions,
-)
+from tallyhouse.customers.lifecycle import FIRST_ORDER_COLUMNS, first_orders, order_totals, sequence_conversions
 from tallyhouse.customers.star import Star
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.intervals import expand_range
@@ -44,7 +39,6 @@ _TERM_COLUMNS = (
     *FIRST_ORDER_COLUMNS,
 )
 _RUNNING_COLUMNS = ("cum_revenue", "cum_revenue_lifetime", "loyalty", "loyalty_lifetime")
-SORT_COLUMNS = ("customer_id", "conversion_date", "order_week")
 
 # Equal first-order rows are counted, not listed. One row stands for at most this many of them.
 _REPEATS_PER_ROW = 1024
@@ -57,36 +51,62 @@ def customer_360(star: Star, as_of: date | None = None) -> DataFrame:
     date, and their ``_lifetime`` twins do not. All four are null until there is something to count.
     """
     calendar = Calendar.until(star.dates, as_of)
-    order = ["customer_id", F.asc_nulls_last("conversion_date"), "from_week_no", "first_repeat"]
-    return _weeks(_described_stretches(star, star, calendar).orderBy(*order), calendar)
+    return weekly_rows(in_table_order(stretches(star, calendar)), calendar)
+
 
+def stretches(star: Star, calendar: Calendar, wanted: DataFrame | None = None) -> DataFrame:
+    """The table in compact form: stretches with their terms' columns, cut so that sorting them sorts their weeks.
 
-def weeks_of_customers(star: Star, calendar: Calendar, customer_ids: DataFrame | None = None) -> DataFrame:
-    """The table's rows in no particular order, for all customers or only for the given ones."""
+    ``wanted`` has rows ``(customer_id, since_no)`` and narrows the result to those customers, each
+    from that week on.
+    """
     chosen = star
-    if customer_ids is not None:
-        chosen = replace(star, customers=star.customers.join(customer_ids, "customer_id", "semi"))
-    return _weeks(_described_stretches(star, chosen, calendar), calendar)
+    if wanted is not None:
+        chosen = replace(star, customers=star.customers.join(wanted, "customer_id", "semi"))
+        # A first order may be anyone's, so it is looked up among the orders of all customers.
+        star = replace(star, conversions=chosen.with_customer(star.conversions))
+    terms = _terms(chosen, _numbered_first_orders(star), calendar)
+    terms = materialize(terms.withColumn("since_no", F.lit(0)) if wanted is None else terms.join(wanted, "customer_id"))
+    # The repeats of one week must all precede the next week, so repeated stretches become single weeks.
+    step = F.when(F.col("repeats") > 1, 1).otherwise(MAX_WEEKS)
+    return (
+        _running_totals(terms, chosen, calendar)
+        .join(terms, "conversion_id")
+        .where(F.col("end_no") >= F.col("since_no"))
+        .withColumn("from_week_no", F.explode(F.sequence(F.greatest("start_no", "since_no"), "end_no", step)))
+        .withColumn("to_week_no", F.least(F.col("from_week_no") + step - 1, "end_no"))
+    )
 
 
-def _described_stretches(star: Star, chosen: Star, calendar: Calendar) -> DataFrame:
-    """The chosen customers' stretches with their terms' columns, cut so that sorting them sorts their weeks.
+def in_table_order(compact: DataFrame) -> DataFrame:
+    """Stretches in the order that makes their weeks follow customer, conversion date and week."""
+    return compact.orderBy("customer_id", F.asc_nulls_last("conversion_date"), "from_week_no", "first_repeat")
 
-    The repeats of one week must all precede the next week, so repeated stretches are cut into single
-    weeks. A first order may be anyone's, and is looked up in the whole star.
-    """
-    terms = materialize(_terms(chosen, _numbered_first_orders(star), calendar))
-    stretches = _stretches(terms, chosen, calendar).join(terms, "conversion_id")
-    step = F.when(F.col("repeats") > 1, 1).otherwise(MAX_WEEKS)
-    pieces = stretches.withColumn("from_week_no", F.explode(F.sequence("start_no", "end_no", step)))
-    return pieces.withColumn("to_week_no", F.least(F.col("from_week_no") + step - 1, "end_no"))
+
+def weekly_rows(compact: DataFrame, calendar: Calendar, *extra: str) -> DataFrame:
+    """Expand stretches in place, which keeps their order. Only a stretch's first week has amounts."""
+    rows = expand_range(compact, F.col("from_week_no"), F.col("to_week_no"), "week_no")
+    rows = expand_range(rows, F.col("first_repeat"), F.col("last_repeat"), "repeat")
+    weeks_in = F.col("week_no") - F.col("start_no")
+    week_counter = F.col("rows_before") + weeks_in * F.col("repeats") + F.col("repeat")
+    amounts = F.when(weeks_in == 0, F.col("amounts"))
+    return rows.select(
+        *_TERM_COLUMNS,
+        week_counter.cast("int").alias("week_counter"),
+        calendar.label("week_no").alias("order_week"),
+        amounts["grand_total"].alias("grand_total"),
+        amounts["total_discount"].alias("total_discount"),
+        or_zero(amounts["total_paid"]).alias("total_paid"),
+        *_RUNNING_COLUMNS,
+        *extra,
+    )
 
 
 def _numbered_first_orders(star: Star) -> DataFrame:
     """First orders, each row standing for numbers ``first_repeat`` to ``last_repeat`` of its order's rows."""
     number, *bands = FIRST_ORDER_COLUMNS[:4]
     by_amounts = [F.asc_nulls_last(name) for name in FIRST_ORDER_COLUMNS[4:]]
-    versions = first_orders(star).groupBy(*FIRST_ORDER_COLUMNS).count()
+    versions = materialize(first_orders(star)).groupBy(*FIRST_ORDER_COLUMNS).count()
     counted = with_running_totals(versions, [number], bands, by_amounts, {"rows": F.col("count")})
     through = F.col("rows_through")
     starts = F.sequence(through - F.col("count") + 1, through, F.lit(_REPEATS_PER_ROW))
@@ -110,64 +130,51 @@ def _terms(star: Star, numbered_first_orders: DataFrame, calendar: Calendar) ->
     )
 
 
-def _stretches(terms: DataFrame, star: Star, calendar: Calendar) -> DataFrame:
-    """One row per stretch, from week ``start_no`` to ``end_no``, with its orders and running totals."""
+def _running_totals(terms: DataFrame, star: Star, calendar: Calendar) -> DataFrame:
+    """One row per stretch, from week ``start_no`` to ``end_no``, with its order ``amounts`` and running totals."""
     term_starts = terms.where(F.col("first_repeat") == 1).select(
         "customer_id",
         F.col("term_start_no").alias("start_no"),
-        "conversion_week",
         F.struct("conversion_id", "conversion_date", "repeats").alias("term"),
     )
     order_weeks = (
         star.resolved_orders(calendar)
         .where("reported")
         .groupBy("customer_id", F.col("week_no").alias("start_no"))
-        .agg(F.lit(1).alias("had_delivery"), *order_totals())
+        .agg(F.lit(1).alias("had_delivery"), F.struct(*order_totals()).alias("amounts"))
     )
     # Within a week the term's start precedes the orders, whose stretch then leaves it an empty one.
-    timeline = Window.partitionBy("customer_id").orderBy("start_no", F.asc_nulls_last("conversion_week"))
-    stretches = (
+    timeline = Window.partitionBy("customer_id").orderBy("start_no", F.asc_nulls_first("had_delivery"))
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    lifetime = timeline.rowsBetween(*so_far)
+    same_date = Window.partitionBy("customer_id", "conversion_date").orderBy("start_no").rowsBetween(*so_far)
+    repeats = F.col("repeats")
+    return (
         order_weeks.unionByName(term_starts, allowMissingColumns=True)
         .withColumns(
             {
-                "term": F.last("term", ignorenulls=True).over(timeline),
+                "term": F.last("term", ignorenulls=True).over(lifetime),
                 "end_no": F.lead("start_no", 1, calendar.last_week_no + 1).over(timeline) - 1,
             }
         )
         .where(F.col("term").isNotNull() & (F.col("start_no") <= F.col("end_no")))
         .select("*", "term.*")
-    )
-    same_date = Window.partitionBy("customer_id", "conversion_date").orderBy("start_no")
-    repeats = F.col("repeats")
-    rows = (F.col("end_no") - F.col("start_no") + 1) * repeats
-    paid, deliveries = F.sum(F.col("total_paid") * repeats), F.sum(F.col("had_delivery") * repeats)
-    return stretches.select(
-        "conversion_id",
-        "start_no",
-        "end_no",
-        "grand_total",
-        "total_discount",
-        "total_paid",
-        paid.over(timeline).alias("cum_revenue_lifetime"),
-        deliveries.over(timeline).alias("loyalty_lifetime"),
-        paid.over(same_date).alias("cum_revenue"),
-        deliveries.over(same_date).alias("loyalty"),
-        (F.sum(rows).over(same_date) - rows).alias("rows_before"),
-    )
-
-
-def _weeks(stretches: DataFrame, calendar: Calendar) -> DataFrame:
-    """Expand stretches in place, which keeps their order. Only a stretch's first week has amounts."""
-    rows = expand_range(stretches, F.col("from_week_no"), F.col("to_week_no"), "week_no")
-    rows = expand_range(rows, F.col("first_repeat"), F.col("last_repeat"), "repeat")
-    weeks_in = F.col("week_no") - F.col("start_no")
-    week_counter = F.col("rows_before") + weeks_in * F.col("repeats") + F.col("repeat")
-    return rows.select(
-        *_TERM_COLUMNS,
-        week_counter.cast("int").alias("week_counter"),
-        calendar.label("week_no").alias("order_week"),
-        F.when(weeks_in == 0, F.col("grand_total")).alias("grand_total"),
-        F.when(weeks_in == 0, F.col("total_discount")).alias("total_discount"),
-        or_zero(F.when(weeks_in == 0, F.col("total_paid"))).alias("total_paid"),
-        *_RUNNING_COLUMNS,
+        .withColumns(
+            {
+                "rows": (F.col("end_no") - F.col("start_no") + 1) * repeats,
+                "paid": F.col("amounts.total_paid") * repeats,
+                "deliveries": F.col("had_delivery") * repeats,
+            }
+        )
+        .select(
+            "conversion_id",
+            "start_no",
+            "end_no",
+            "amounts",
+            F.sum("paid").over(lifetime).alias("cum_revenue_lifetime"),
+            F.sum("deliveries").over(lifetime).alias("loyalty_lifetime"),
+            F.sum("paid").over(same_date).alias("cum_revenue"),
+            F.sum("deliveries").over(same_date).alias("loyalty"),
+            (F.sum("rows").over(same_date) - F.col("rows")).alias("rows_before"),
+        )
     )

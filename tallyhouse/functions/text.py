@@ -41,7 +41,9 @@ def normalize_name(text: Column | str) -> Column:
 def strip_accents(text: Column | str) -> Column:
     """The text without accents, whether they are composed with their letters or follow them."""
     accented, plain = _accent_table()
-    return F.regexp_replace(F.translate(text, accented, plain), r"\p{Mn}", "")
+    stripped = F.regexp_replace(F.translate(text, accented, plain), r"\p{Mn}", "")
+    # Most text is plain ASCII, one byte per character, and needs no look-ups.
+    return F.coalesce(F.when(F.octet_length(text) > F.length(text), stripped), text)
 
 
 @cache

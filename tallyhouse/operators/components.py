@@ -17,17 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component analysis", 2020). In each pass every node merges into its neighbour of least hash,
     with a new hash each time. The graph shrinks by a constant factor even along a chain, so the
     passes are logarithmic in number, and a hub is only ever aggregated or joined, never gathered.
+
+    The first pass takes the least neighbour instead, so stars whose hubs come first need no second.
     """
     edges = materialize(edges.toDF("a", "b"))
     merges = []
     for salt in count():
         ends = F.array("a", "b")
         neighbours = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        least_hash = F.min_by("neighbour", F.struct(F.xxhash64(F.lit(salt), "neighbour"), "neighbour"))
+        chosen = F.min_by("neighbour", F.xxhash64(F.lit(salt), "neighbour")) if salt else F.min("neighbour")
         merge = materialize(
             neighbours.select("node", F.explode("ends").alias("neighbour"))
             .groupBy("node")
-            .agg(least_hash.alias("component"))
+            .agg(chosen.alias("component"))
         )
         merges.append(merge)
         edges = materialize(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.quantiles import FOR_ANY_NUMBERS, order_statistics
+from tallyhouse.operators.quantiles import order_statistics
 
 MAX_SKIPPED_ROWS = 100_000
 
@@ -20,13 +20,7 @@ def page(
         raise ValueError("limit and offset must not be negative")
     if offset <= max_skipped:
         return rows.orderBy(key).offset(offset).limit(limit)
-    start = order_statistics(
-        rows.select(F.col(key).isNotNull().alias("has_key"), key),
-        ["has_key"],
-        key,
-        lambda count: {"key": F.lit(offset + 1)},
-        resolutions=FOR_ANY_NUMBERS,
-    ).first()
+    start = order_statistics(rows.select(key), [], key, lambda count: {"key": F.lit(offset + 1)}).first()
     if start is None:
         return rows.limit(0)
     from_first_key = min(limit, rows.where(F.col(key) <= start.key).count() - offset)

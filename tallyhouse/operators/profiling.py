@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.quantiles import FOR_ANY_NUMBERS, exact_quantiles
+from tallyhouse.operators.quantiles import exact_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -36,10 +36,13 @@ def profile_schema(rows: DataFrame) -> DataFrame:
 
 
 def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact interpolated quartiles of numeric columns."""
+    """Count, mean, sample deviation, extremes and exact interpolated quartiles of numeric columns.
+
+    NaN counts as missing. The rows are read three times and never shuffled.
+    """
 
     def figures(name: str) -> dict[str, Column]:
-        value = _named(name).cast("double")
+        value = _named(name)
         return {
             "value_count": F.count(value),
             "mean": F.avg(value),
@@ -48,10 +51,10 @@ def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "max_value": F.max(value),
         }
 
-    values = _cells(rows, columns, "double")
-    quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES, resolutions=FOR_ANY_NUMBERS)
+    numbers = rows.select(*[F.nanvl(_named(name).cast("double"), F.lit(None)).alias(name) for name in columns])
+    quartiles = exact_quantiles(_cells(numbers, columns), ["column_name"], "value", QUARTILES)
     return (
-        _per_column(rows, columns, figures)
+        _per_column(numbers, columns, figures)
         .join(quartiles.drop("value_count"), "column_name", "left")
         .select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
@@ -59,7 +62,7 @@ def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_categorical(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, distinct count and commonest value (the least on a tie) of text columns."""
-    counts = _cells(rows, columns, "string").groupBy("column_name", "value").count()
+    counts = _cells(rows, columns).groupBy("column_name", "value").count()
     every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     commonest_first = F.when(F.col("count").isNotNull(), F.struct(-F.col("count"), "value"))
     return (
@@ -119,8 +122,7 @@ def _per_column(
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def _cells(rows: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
-    """One row ``(column_name, value)`` per non-null value."""
-    values = [_named(name).cast(data_type).alias(name) for name in columns]
-    cells = rows.select(*values).unpivot([], None, "column_name", "value")
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row ``(column_name, value)`` per non-null value of columns that have the same type."""
+    cells = rows.select(*map(_named, columns)).unpivot([], None, "column_name", "value")
     return cells.where(F.col("value").isNotNull())

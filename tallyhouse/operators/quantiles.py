@@ -2,12 +2,14 @@
 
 Spark's exact ``percentile`` keeps all of a group's distinct values in one task's memory. The exact
 operators here narrow down instead: count the values by band of magnitude, keep only the bands that
-hold a wanted rank, and look inside those.
+hold a wanted rank, and look inside those. They shuffle counts rather than rows, at the price of
+reading their input at least twice, so materialize an input that is costly to compute.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
+from itertools import zip_longest
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +17,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY, magnitude_band
 from tallyhouse.operators.joins import join_groups
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.shaping import broadcast_if_small
 
-# Resolutions of the successive narrowing steps. One step leaves at most 25,000 different amounts
-# in a band around a million. Two leave at most a million different integers around 10^15.
-FOR_AMOUNTS = (1 << 12,)
-FOR_ANY_NUMBERS = (1 << 10, 1 << 30)
+# A band with more values than this is cut finer before one task may sort it.
+MAX_BAND_VALUES = 1_000_000
+
+# The first bands are 1.6% wide, and each further step cuts a band into 4,096.
+_RESOLUTIONS = (1 << 6, 1 << 18, 1 << 30, 1 << 42)
 
 
 def order_statistics(
@@ -29,51 +34,46 @@ def order_statistics(
     ranks: Callable[[Column], Mapping[str, Column]],
     *,
     weight: str | None = None,
-    resolutions: Sequence[int] = FOR_AMOUNTS,
+    max_band_values: int = MAX_BAND_VALUES,
 ) -> DataFrame:
     """The values at chosen ranks of each group, with its ``value_count``. Null values are skipped.
 
     ``ranks`` turns a group's number of values into named ranks, counted from 1 for the least. With
     ``weight``, a row stands for that many values.
     """
-    band_names = [f"_band_{step}" for step in range(len(resolutions))]
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.sum(weight or F.lit(1)).alias("_count"))
-        .withColumns({name: magnitude_band(value, size) for name, size in zip(band_names, resolutions)})
-    )
+    values = rows.where(F.col(value).isNotNull())
     wanted = ranks(F.col("value_count"))
+    # A band or value is placed by the number of its group's values that lie before it.
+    place = [*keys, "value_count", "_before"]
     before, through = F.col("_before"), F.col("_before") + F.col("_count")
-    holds_wanted_rank = reduce(or_, [(before < rank) & (rank <= through) for rank in wanted.values()])
+    tally = F.sum(weight or F.lit(1)).alias("_count"), (F.min(value) < F.max(value)).alias("_varies")
 
-    def narrow(cells: DataFrame, parent: Sequence[str], cell: str) -> DataFrame:
-        in_order = Window.partitionBy(*keys, *parent).orderBy(cell)
+    def banded(rows: DataFrame, resolution: int) -> DataFrame:
+        return rows.withColumn("_band", magnitude_band(value, resolution))
+
+    def holding_wanted_ranks(cells: DataFrame, cell: str) -> DataFrame:
+        in_order = Window.partitionBy(place).orderBy(cell)
         placed = cells.withColumn("_before", before + F.sum("_count").over(in_order) - F.col("_count"))
-        return placed.where(holds_wanted_rank)
-
-    widest = histogram.groupBy(*keys, band_names[0]).agg(F.sum("_count").alias("_count"))
-    group_size = F.sum("_count").over(Window.partitionBy(*keys))
-    kept = narrow(widest.withColumns({"value_count": group_size, "_before": F.lit(0)}), [], band_names[0])
-    for parent, cell in zip(band_names, [*band_names[1:], value]):
-        context = [*keys, parent, "value_count", "_before"]
-        inside = join_groups(histogram, kept.select(*context), [*keys, parent])
-        if cell != value:
-            inside = inside.groupBy(*context, cell).agg(F.sum("_count").alias("_count"))
-        kept = narrow(inside, [parent], cell)
-    return kept.groupBy(*keys, "value_count").agg(
+        return placed.where(reduce(or_, [(before < rank) & (rank <= through) for rank in wanted.values()]))
+
+    bands = banded(values, _RESOLUTIONS[0]).groupBy(*keys, "_band").agg(*tally)
+    bands = bands.withColumns({"value_count": F.sum("_count").over(Window.partitionBy(*keys)), "_before": F.lit(0)})
+    for resolution, finer in zip_longest(_RESOLUTIONS, _RESOLUTIONS[1:]):
+        kept = materialize(holding_wanted_ranks(bands, "_band"))
+        lookup = broadcast_if_small(kept.select(*place, "_band"))
+        inside = join_groups(banded(values, resolution), lookup, [*keys, "_band"])
+        if not finer or kept.where(F.col("_varies") & (F.col("_count") > max_band_values)).isEmpty():
+            break
+        bands = banded(inside, finer).groupBy(*place, "_band").agg(*tally)
+
+    found = holding_wanted_ranks(inside.groupBy(*place, value).agg(*tally), value)
+    return found.groupBy(*keys, "value_count").agg(
         *[F.min(F.when(rank <= through, F.col(value))).alias(name) for name, rank in wanted.items()]
     )
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    shares: Mapping[str, float],
-    *,
-    weight: str | None = None,
-    resolutions: Sequence[int] = FOR_AMOUNTS,
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], *, weight: str | None = None
 ) -> DataFrame:
     """Per group, its ``value_count`` n and named quantiles, interpolated at position ``share * (n - 1)``.
 
@@ -92,7 +92,7 @@ def exact_quantiles(
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
         return (below + (above - below) * (position(F.col("value_count"), shares[name]) % 1)).alias(name)
 
-    found = order_statistics(rows, keys, value, neighbours, weight=weight, resolutions=resolutions)
+    found = order_statistics(rows, keys, value, neighbours, weight=weight)
     return found.select(*keys, "value_count", *map(interpolated, shares))
 
 

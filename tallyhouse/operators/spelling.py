@@ -7,16 +7,22 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.plans.scratch import materialize
 
+# Generated row ids stay below this many bits for up to eight million partitions.
+_ID_BITS = 56
 
-def with_spelling_cluster(rows: DataFrame, text: str) -> DataFrame:
+
+def with_spelling_cluster(rows: DataFrame, text: str, uses: str) -> DataFrame:
     """Add ``cluster``, equal for texts connected by a chain of single insertions, deletions or replacements.
 
     The texts must be distinct and not null. No two are ever compared: each is written out with a
     blank in place of every character and in every gap, and two texts are one slip apart exactly
     when they share such a pattern. All texts of a pattern are linked to one of them, so the work
     is linear in the number of characters however many texts look alike.
+
+    ``uses`` is each text's positive count. It only saves time: slips gather around common spellings.
     """
-    numbered = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+    commonest_first = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2(uses)), _ID_BITS)
+    numbered = materialize(rows.withColumn("node", commonest_first))
     at, skipped = F.col("at"), F.col("skipped")
     around_blank = F.concat(F.substr(text, F.lit(1), at), F.substr(text, at + skipped + 1))
     patterns = (

@@ -50,14 +50,18 @@ class Calendar:
         return len(self.weeks) - 1
 
     def days(self) -> DataFrame:
-        """The dimension plus each day's ``week_no``, and whether its week is ``reported``."""
+        """The dimension plus whether each day's week is ``reported``, and its ``week_no``.
+
+        A week that is not reported has the number of the next one that is or would be.
+        """
         own = F.col("year_week")
-        reported = F.array_contains(self._labels(), own)
-        return self.dates.withColumns({"week_no": self.number(own), "reported": reported})
+        earlier_weeks = F.size(F.filter(self._labels(), lambda other: other < own))
+        number = self.number(own)
+        return self.dates.withColumns({"week_no": F.coalesce(number, earlier_weeks), "reported": number.isNotNull()})
 
     def number(self, label: Column) -> Column:
-        """The number of a week or, if it is not reported, of the next one that is or would be."""
-        return F.size(F.filter(self._labels(), lambda other: other < label))
+        """The number of a reported week's label; null for any other label."""
+        return F.nullif(F.array_position(self._labels(), label).cast("int") - 1, F.lit(-1))
 
     def label(self, week_no: Column | str) -> Column:
         """The label of a reported week's number; null for any other number."""

@@ -5,6 +5,7 @@ Blank text is a missing value and is allowed. Text that is neither blank nor a n
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ _PARSERS = {
 }
 
 
+class _Rule(NamedTuple):
+    column: str
+    violation: str
+    is_broken: Column
+
+
 def parse_numbers(records: DataFrame) -> DataFrame:
     """Parse those of the id, amounts and year that the records hold as text. Bad text gives null."""
     names = _number_texts(records)
@@ -48,40 +55,40 @@ def with_award_percentage(parsed: DataFrame) -> DataFrame:
     It is null for a missing amount, for a zero salary, and where it is too large for its type.
     """
     percentage = rounded_quotient(F.col("benefits") * 100, "salary", 3, half_even=True)
-    return parsed.withColumn("award_percentage", percentage.try_cast(TARGET_TYPES["award_percentage"]))
+    return with_columns_once(parsed, {"award_percentage": percentage.try_cast(TARGET_TYPES["award_percentage"])})
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """The records as the target table takes them, plus their ``raw`` fields and their ``violations``.
+    """The records as the target table takes them, plus their ``raw`` fields and any ``reason`` to refuse them.
 
-    A violation is a ``(column_name, violation, raw_value)``: ``too_long``, ``bad_number`` or ``overflow``.
+    A reason reads like ``job_title: too_long; salary: bad_number`` and is null for a sound record.
     """
-    has_percentage = F.col("benefits").isNotNull() & (F.col("salary") != 0)
-    checks = [
-        *[(name, "too_long", F.length(name) > MAX_TEXT_LENGTH) for name in TEXT_COLUMNS],
-        *[(name, "bad_number", _is_bad_number(name)) for name in _number_texts(records)],
-        ("award_percentage", "overflow", has_percentage & F.col("award_percentage").isNull()),
-    ]
+    findings = [F.when(rule.is_broken, f"{rule.column}: {rule.violation}") for rule in _rules(records)]
+    typed = with_award_percentage(parse_numbers(_with_raw(records)))
+    return with_columns_once(typed, {"reason": F.nullif(F.concat_ws("; ", *findings), F.lit(""))})
 
-    def finding(name: str, violation: str) -> Column:
-        raw_value = F.col("raw")[name] if name in SOURCE_KEYS else F.lit(None).cast("string")
-        labels = F.lit(name).alias("column_name"), F.lit(violation).alias("violation")
-        return F.struct(*labels, raw_value.alias("raw_value"))
 
-    findings = F.array(*[F.when(fails, finding(name, violation)) for name, violation, fails in checks])
-    typed = with_award_percentage(parse_numbers(_with_raw(records)))
-    return with_columns_once(typed, {"violations": F.array_compact(findings)})
+def schema_violations(records: DataFrame) -> DataFrame:
+    """Every value that the target table's types would refuse, once per record and column."""
 
+    def finding(rule: _Rule) -> Column:
+        raw_value = F.col("raw")[rule.column] if rule.column in SOURCE_KEYS else F.lit(None).cast("string")
+        labels = F.lit(rule.column).alias("column_name"), F.lit(rule.violation).alias("violation")
+        return F.when(rule.is_broken, F.struct(*labels, raw_value.alias("raw_value")))
 
-def rejection_reason() -> Column:
-    """A validated record's violations as text such as ``salary: bad_number``; null if it has none."""
-    parts = F.transform("violations", lambda found: F.concat_ws(": ", found.column_name, found.violation))
-    return F.when(F.size("violations") > 0, F.array_join(parts, "; "))
+    findings = F.array_compact(F.array(*map(finding, _rules(records))))
+    refused = validate(records).where(F.col("reason").isNotNull())
+    return refused.select("record_id", F.inline(findings)).distinct()
 
 
-def schema_violations(records: DataFrame) -> DataFrame:
-    """Every value that the target table's types would refuse, once per record and column."""
-    return validate(records).select("record_id", F.inline("violations")).distinct()
+def _rules(records: DataFrame) -> list[_Rule]:
+    """What the target's types demand of raw records, as tests on their parsed values."""
+    has_percentage = F.col("benefits").isNotNull() & (F.col("salary") != 0)
+    return [
+        *[_Rule(name, "too_long", F.length(name) > MAX_TEXT_LENGTH) for name in TEXT_COLUMNS],
+        *[_Rule(name, "bad_number", _is_bad_number(name)) for name in _number_texts(records)],
+        _Rule("award_percentage", "overflow", has_percentage & F.col("award_percentage").isNull()),
+    ]
 
 
 def _number_texts(records: DataFrame) -> list[str]:

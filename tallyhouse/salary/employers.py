@@ -24,7 +24,7 @@ def employer_clusters(records: DataFrame) -> DataFrame:
         .where(F.trim("employer") != "")
     )
     names = texts.groupBy("name").agg(F.sum("record_count").alias("records"))
-    clustered = materialize(with_spelling_cluster(names, "name"))
+    clustered = materialize(with_spelling_cluster(names, "name", "records"))
     clusters = clustered.groupBy("cluster").agg(
         F.min_by("name", F.struct(-F.col("records"), "name")).alias("standard_name"),
         F.count("*").alias("cluster_names"),

@@ -6,7 +6,10 @@ match; namesakes are therefore counted, never compared in pairs. A link is made
 are each other's best candidate, so a history is a chain with at most one record per year.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +17,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import normalize_name, strip_accents
 from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.spelling import with_spelling_cluster
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.salary.employers import employer_clusters
+from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.salary.pay import distinct_records
 
 # People drop off the list in a year in which they earn less than its threshold.
@@ -24,7 +28,6 @@ MAX_YEARS_APART = 3
 MAX_PAY_FACTOR = 1.4
 
 _TEXTS = ("last_name", "first_name", "employer", "job_title")
-_SWEEPS = 2
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,17 @@ class _Rule:
     same: tuple[str, ...]
     loose: bool = False
 
+    def block(self) -> Column:
+        """A hash of the texts that must agree; null if any is unknown. Collisions are far rarer than namesakes."""
+        return F.when(reduce(and_, [F.col(name).isNotNull() for name in self.same]), F.xxhash64(*self.same))
 
-_RULES = (
+
+_STRICT_RULES = (
     _Rule("same_position", ("last_name", "first_name", "employer", "job_title")),
     _Rule("same_employer", ("last_name", "first_name", "employer")),
+)
+_ALL_RULES = (
+    *_STRICT_RULES,
     _Rule("moved_with_title", ("last_name", "first_name", "job_title"), loose=True),
     _Rule("moved", ("last_name", "first_name"), loose=True),
     _Rule("first_name_slip", ("last_name", "employer", "job_title"), loose=True),
@@ -50,13 +60,15 @@ def pay_histories(records: DataFrame) -> DataFrame:
     ``person_id`` is the id of the person's first record, ``history_position`` counts from 1, and
     ``link_rule`` names the evidence. A record without a year is a history of its own.
     """
-    people = materialize(_with_match_keys(records))
-    links = materialize(_best_links(people.withColumns({"has_next": F.lit(False), "has_prior": F.lit(False)})))
-    # Once some namesakes are linked, those left over may be the sole ones of their kind.
-    for _ in range(_SWEEPS - 1):
-        links = materialize(links.unionByName(_best_links(_with_link_flags(people, links))))
-    prior = people.select(F.col("record_id").alias("prior_record_id"), F.col("salary").alias("prior_salary"))
-    linked = links.join(_chain_starts(links), "record_id").join(prior, "prior_record_id")
+    people = materialize(distinct_records(records, *_TEXTS, "pay_year", "salary"))
+    keys = materialize(_match_keys(people))
+    # Most people stay where they are. Linking them first leaves fewer namesakes for the other rules.
+    unlinked = keys.withColumns({"has_next": F.lit(False), "has_prior": F.lit(False)})
+    links = materialize(_best_links(unlinked, _STRICT_RULES, max_years_apart=1))
+    links = links.union(materialize(_best_links(materialize(_loose_ends(keys, links)), _ALL_RULES, MAX_YEARS_APART)))
+
+    prior = keys.select(F.col("record_id").alias("prior_record_id"), F.col("salary").alias("prior_salary"))
+    linked = links.join(prior, "prior_record_id").join(_chain_starts(links), "record_id")
     return people.join(linked, "record_id", "left").select(
         "record_id",
         F.coalesce("first_record_id", "record_id").alias("person_id"),
@@ -70,78 +82,71 @@ def pay_histories(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_match_keys(records: DataFrame) -> DataFrame:
-    """Distinct records with ``keys``: their texts freed of case, spacing, accents and employers' misspellings."""
-    plain = {name: F.nullif(strip_accents(normalize_name(name)), F.lit("")) for name in _TEXTS}
-    people = materialize(
-        distinct_records(records, *_TEXTS, "pay_year", "salary").withColumn(
-            "keys", F.struct(*[key.alias(name) for name, key in plain.items()])
-        )
-    )
-    spellings = employer_clusters(people.select("record_id", "keys.employer"))
-    standard = spellings.select(F.col("employer").alias("spelling"), "standard_name")
-    return (
-        join_groups(people.withColumn("spelling", F.col("keys.employer")), standard, ["spelling"], "left")
-        .withColumn("keys", F.col("keys").withField("employer", F.col("standard_name")))
-        .drop("spelling", "standard_name")
+def _match_keys(people: DataFrame) -> DataFrame:
+    """The records with their texts freed of case, spacing and accents, and the employer as a cluster of spellings."""
+
+    def plain(name: str) -> Column:
+        return F.when(F.trim(name) != "", normalize_name(strip_accents(name)))
+
+    spellings = materialize(people.groupBy("employer").count().withColumn("name", plain("employer")).dropna())
+    names = spellings.groupBy("name").agg(F.sum("count").alias("records"))
+    clusters = spellings.join(with_spelling_cluster(names, "name", "records"), "name").select("employer", "cluster")
+    return join_groups(people, broadcast_if_small(materialize(clusters)), ["employer"], "left").select(
+        "record_id",
+        "pay_year",
+        "salary",
+        F.col("cluster").alias("employer"),
+        *[plain(name).alias(name) for name in _TEXTS if name != "employer"],
     )
 
 
-def _with_link_flags(people: DataFrame, links: DataFrame) -> DataFrame:
+def _loose_ends(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """The records that lack a link in either direction, with ``has_next`` and ``has_prior``."""
     followed = links.select(F.col("prior_record_id").alias("record_id"), F.lit(True).alias("has_next"))
     following = links.select("record_id", F.lit(True).alias("has_prior"))
-    flagged = people.join(followed, "record_id", "left").join(following, "record_id", "left")
-    return flagged.fillna({"has_next": False, "has_prior": False})
-
-
-def _best_links(people: DataFrame) -> DataFrame:
-    """Rows ``(record_id, prior_record_id, link_rule)`` that join free ends which prefer each other."""
+    flagged = keys.join(followed, "record_id", "left").join(following, "record_id", "left")
+    return flagged.fillna({"has_next": False, "has_prior": False}).where(~F.col("has_next") | ~F.col("has_prior"))
+
+
+def _best_links(ends: DataFrame, rules: Sequence[_Rule], max_years_apart: int) -> DataFrame:
+    """Rows ``(record_id, prior_record_id, link_rule)`` that join loose ends which prefer each other."""
+    candidates = _successions(ends, rules).where(F.col("years_apart") <= max_years_apart)
+    if any(loose := [rule.loose for rule in rules]):
+        traits = ends.select("record_id", F.struct("last_name", "first_name", "salary"))
+        candidates = (
+            candidates.join(traits.toDF("prior_record_id", "earlier"), "prior_record_id")
+            .join(traits.toDF("record_id", "later"), "record_id")
+            .where(~F.get(F.lit(loose), "rule_no") | _look_alike(F.col("earlier"), F.col("later")))
+        )
     best_first = ["years_apart", "rule_no", "record_id", "prior_record_id"]
-    candidates = _candidates(people)
     for end in ("record_id", "prior_record_id"):
         place = F.row_number().over(Window.partitionBy(end).orderBy(best_first))
         candidates = candidates.withColumn(f"place_for_{end}", place)
-    link_rule = F.get(F.lit([rule.name for rule in _RULES]), F.col("rule_no")).alias("link_rule")
+    link_rule = F.get(F.lit([rule.name for rule in rules]), "rule_no").alias("link_rule")
     mutual = (F.col("place_for_record_id") == 1) & (F.col("place_for_prior_record_id") == 1)
     return candidates.where(mutual).select("record_id", "prior_record_id", link_rule)
 
 
-def _candidates(people: DataFrame) -> DataFrame:
-    """Plausible links; a record has at most one in each direction per rule."""
-    # A digest of the rule's texts, which is null if any of them is.
-    blocks = [F.unhex(F.md5(F.concat(*[_delimited(f"keys.{n}") for n in rule.same]))) for rule in _RULES]
+def _successions(ends: DataFrame, rules: Sequence[_Rule]) -> DataFrame:
+    """Pairs of records that are alone in successive years of a block: at most one per direction and rule."""
 
     def sole(is_free: Column) -> Column:
         return F.when(F.count_if(is_free) == 1, F.max(F.when(is_free, F.col("record_id"))))
 
-    open_ended, open_started = ~F.col("has_next"), ~F.col("has_prior")
     years = (
-        people.where(F.col("pay_year").isNotNull() & (open_ended | open_started))
-        .select("*", F.posexplode(F.array(*blocks)).alias("rule_no", "block"))
+        ends.where(F.col("pay_year").isNotNull())
+        .select("*", F.posexplode(F.array(*[rule.block() for rule in rules])).alias("rule_no", "block"))
         .where(F.col("block").isNotNull())
         .groupBy("rule_no", "block", "pay_year")
-        .agg(sole(open_ended).alias("ending_id"), sole(open_started).alias("record_id"))
+        .agg(sole(~F.col("has_next")).alias("ending_id"), sole(~F.col("has_prior")).alias("record_id"))
     )
     by_year = Window.partitionBy("rule_no", "block").orderBy("pay_year")
-    successions = years.select(
+    return years.select(
         "rule_no",
         "record_id",
         F.lag("ending_id").over(by_year).alias("prior_record_id"),
         (F.col("pay_year") - F.lag("pay_year").over(by_year)).alias("years_apart"),
-    ).where(F.col("years_apart") <= MAX_YEARS_APART)
-
-    traits = people.select("record_id", F.struct("keys.last_name", "keys.first_name", "salary"))
-    is_loose = F.get(F.lit([rule.loose for rule in _RULES]), F.col("rule_no"))
-    return (
-        successions.join(traits.toDF("record_id", "later"), "record_id")
-        .join(traits.toDF("prior_record_id", "earlier"), "prior_record_id")
-        .where(~is_loose | _look_alike(F.col("earlier"), F.col("later")))
-        .drop("earlier", "later")
-    )
-
-
-def _delimited(text: str) -> Column:
-    return F.concat(F.length(text).cast("string"), F.lit(":"), text)
+    ).dropna()
 
 
 def _look_alike(earlier: Column, later: Column) -> Column:

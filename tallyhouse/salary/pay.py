@@ -10,6 +10,7 @@ from tallyhouse.operators.profiling import QUARTILES
 from tallyhouse.operators.quantiles import approximate_quantiles, exact_quantiles
 from tallyhouse.operators.ranking import top_ranks
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.salary.cleaning import parse_numbers
 from tallyhouse.salary.fields import AMOUNT_COLUMNS
 
@@ -27,21 +28,19 @@ def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
 def sector_summary(records: DataFrame) -> DataFrame:
     """Head count, payroll, and mean, median and 90th-percentile salary by year and sector."""
     group = ["pay_year", "sector"]
-    levels = materialize(
+    paid = materialize(
         distinct_records(records, *group, *AMOUNT_COLUMNS)
         .where(F.col("pay_year").isNotNull() & (F.col("salary") > 0))
-        .groupBy(*group, "salary")
-        .agg(F.count("*").alias("people"), F.sum("benefits").alias("benefits"))
+        .drop("record_id")
     )
-    payroll = money_sum(F.col("salary") * F.col("people"))
-    totals = levels.groupBy(group).agg(
-        F.sum("people").alias("employees"),
-        payroll.alias("total_salary"),
+    totals = paid.groupBy(group).agg(
+        F.count("*").alias("employees"),
+        money_sum("salary").alias("total_salary"),
         or_zero(money_sum("benefits")).alias("total_benefits"),
-        ratio(payroll, F.sum("people")).alias("mean_salary"),
+        ratio(F.sum("salary"), F.count("*")).alias("mean_salary"),
     )
     shares = {"median_salary": 0.5, "p90_salary": 0.9}
-    typical = exact_quantiles(levels, group, "salary", shares, weight="people")
+    typical = exact_quantiles(paid, group, "salary", shares)
     return join_groups(totals, typical.select(*group, *[F.col(name).cast("double") for name in shares]), group)
 
 
@@ -101,10 +100,11 @@ def outliers(records: DataFrame, deviations: int = 6, min_records: int = 10) ->
     medians = exact_quantiles(paid, title, "salary", {"median_salary": 0.5})
     medians = materialize(medians.where(F.col("value_count") >= min_records).drop("value_count"))
     distance = F.abs(F.col("salary") - F.col("median_salary"))
-    compared = join_groups(paid, medians, title).withColumn("distance", distance)
+    compared = join_groups(paid, broadcast_if_small(medians), title).withColumn("distance", distance)
     spreads = exact_quantiles(compared, title, "distance", {"median_deviation": 0.5})
+    spreads = materialize(spreads.where(F.col("median_deviation") > 0))
     return (
-        join_groups(compared, spreads.where(F.col("median_deviation") > 0), title)
+        join_groups(compared, broadcast_if_small(spreads), title)
         .where(F.col("distance") > F.col("median_deviation") * deviations)
         .select("record_id", "job_title", "salary", "median_salary", "median_deviation")
         .withColumns({name: F.col(name).cast("double") for name in ("median_salary", "median_deviation")})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import paging, profiling
-from tallyhouse.plans.scratch import scratch_folder
+from tallyhouse.plans.scratch import materialize, scratch_folder
 from tallyhouse.plans.shaping import spread
 from tallyhouse.salary import benchmark, cleaning, employers, jobs, linkage, pages, pay
 from tallyhouse.salary.fields import AMOUNT_COLUMNS, RAW_TEXT_COLUMNS
@@ -94,7 +94,7 @@ def salary_schema_violations(spark: SparkSession, source: str) -> DataFrame:
 
 def salary_profile_numeric(spark: SparkSession, source: str) -> DataFrame:
     """Exact statistics of the five numeric columns after cleaning."""
-    numbers = _typed(_records(spark, source).select("record_id", *AMOUNT_COLUMNS, "pay_year"))
+    numbers = materialize(_typed(_records(spark, source).select("record_id", *AMOUNT_COLUMNS, "pay_year")))
     return profiling.profile_numeric(numbers, numbers.columns)
 
 

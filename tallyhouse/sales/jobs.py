@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.parallel import concurrently
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sales import reports
-from tallyhouse.sales.lines import MONTH, condense, monthly_totals, timed_lines
+from tallyhouse.sales.lines import MONTH, condense, month_label, monthly_totals, timed_lines
 from tallyhouse.sources.loads import LoadWindow
 from tallyhouse.sources.schemas import check_schema
 from tallyhouse.sources.stored import StoredTable, summed_by
@@ -76,10 +76,10 @@ def refresh_monthly_summary(sales: DataFrame, location: str, until: datetime | N
     totals, so a repeated or restarted run counts nothing twice.
     """
     sales = check_schema(sales, "bakery_sales")
-    table = StoredTable(sales.sparkSession, location, slice_by=F.format_string("%04d-%02d", *MONTH))
+    table = StoredTable(sales.sparkSession, location, slice_by=month_label())
     window = LoadWindow.after(table.progress(), until, sales)
     if not window.is_empty:
         added_lines = F.col("line_count") if table.exists() else F.lit(0)
         changes = monthly_totals(timed_lines(window.new_rows(sales))).withColumn("added_lines", added_lines)
-        table.merge(changes, summed_by("article", *MONTH), window.progress())
+        table.merge(materialize(changes), summed_by("article", *MONTH), window.progress())
     return table.read()

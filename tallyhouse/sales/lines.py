@@ -27,6 +27,11 @@ def sale_month() -> list[Column]:
     return [F.year("sale_datetime").alias("sale_year"), F.month("sale_datetime").alias("sale_month")]
 
 
+def month_label() -> Column:
+    """``sale_year`` and ``sale_month`` as text such as ``2022-08``, which names a slice of a stored table."""
+    return F.format_string("%04d-%02d", *MONTH)
+
+
 def timed_lines(sales: DataFrame) -> DataFrame:
     """The lines that have a sale time."""
     return sales.where(F.col("sale_datetime").isNotNull())

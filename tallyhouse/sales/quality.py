@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.sales.lines import named_lines
 
 _LINE = ("ticket_number", "article", "quantity", "unit_price", "sale_date", "sale_datetime")
@@ -35,11 +37,11 @@ def quality_audit(sales: DataFrame, outlier_factor: int = 10) -> DataFrame:
     A price is an outlier above ``outlier_factor`` times the median of its article's positive prices.
     """
     checks = _checks(outlier_factor)
-    charged = named_lines(sales).where(F.col("unit_price") > 0)
-    medians = exact_quantiles(charged, ["article"], "unit_price", {"median_price": 0.5})
+    prices = materialize(named_lines(sales).where(F.col("unit_price") > 0).groupBy("article", "unit_price").count())
+    medians = materialize(exact_quantiles(prices, ["article"], "unit_price", {"median_price": 0.5}, weight="count"))
     lines = sales.groupBy(*_LINE).agg(F.count("*").alias("copies"))
     tickets = (
-        join_groups(lines, medians, ["article"], "left")
+        join_groups(lines, broadcast_if_small(medians), ["article"], "left")
         .where(reduce(or_, checks.values()))
         .groupBy("ticket_number")
         .agg(*[F.sum(F.when(fails, F.col("copies"))).alias(name) for name, fails in checks.items()])

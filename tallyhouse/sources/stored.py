@@ -8,7 +8,7 @@ folders that make up the table::
     <table>/commits/00000002.json
 
 The note also holds the job's progress, so rows and progress move together. Nothing is ever
-deleted; ``unused_folders`` lists what a retention policy may remove. A table has one writer at a time.
+deleted; ``unused_paths`` lists what a retention policy may remove. A table has one writer at a time.
 """
 
 import json
@@ -21,13 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.files import Folder
 
 Combine = Callable[[DataFrame], DataFrame]
 
+KEYS_PER_SLICE = 1 << 18
+
 _SLICE = "slice"
 _DEFAULT_SLICE = "default"
+# Up to this many slices, every task writes a file to each rather than shuffle the rows once more.
+_FEW_SLICES = 16
 
 
 @dataclass
@@ -38,10 +41,11 @@ class _Commit:
     progress: dict = field(default_factory=dict)
 
 
-def key_block(key: str, block_size: int = 1 << 20, slices: int = 4096) -> Column:
+def key_block(key: str, block_size: int = KEYS_PER_SLICE, slices: int = 4096) -> Column:
     """A slicing that keeps neighbouring keys together, so a load of recent keys touches few slices.
 
-    Blocks wrap around, which bounds the number of slices however the keys are scattered.
+    Blocks wrap around, which bounds the number of slices however the keys are scattered. Old and
+    new keys then share slices, so choose ``block_size`` for the whole range of keys expected.
     """
     return F.pmod(F.floor(F.col(key) / block_size), F.lit(slices))
 
@@ -102,63 +106,74 @@ class StoredTable:
         self._commit(rows, progress, keeps=lambda name: False)
 
     def replace_slices(self, slices: Collection[str], rows: DataFrame, progress: dict | None = None) -> None:
-        """Put the rows in the place of the given slices. The files of other slices stay as they are."""
-        self._commit(rows, progress, keeps=lambda name: name not in slices)
+        """Put the rows, which must lie in the given slices, in their place. Other slices keep their files."""
+        self._commit(rows, progress, keeps=lambda name: name not in slices, within=slices)
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Add the rows."""
         self._commit(rows, progress, keeps=lambda name: True)
 
-    def merge(self, changes: DataFrame, combine: Combine, progress: dict | None = None) -> None:
-        """Rewrite the slices in which the changes lie as ``combine(their rows and the changes)``.
+    def merge(self, changes: DataFrame, combine: Combine, progress: dict | None = None) -> set[str]:
+        """Rewrite the slices in which the changes lie as ``combine(their rows and the changes)``; return them.
 
-        The changes may lack columns that ``combine`` derives.
+        The changes may lack columns that ``combine`` derives. The columns that decide their slice are
+        read twice.
         """
-        if not self.exists():
-            self.replace(combine(changes), progress)
-            return
-        changes = materialize(changes)
         touched = self.slices_of(changes)
-        both = self.read(touched).unionByName(changes, allowMissingColumns=True)
+        both = self.read(touched).unionByName(changes, allowMissingColumns=True) if self.exists() else changes
         self.replace_slices(touched, combine(both), progress)
+        return touched
 
     def slices_of(self, rows: DataFrame) -> set[str]:
         """The slices to which the rows belong."""
+        if self._slice_by is None:
+            return {_DEFAULT_SLICE}
         return {row[0] for row in rows.select(self._slice_name()).distinct().collect()}
 
-    def unused_folders(self) -> list[str]:
-        """Folders left by replaced or unfinished writes. Ask only while no job is writing."""
+    def unused_paths(self) -> list[str]:
+        """Older notes, and folders left by replaced or unfinished writes. Ask only while no job is writing."""
         used = {folder for folders in self._latest().folders.values() for folder in folders}
-        unused = []
+        unused = [f"commits/{name}" for name in self._folder.names("commits")[:-1]]
         for write in (f"data/{name}" for name in self._folder.names("data")):
             slices = set(self._slice_folders(write).values())
             if slices & used:
                 unused += sorted(slices - used)
             elif write not in used:
                 unused.append(write)
-        return [f"{self._folder.location}/{folder}" for folder in unused]
+        return [f"{self._folder.location}/{path}" for path in unused]
 
     def _latest(self) -> _Commit:
         names = self._folder.names("commits")
         return _Commit(**json.loads(self._folder.read_text(f"commits/{names[-1]}"))) if names else _Commit()
 
-    def _commit(self, rows: DataFrame, progress: dict | None, keeps: Callable[[str], bool]) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        progress: dict | None,
+        keeps: Callable[[str], bool],
+        within: Collection[str] | None = None,
+    ) -> None:
         previous = self._latest()
+        written = self._write(rows, has_few_slices=within is not None and len(within) <= _FEW_SLICES)
+        if within is not None and (strays := sorted(written.keys() - set(within))):
+            raise ValueError(f"rows lie outside the slices being replaced: {strays}")
         folders = {name: kept for name, kept in previous.folders.items() if keeps(name)}
-        for name, folder in self._write(rows).items():
+        for name, folder in written.items():
             folders.setdefault(name, []).append(folder)
         commit = _Commit(previous.number + 1, rows.schema.jsonValue(), folders, progress or {})
         self._folder.publish_text(f"commits/{commit.number:08d}.json", json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, has_few_slices: bool) -> dict[str, str]:
         """Write the rows to a new folder, and return the folder of each slice."""
         write = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.location}/{write}"
         if self._slice_by is None:
             rows.write.parquet(path)
             return {_DEFAULT_SLICE: write}
-        # Rebalancing gives a small slice one file and splits a large one over many tasks.
-        sliced = rows.withColumn(_SLICE, self._slice_name()).hint("rebalance", _SLICE)
+        sliced = rows.withColumn(_SLICE, self._slice_name())
+        if not has_few_slices:
+            # Rebalancing gives a small slice one file and splits a large one over many tasks.
+            sliced = sliced.hint("rebalance", _SLICE)
         sliced.write.partitionBy(_SLICE).parquet(path)
         return self._slice_folders(write)
 

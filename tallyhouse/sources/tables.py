@@ -16,12 +16,14 @@ def read_table(spark: SparkSession, source: str, table: str, *, check: bool = Fa
     column as null. ``check`` compares the files' own schema with the declaration first.
     """
     schema = SCHEMAS[table]
+    if path := parquet_path(source, table):
+        return check_schema(spark.read.parquet(path), table) if check else spark.read.schema(schema).parquet(path)
     if source.startswith(_CATALOG_PREFIX):
         return check_schema(spark.table(f"{source.removeprefix(_CATALOG_PREFIX)}.{table}"), table)
-    if source.startswith("jdbc:"):
-        rows = Database.from_environment(source).read(spark, table, split_by=schema.names[0])
-        return rows.select(*[rows[field.name].cast(field.dataType).alias(field.name) for field in schema])
-    path = f"{source}/{table}.parquet"
-    if check:
-        return check_schema(spark.read.parquet(path), table)
-    return spark.read.schema(schema).parquet(path)
+    rows = Database.from_environment(source).read(spark, table, split_by=schema.names[0])
+    return rows.select(*[rows[field.name].cast(field.dataType).alias(field.name) for field in schema])
+
+
+def parquet_path(source: str, table: str) -> str | None:
+    """Where a table's files lie; None if the source is a catalog or a database."""
+    return None if source.startswith((_CATALOG_PREFIX, "jdbc:")) else f"{source}/{table}.parquet"

@@ -4,19 +4,35 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.loads import ARRIVAL, split_into_loads
 from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.tables import parquet_path, read_table
 
+FILES_PER_BATCH = 1000
+BACKFILL_BATCHES = 3
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files in a folder, oldest first, with the declared schema of ``table``."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, table: str, folder: str, arrival: str = ARRIVAL, batches: int = 3) -> DataFrame:
-    """Deliver an existing table to a folder in order of arrival, and stream it from there in batches."""
+def backfill(
+    spark: SparkSession, source: str, table: str, arrival: str = ARRIVAL, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
+    """An existing table as a stream of several batches: in place if it has enough files, else by ``replay``."""
+    rows, path = read_table(spark, source, table), parquet_path(source, table)
+    if path and (files := len(rows.inputFiles())) >= max(batches, 2):
+        return read_arrivals(spark, path, table, files // batches)
+    return replay(rows, table, arrival, batches)
+
+
+def replay(rows: DataFrame, table: str, arrival: str = ARRIVAL, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """Copy rows to the shared folder in order of arrival, and stream them from there in batches."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "arrivals")
     for load in split_into_loads(rows, arrival, batches):
         load.write.mode("append").parquet(folder)
-    files = len(Folder(rows.sparkSession, folder).names())
-    return read_arrivals(rows.sparkSession, folder, table, math.ceil(files / batches))
+    return read_arrivals(spark, folder, table, math.ceil(len(Folder(spark, folder).names()) / batches))

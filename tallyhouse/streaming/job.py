@@ -14,10 +14,11 @@ class StreamTable(StoredTable):
     The batch's number is committed together with its rows.
     """
 
-    def merge_batch(self, batch_id: int, changes: DataFrame, combine: Combine) -> None:
-        """``merge`` the changes, unless this batch is in the table already."""
+    def merge_batch(self, batch_id: int, changes: DataFrame, combine: Combine) -> set[str]:
+        """``merge`` the changes, unless this batch is in the table already. Returns their slices either way."""
         if self._lacks(batch_id):
-            self.merge(changes, combine, {"batch_id": batch_id})
+            return self.merge(changes, combine, {"batch_id": batch_id})
+        return self.slices_of(changes)
 
     def append_batch(self, batch_id: int, rows: DataFrame) -> None:
         """``append`` the rows, unless this batch is in the table already."""
@@ -34,16 +35,13 @@ class StreamJob(ABC):
     The two belong together: the tables record batch numbers that only that checkpoint explains.
     """
 
-    output_mode = "append"
+    # The columns that the job reads. Spark cannot tell them from what is done with a micro-batch.
+    columns: tuple[str, ...] = ("*",)
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output ``apply`` receives."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take one micro-batch into the tables. Repeating the latest one changes nothing."""
@@ -54,7 +52,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, and run every ``interval`` or else until the backlog is done."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = stream.select(*self.columns).writeStream.foreachBatch(self.apply)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 

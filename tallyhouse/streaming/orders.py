@@ -12,7 +12,8 @@ from tallyhouse.functions.numbers import money_sum, or_zero
 from tallyhouse.operators.intervals import longest_run
 from tallyhouse.operators.weeks import Calendar
 from tallyhouse.plans.parallel import concurrently
-from tallyhouse.sources.stored import key_block, month_of, summed_by
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.sources.stored import KEYS_PER_SLICE, key_block, month_of, summed_by
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -29,17 +30,16 @@ class WeeklyOrders(StreamJob):
         self.quarantine = self._table("quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        star = replace(self.star, orders=batch)
-        weeks = star.resolved_orders().groupBy("customer_id", F.col("year_week").alias("order_week"))
+        has_customer, has_date = F.col("customer_id").isNotNull(), F.col("year_week").isNotNull()
+        reason = F.when(~has_customer, "unknown_customer").when(~has_date, "unknown_date")
+        orders = materialize(replace(self.star, orders=batch).resolved_orders(how="left"))
+        weeks = orders.where(reason.isNull()).groupBy("customer_id", F.col("year_week").alias("order_week"))
         changes = weeks.agg(F.count("*").alias("order_rows"), *order_totals())
-        reason = F.when(F.col("customer_id").isNull(), "unknown_customer").when(
-            F.col("year_week").isNull(), "unknown_date"
-        )
-        unresolved = star.resolved_orders(how="left").select(*batch.columns, reason.alias("reason"))
+        unresolved = orders.where(reason.isNotNull()).select(*batch.columns, reason.alias("reason"))
         concurrently(
             self.spark,
             lambda: self.totals.merge_batch(batch_id, changes, summed_by("customer_id", "order_week")),
-            lambda: self.quarantine.append_batch(batch_id, unresolved.dropna(subset="reason")),
+            lambda: self.quarantine.append_batch(batch_id, unresolved),
         )
 
     def result(self) -> DataFrame:
@@ -53,18 +53,20 @@ class CustomerLoyalty(StreamJob):
     order can still join two streaks.
     """
 
-    def __init__(self, spark: SparkSession, output: str, star: Star):
+    columns = ("fk_customer", "fk_order_date", "price_paid")
+
+    def __init__(self, spark: SparkSession, output: str, star: Star, keys_per_slice: int = KEYS_PER_SLICE):
         super().__init__(spark, output)
         self.star = star
         self.calendar = Calendar.whole(star.dates)
-        self.customers = self._table("loyalty", key_block("customer_id"))
+        self.customers = self._table("loyalty", key_block("customer_id", keys_per_slice))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         orders = replace(self.star, orders=batch).resolved_orders()
         changes = orders.groupBy("customer_id").agg(
             money_sum("price_paid").alias("lifetime_revenue"), F.collect_set("year_week").alias("weeks")
         )
-        self.customers.merge_batch(batch_id, changes, self._combined)
+        self.customers.merge_batch(batch_id, materialize(changes), self._combined)
 
     def result(self) -> DataFrame:
         return self.customers.read().drop("weeks")
@@ -93,18 +95,20 @@ class ConversionOrders(StreamJob):
     stored months that lie within reach of its own rows.
     """
 
+    conversion_columns = ("conversion_id", "order_number", "loaded_at")
+    order_columns = ("order_number", "loaded_at", "order_date", "price_paid")
+
     def __init__(self, spark: SparkSession, output: str, max_days: int = 30):
         super().__init__(spark, output)
         self.max_days = max_days
         self.orders = self._table("orders_seen", month_of("order_loaded_at"))
         self.matches = self._table("conversion_orders", month_of("conversion_loaded_at"))
 
-    @staticmethod
-    def interleave(conversions: DataFrame, orders: DataFrame) -> DataFrame:
+    @classmethod
+    def interleave(cls, conversions: DataFrame, orders: DataFrame) -> DataFrame:
         """The one stream that the job reads. Its orders are the rows without a conversion id."""
-        return conversions.select("conversion_id", "order_number", "loaded_at").unionByName(
-            orders.select("order_number", "loaded_at", "order_date", "price_paid"), allowMissingColumns=True
-        )
+        conversions, orders = conversions.select(*cls.conversion_columns), orders.select(*cls.order_columns)
+        return conversions.unionByName(orders, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_order, arrival = F.col("conversion_id").isNull(), F.col("loaded_at")
@@ -123,7 +127,7 @@ class ConversionOrders(StreamJob):
         if self.matches.exists():
             earlier = self.matches.read(months).select(*conversions.columns).distinct()
             changes = changes.unionByName(self._matched(earlier, orders, "inner"))
-        self.matches.merge_batch(batch_id, changes, _without_settled_placeholders)
+        self.matches.merge_batch(batch_id, materialize(changes), _without_settled_placeholders)
 
     def result(self) -> DataFrame:
         return self.matches.read()

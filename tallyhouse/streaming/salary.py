@@ -1,6 +1,7 @@
 """The job over the stream of fetched disclosure pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.parallel import concurrently
 from tallyhouse.plans.scratch import materialize
@@ -34,6 +35,9 @@ class DisclosureVersions(StreamJob):
         return self.versions.read()
 
     def _unseen(self, records: DataFrame) -> DataFrame:
+        """The distinct records that the table lacks. One aggregation does what ``subtract`` needs three for."""
         if not self.versions.exists():
             return records.distinct()
-        return records.distinct().subtract(self.versions.read(self.versions.slices_of(records)))
+        stored = self.versions.read(self.versions.slices_of(records))
+        both = records.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
+        return both.groupBy(records.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")

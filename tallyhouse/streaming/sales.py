@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start
 from tallyhouse.plans.parallel import concurrently
-from tallyhouse.sales.lines import monthly_totals, timed_lines, total_revenue
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.sales.lines import MONTH, month_label, monthly_totals, timed_lines, total_revenue
 from tallyhouse.sales.reports import monthly_leaders
-from tallyhouse.sources.stored import key_block, month_of, summed_by
+from tallyhouse.sources.stored import KEYS_PER_SLICE, key_block, month_of, summed_by
 from tallyhouse.streaming.job import StreamJob
 
 LATE_AFTER = timedelta(hours=24)
@@ -48,22 +49,22 @@ class HourlySales(StreamJob):
 class MonthlyTopSellers(StreamJob):
     """Each month's ``k`` best-selling articles.
 
-    Totals per article and month are few enough for Spark's own state store. The leaderboard is
-    replaced after each batch, so an article that refunds push out disappears from it.
+    The totals of all articles are kept, because refunds can push a leader out in favour of any other.
+    Only the months in which a batch has lines are ranked again.
     """
 
-    output_mode = "complete"
+    columns = ("article", "quantity", "unit_price", "sale_datetime")
 
     def __init__(self, spark: SparkSession, output: str, k: int = 3):
         super().__init__(spark, output)
         self.k = k
-        self.leaderboard = self._table("leaderboard")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return monthly_totals(timed_lines(stream))
+        self.totals = self._table("monthly_totals", month_label())
+        self.leaderboard = self._table("leaderboard", month_label())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.leaderboard.replace(monthly_leaders(batch, self.k))
+        changes = materialize(monthly_totals(timed_lines(batch)))
+        months = self.totals.merge_batch(batch_id, changes, summed_by("article", *MONTH))
+        self.leaderboard.replace_slices(months, monthly_leaders(self.totals.read(months), self.k))
 
     def result(self) -> DataFrame:
         return self.leaderboard.read()
@@ -77,16 +78,24 @@ class LargeVisits(StreamJob):
     small visit over the threshold or bridge two of them.
     """
 
-    def __init__(self, spark: SparkSession, output: str, min_lines: int = 5, gap_minutes: int = 10):
+    columns = ("ticket_number", "article", "quantity", "unit_price", "sale_datetime")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        min_lines: int = 5,
+        gap_minutes: int = 10,
+        keys_per_slice: int = KEYS_PER_SLICE,
+    ):
         super().__init__(spark, output)
         self.min_lines = min_lines
         self.gap_minutes = gap_minutes
-        self.visits = self._table("visits", key_block("ticket_number"))
-        self.large_visits = self._table("large_visits", key_block("ticket_number"))
+        self.visits = self._table("visits", key_block("ticket_number", keys_per_slice))
+        self.large_visits = self._table("large_visits", key_block("ticket_number", keys_per_slice))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.visits.merge_batch(batch_id, self._spans(batch), self._joined)
-        touched = self.visits.slices_of(batch)
+        touched = self.visits.merge_batch(batch_id, self._spans(batch), self._joined)
         large = self.visits.read(touched).where(F.col("number_of_article") >= self.min_lines)
         self.large_visits.replace_slices(touched, large)
 
