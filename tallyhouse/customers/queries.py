@@ -109,6 +109,11 @@ def customer_idle_spells(spark: SparkSession, source: str) -> DataFrame:
     return retention.idle_spells(Star.read(spark, source), AS_OF)
 
 
+def customer_survival(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each channel's customers who have not yet paused for four weeks, by weeks since converting."""
+    return retention.survival_curves(Star.read(spark, source), AS_OF)
+
+
 def conversion_channel_value(spark: SparkSession, source: str) -> DataFrame:
     """Revenue credited to each marketing channel and conversion type."""
     return marketing.channel_value(Star.read(spark, source), AS_OF)

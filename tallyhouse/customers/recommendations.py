@@ -15,6 +15,8 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,15 +105,14 @@ def _step_chances(histories: DataFrame, catalogue: pd.Index, block: slice, max_c
             used = outflows > 0
             yield pd.DataFrame({"origin": places[used], "flows": list(flows[used]), "outflow": outflows[used]})
 
-    cells = (
+    summed = (
         histories.mapInPandas(partial_flows, "origin int, flows array<double>, outflow double")
-        .select("origin", "outflow", F.posexplode("flows").alias("target", "flow"))
-        .groupBy("origin", "target")
-        .agg((F.sum("flow") / F.sum("outflow")).alias("chance"))
-        .toArrow()
+        .groupBy("origin")
+        .agg(Summarizer.sum(array_to_vector(F.col("flows"))).alias("flows"), F.sum("outflow").alias("outflow"))
     )
     chances = np.zeros(shape)
-    chances[cells["origin"].to_numpy(), cells["target"].to_numpy()] = cells["chance"].to_numpy()
+    for origin, flows, outflow in summed.collect():
+        chances[origin] = flows.toArray() / outflow
     return chances
 
 

@@ -1,4 +1,4 @@
-"""What becomes of customers after they convert: lifetime figures, cohorts and idle spells."""
+"""What becomes of customers after they convert: lifetime figures, cohorts, idle spells and survival."""
 
 from datetime import date
 
@@ -16,6 +16,7 @@ def _converted_customers(star: Star, calendar: Calendar) -> DataFrame:
     return conversions.groupBy("customer_id").agg(
         F.min("week_no").alias("first_no"),
         F.count("*").alias("conversions"),
+        F.min_by("conversion_channel", conversion_recency()).alias("first_channel"),
         F.max_by("conversion_channel", conversion_recency()).alias("latest_channel"),
     )
 
@@ -76,12 +77,48 @@ def cohort_retention(star: Star, as_of: date | None = None) -> DataFrame:
 
 
 def idle_spells(star: Star, as_of: date | None = None, min_weeks: int = 4) -> DataFrame:
-    """Runs of at least ``min_weeks`` weeks without an order, from each customer's first conversion on.
+    """Runs of at least ``min_weeks`` weeks without an order, from each customer's first conversion on."""
+    calendar = Calendar.until(star.dates, as_of)
+    return _idle_runs(star, calendar, min_weeks).select(
+        "customer_id",
+        calendar.label("first").alias("first_idle_week"),
+        calendar.label("last").alias("last_idle_week"),
+        "idle_weeks",
+        (F.col("last") < calendar.last_week_no).alias("came_back"),
+    )
+
+
+def survival_curves(star: Star, as_of: date | None = None, lapse_weeks: int = 4) -> DataFrame:
+    """Per channel of the first conversion, the Kaplan-Meier share of customers who have not yet lapsed.
+
+    A customer lapses in the first week of their first idle spell of ``lapse_weeks``. One who has not
+    is at risk for as long as a lapse would have shown by the cut-off, so recent cohorts do not
+    flatter a channel. There is a row for each number of weeks at which some customer's record ends.
+    """
+    calendar = Calendar.until(star.dates, as_of)
+    last_telling_week = calendar.last_week_no - lapse_weeks + 1
+    converted = _converted_customers(star, calendar).where(F.col("first_no") <= last_telling_week)
+    lapses = _idle_runs(star, calendar, lapse_weeks).groupBy("customer_id").agg(F.min("first").alias("lapse_no"))
+    weeks = (F.coalesce("lapse_no", F.lit(last_telling_week)) - F.col("first_no")).alias("weeks_since_conversion")
+    exits = (
+        converted.join(lapses, "customer_id", "left")
+        .groupBy(F.col("first_channel").alias("conversion_channel"), weeks)
+        .agg(F.count("*").alias("exits"), F.count("lapse_no").alias("lapsed"))
+    )
+    channel = Window.partitionBy("conversion_channel")
+    at_risk = F.sum("exits").over(channel.orderBy(F.desc("weeks_since_conversion")))
+    survival = F.product(1 - ratio("lapsed", "at_risk")).over(channel.orderBy("weeks_since_conversion"))
+    return exits.withColumn("at_risk", at_risk).select(
+        "conversion_channel", "weeks_since_conversion", "at_risk", "lapsed", survival.alias("survival")
+    )
+
+
+def _idle_runs(star: Star, calendar: Calendar, min_weeks: int) -> DataFrame:
+    """Rows ``(customer_id, first, last, idle_weeks)`` with the week numbers at which idle spells start and end.
 
     A customer's active weeks are gathered as a set, which the calendar bounds. The spells are its
     gaps, with the weeks just before the conversion and just after the cut-off as end posts.
     """
-    calendar = Calendar.until(star.dates, as_of)
     conversions = star.resolved_conversions(calendar).select("customer_id", F.col("week_no").alias("first_no"))
     orders = star.resolved_orders(calendar).where("reported").select("customer_id", "week_no")
     customers = (
@@ -95,12 +132,6 @@ def idle_spells(star: Star, as_of: date | None = None, min_weeks: int = 4) -> Da
     return (
         customers.select("customer_id", posts.alias("posts"))
         .select("customer_id", F.inline(gaps_between(F.col("posts"))))
-        .select(
-            "customer_id",
-            calendar.label("first").alias("first_idle_week"),
-            calendar.label("last").alias("last_idle_week"),
-            (F.col("last") - F.col("first") + 1).alias("idle_weeks"),
-            (F.col("last") < calendar.last_week_no).alias("came_back"),
-        )
+        .withColumn("idle_weeks", F.col("last") - F.col("first") + 1)
         .where(F.col("idle_weeks") >= min_weeks)
     )

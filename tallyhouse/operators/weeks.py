@@ -55,13 +55,9 @@ class Calendar:
         A week that is not reported has the number of the next one that is or would be.
         """
         own = F.col("year_week")
-        earlier_weeks = F.size(F.filter(self._labels(), lambda other: other < own))
-        number = self.number(own)
-        return self.dates.withColumns({"week_no": F.coalesce(number, earlier_weeks), "reported": number.isNotNull()})
-
-    def number(self, label: Column) -> Column:
-        """The number of a reported week's label; null for any other label."""
-        return F.nullif(F.array_position(self._labels(), label).cast("int") - 1, F.lit(-1))
+        earlier_weeks = F.filter(self._labels(), lambda other: other < own)
+        reported = F.array_contains(self._labels(), own)
+        return self.dates.withColumns({"week_no": F.size(earlier_weeks), "reported": reported})
 
     def label(self, week_no: Column | str) -> Column:
         """The label of a reported week's number; null for any other number."""

@@ -21,8 +21,8 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     A filter is pushed below a projection by copying the projected expressions into it, which would
     parse the same text again for every mention. It is not pushed below a generator.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    computed = rows.withColumn("_computed", F.struct(*[column.alias(name) for name, column in columns.items()]))
+    return computed.select("*", F.inline(F.array("_computed"))).drop("_computed")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,9 +1 @@
-WITH landed AS (
-    SELECT * FROM ({{salary/fetches}}) WHERE fetch_id IN (SELECT fetch_id FROM ({{salary/salary_page_fetch}}))
-), announced AS (
-    SELECT resource_id, page_limit, unnest(generate_series(0, greatest(total - 1, 0), page_limit)) AS page_offset
-    FROM landed
-    WHERE page_offset = 0
-)
-SELECT resource_id, page_offset, page_limit, body
-FROM landed JOIN announced USING (resource_id, page_offset, page_limit)
+SELECT resource_id, page_offset, page_limit, body FROM ({{salary/landed_lists}})

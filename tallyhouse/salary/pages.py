@@ -103,6 +103,27 @@ def field_drift(pages: DataFrame) -> DataFrame:
     return fields.withColumn("record_count", F.max("record_count").over(Window.partitionBy("resource_id")))
 
 
+def amendments(pages: DataFrame) -> DataFrame:
+    """Each field that the publisher has changed between a record's first fetch and its latest.
+
+    Only those two versions are kept while aggregating, however often a record was fetched.
+    """
+    version = F.struct("fetched_at", "fetch_id", "record_position", *RAW_TEXT_COLUMNS)
+    first, latest = F.col("first"), F.col("latest")
+    fields = [
+        F.struct(F.lit(name).alias("column_name"), first[name].alias("old_value"), latest[name].alias("new_value"))
+        for name in RAW_TEXT_COLUMNS
+    ]
+    return (
+        identified_records(pages)
+        .groupBy("resource_id", "record_id")
+        .agg(F.min(version).alias("first"), F.max(version).alias("latest"), F.count("record_id").alias("fetches"))
+        .where(F.col("fetches") > 1)
+        .select("resource_id", "record_id", F.inline(F.array(*fields)), latest.fetched_at.alias("last_fetched_at"))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
 def missing_records(pages: DataFrame) -> DataFrame:
     """Per list, the runs of ids from 1 to its announced size that no usable fetch delivered."""
     ids = F.transform("records", lambda record: json_integer(record["_id"]))

@@ -56,6 +56,18 @@ def salary_missing_ranges(spark: SparkSession, source: str) -> DataFrame:
     return pages.missing_records(spread(_fetches(spark, source)))
 
 
+def salary_amendments(spark: SparkSession, source: str) -> DataFrame:
+    """The fields that the publisher has changed since a record was first fetched."""
+    return pages.amendments(spread(_fetches(spark, source)))
+
+
+def salary_fetch_and_ingest(spark: SparkSession, source: str) -> DataFrame:
+    """Page through every recorded list, load what lands into a typed table, and read it back."""
+    fetches, output = _fetches(spark, source), scratch_folder(spark, "salary-load")
+    first_pages, target = fetches.where(F.col("page_offset") == 0), StoredTable(spark, f"{output}/disclosures")
+    return jobs.fetch_and_ingest(first_pages, RecordedService(fetches), target, output)
+
+
 def salary_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Load the fetched pages into a typed table, with profiles and a quarantine, and read it back."""
     output = scratch_folder(spark, "salary-ingest")

@@ -5,12 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero, ratio, rounded_quotient
+from tallyhouse.functions.numbers import money_sum, or_zero, ratio, rounded_quotient
 from tallyhouse.operators.intervals import expand_range
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.running import with_range_band, with_running_totals
 from tallyhouse.operators.weeks import Calendar
-from tallyhouse.sales.lines import named_lines, sale_month, timed_lines, total_revenue
+from tallyhouse.sales.lines import MONTH, named_lines, sale_month, timed_lines, total_revenue
 
 
 def daily_order_rate(sales: DataFrame) -> DataFrame:
@@ -72,6 +72,33 @@ def year_over_year(sales: DataFrame) -> DataFrame:
     ).withColumn("revenue_growth", F.when(prior > 0, ratio(F.col("revenue") - prior, prior)))
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why each month earned more or less than a year before: through volume, prices or the range on offer.
+
+    Volume and price effects cover the articles with positive units in both months; volume is valued
+    at the earlier mean price. The rest of the change is the range effect, so the three add up to it.
+    """
+    units, prior_units = F.col("units"), F.col("prior_units")
+    at_prior_price = rounded_quotient(units * F.col("prior_revenue"), prior_units, 2)
+    effects = (
+        year_over_year(sales)
+        .withColumn("at_prior_price", F.when((units > 0) & (prior_units > 0), at_prior_price))
+        .groupBy(*MONTH)
+        .agg(
+            money_sum("revenue").alias("revenue"),
+            or_zero(money_sum(F.col("at_prior_price") - F.col("prior_revenue"))).alias("volume_effect"),
+            or_zero(money_sum(F.col("revenue") - F.col("at_prior_price"))).alias("price_effect"),
+        )
+    )
+    year_before = Window.partitionBy("sale_month").orderBy("sale_year").rangeBetween(-1, -1)
+    unexplained = F.col("revenue") - F.col("prior_revenue") - F.col("volume_effect") - F.col("price_effect")
+    return (
+        effects.withColumn("prior_revenue", F.first("revenue").over(year_before))
+        .where(F.col("prior_revenue").isNotNull())
+        .select(*MONTH, "prior_revenue", "volume_effect", "price_effect", unexplained.alias("range_effect"), "revenue")
+    )
+
+
 def abc_classes(
     sales: DataFrame, a_share: Decimal = Decimal("0.80"), b_share: Decimal = Decimal("0.95")
 ) -> DataFrame:

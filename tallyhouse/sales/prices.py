@@ -1,11 +1,12 @@
-"""What the till lines reveal about prices: extremes, history and the response of demand."""
+"""What the till lines reveal about prices: extremes, history, markdowns and the response of demand."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import ratio, rounded_quotient
+from tallyhouse.functions.numbers import money_sum, ratio, rounded_quotient
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import at_rank
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.sales.lines import named_lines, total_revenue
 
 
@@ -13,6 +14,18 @@ def _charged_lines(sales: DataFrame) -> DataFrame:
     return named_lines(sales).where(F.col("sale_date").isNotNull() & (F.col("unit_price") > 0))
 
 
+def _price_levels(sales: DataFrame) -> DataFrame:
+    """The lines, and the units sold rather than refunded, per article, date and positive price."""
+    sold = F.sum(F.greatest("quantity", F.lit(0))).alias("units")
+    return _charged_lines(sales).groupBy("article", "sale_date", "unit_price").agg(F.count("*").alias("lines"), sold)
+
+
+def _usual_prices(levels: DataFrame) -> DataFrame:
+    """Each article's ``usual_price`` per date: the one on the most lines, the highest on a tie."""
+    usual = F.max_by("unit_price", F.struct("lines", "unit_price")).alias("usual_price")
+    return levels.groupBy("article", "sale_date").agg(usual)
+
+
 def price_extremes(sales: DataFrame) -> DataFrame:
     """The articles sold at the highest and at the lowest non-zero unit price of all."""
     price = F.col("unit_price")
@@ -29,16 +42,10 @@ def price_extremes(sales: DataFrame) -> DataFrame:
 def price_periods(sales: DataFrame) -> DataFrame:
     """Each article's price history as periods from ``valid_from`` until just before ``valid_to``.
 
-    A day's price is the one on the most lines, the highest on a tie, which keeps evening markdowns
-    and keying errors out. An article's window holds at most one row per date.
+    A day's price is its usual one, which keeps evening markdowns and keying errors out. An
+    article's window holds at most one row per date.
     """
-    daily = (
-        _charged_lines(sales)
-        .groupBy("article", "sale_date", "unit_price")
-        .count()
-        .groupBy("article", "sale_date")
-        .agg(F.max_by("unit_price", F.struct("count", "unit_price")).alias("unit_price"))
-    )
+    daily = _usual_prices(_price_levels(sales)).withColumnRenamed("usual_price", "unit_price")
     by_date = Window.partitionBy("article").orderBy("sale_date")
     changes = daily.select(
         "*",
@@ -57,6 +64,27 @@ def price_periods(sales: DataFrame) -> DataFrame:
     )
 
 
+def markdown_losses(sales: DataFrame) -> DataFrame:
+    """Per article and booking month with markdowns: the units sold below the day's usual price, and what that cost.
+
+    An article that often has to be cleared cheaply is baked in too large a quantity.
+    """
+    levels = materialize(_price_levels(sales))
+    reduction = F.col("usual_price") - F.col("unit_price")
+    reduced_units = F.when(reduction > 0, F.col("units"))
+    return (
+        join_groups(levels, _usual_prices(levels), ["article", "sale_date"])
+        .groupBy("article", F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"))
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum(reduced_units).alias("marked_down_units"),
+            money_sum(reduced_units * reduction).alias("revenue_given_up"),
+        )
+        .where(F.col("marked_down_units") > 0)
+        .withColumn("marked_down_share", ratio("marked_down_units", "units"))
+    )
+
+
 def price_elasticity(sales: DataFrame, min_days: int = 10) -> DataFrame:
     """Per article, the least-squares line of its log share of a day's units on its log mean price.
 

@@ -1,17 +1,21 @@
-"""An audit of the faults in till lines that distort the reports."""
+"""Audits of what distorts the reports: faulty lines, late lines and articles keyed in several ways."""
 
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.numbers import or_zero, ratio
+from tallyhouse.functions.text import normalize_name, strip_accents
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import broadcast_if_small
-from tallyhouse.sales.lines import named_lines
+from tallyhouse.sales.lines import named_lines, sale_month, timed_lines
+
+WAITING_TIMES = {"1h": timedelta(hours=1), "1d": timedelta(days=1), "7d": timedelta(days=7), "30d": timedelta(days=30)}
 
 _LINE = ("ticket_number", "article", "quantity", "unit_price", "sale_date", "sale_datetime")
 
@@ -55,3 +59,32 @@ def quality_audit(sales: DataFrame, outlier_factor: int = 10) -> DataFrame:
         for name in checks
     ]
     return tickets.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def arrival_delays(sales: DataFrame) -> DataFrame:
+    """Per month, the share of its lines that arrived within each waiting time, and the longest delay in days.
+
+    It shows how long after a month's end its reports still change.
+    """
+    arrived, rung_up = F.col("loaded_at"), F.col("sale_datetime")
+    shares = [
+        ratio(F.count_if(arrived <= rung_up + wait), F.count("*")).alias(f"share_within_{name}")
+        for name, wait in WAITING_TIMES.items()
+    ]
+    longest = F.max(F.date_diff(arrived, rung_up)).alias("longest_delay_days")
+    return timed_lines(sales).groupBy(*sale_month()).agg(F.count("*").alias("line_count"), *shares, longest)
+
+
+def article_spellings(sales: DataFrame) -> DataFrame:
+    """Every article name with its lines and its ``standard_article``, for mapping names before reporting.
+
+    Names that differ only in case, spacing or accents are one article, whose standard name is the
+    one on the most lines, the least on a tie.
+    """
+    names = named_lines(sales).groupBy("article").agg(F.count("*").alias("line_count"))
+    names = names.withColumn("plain", normalize_name(strip_accents("article")))
+    articles = names.groupBy("plain").agg(
+        F.min_by("article", F.struct(-F.col("line_count"), "article")).alias("standard_article"),
+        F.count("*").alias("spellings"),
+    )
+    return join_groups(names, articles, ["plain"]).drop("plain")

@@ -86,6 +86,16 @@ def sales_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     return quality.quality_audit(_lines(spark, source))
 
 
+def sales_arrival_delays(spark: SparkSession, source: str) -> DataFrame:
+    """How soon each month's till lines arrived."""
+    return quality.arrival_delays(_lines(spark, source))
+
+
+def sales_article_spellings(spark: SparkSession, source: str) -> DataFrame:
+    """A standard name for every way in which an article was keyed."""
+    return quality.article_spellings(_lines(spark, source))
+
+
 def sales_price_extremes(spark: SparkSession, source: str) -> DataFrame:
     """The dearest and the cheapest articles of all."""
     return prices.price_extremes(_lines(spark, source))
@@ -96,6 +106,11 @@ def sales_price_periods(spark: SparkSession, source: str) -> DataFrame:
     return prices.price_periods(_lines(spark, source))
 
 
+def sales_markdown_losses(spark: SparkSession, source: str) -> DataFrame:
+    """Units sold below the day's usual price, and the revenue given up, per article and month."""
+    return prices.markdown_losses(_lines(spark, source))
+
+
 def sales_price_elasticity(spark: SparkSession, source: str) -> DataFrame:
     """How each article's share of units moves with its price."""
     return prices.price_elasticity(_lines(spark, source))
@@ -136,6 +151,11 @@ def sales_year_over_year(spark: SparkSession, source: str) -> DataFrame:
     return articles.year_over_year(_lines(spark, source))
 
 
+def sales_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's change in revenue over a year, split into volume, price and range."""
+    return articles.revenue_bridge(_lines(spark, source))
+
+
 def sales_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """Articles in classes that earn the first 80%, the next 15% and the rest of a year's revenue."""
     return articles.abc_classes(_lines(spark, source))

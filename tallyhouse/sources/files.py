@@ -41,5 +41,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name}")
 
+    def touch(self, name: str, epoch_second: int) -> None:
+        """Set the time at which a file counts as last modified. Object stores ignore this."""
+        self._files.setTimes(self._path(name), epoch_second * 1000, -1)
+
     def _path(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.scratch import materialize, runs_in_one_process
-from tallyhouse.sources.schemas import conform
+from tallyhouse.sources.schemas import conform, text_length
 
 # The environment variables that supply the address and each connection property.
 URL_VARIABLE = "TALLYHOUSE_DB_URL"
@@ -19,6 +19,8 @@ CREDENTIAL_VARIABLES = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB
 
 _IN_PROCESS_URL = "jdbc:derby:memory:tallyhouse;create=true"
 _ROW_ID = "staged_row_id"
+# The databases that measure VARCHAR lengths in UTF-16 units rather than characters.
+_COUNTS_UTF16_UNITS = ("Apache Derby", "H2")
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,7 @@ class _Connection:
         self._handle = handle
         self._statement = handle.createStatement()
         self._quote_mark = handle.getMetaData().getIdentifierQuoteString()
+        self._product = handle.getMetaData().getDatabaseProductName()
 
     def count(self, table: str) -> int:
         result = self._statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
@@ -118,7 +121,7 @@ class _Connection:
         return [f"DROP TABLE {table}"]
 
     def swap_in(self, staging: str, table: str, types: Mapping[str, str], has_repeats: bool) -> None:
-        columns = {self._quoted(name): sql_type for name, sql_type in types.items()}
+        columns = {self._quoted(name): self._declared(sql_type) for name, sql_type in types.items()}
         declarations = ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
         values = ", ".join(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in columns.items())
         staged = f"SELECT {values} FROM {staging}"
@@ -145,6 +148,11 @@ class _Connection:
         finally:
             self._handle.setAutoCommit(True)
 
+    def _declared(self, sql_type: str) -> str:
+        """The type that holds every checked value. Where an emoji counts as two, a cast would cut text short."""
+        length = text_length(sql_type)
+        return f"VARCHAR({2 * length})" if length and self._product in _COUNTS_UTF16_UNITS else sql_type
+
     def _quoted(self, name: str) -> str:
         mark = self._quote_mark
         return f"{mark}{name.replace(mark, mark * 2)}{mark}"

@@ -56,15 +56,21 @@ class LoadWindow:
         return {_PROGRESS_KEY: self.end.isoformat()}
 
 
+def load_number(rows: DataFrame, arrival: str, loads: int) -> Column:
+    """Which of the successive loads, from 0, takes a row if all cover equal spans of a non-null arrival column."""
+    return sum(((F.col(arrival) >= start).cast("int") for start in _later_starts(rows, arrival, loads)), F.lit(0))
+
+
 def split_into_loads(rows: DataFrame, arrival: str = ARRIVAL, loads: int = 3) -> list[DataFrame]:
-    """Cut a backlog into successive loads that cover equal spans of a non-null arrival column."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return [rows]
-    arrival_type = rows.schema[arrival].dataType
+    """Cut a backlog into the loads of ``load_number``, each by a range that the source can use."""
     split, rest = [], rows
-    for load in range(1, loads):
-        limit = F.lit(str(first + (last - first) * load // loads)).cast(arrival_type)
-        split.append(rest.where(F.col(arrival) < limit))
-        rest = rows.where(F.col(arrival) >= limit)
+    for start in _later_starts(rows, arrival, loads):
+        split.append(rest.where(F.col(arrival) < start))
+        rest = rows.where(F.col(arrival) >= start)
     return [*split, rest]
+
+
+def _later_starts(rows: DataFrame, arrival: str, loads: int) -> list[Column]:
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    starts = [] if first is None else [first + (last - first) * load // loads for load in range(1, loads)]
+    return [F.lit(str(start)).cast(rows.schema[arrival].dataType) for start in starts]

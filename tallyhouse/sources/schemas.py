@@ -97,10 +97,16 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.select(*[_fitted(rows[name], name, sql_type).alias(name) for name, sql_type in types.items()])
 
 
+def text_length(sql_type: str) -> int | None:
+    """The ``n`` of ``varchar(n)``; None for any other type."""
+    varchar = re.fullmatch(r"varchar\((\d+)\)", sql_type, re.IGNORECASE)
+    return int(varchar.group(1)) if varchar else None
+
+
 def _fitted(value: Column, name: str, sql_type: str) -> Column:
-    if varchar := re.fullmatch(r"varchar\((\d+)\)", sql_type, re.IGNORECASE):
+    if length := text_length(sql_type):
         fitted = value.cast("string")
-        refused = F.length(fitted) > int(varchar.group(1))
+        refused = F.length(fitted) > length
     else:
         fitted = value.try_cast(sql_type)
         refused = value.isNotNull() & fitted.isNull()

@@ -1,12 +1,13 @@
 """Streams of the files that arrive in a folder, and backfills of existing tables through them."""
 
 import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.loads import ARRIVAL, split_into_loads
+from tallyhouse.sources.loads import ARRIVAL, load_number
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import parquet_path, read_table
 
@@ -16,7 +17,8 @@ BACKFILL_BATCHES = 3
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files in a folder, oldest first, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def backfill(
@@ -32,7 +34,14 @@ def backfill(
 def replay(rows: DataFrame, table: str, arrival: str = ARRIVAL, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """Copy rows to the shared folder in order of arrival, and stream them from there in batches."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "arrivals")
-    for load in split_into_loads(rows, arrival, batches):
-        load.write.mode("append").parquet(folder)
-    return read_arrivals(spark, folder, table, math.ceil(len(Folder(spark, folder).names()) / batches))
+    folder = Folder(spark, scratch_folder(spark, "arrivals"))
+    rows.withColumn("load", load_number(rows, arrival, batches)).write.partitionBy("load").parquet(folder.location)
+    if not folder.names():
+        # Even without rows a job needs one batch, in which it creates its tables.
+        rows.write.parquet(f"{folder.location}/load=0")
+    # The loads were written side by side, and a stream takes files in the order of their times.
+    files = [f"{load}/{name}" for load in (f"load={n}" for n in range(batches)) for name in folder.names(load)]
+    first_second = int(time.time()) - len(files)
+    for place, name in enumerate(files):
+        folder.touch(name, first_second + place)
+    return read_arrivals(spark, f"{folder.location}/load=*", table, math.ceil(len(files) / batches))

@@ -49,8 +49,8 @@ class WeeklyOrders(StreamJob):
 class CustomerLoyalty(StreamJob):
     """Each customer's revenue, active weeks and longest streak. Only the dimensions of ``star`` are used.
 
-    The table keeps the set of each customer's active weeks, which the calendar bounds, so a late
-    order can still join two streaks.
+    The table keeps the numbers of each customer's active weeks, which the calendar bounds, so a late
+    order can still join two streaks. Between runs, the date dimension may only grow at its end.
     """
 
     columns = ("fk_customer", "fk_order_date", "price_paid")
@@ -62,9 +62,9 @@ class CustomerLoyalty(StreamJob):
         self.customers = self._table("loyalty", key_block("customer_id", keys_per_slice))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        orders = replace(self.star, orders=batch).resolved_orders()
+        orders = replace(self.star, orders=batch).resolved_orders(self.calendar)
         changes = orders.groupBy("customer_id").agg(
-            money_sum("price_paid").alias("lifetime_revenue"), F.collect_set("year_week").alias("weeks")
+            money_sum("price_paid").alias("lifetime_revenue"), F.collect_set("week_no").alias("weeks")
         )
         self.customers.merge_batch(batch_id, materialize(changes), self._combined)
 
@@ -80,9 +80,9 @@ class CustomerLoyalty(StreamJob):
         return customers.withColumns(
             {
                 "active_weeks": F.size("weeks"),
-                "first_order_week": F.array_min("weeks"),
-                "last_order_week": F.array_max("weeks"),
-                "longest_streak": longest_run(F.transform("weeks", self.calendar.number)),
+                "first_order_week": self.calendar.label(F.array_min("weeks")),
+                "last_order_week": self.calendar.label(F.array_max("weeks")),
+                "longest_streak": longest_run(F.col("weeks")),
             }
         )
 
