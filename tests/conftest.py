@@ -1,12 +1,14 @@
 """One Spark session for all tests, and the sample tables."""
 
 import os
+import uuid
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.jdbc import Database
 
 # Every example runs Spark jobs, so examples are few, fixed and not shrunk.
 settings.register_profile(
@@ -31,7 +33,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            # The JVM's optimising compiler costs more than it saves on inputs this small.
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any dependence on the session's time zone.
             "spark.sql.session.timeZone": "America/Toronto",
@@ -49,3 +54,9 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def database() -> Database:
+    """A new, empty database inside the session's own JVM."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
