@@ -12,7 +12,7 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.customers import jobs as customer_jobs
 from tallyhouse.customers import outlook
 from tallyhouse.customers.star import Star
-from tallyhouse.operators.regression import LinearModel
+from tallyhouse.operators.regression import LogisticModel
 from tallyhouse.salary import benchmark
 from tallyhouse.salary import jobs as salary_jobs
 from tallyhouse.sales import jobs as sales_jobs
@@ -60,7 +60,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _show(spark: SparkSession, args: Arguments) -> None:
-    """Show the first rows of a stored table, or list the folders that it no longer needs."""
+    """Show the first rows of a stored table, or list the paths that it no longer needs."""
     table = StoredTable(spark, args.table)
     if args.unused:
         print(*table.unused_paths(), sep="\n")
@@ -103,7 +103,7 @@ def _customer_outlook(spark: SparkSession, args: Arguments) -> None:
     star, as_of = Star.read(spark, args.source, check=True), args.as_of or date.today()
     if args.fit:
         fit(star, as_of).save(spark, args.model)
-    _deliver(score(star, as_of, LinearModel.load(spark, args.model)), args.output)
+    _deliver(score(star, as_of, LogisticModel.load(spark, args.model)), args.output)
 
 
 def _salary_fetch(spark: SparkSession, args: Arguments) -> int:
@@ -204,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_query, "source", "--output", name=list(named_queries()))
     show = command(_show)
     show.add_argument("table", help="folder of a stored table")
-    show.add_argument("--unused", action="store_true", help="list the folders that may be removed")
+    show.add_argument("--unused", action="store_true", help="list the paths that may be removed")
 
     reports = command(_sales_reports, "source", "output")
     for field in fields(sales_jobs.ReportParameters):

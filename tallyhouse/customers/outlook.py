@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.customers.star import Star
 from tallyhouse.functions.numbers import money_sum, or_zero, ratio
-from tallyhouse.operators.regression import LinearModel
+from tallyhouse.operators.regression import LogisticModel
 
 HORIZON_DAYS = 84
 TRAINING_DATES = 4
 
 
-def fit_churn_model(star: Star, as_of: date) -> LinearModel:
+def fit_churn_model(star: Star, as_of: date) -> LogisticModel:
     """A logistic model of a recently active customer placing no order in the next twelve weeks."""
     examples = _standings(star, _training_dates(as_of)).where(_is_recently_active())
-    return LinearModel.fit(examples, list(_features()), _churned(), "binomial")
+    return LogisticModel.fit(examples, list(_features()), _churned())
 
 
-def churn_scores(star: Star, as_of: date, model: LinearModel) -> DataFrame:
+def churn_scores(star: Star, as_of: date, model: LogisticModel) -> DataFrame:
     """Churn probabilities of the customers with an order in the twelve weeks up to the cut-off.
 
     ``churned`` is what the orders after the cut-off show so far, for judging the model in hindsight.
@@ -34,17 +34,22 @@ def churn_scores(star: Star, as_of: date, model: LinearModel) -> DataFrame:
     return customers.select("customer_id", probability, _churned().alias("churned"))
 
 
-def fit_revenue_model(star: Star, as_of: date) -> LinearModel:
-    """A log-linear model of what a customer spends in the next twelve weeks."""
-    spend = F.greatest("later_revenue", F.lit(0))
-    return LinearModel.fit(_standings(star, _training_dates(as_of)), list(_features()), spend, "poisson")
+def fit_revenue_model(star: Star, as_of: date) -> LogisticModel:
+    """A model of what a customer spends in the next twelve weeks, as a share of a ceiling of their own.
+
+    Shares put a marketplace account and an occasional buyer on one scale, so neither can dominate
+    the fit, and no prediction can run away from what the customer has spent before.
+    """
+    examples = _standings(star, _training_dates(as_of)).where(_spending_ceiling() > 0)
+    share = F.least(ratio(F.greatest("later_revenue", F.lit(0)), _spending_ceiling()), F.lit(1.0))
+    return LogisticModel.fit(examples, list(_features()), share)
 
 
-def revenue_forecast(star: Star, as_of: date, model: LinearModel) -> DataFrame:
+def revenue_forecast(star: Star, as_of: date, model: LogisticModel) -> DataFrame:
     """Expected spend of every customer with an order up to the cut-off, beside what they then spent."""
     return _standings(star, [as_of]).select(
         "customer_id",
-        model.prediction().alias("predicted_revenue"),
+        (model.prediction() * _spending_ceiling()).alias("predicted_revenue"),
         F.col("later_revenue").alias("actual_revenue"),
     )
 
@@ -61,10 +66,20 @@ def _churned() -> Column:
     return F.col("later_orders") == 0
 
 
+def _days_ordering() -> Column:
+    """The days from the first order to the latest. The added fortnight tempers very short histories."""
+    return F.col("tenure") - F.col("recency") + 14
+
+
+def _spending_ceiling() -> Column:
+    """Twice what twelve weeks bring at the customer's usual or recent rate, whichever is higher."""
+    usual = ratio("revenue", _days_ordering()) * HORIZON_DAYS
+    return 2 * F.greatest(usual, "recent_revenue", F.lit(0.0))
+
+
 def _features() -> dict[str, Column]:
     recency, tenure = F.col("recency"), F.col("tenure")
-    # Orders per day while the customer was ordering. The fortnight tempers very short histories.
-    pace = F.col("orders") / (tenure - recency + 14)
+    pace = F.col("orders") / _days_ordering()
     return {
         "log_recency": F.log1p(recency),
         "capped_recency": F.least(recency / HORIZON_DAYS, F.lit(1.0)),
@@ -100,6 +115,7 @@ def _standings(star: Star, days: Sequence[date]) -> DataFrame:
             F.count_if(is_past).alias("orders"),
             *[F.count_if(is_past & (age < 7 * weeks)).alias(f"orders_{weeks}w") for weeks in (4, 12, 52)],
             F.sum(F.when(is_past, F.col("price_paid"))).alias("revenue"),
+            F.sum(F.when(is_past & (age < HORIZON_DAYS), F.col("price_paid"))).alias("recent_revenue"),
             F.count_if(~is_past).alias("later_orders"),
             or_zero(money_sum(F.when(~is_past, F.col("price_paid")))).alias("later_revenue"),
         )

@@ -17,7 +17,7 @@ from tallyhouse.customers import (
     weekly_view,
 )
 from tallyhouse.customers.star import Star
-from tallyhouse.operators.regression import LinearModel
+from tallyhouse.operators.regression import LogisticModel
 from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sources.loads import split_into_loads
 from tallyhouse.sources.tables import read_table
@@ -153,14 +153,14 @@ def customer_churn_scores(spark: SparkSession, source: str) -> DataFrame:
     """Fit, save and apply the churn model as of 30 April 2023."""
     star, location = Star.read(spark, source), scratch_folder(spark, "churn-model")
     outlook.fit_churn_model(star, MODELS_AS_OF).save(spark, location)
-    return outlook.churn_scores(star, MODELS_AS_OF, LinearModel.load(spark, location))
+    return outlook.churn_scores(star, MODELS_AS_OF, LogisticModel.load(spark, location))
 
 
 def customer_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Fit, save and apply the twelve-week revenue model as of 30 April 2023."""
     star, location = Star.read(spark, source), scratch_folder(spark, "revenue-model")
     outlook.fit_revenue_model(star, MODELS_AS_OF).save(spark, location)
-    return outlook.revenue_forecast(star, MODELS_AS_OF, LinearModel.load(spark, location))
+    return outlook.revenue_forecast(star, MODELS_AS_OF, LogisticModel.load(spark, location))
 
 
 def product_recommendations(spark: SparkSession, source: str) -> DataFrame:

@@ -1,71 +1,53 @@
-"""Generalised linear models that are fitted by MLlib, stored as a table and scored as an expression."""
+"""Logistic models that are fitted by MLlib, stored as a table and scored as an expression."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
-Family = Literal["binomial", "poisson"]
-
 _INTERCEPT = "(intercept)"
 _MIN_ROWS_PER_WEIGHT = 5
-# Keeps an intercept finite and a prediction from overflowing.
-_MAX_LINEAR_VALUE = 40.0
 
 
 @dataclass(frozen=True)
-class LinearModel:
-    """Weights by column name. A binomial model predicts a probability, a Poisson model a mean amount."""
+class LogisticModel:
+    """Weights by column name that predict a probability, or any other share between 0 and 1."""
 
-    family: Family
     intercept: float
     weights: dict[str, float]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: Column, family: Family, penalty: float = 0.001
-    ) -> "LinearModel":
-        """Fit with a ridge penalty. With too few rows or a constant label, predict the label's mean."""
+    def fit(cls, rows: DataFrame, features: Sequence[str], label: Column, penalty: float = 0.001) -> "LogisticModel":
+        """Fit with a ridge penalty. With too few rows or a constant label, predict its smoothed mean."""
         examples = materialize(rows.select(*features, label.cast("double").alias("label")))
-        count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+        count, total, spread = examples.agg(F.count("*"), or_zero(F.sum("label")), F.stddev_pop("label")).first()
         if not spread or count < _MIN_ROWS_PER_WEIGHT * len(features):
-            return cls(family, _linear_value(0.5 if mean is None else mean, family), {})
+            return cls(math.log((total + 0.5) / (count - total + 0.5)), {})
         assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-        fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-4).fit(assembled)
-        return cls(family, fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
+        fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3).fit(assembled)
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "LinearModel":
+    def load(cls, spark: SparkSession, location: str) -> "LogisticModel":
         """Read a saved model: one row per weight."""
-        terms = StoredTable(spark, location).read().collect()
-        weights = {row.term: row.weight for row in terms}
-        return cls(terms[0].family, weights.pop(_INTERCEPT), weights)
+        weights = dict(StoredTable(spark, location).read().collect())
+        return cls(weights.pop(_INTERCEPT), weights)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Replace the model stored in ``location``."""
         weights = {_INTERCEPT: self.intercept, **self.weights}
         terms = F.explode(F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values()))))
-        one_row = spark.range(1, numPartitions=1)
-        rows = one_row.select(F.lit(self.family).alias("family"), terms.alias("term", "weight"))
-        StoredTable(spark, location).replace(rows)
+        StoredTable(spark, location).replace(spark.range(1, numPartitions=1).select(terms.alias("term", "weight")))
 
     def prediction(self) -> Column:
         """The model's prediction from the columns of a row."""
         linear = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-        odds = F.exp(F.least(linear, F.lit(_MAX_LINEAR_VALUE)))
-        return odds / (1 + odds) if self.family == "binomial" else odds
-
-
-def _linear_value(mean: float, family: Family) -> float:
-    def log(value: float) -> float:
-        return math.log(value) if value > 0 else -_MAX_LINEAR_VALUE
-
-    return log(mean) - log(1 - mean) if family == "binomial" else log(mean)
+        return 1 / (1 + F.exp(-linear))

@@ -6,10 +6,14 @@ An article's forecast for a day is the product of three things:
 * its season: how its units moved over the same weeks a year before, drawn towards the whole shop's
   move where the article sold little;
 * the shop's weekday pattern over the past year.
+
+A day on which the shop booked many times its usual units, such as a backlog keyed at once, is
+scaled down to a usual day first.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,8 @@ YEAR_DAYS = 364
 _SEASON_PRIOR_UNITS = 20.0
 # A larger move is taken for an opening or closing of the shop rather than a season.
 _MAX_SHOP_SEASON = 3.0
+# A day with more than this many times the median day's units says nothing about demand.
+_FREAK_DAY_FACTOR = 10
 
 
 @dataclass(frozen=True)
@@ -47,7 +53,7 @@ def demand_forecast(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
         .groupBy("article", "sale_date")
         .agg(or_zero(F.sum("quantity")).alias("units"))
     )
-    history = daily.where(F.col("sale_date") < start)
+    history = _without_freak_days(daily.where(F.col("sale_date") < start))
     shop = _shop_pattern(history, start, days)
 
     before, after = _a_year_earlier(start, days)
@@ -71,6 +77,17 @@ def demand_forecast(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
     )
 
 
+def _without_freak_days(history: DataFrame) -> DataFrame:
+    """The history, which spans a year and four weeks, with the units of freak days scaled to the median day's."""
+    totals = dict(history.groupBy("sale_date").agg(F.sum("units")).collect())
+    usual = median([units for units in totals.values() if units > 0] or [0])
+    scale = F.lit(1.0)
+    for day, units in totals.items():
+        if units > usual * _FREAK_DAY_FACTOR:
+            scale = F.when(F.col("sale_date") == day, usual / units).otherwise(scale)
+    return history.withColumn("units", F.col("units") * scale)
+
+
 def _mean_units(first: date, days: int) -> Column:
     """Mean daily units over a span of days, at least 0; days without lines count as 0."""
     inside = F.col("sale_date").between(first, first + timedelta(days - 1))

@@ -45,7 +45,8 @@ def key_block(key: str, block_size: int = KEYS_PER_SLICE, slices: int = 4096) ->
     """A slicing that keeps neighbouring keys together, so a load of recent keys touches few slices.
 
     Blocks wrap around, which bounds the number of slices however the keys are scattered. Old and
-    new keys then share slices, so choose ``block_size`` for the whole range of keys expected.
+    new keys then share slices, so choose ``block_size`` for the whole range of keys expected. It must
+    stay the same for the life of a table.
     """
     return F.pmod(F.floor(F.col(key) / block_size), F.lit(slices))
 
