@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.customers.star import Star
 from tallyhouse.sources.schemas import SCHEMAS
 
 _FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
@@ -43,6 +44,42 @@ def calendar_days(first: date, last: date) -> list[dict]:
     return [{"sk_date": day.toordinal(), "calendar_date": day, "year_week": f"{day:%G-W%V}"} for day in days]
 
 
+def till_line(ticket: int, article: str, quantity: int, price: str | None, time: str, **changes) -> dict:
+    """A line that is booked on its own day and arrives at once."""
+    sold = {"ticket_number": ticket, "article": article, "quantity": quantity, "unit_price": price}
+    return {**sold, "sale_date": time[:10], "sale_datetime": time, "loaded_at": time, **changes}
+
+
+def order(number: int, customer: int | None, day: str, **changes) -> dict:
+    """An order of product 1 that arrives on its own day."""
+    keys = {"fk_customer": customer, "fk_product": 1, "fk_order_date": date.fromisoformat(day).toordinal()}
+    return {"order_number": number, "order_date": day, **keys, "loaded_at": day, **changes}
+
+
+def conversion(number: int, customer: int, day: str, **changes) -> dict:
+    """A conversion that arrives on its own day."""
+    keys = {"fk_customer": customer, "fk_conversion_date": date.fromisoformat(day).toordinal()}
+    return {"conversion_id": number, "conversion_date": day, **keys, "loaded_at": day, **changes}
+
+
+def star_of(spark: SparkSession, conversions: Sequence[dict] = (), orders: Sequence[dict] = ()) -> Star:
+    """The facts with three products, the winter of 2022-23, and customer keys 1 to 9 for ids 101 to 109."""
+    return Star(
+        conversions=table(spark, "fact_conversions", conversions),
+        orders=table(spark, "fact_orders", orders),
+        customers=table(spark, "dim_customer", [{"sk_customer": n, "customer_id": 100 + n} for n in range(1, 10)]),
+        products=table(spark, "dim_product", [{"sk_product": n, "product_name": f"Box {n}"} for n in (1, 2, 3)]),
+        dates=table(spark, "dim_date", calendar_days(date(2022, 12, 1), date(2023, 3, 31))),
+    )
+
+
+def fetch(number: int, body: str | None, **changes) -> dict:
+    """A fetch of the first two records of a list. A higher number is a later fetch."""
+    page = {"resource_id": "list", "page_offset": 0, "page_limit": 2}
+    response = {"fetched_at": datetime(2023, 3, 1) + timedelta(minutes=number), "http_status": 200, "body": body}
+    return {"fetch_id": number, **page, **response, **changes}
+
+
 def page_body(records: Sequence, total: int | None = None) -> str:
     """A response of the disclosure service."""
     return json.dumps({"help": "help", "result": {"records": list(records), "total": total}})
