@@ -111,7 +111,7 @@ def _affected_customers(star: Star, window: LoadWindow, previous: Calendar, cale
     if calendar.weeks[: len(previous.weeks)] != previous.weeks:
         news = star.customers.select("customer_id", from_the_start)
     else:
-        is_news = window.contains() | F.col("week_no").between(previous.last_week_no + 1, calendar.last_week_no)
+        is_news = window.is_new() | F.col("week_no").between(previous.last_week_no + 1, calendar.last_week_no)
         conversions = star.resolved_conversions(calendar)
         new_numbers = window.new_rows(star.orders).select("order_number").distinct()
         got_first_order = join_groups(conversions, new_numbers, ["order_number"], "semi")

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.customers.star import Star
-from tallyhouse.functions.numbers import money_sum
+from tallyhouse.functions.numbers import money_sum, or_zero
 from tallyhouse.operators.intervals import expand_range
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.operators.weeks import Calendar, begun_weeks
+from tallyhouse.operators.weeks import Calendar
 
 HISTORY_COLUMNS = (
     "customer_id",
@@ -39,53 +39,73 @@ FIRST_ORDER_COLUMNS = (
 )
 
 # Conversion ids are unique, so a block of this many ids holds at most this many rows.
-_ID_BLOCK = 1 << 20
+_ID_BLOCK = 1 << 18
+_CELL = ("customer_id", "conversion_date", "block")
 
 
 def conversion_history(star: Star) -> DataFrame:
-    """Each customer's conversions, numbered by date, with the date and the week of the next one."""
-    return sequence_conversions(star.resolved_conversions()).select(*HISTORY_COLUMNS)
+    """Each customer's conversions, numbered by date, with the date and the week of the next one.
+
+    ``recurrence`` and ``next_conversion_date`` follow (date, id), and ``next_conversion_week`` follows
+    (week, date, id), with null dates last. The orders differ where a date disagrees with its key.
+    """
+    conversions = _numbered_in_cells(star.resolved_conversions())
+    run = [*_CELL, "conversion_week"]
+    ends = _sequenced_ends(conversions).select(*run, "earlier", "next_conversion_date", "next_conversion_week")
+
+    def following(name: str) -> Column:
+        return F.when(F.col("is_last"), F.col(f"next_{name}")).otherwise(F.col(name))
+
+    sequence = {f"next_{name}": following(name) for name in ("conversion_date", "conversion_week")}
+    numbered = join_groups(conversions, ends, run).withColumns({**sequence, "recurrence": _recurrence()})
+    return numbered.select(*HISTORY_COLUMNS)
 
 
-def sequence_conversions(resolved: DataFrame) -> DataFrame:
-    """Add ``recurrence``, ``next_conversion_date`` and ``next_conversion_week`` to resolved conversions.
+def last_conversion_per_week(resolved: DataFrame) -> DataFrame:
+    """Of resolved conversions, each customer's last in every week, numbered as in ``conversion_history``."""
+    ends = _sequenced_ends(_numbered_in_cells(resolved)).withColumn("recurrence", _recurrence())
+    return ends.where(~F.col("next_conversion_week").eqNullSafe(F.col("conversion_week")))
 
-    The first two follow (date, id) and the third (week, date, id), with null dates last; the orders
-    differ where a date disagrees with its date key.
 
-    A window by customer would sort all of an account's conversions in one task. Instead they are
-    numbered within cells of one date and id block, and only a summary of each cell is sorted by
-    customer. Every conversion but the last of a cell is followed by one of the same date and week.
+def _numbered_in_cells(resolved: DataFrame) -> DataFrame:
+    """Conversions with their number ``in_cell``, and whether each ``is_last`` of its cell and week.
+
+    A window by customer would sort all of an account's conversions in one task. A cell holds only
+    those of one date and id block, and only its last ones need to meet the customer's others: the
+    rest are followed by a conversion of the same date and week.
     """
-    conversions = resolved.withColumnsRenamed({"year_week": "conversion_week", "fk_customer": "sk_customer"})
-    conversions = conversions.withColumn("block", F.floor(F.col("conversion_id") / _ID_BLOCK))
-    cell = ["customer_id", "conversion_date", "block"]
-    customer, by_date = Window.partitionBy("customer_id"), F.asc_nulls_last("conversion_date")
+    own_id = F.col("conversion_id")
+    cell = Window.partitionBy(*_CELL)
+    return (
+        resolved.withColumnsRenamed({"year_week": "conversion_week", "fk_customer": "sk_customer"})
+        .withColumn("block", F.floor(own_id / _ID_BLOCK))
+        .withColumn("in_cell", F.row_number().over(cell.orderBy(own_id)))
+        .withColumn("is_last", own_id == F.max(own_id).over(Window.partitionBy(*_CELL, "conversion_week")))
+    )
+
 
-    rows = F.sum("rows")
-    summaries = (
-        conversions.groupBy(*cell, "conversion_week")
-        .agg(F.count("*").alias("rows"), F.max("conversion_id").alias("last_id"))
+def _sequenced_ends(conversions: DataFrame) -> DataFrame:
+    """The last conversions of the cells, with what follows them and the number of conversions in ``earlier`` cells."""
+    customer, by_date = Window.partitionBy("customer_id"), F.asc_nulls_last("conversion_date")
+    dated = customer.orderBy(by_date, "conversion_id")
+    closes_cell = ~F.lead(F.struct(*_CELL)).over(dated).eqNullSafe(F.struct(*_CELL))
+    return (
+        conversions.where("is_last")
+        .withColumn("cell_size", F.when(closes_cell, F.col("in_cell")))
         .withColumns(
             {
-                "earlier": rows.over(customer.orderBy(by_date, "block")) - rows.over(Window.partitionBy(cell)),
-                "date_after": F.lead("conversion_date").over(customer.orderBy(by_date, "last_id")),
-                "week_after": F.lead("conversion_week").over(
-                    customer.orderBy("conversion_week", by_date, "last_id")
+                "earlier": or_zero(F.sum("cell_size").over(dated.rowsBetween(Window.unboundedPreceding, -1))),
+                "next_conversion_date": F.lead("conversion_date").over(dated),
+                "next_conversion_week": F.lead("conversion_week").over(
+                    customer.orderBy("conversion_week", by_date, "conversion_id")
                 ),
             }
         )
     )
-    in_cell = F.row_number().over(Window.partitionBy(cell).orderBy("conversion_id"))
-    numbered = join_groups(conversions.withColumn("in_cell", in_cell), summaries, [*cell, "conversion_week"])
-    is_last = F.col("conversion_id") == F.col("last_id")
-    return numbered.withColumns(
-        {
-            "recurrence": (F.col("earlier") + F.col("in_cell")).cast("int"),
-            "next_conversion_date": F.when(is_last, F.col("date_after")).otherwise(F.col("conversion_date")),
-            "next_conversion_week": F.when(is_last, F.col("week_after")).otherwise(F.col("conversion_week")),
-        }
-    )
+
+
+def _recurrence() -> Column:
+    return (F.col("earlier") + F.col("in_cell")).cast("int")
 
 
 def order_details(star: Star) -> DataFrame:
@@ -139,7 +159,8 @@ def weekly_orders(star: Star) -> DataFrame:
 
 def week_spine(dates: DataFrame, as_of: date | None = None) -> DataFrame:
     """The weeks that have begun by the cut-off, which defaults to today, in order."""
-    return begun_weeks(dates, as_of).orderBy("year_week")
+    past_days = dates.where(F.col("calendar_date") <= (as_of or date.today()))
+    return past_days.select("year_week").distinct().orderBy("year_week")
 
 
 def conversion_weeks(star: Star, as_of: date | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.customers.lifecycle import FIRST_ORDER_COLUMNS, first_orders, order_totals, sequence_conversions
+from tallyhouse.customers.lifecycle import FIRST_ORDER_COLUMNS, first_orders, last_conversion_per_week, order_totals
 from tallyhouse.customers.star import Star
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.intervals import expand_range
@@ -120,11 +120,10 @@ def _numbered_first_orders(star: Star) -> DataFrame:
 
 def _terms(star: Star, numbered_first_orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Each customer's last conversion of every week, with its first order."""
-    is_superseded = F.col("next_conversion_week").eqNullSafe(F.col("conversion_week"))
     repeats = [F.coalesce(name, F.lit(1)).alias(name) for name in ("first_repeat", "last_repeat", "repeats")]
     return (
-        sequence_conversions(star.resolved_conversions(calendar))
-        .where(~is_superseded & (F.col("week_no") <= calendar.last_week_no))
+        last_conversion_per_week(star.resolved_conversions(calendar))
+        .where(F.col("week_no") <= calendar.last_week_no)
         .join(numbered_first_orders, F.col("order_number") == F.col("first_order_number"), "left")
         .select(*_TERM_COLUMNS, F.col("week_no").alias("term_start_no"), *repeats)
     )

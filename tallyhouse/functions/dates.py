@@ -11,17 +11,12 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def in_period(timestamp: str, start: date | datetime | None, end: date | datetime | None) -> Column:
-    """True from ``start`` until just before ``end``; None leaves that side open.
+def in_period(timestamp: str, start: date, end: date) -> Column:
+    """True from ``start`` until just before ``end``.
 
-    A range is handed to the data source, whereas ``year(timestamp) == 2022`` is not.
+    A range is offered to the data source, whereas ``year(timestamp) == 2022`` is not.
     """
-    inside = F.col(timestamp).isNotNull()
-    if start is not None:
-        inside &= F.col(timestamp) >= wall_clock(start)
-    if end is not None:
-        inside &= F.col(timestamp) < wall_clock(end)
-    return inside
+    return (F.col(timestamp) >= wall_clock(start)) & (F.col(timestamp) < wall_clock(end))
 
 
 def in_year(timestamp: str, year: int) -> Column:

@@ -16,6 +16,15 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     return rows.withColumn(name, F.explode(F.when(first <= last, F.sequence(first, last))))
 
 
+def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Each row ``times`` times, numbered from 0. Many repeats of one row are made in blocks, by many tasks."""
+    block_size, start = 1 << _BLOCK_BITS, F.col("_start")
+    starts = F.when(times > 0, F.sequence(F.lit(0), times - 1, F.lit(block_size)))
+    blocks = rows.withColumn("_start", F.explode(starts))
+    blocks = blocks.repartition(*blocks.columns)
+    return expand_range(blocks, start, F.least(start + block_size, times) - 1, name).drop("_start")
+
+
 def gaps_between(numbers: Column) -> Column:
     """The runs of integers missing inside a sorted array, as an array of ``(first, last)``."""
     after_each = F.transform(

@@ -35,13 +35,13 @@ class Baskets:
         wide_ids = materialize(line_counts.where(F.col("count") > width).select("basket"))
         lookup = broadcast_if_small(wide_ids)
         ordinary = materialize(
-            lines.join(lookup, "basket", "left_anti")
+            join_groups(lines, lookup, ["basket"], "anti")
             .groupBy("basket")
             .agg(F.sort_array(F.collect_set("item")).alias("items"))
             .groupBy("items")
             .agg(F.count("*").alias("weight"))
         )
-        wide = materialize(lines.join(lookup, "basket", "left_semi").distinct())
+        wide = materialize(join_groups(lines, lookup, ["basket"], "semi").distinct())
         weights = ordinary.select("weight").union(wide_ids.select(F.lit(1)))
         return cls(ordinary, wide, width, weights.agg(F.sum("weight")).first()[0] or 0)
 

@@ -13,36 +13,32 @@ from pyspark.sql import functions as F
 
 # The labels travel inside query plans, so their number is checked. This is about 190 years.
 MAX_WEEKS = 10_000
-
-
-def begun_weeks(dates: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The distinct weeks with a day on or before the cut-off, which defaults to today."""
-    return dates.where(F.col("calendar_date") <= (as_of or date.today())).select("year_week").distinct()
+# A dimension with more rows than those years have days is left to Spark's own choice of join.
+_MAX_BROADCAST_DAYS = 7 * MAX_WEEKS
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """A date dimension and its reported weeks, which are numbered from 0 in text order."""
+    """A date dimension of ``day_count`` rows and its reported weeks, which are numbered from 0 in text order."""
 
     dates: DataFrame
+    day_count: int
     weeks: tuple[str, ...]
 
     @classmethod
     def until(cls, dates: DataFrame, as_of: date | None = None) -> "Calendar":
         """Report the weeks that have begun by the cut-off, which defaults to today."""
-        return cls._of(dates, begun_weeks(dates, as_of))
+        has_begun = F.min("calendar_date") <= (as_of or date.today())
+        weeks = dates.groupBy("year_week").agg(F.count("*").alias("days"), has_begun.alias("has_begun"))
+        found = weeks.orderBy("year_week").take(MAX_WEEKS + 1)
+        if len(found) > MAX_WEEKS:
+            raise ValueError(f"the date dimension has more than {MAX_WEEKS} week labels")
+        return cls(dates, sum(week.days for week in found), tuple(week.year_week for week in found if week.has_begun))
 
     @classmethod
     def whole(cls, dates: DataFrame) -> "Calendar":
         """Report every week of the dimension."""
-        return cls._of(dates, dates.select("year_week").distinct())
-
-    @classmethod
-    def _of(cls, dates: DataFrame, weeks: DataFrame) -> "Calendar":
-        labels = tuple(row.year_week for row in weeks.orderBy("year_week").take(MAX_WEEKS + 1))
-        if len(labels) > MAX_WEEKS:
-            raise ValueError(f"the date dimension has more than {MAX_WEEKS} week labels")
-        return cls(dates, labels)
+        return cls.until(dates, date.max)
 
     @property
     def last_week_no(self) -> int:
@@ -54,14 +50,21 @@ class Calendar:
 
         A week that is not reported has the number of the next one that is or would be.
         """
-        own = F.col("year_week")
-        earlier_weeks = F.filter(self._labels(), lambda other: other < own)
-        reported = F.array_contains(self._labels(), own)
-        return self.dates.withColumns({"week_no": F.size(earlier_weeks), "reported": reported})
+        return self._numbered(self.dates)
+
+    def distinct_days(self) -> DataFrame:
+        """Like ``days``, for joins on ``calendar_date``: a date that repeats appears once, in its least week."""
+        return self._numbered(self.dates.groupBy("calendar_date").agg(F.min("year_week").alias("year_week")))
 
     def label(self, week_no: Column | str) -> Column:
         """The label of a reported week's number; null for any other number."""
         return F.get(self._labels(), week_no)
 
+    def _numbered(self, days: DataFrame) -> DataFrame:
+        own = F.col("year_week")
+        earlier_weeks = F.filter(self._labels(), lambda other: other < own)
+        days = days.withColumns({"week_no": F.size(earlier_weeks), "reported": F.array_contains(self._labels(), own)})
+        return F.broadcast(days) if self.day_count <= _MAX_BROADCAST_DAYS else days
+
     def _labels(self) -> Column:
         return F.from_json(F.lit(json.dumps(self.weeks)), "array<string>")

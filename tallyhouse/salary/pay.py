@@ -102,10 +102,10 @@ def outliers(records: DataFrame, deviations: int = 6, min_records: int = 10) ->
     distance = F.abs(F.col("salary") - F.col("median_salary"))
     compared = join_groups(paid, broadcast_if_small(medians), title).withColumn("distance", distance)
     spreads = exact_quantiles(compared, title, "distance", {"median_deviation": 0.5})
-    spreads = materialize(spreads.where(F.col("median_deviation") > 0))
+    norms = materialize(medians.join(spreads.where(F.col("median_deviation") > 0), title))
     return (
-        join_groups(compared, broadcast_if_small(spreads), title)
-        .where(F.col("distance") > F.col("median_deviation") * deviations)
+        join_groups(paid, broadcast_if_small(norms), title)
+        .where(distance > F.col("median_deviation") * deviations)
         .select("record_id", "job_title", "salary", "median_salary", "median_deviation")
         .withColumns({name: F.col(name).cast("double") for name in ("median_salary", "median_deviation")})
     )

@@ -1,9 +1,9 @@
 -- The fetches that land when every list is paged from offset 0 to the end that it announces.
 WITH landed AS (
     SELECT * FROM ({{salary/fetches}}) WHERE fetch_id IN (SELECT fetch_id FROM ({{salary/salary_page_fetch}}))
-), announced AS (
-    SELECT resource_id, page_limit, unnest(generate_series(0, greatest(total - 1, 0), page_limit)) AS page_offset
-    FROM landed
-    WHERE page_offset = 0
 )
-SELECT * FROM landed JOIN announced USING (resource_id, page_offset, page_limit)
+SELECT page.*
+FROM landed page JOIN landed opening USING (resource_id, page_limit)
+WHERE opening.page_offset = 0
+  AND (page.page_offset = 0
+       OR page.page_offset BETWEEN 1 AND opening.total - 1 AND page.page_offset % nullif(greatest(page_limit, 0), 0) = 0)

@@ -45,23 +45,22 @@ class Database:
             return cls.from_environment(url)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_VARIABLE} to a database that all executors can reach")
-        return cls(_IN_PROCESS_URL, connections=1)
+        return cls(_IN_PROCESS_URL)
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel over ranges of the integer column ``split_by`` if one is named."""
         reader = spark.read.format("jdbc").options(
             url=self.url, dbtable=table, fetchsize=self.batch_size, preferTimestampNTZ=True, **self.properties
         )
-        if split_by is None or self.connections == 1:
-            return reader.load()
         rows = reader.load()
-        keys = rows.select(split_by).where(rows[split_by].isNotNull())
-        # A sort with a limit is handed to the database, which can answer it from an index.
-        lowest, highest = keys.orderBy(split_by).first(), keys.orderBy(F.desc(split_by)).first()
-        if lowest is None:
+        if split_by is None:
             return rows
-        bounds = {"lowerBound": lowest[0], "upperBound": highest[0], "numPartitions": self.connections}
-        return reader.options(partitionColumn=split_by, **bounds).load()
+        # Databases differ in the case to which they fold unquoted names.
+        column = next((name for name in rows.columns if name.lower() == split_by.lower()), split_by)
+        with self._connect(spark) as connection:
+            lowest, highest = connection.extremes(table, column)
+        ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+        return reader.options(partitionColumn=column, **ranges).load()
 
     def replace_table(self, rows: DataFrame, table: str, types: Mapping[str, str]) -> None:
         """Recreate ``table`` with the declared column types and fill it with the rows.
@@ -99,7 +98,7 @@ class Database:
 
 
 class _Connection:
-    """The few statements that Spark's JDBC writer cannot issue. No rows pass through here."""
+    """The few statements that Spark's JDBC source cannot issue. No rows pass through here."""
 
     def __init__(self, handle):
         self._handle = handle
@@ -108,9 +107,11 @@ class _Connection:
         self._product = handle.getMetaData().getDatabaseProductName()
 
     def count(self, table: str) -> int:
-        result = self._statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-        result.next()
-        return result.getLong(1)
+        return self._number(f"SELECT COUNT(*) FROM {table}")
+
+    def extremes(self, table: str, column: str) -> list[int]:
+        """A column's least and greatest value, both 0 if it has none."""
+        return [self._number(f"SELECT {end}({self._quoted(column)}) FROM {table}") for end in ("MIN", "MAX")]
 
     def drop_if_present(self, table: str) -> list[str]:
         """The statements that remove a table. Not every database knows ``DROP TABLE IF EXISTS``."""
@@ -148,6 +149,13 @@ class _Connection:
         finally:
             self._handle.setAutoCommit(True)
 
+    def _number(self, query: str) -> int:
+        result = self._statement.executeQuery(query)
+        result.next()
+        number = result.getLong(1)
+        result.close()
+        return number
+
     def _declared(self, sql_type: str) -> str:
         """The type that holds every checked value. Where an emoji counts as two, a cast would cut text short."""
         length = text_length(sql_type)

@@ -7,53 +7,54 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import in_period
+from tallyhouse.functions.dates import wall_clock
 
 ARRIVAL = "loaded_at"
-_PROGRESS_KEY = "loaded_before"
+_PROGRESS_KEY = "loaded_through"
 
 
 @dataclass(frozen=True)
 class LoadWindow:
-    """The arrival times that one refresh covers: from ``start`` until just before ``end``."""
+    """The arrival times that one refresh covers: those after ``reached``, up to and including ``through``."""
 
-    start: datetime | None
-    end: datetime
+    reached: datetime | None
+    through: datetime
 
     @classmethod
     def after(cls, progress: dict, until: datetime | None, *tables: DataFrame) -> "LoadWindow":
-        """The window that follows a table's recorded progress. It never moves backwards.
+        """The window from a table's recorded progress until just before ``until``. It never moves backwards.
 
         Without ``until``, it takes in the newest row of the tables. Give ``until`` if the loader may
         still be writing rows with that newest time.
         """
-        start = datetime.fromisoformat(progress[_PROGRESS_KEY]) if _PROGRESS_KEY in progress else None
+        reached = datetime.fromisoformat(progress[_PROGRESS_KEY]) if _PROGRESS_KEY in progress else None
         if until is None:
             arrivals = reduce(DataFrame.union, [table.select(ARRIVAL) for table in tables])
-            newest = arrivals.agg(F.max(ARRIVAL)).first()[0]
-            until = newest + timedelta(microseconds=1) if newest else datetime.min
-        return cls(start, max(until, start or until))
+            through = arrivals.agg(F.max(ARRIVAL)).first()[0] or datetime.min
+        else:
+            through = until - timedelta(microseconds=1)
+        return cls(reached, max(through, reached or through))
 
     @property
     def is_empty(self) -> bool:
         """Whether the window holds no time at all, as when a refresh is repeated."""
-        return self.start == self.end
-
-    def contains(self) -> Column:
-        """True for a row that arrived within the window."""
-        return in_period(ARRIVAL, self.start, self.end)
+        return self.reached == self.through
 
     def new_rows(self, rows: DataFrame) -> DataFrame:
         """The rows that arrived within the window."""
-        return rows.where(self.contains())
+        return self.known_rows(rows).where(self.is_new())
 
     def known_rows(self, rows: DataFrame) -> DataFrame:
         """The rows that had arrived by the end of the window."""
-        return rows.where(in_period(ARRIVAL, None, self.end))
+        return rows.where(F.col(ARRIVAL) <= wall_clock(self.through))
+
+    def is_new(self) -> Column:
+        """True for a row that no earlier window covered."""
+        return F.col(ARRIVAL) > wall_clock(self.reached) if self.reached else F.lit(True)
 
     def progress(self) -> dict:
         """What to record with a table once the window is applied."""
-        return {_PROGRESS_KEY: self.end.isoformat()}
+        return {_PROGRESS_KEY: self.through.isoformat()}
 
 
 def load_number(rows: DataFrame, arrival: str, loads: int) -> Column:

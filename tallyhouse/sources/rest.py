@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.numbers import or_zero, ratio
+from tallyhouse.operators.intervals import repeat_rows
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.plans.shipping import ship_with_tasks
@@ -129,12 +130,11 @@ class Landing:
     ) -> DataFrame:
         """Fetch each list from the given page on: to the end that this page announces, or ``pages`` pages."""
         first_pages = self.fetch(first_pages, service, max_attempts).select(PAGE)
-        last_offset = F.greatest(F.col("total") - 1, "page_offset")
-        if pages is not None:
-            last_offset = F.least(last_offset, F.col("page_offset") + F.col("page_limit").cast("bigint") * (pages - 1))
+        offset, limit = F.col("page_offset"), F.col("page_limit")
+        to_the_end = F.greatest(F.ceil(ratio(F.col("total") - offset, F.greatest(limit, F.lit(0)))), F.lit(1))
         announced = first_pages.join(self._successes().select(*PAGE, "total"), PAGE, "left")
-        offsets = F.explode(F.sequence("page_offset", last_offset, "page_limit"))
-        return self.fetch(announced.withColumn("page_offset", offsets), service, max_attempts)
+        numbered = repeat_rows(announced, F.least(to_the_end, F.lit(pages)), "page_no")
+        return self.fetch(numbered.withColumn("page_offset", offset + F.col("page_no") * limit), service, max_attempts)
 
     def status(self, pages: DataFrame) -> DataFrame:
         """Per page, its ``attempts`` and the landed response's id and size, which are null if it failed."""

@@ -13,6 +13,7 @@ from tallyhouse.operators.intervals import longest_run
 from tallyhouse.operators.weeks import Calendar
 from tallyhouse.plans.parallel import concurrently
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.sources.stored import KEYS_PER_SLICE, key_block, month_of, summed_by
 from tallyhouse.streaming.job import StreamJob
 
@@ -121,12 +122,15 @@ class ConversionOrders(StreamJob):
             F.col("order_date").alias("first_order_date"),
             F.col("price_paid").alias("first_order_price_paid"),
         )
-        self.orders.append_batch(batch_id, orders)
-        months = self._months_in_reach(batch)
-        changes = self._matched(conversions, self.orders.read(months), "left")
+        _, months = concurrently(
+            self.spark, lambda: self.orders.append_batch(batch_id, orders), lambda: self._months_in_reach(batch)
+        )
+        # Every new conversion gets a row of nulls, which is dropped again once it has a match.
+        found = self._matched(broadcast_if_small(conversions), self.orders.read(months))
+        changes = found.unionByName(conversions, allowMissingColumns=True)
         if self.matches.exists():
             earlier = self.matches.read(months).select(*conversions.columns).distinct()
-            changes = changes.unionByName(self._matched(earlier, orders, "inner"))
+            changes = changes.unionByName(self._matched(earlier, orders))
         self.matches.merge_batch(batch_id, materialize(changes), _without_settled_placeholders)
 
     def result(self) -> DataFrame:
@@ -138,10 +142,10 @@ class ConversionOrders(StreamJob):
         reach = F.explode(F.sequence(day - self.max_days, day + self.max_days))
         return self.orders.slices_of(days.select(reach.alias("order_loaded_at")))
 
-    def _matched(self, conversions: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+    def _matched(self, conversions: DataFrame, orders: DataFrame) -> DataFrame:
         arrival, tolerance = F.col("conversion_loaded_at"), timedelta(days=self.max_days)
         in_time = F.col("order_loaded_at").between(arrival - tolerance, arrival + tolerance)
-        return conversions.join(orders, (F.col("order_number") == F.col("number")) & in_time, how).drop("number")
+        return conversions.join(orders, (F.col("order_number") == F.col("number")) & in_time).drop("number")
 
 
 def _without_settled_placeholders(rows: DataFrame) -> DataFrame:

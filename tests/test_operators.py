@@ -108,6 +108,12 @@ class TestIntervals:
         points = intervals.expand_range(ranges, F.col("first"), F.col("last"), "point")
         assert bag(points) == bag([(1, 2, 1), (1, 2, 2), (5, 5, 5)])
 
+    def test_rows_are_repeated_across_blocks(self, spark):
+        rows = frame(spark, "times bigint", [(0,), (1,), (None,), (65_536,), (200_000,)])
+        found = intervals.repeat_rows(rows, F.col("times"), "n").groupBy("times")
+        figures = found.agg(F.count("n"), F.count_distinct("n"), F.min("n"), F.max("n"))
+        assert bag(figures) == bag((times, times, times, 0, times - 1) for times in (1, 65_536, 200_000))
+
     @given(points=st.lists(st.integers(-3, 6) | st.integers(65_530, 65_540) | st.integers(0, 2**63 - 1), min_size=30))
     def test_missing_ranges_are_found_within_and_across_blocks(self, spark, points):
         found = intervals.missing_ranges(frame(spark, "key int, n bigint", [(1, n) for n in points]), ["key"], "n")
