@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -12,6 +13,7 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.customers import jobs as customer_jobs
 from tallyhouse.customers import outlook
 from tallyhouse.customers.star import Star
+from tallyhouse.operators.profiling import describe
 from tallyhouse.operators.regression import LogisticModel
 from tallyhouse.salary import benchmark
 from tallyhouse.salary import jobs as salary_jobs
@@ -19,6 +21,7 @@ from tallyhouse.sales import jobs as sales_jobs
 from tallyhouse.session import build_session
 from tallyhouse.sources import rest
 from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.arrivals import read_arrivals
@@ -59,11 +62,23 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(named_queries()[args.name](spark, args.source), args.output)
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a Spark SQL statement over the input tables, and show or store its rows."""
+    for table in SCHEMAS.keys() & set(re.findall(r"\w+", args.statement.lower())):
+        read_table(spark, args.source, table).createOrReplaceTempView(table)
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _profile(spark: SparkSession, args: Arguments) -> None:
+    """Describe every column of an input table: type, counts, commonest value or quartiles."""
+    _deliver(describe(read_table(spark, args.source, args.table)).orderBy("column_position"), args.output)
+
+
 def _show(spark: SparkSession, args: Arguments) -> None:
-    """Show the first rows of a stored table, or list the paths that it no longer needs."""
+    """Show the first rows of a stored table, or list its paths."""
     table = StoredTable(spark, args.table)
-    if args.unused:
-        print(*table.unused_paths(), sep="\n")
+    if args.paths:
+        print(*(table.current_paths() if args.paths == "current" else table.unused_paths()), sep="\n")
     else:
         table.read().show()
 
@@ -202,9 +217,11 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_query, "source", "--output", name=list(named_queries()))
+    command(_sql, "source", "--output").add_argument("statement")
+    command(_profile, "source", "--output", table=list(SCHEMAS))
     show = command(_show)
     show.add_argument("table", help="folder of a stored table")
-    show.add_argument("--unused", action="store_true", help="list the paths that may be removed")
+    show.add_argument("--paths", choices=["current", "unused"], help="list the paths in use, or those that are not")
 
     reports = command(_sales_reports, "source", "output")
     for field in fields(sales_jobs.ReportParameters):

@@ -81,7 +81,7 @@ def revenue_reconciliation(star: Star, as_of: date | None = None) -> DataFrame:
     conversions = star.resolved_conversions().groupBy("customer_id")
     first_weeks = conversions.agg(F.min("year_week").alias("first_week"))
     owners = join_groups(star.customers, first_weeks, ["customer_id"], "left")
-    orders = star.orders.join(calendar.days(), F.col("fk_order_date") == F.col("sk_date"), "left")
+    orders = star.orders.join(calendar.days, F.col("fk_order_date") == F.col("sk_date"), "left")
     bucket = (
         F.when(F.col("year_week").isNull(), "unknown_date")
         .when(F.col("customer_id").isNull(), "unknown_customer")

@@ -22,9 +22,9 @@ _TABLES = {
 class Star:
     """Two fact tables and their three dimensions.
 
-    A customer may have several surrogate keys, so facts are always grouped by ``customer_id``. No
-    join forces a broadcast: Spark broadcasts a dimension while it is small, and otherwise shuffles
-    and splits the partition of any account with a large share of the facts.
+    A customer may have several surrogate keys, so facts are always grouped by ``customer_id``. Spark
+    broadcasts customers and products while they are small. Beyond that it shuffles, and splits the
+    partition of any account with a large share of the facts.
     """
 
     conversions: DataFrame
@@ -71,7 +71,7 @@ class Star:
         return weeks.agg(F.count("*").alias("order_rows"), F.sum("price_paid").alias("revenue"))
 
     def _with_day(self, facts: DataFrame, key: str, calendar: Calendar | None, how: str) -> DataFrame:
-        days = calendar.days() if calendar else self.dates
+        days = calendar.days if calendar else self.dates
         return facts.join(days.withColumnRenamed("sk_date", key), key, how)
 
 

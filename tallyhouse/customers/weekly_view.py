@@ -63,8 +63,7 @@ def stretches(star: Star, calendar: Calendar, wanted: DataFrame | None = None) -
     chosen = star
     if wanted is not None:
         chosen = replace(star, customers=star.customers.join(wanted, "customer_id", "semi"))
-        # A first order may be anyone's, so it is looked up among the orders of all customers.
-        star = replace(star, conversions=chosen.with_customer(star.conversions))
+    # A first order may be anyone's, so it is looked up in the whole star.
     terms = _terms(chosen, _numbered_first_orders(star), calendar)
     terms = materialize(terms.withColumn("since_no", F.lit(0)) if wanted is None else terms.join(wanted, "customer_id"))
     # The repeats of one week must all precede the next week, so repeated stretches become single weeks.

@@ -5,35 +5,46 @@ an interval is expanded by generating its own weeks instead of comparing it with
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The labels travel inside query plans, so their number is checked. This is about 190 years.
-MAX_WEEKS = 10_000
+# The labels travel inside query plans, so their number is checked. This is nearly four centuries.
+MAX_WEEKS = 20_000
 # A dimension with more rows than those years have days is left to Spark's own choice of join.
 _MAX_BROADCAST_DAYS = 7 * MAX_WEEKS
 
+_NUMBERING = pa.schema({"year_week": pa.string(), "week_no": pa.int32(), "reported": pa.bool_()})
+
 
 @dataclass(frozen=True)
 class Calendar:
-    """A date dimension of ``day_count`` rows and its reported weeks, which are numbered from 0 in text order."""
+    """The reported ``weeks`` of a date dimension, which are numbered from 0 in text order, and its ``days``.
+
+    ``days`` is the dimension plus ``reported`` and ``week_no``. A week that is not reported has the
+    number of the next one that is or would be.
+    """
 
-    dates: DataFrame
-    day_count: int
     weeks: tuple[str, ...]
+    days: DataFrame
 
     @classmethod
     def until(cls, dates: DataFrame, as_of: date | None = None) -> "Calendar":
         """Report the weeks that have begun by the cut-off, which defaults to today."""
         has_begun = F.min("calendar_date") <= (as_of or date.today())
-        weeks = dates.groupBy("year_week").agg(F.count("*").alias("days"), has_begun.alias("has_begun"))
-        found = weeks.orderBy("year_week").take(MAX_WEEKS + 1)
+        by_week = dates.groupBy("year_week").agg(F.count("*").alias("days"), has_begun.alias("reported"))
+        found = by_week.orderBy("year_week").take(MAX_WEEKS + 1)
         if len(found) > MAX_WEEKS:
             raise ValueError(f"the date dimension has more than {MAX_WEEKS} week labels")
-        return cls(dates, sum(week.days for week in found), tuple(week.year_week for week in found if week.has_begun))
+        weeks = tuple(week.year_week for week in found if week.reported)
+        numbered = [{**week.asDict(), "week_no": bisect_left(weeks, week.year_week)} for week in found]
+        numbering = dates.sparkSession.createDataFrame(pa.Table.from_pylist(numbered, _NUMBERING))
+        days = dates.join(F.broadcast(numbering), "year_week")
+        return cls(weeks, F.broadcast(days) if sum(week.days for week in found) <= _MAX_BROADCAST_DAYS else days)
 
     @classmethod
     def whole(cls, dates: DataFrame) -> "Calendar":
@@ -45,26 +56,8 @@ class Calendar:
         """Number of the last reported week; -1 if there is none."""
         return len(self.weeks) - 1
 
-    def days(self) -> DataFrame:
-        """The dimension plus whether each day's week is ``reported``, and its ``week_no``.
-
-        A week that is not reported has the number of the next one that is or would be.
-        """
-        return self._numbered(self.dates)
-
-    def distinct_days(self) -> DataFrame:
-        """Like ``days``, for joins on ``calendar_date``: a date that repeats appears once, in its least week."""
-        return self._numbered(self.dates.groupBy("calendar_date").agg(F.min("year_week").alias("year_week")))
-
     def label(self, week_no: Column | str) -> Column:
         """The label of a reported week's number; null for any other number."""
-        return F.get(self._labels(), week_no)
-
-    def _numbered(self, days: DataFrame) -> DataFrame:
-        own = F.col("year_week")
-        earlier_weeks = F.filter(self._labels(), lambda other: other < own)
-        days = days.withColumns({"week_no": F.size(earlier_weeks), "reported": F.array_contains(self._labels(), own)})
-        return F.broadcast(days) if self.day_count <= _MAX_BROADCAST_DAYS else days
-
-    def _labels(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self.weeks)), "array<string>")
+        # One literal, where ``lit`` of a list would make a call into the JVM for every week.
+        labels = F.from_json(F.lit(json.dumps(self.weeks)), "array<string>")
+        return F.get(labels, week_no)

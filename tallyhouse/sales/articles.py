@@ -32,10 +32,11 @@ def weekly_series(sales: DataFrame, dates: DataFrame) -> DataFrame:
     article's window holds at most one row per calendar week.
     """
     calendar = Calendar.whole(dates)
+    week_of_day = calendar.days.groupBy(F.col("calendar_date").alias("sale_date"))
     sold = (
         named_lines(sales)
-        .join(calendar.distinct_days(), F.col("sale_date") == F.col("calendar_date"))
-        .groupBy("article", F.col("week_no").alias("sold_week_no"))
+        .join(week_of_day.agg(F.min("week_no").alias("sold_week_no")), "sale_date")
+        .groupBy("article", "sold_week_no")
         .agg(F.sum("quantity").alias("units"), total_revenue().alias("revenue"))
     )
     sold_week = F.col("sold_week_no")

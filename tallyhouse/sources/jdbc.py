@@ -45,7 +45,8 @@ class Database:
             return cls.from_environment(url)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_VARIABLE} to a database that all executors can reach")
-        return cls(_IN_PROCESS_URL)
+        # More writers than this only wait for each other there.
+        return cls(_IN_PROCESS_URL, connections=4)
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel over ranges of the integer column ``split_by`` if one is named."""

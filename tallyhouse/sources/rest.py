@@ -5,6 +5,7 @@ anything reads them, so later steps and restarts never cause a page to be reques
 """
 
 import math
+import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -35,7 +36,9 @@ Response = tuple[int | None, str | None]
 
 
 class Service(Protocol):
-    """Something that answers requests for pages."""
+    """Something that answers requests for pages. A stop may waste up to ``pages_per_commit`` of its answers."""
+
+    pages_per_commit: int
 
     def respond(self, pages: DataFrame, attempt: int) -> DataFrame:
         """At most one response per page, in the layout of ``salary_pages``. Attempts count from 1."""
@@ -64,6 +67,7 @@ class LiveService:
     connections: int = 8
     timeout_seconds: float = 30.0
     backoff_seconds: float = 1.0
+    pages_per_commit: int = 10_000
     get: Callable[[str, float], Response] = http_get
 
     def page_url(self, resource_id: str, offset: int, limit: int) -> str:
@@ -93,6 +97,8 @@ class RecordedService:
     """Answers from logged fetches: a page's nth request gets its nth fetch, or nothing once they run out."""
 
     fetches: DataFrame
+    # Asking again costs nothing, whereas every part would scan the log anew.
+    pages_per_commit = sys.maxsize
 
     def respond(self, pages: DataFrame, attempt: int) -> DataFrame:
         """Pick the fetches by their small columns first, so that no body has to be sorted."""
@@ -108,10 +114,8 @@ class Landing:
     A response succeeds with status 200 and a body that has a records array, even an empty one.
     """
 
-    def __init__(self, spark: SparkSession, location: str, pages_per_commit: int = 100_000):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, location: str):
         self._log = StoredTable(spark, location)
-        self._pages_per_commit = pages_per_commit
 
     def fetch(self, pages: DataFrame, service: Service, max_attempts: int = 3) -> DataFrame:
         """Request the pages that have not landed, until each has or has used ``max_attempts`` responses.
@@ -121,7 +125,7 @@ class Landing:
         """
         pages = materialize(pages.select(PAGE).distinct())
         for attempt in range(1, max_attempts + 1):
-            for wave in self._waves(pages, attempt):
+            for wave in self._waves(pages, attempt, service.pages_per_commit):
                 self._log.append(_judged(service.respond(wave, attempt)))
         return self.status(pages)
 
@@ -154,13 +158,13 @@ class Landing:
     def _successes(self) -> DataFrame:
         return self._log.read().where(F.col("record_count").isNotNull())
 
-    def _waves(self, pages: DataFrame, attempt: int) -> list[DataFrame]:
+    def _waves(self, pages: DataFrame, attempt: int, size: int) -> list[DataFrame]:
         """The pages due for this attempt, in parts that are committed one by one so a stop loses little."""
         is_new = not self._log.exists()
         if not is_new:
             due = failed_pages(self.status(pages)).where(F.col("attempts") == attempt - 1)
             pages = materialize(due.select(PAGE))
-        waves = max(math.ceil(pages.count() / self._pages_per_commit), int(is_new))
+        waves = max(math.ceil(pages.count() / size), int(is_new))
         return [pages.where(F.pmod(F.xxhash64(*PAGE), F.lit(waves)) == wave) for wave in range(waves)]
 
 

@@ -91,16 +91,10 @@ class StoredTable:
         commit = self._latest()
         if not commit.number:
             raise FileNotFoundError(f"no table has been written to {self._folder.location}")
-        paths = [
-            f"{self._folder.location}/{folder}"
-            for name, folders in commit.folders.items()
-            if slices is None or name in slices
-            for folder in folders
-        ]
         schema = StructType.fromJson(commit.schema)
-        if not paths:
-            return self._spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
-        return self._spark.read.schema(schema).parquet(*paths)
+        if paths := self._paths(commit, slices):
+            return self._spark.read.schema(schema).parquet(*paths)
+        return self._spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
 
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -125,12 +119,22 @@ class StoredTable:
         self.replace_slices(touched, combine(both), progress)
         return touched
 
+    def compact(self, max_writes: int = 64) -> None:
+        """Rewrite as one each slice that appends have spread over more than ``max_writes`` folders."""
+        commit = self._latest()
+        if scattered := {name for name, folders in commit.folders.items() if len(folders) > max_writes}:
+            self.replace_slices(scattered, self.read(scattered), commit.progress)
+
     def slices_of(self, rows: DataFrame) -> set[str]:
         """The slices to which the rows belong."""
         if self._slice_by is None:
             return {_DEFAULT_SLICE}
         return {row[0] for row in rows.select(self._slice_name()).distinct().collect()}
 
+    def current_paths(self) -> list[str]:
+        """The folders whose Parquet files make up the table, for readers other than this class."""
+        return self._paths(self._latest())
+
     def unused_paths(self) -> list[str]:
         """Older notes, and folders left by replaced or unfinished writes. Ask only while no job is writing."""
         used = {folder for folders in self._latest().folders.values() for folder in folders}
@@ -147,6 +151,10 @@ class StoredTable:
         names = self._folder.names("commits")
         return _Commit(**json.loads(self._folder.read_text(f"commits/{names[-1]}"))) if names else _Commit()
 
+    def _paths(self, commit: _Commit, slices: Collection[str] | None = None) -> list[str]:
+        wanted = (folders for name, folders in commit.folders.items() if slices is None or name in slices)
+        return [f"{self._folder.location}/{folder}" for folders in wanted for folder in folders]
+
     def _commit(
         self,
         rows: DataFrame,

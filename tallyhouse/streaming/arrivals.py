@@ -14,6 +14,9 @@ from tallyhouse.sources.tables import parquet_path, read_table
 FILES_PER_BATCH = 1000
 BACKFILL_BATCHES = 3
 
+# Small row groups let many tasks share a replayed batch that few tasks wrote.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files in a folder, oldest first, with the declared schema of ``table``."""
@@ -35,7 +38,8 @@ def replay(rows: DataFrame, table: str, arrival: str = ARRIVAL, batches: int = B
     """Copy rows to the shared folder in order of arrival, and stream them from there in batches."""
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "arrivals"))
-    rows.withColumn("load", load_number(rows, arrival, batches)).write.partitionBy("load").parquet(folder.location)
+    loads = rows.withColumn("load", load_number(rows, arrival, batches))
+    loads.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("load").parquet(folder.location)
     if not folder.names():
         # Even without rows a job needs one batch, in which it creates its tables.
         rows.write.parquet(f"{folder.location}/load=0")

@@ -24,6 +24,7 @@ class StreamTable(StoredTable):
         """``append`` the rows, unless this batch is in the table already."""
         if self._lacks(batch_id):
             self.append(rows, {"batch_id": batch_id})
+            self.compact()
 
     def _lacks(self, batch_id: int) -> bool:
         return self.progress().get("batch_id", -1) < batch_id

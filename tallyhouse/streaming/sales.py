@@ -38,7 +38,7 @@ class HourlySales(StreamJob):
         untimed = batch.where(F.col("sale_datetime").isNull()).withColumn("reason", F.lit("no_sale_time"))
         concurrently(
             self.spark,
-            lambda: self.totals.merge_batch(batch_id, changes, summed_by("hour_start", "article")),
+            lambda: self.totals.merge_batch(batch_id, materialize(changes), summed_by("hour_start", "article")),
             lambda: self.quarantine.append_batch(batch_id, untimed),
         )
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import accumulate, combinations, groupby, product
 
 import numpy as np
@@ -15,7 +16,8 @@ from tallyhouse.operators import intervals, itemsets, paging, profiling, quantil
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import as_of_join, join_groups
 from tallyhouse.operators.spelling import with_spelling_cluster
-from tests.frames import bag, frame
+from tallyhouse.operators.weeks import MAX_WEEKS, Calendar
+from tests.frames import bag, calendar_days, frame, table
 
 
 def groups_of(labelled):
@@ -127,6 +129,24 @@ class TestIntervals:
         assert [row[0] for row in found.collect()] == [max(lengths, default=0) for lengths in runs]
 
 
+class TestCalendar:
+    def test_weeks_after_the_cut_off_share_the_next_number(self, spark):
+        dates = table(spark, "dim_date", calendar_days(date(2020, 12, 21), date(2021, 1, 17)))
+        calendar = Calendar.until(dates, date(2020, 12, 28))
+        weeks = calendar.days.select("year_week", "week_no", "reported", calendar.label("week_no")).distinct()
+        assert sorted(weeks.collect()) == [
+            ("2020-W52", 0, True, "2020-W52"),
+            ("2020-W53", 1, True, "2020-W53"),
+            ("2021-W01", 2, False, None),
+            ("2021-W02", 2, False, None),
+        ]
+
+    def test_more_labels_than_a_plan_may_carry_are_refused(self, spark):
+        dates = spark.range(MAX_WEEKS + 1).selectExpr("string(id) AS year_week", "current_date() AS calendar_date")
+        with pytest.raises(ValueError, match="week labels"):
+            Calendar.whole(dates)
+
+
 class TestPaging:
     IDS = [1, 2, 2, 2, 2, 2, 2, 2, 7, 8, 2**60]
 

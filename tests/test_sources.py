@@ -63,6 +63,14 @@ class TestStoredTable:
         assert sorted(file.name for file in needed) == sorted(Path(file).name for file in totals.read().inputFiles())
         assert [path.name for path in unused if path.suffix == ".json"] == ["00000001.json"]
 
+    def test_compaction_gathers_appended_folders_and_keeps_rows_and_progress(self, totals, rows):
+        for step in (2, 3):
+            totals.append(rows(("north", step)), {"step": step})
+        before, folders = bag(totals.read()), len(totals.current_paths())
+        totals.compact(max_writes=2)
+        assert (bag(totals.read()), totals.progress()) == (before, {"step": 3})
+        assert len(totals.current_paths()) == folders - 2
+
     def test_a_table_that_was_never_written_cannot_be_read(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
             StoredTable(spark, str(tmp_path)).read()
@@ -149,15 +157,16 @@ class TestLiveService:
             with requests.open("a") as log:
                 log.write(f"{offset}\n")
             if requests.read_text().split().count(str(offset)) <= failures.get(offset, 0):
-                return 200, "<html>busy</html>"
+                return (200, "<html>busy</html>") if offset == 2 else (None, None)
             return 200, page_body([{"_id": n + 1} for n in range(offset, min(offset + limit, total))], total)
 
         ship_with_tasks(frames.__name__)
-        return rest.LiveService("https://service.invalid/search?sort=_id", connections=2, backoff_seconds=0, get=get)
+        url = "https://service.invalid/search?sort=_id"
+        return rest.LiveService(url, connections=2, backoff_seconds=0, pages_per_commit=2, get=get)
 
     def test_pages_are_retried_and_a_restart_requests_only_those_that_failed(self, spark, tmp_path, requests):
         service, starts = self.service(requests, failures={2: 1, 4: 2}), rest.list_starts(spark, ["list"], limit=2)
-        landing = rest.Landing(spark, f"{tmp_path}/landing", pages_per_commit=2)
+        landing = rest.Landing(spark, f"{tmp_path}/landing")
 
         status = landing.fetch_lists(starts, service, max_attempts=2)
         assert bag(rest.failed_pages(status)) == bag([("list", 4, 2, 2)])
