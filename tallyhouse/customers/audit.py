@@ -1,5 +1,6 @@
 """Audits of what the lifecycle table's joins silently drop, multiply or misplace."""
 
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -80,7 +81,7 @@ def revenue_reconciliation(star: Star, as_of: date | None = None) -> DataFrame:
     calendar = Calendar.until(star.dates, as_of)
     conversions = star.resolved_conversions().groupBy("customer_id")
     first_weeks = conversions.agg(F.min("year_week").alias("first_week"))
-    owners = join_groups(star.customers, first_weeks, ["customer_id"], "left")
+    star = replace(star, customers=join_groups(star.customers, first_weeks, ["customer_id"], "left"))
     orders = star.orders.join(calendar.days, F.col("fk_order_date") == F.col("sk_date"), "left")
     bucket = (
         F.when(F.col("year_week").isNull(), "unknown_date")
@@ -91,7 +92,7 @@ def revenue_reconciliation(star: Star, as_of: date | None = None) -> DataFrame:
         .otherwise("counted")
     )
     return (
-        orders.join(owners, F.col("fk_customer") == F.col("sk_customer"), "left")
+        star.with_customer(orders, "first_week", how="left")
         .groupBy(F.col("year_week").alias("order_week"), bucket.alias("bucket"))
         .agg(F.count("*").alias("order_rows"), or_zero(money_sum("price_paid")).alias("total_paid"))
     )

@@ -1,10 +1,14 @@
 """Joins for which Spark has no single call."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with this share of all rows is worth a second scan to keep out of a shuffle.
+HOT_SHARE = 0.05
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach per-group figures to rows. Null is a key like any other, as it is in ``groupBy``.
@@ -18,6 +22,25 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """The at most ``1 / share`` keys, possibly null, that each hold that share of the rows, by a one-pass sketch."""
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(math.ceil(1 / share)))
+    leaders, total = rows.agg(sketch, F.count("*")).first()
+    return [value for value, count in leaders if count >= share * total]
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
+    """An inner or left join to a dimension with one row per key, in which the facts of ``hot`` keys stay put.
+
+    Their few dimension rows are broadcast, and only the other facts are shuffled.
+    """
+    if not hot:
+        return facts.join(dimension, key, how)
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    in_place = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
+    return in_place.union(facts.where(~is_hot).join(dimension, key, how))
+
+
 def as_of_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Attach to each row its key's latest state at or before its time; rows without one are dropped.
 

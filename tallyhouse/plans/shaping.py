@@ -15,6 +15,12 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if size <= limit_bytes else rows
 
 
+def is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size lets it broadcast them in a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add new, costly columns so that each is evaluated once per row.
 

@@ -1,6 +1,5 @@
 """Jobs over the streams of orders and conversions. Dimensions are static."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,7 @@ class WeeklyOrders(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         has_customer, has_date = F.col("customer_id").isNotNull(), F.col("year_week").isNotNull()
         reason = F.when(~has_customer, "unknown_customer").when(~has_date, "unknown_date")
-        orders = materialize(replace(self.star, orders=batch).resolved_orders(how="left"))
+        orders = materialize(self.star.around(batch).resolved_orders(how="left"))
         weeks = orders.where(reason.isNull()).groupBy("customer_id", F.col("year_week").alias("order_week"))
         changes = weeks.agg(F.count("*").alias("order_rows"), *order_totals())
         unresolved = orders.where(reason.isNotNull()).select(*batch.columns, reason.alias("reason"))
@@ -63,7 +62,7 @@ class CustomerLoyalty(StreamJob):
         self.customers = self._table("loyalty", key_block("customer_id", keys_per_slice))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        orders = replace(self.star, orders=batch).resolved_orders(self.calendar)
+        orders = self.star.around(batch).resolved_orders(self.calendar)
         changes = orders.groupBy("customer_id").agg(
             money_sum("price_paid").alias("lifetime_revenue"), F.collect_set("week_no").alias("weeks")
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import intervals, itemsets, paging, profiling, quantiles, ranking, running
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import as_of_join, join_groups
+from tallyhouse.operators.joins import as_of_join, hot_keys, join_dimension, join_groups
 from tallyhouse.operators.spelling import with_spelling_cluster
 from tallyhouse.operators.weeks import MAX_WEEKS, Calendar
 from tests.frames import bag, calendar_days, frame, table
@@ -59,6 +59,14 @@ class TestJoins:
         groups = frame(spark, "key string, size int", [("a", 10), (None, 20)])
         assert bag(join_groups(rows, groups, ["key"], "left")) == bag([("a", 1, 10), (None, 2, 20), ("b", 3, None)])
 
+    @pytest.mark.parametrize("how", ["inner", "left"])
+    def test_setting_hot_keys_apart_changes_no_row(self, spark, how):
+        facts = frame(spark, "key bigint", zip([*[7] * 100, *[None] * 40, *[-1] * 30, *range(130)]))
+        dimension = frame(spark, "key bigint, name string", [(key, str(key)) for key in range(100)])
+        hot = hot_keys(facts, "key")
+        assert hot == [7, None, -1]
+        assert bag(join_dimension(facts, dimension, "key", hot, how)) == bag(facts.join(dimension, "key", how))
+
     def test_rows_get_the_latest_state_at_or_before_their_time(self, spark):
         rows = frame(spark, "key int, time int", [(1, 1), (1, 2), (1, 4), (1, 9), (2, 5)])
         states = frame(spark, "key int, time int, state string", [(1, 2, "old"), (1, 5, None)])

@@ -1,14 +1,19 @@
 """The properties of plans and working storage on which the jobs rely at scale."""
 
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import named_queries
+from tallyhouse.definitions import sql_definition
 from tallyhouse.plans import scratch, shaping
 from tallyhouse.plans.parallel import concurrently
+from tests import awkward
+from tests.comparison import assert_matches_sql
+from tests.frames import bag, star_of
 
 
 def plan_of(rows):
@@ -58,6 +63,27 @@ def test_cleaning_parses_each_number_once_and_shuffles_nothing(query):
     assert plan_of(valid).count("regexp_extract") == 3
 
 
+class TestCustomersTooManyToBroadcast:
+    @pytest.fixture
+    def session(self, spark):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        return session
+
+    def test_an_account_with_a_third_of_the_orders_does_not_meet_in_one_task(self, session):
+        orders = session.range(24_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id % 1000) AS fk_customer")
+        customers = session.range(1000).selectExpr("id AS sk_customer", "id AS customer_id")
+        joined = replace(star_of(session), orders=orders, customers=customers).with_customer(orders)
+        tasks = bag(joined.select(F.spark_partition_id()))
+        assert tasks.total() == 24_000 and max(tasks.values()) < 3000
+
+    @pytest.mark.parametrize("name", ["customer_360_view", "star_integrity_audit", "stream_weekly_orders"])
+    def test_results_stay_the_same(self, session, tmp_path, name):
+        query, source = named_queries()[name], awkward.write_tables(tmp_path, 200, seed=3)
+        assert_matches_sql(query(session, source), sql_definition(query), source)
+
+
 def test_rows_are_marked_for_broadcast_only_within_the_limit(spark):
     rows = spark.range(1000)
     assert shaping.broadcast_if_small(rows, limit_bytes=1000) is rows
