@@ -24,7 +24,7 @@ from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming.arrivals import read_arrivals
+from tallyhouse.streaming.arrivals import FILES_PER_BATCH, backfill, read_arrivals
 from tallyhouse.streaming.orders import ConversionOrders, CustomerLoyalty, WeeklyOrders
 from tallyhouse.streaming.salary import DisclosureVersions
 from tallyhouse.streaming.sales import HourlySales, LargeVisits, MonthlyTopSellers
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:32}{' '.join(inspect.getdoc(query).split())}")
         return 0
-    return args.run(build_session(args.master), args) or 0
+    return args.run(build_session(args.master, dict(args.set)), args) or 0
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -164,7 +164,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the Parquet files that arrive in the folders SOURCE/<table>.parquet."""
     job_type, tables = _STREAM_JOBS[args.job]
     dimensions = [Star.read(spark, args.source)] if job_type in (WeeklyOrders, CustomerLoyalty) else []
-    streams = [read_arrivals(spark, f"{args.source}/{name}.parquet", name, args.files) for name in tables]
+    if args.backfill:
+        streams = [backfill(spark, args.source, name, args.output) for name in tables]
+    else:
+        streams = [read_arrivals(spark, f"{args.source}/{name}.parquet", name, args.files) for name in tables]
     stream = ConversionOrders.interleave(*streams) if job_type is ConversionOrders else streams[0]
     job_type(spark, args.output, *dimensions).start(stream, args.interval).awaitTermination()
 
@@ -191,6 +194,7 @@ def _target(spark: SparkSession, args: Arguments) -> salary_jobs.Target:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, else local")
+    parser.add_argument("--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.")
     shared = {
@@ -256,5 +260,6 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command(_stream, "source", "output", job=list(_STREAM_JOBS))
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when the backlog is done")
-    stream.add_argument("--files", type=int, default=1000, help="files per micro-batch")
+    stream.add_argument("--files", type=int, default=FILES_PER_BATCH, help="files per micro-batch")
+    stream.add_argument("--backfill", action="store_true", help="work through the existing tables of any source")
     return parser

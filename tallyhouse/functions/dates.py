@@ -16,7 +16,8 @@ def in_period(timestamp: str, start: date, end: date) -> Column:
 
     A range is offered to the data source, whereas ``year(timestamp) == 2022`` is not.
     """
-    return (F.col(timestamp) >= wall_clock(start)) & (F.col(timestamp) < wall_clock(end))
+    moment = F.col(timestamp)
+    return moment.isNotNull() & (moment >= wall_clock(start)) & (moment < wall_clock(end))
 
 
 def in_year(timestamp: str, year: int) -> Column:

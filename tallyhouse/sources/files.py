@@ -10,9 +10,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def subfolder(self, name: str) -> "Folder":
+        """A folder inside this one, which need not exist yet."""
+        return Folder(self._spark, f"{self.location}/{name}")
+
     def names(self, subfolder: str = "") -> list[str]:
         """Sorted names of a subfolder's entries, without hidden ones; none if it does not exist."""
         path = self._path(subfolder)

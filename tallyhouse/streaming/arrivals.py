@@ -2,10 +2,10 @@
 
 import math
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.loads import ARRIVAL, load_number
 from tallyhouse.sources.schemas import SCHEMAS
@@ -14,38 +14,58 @@ from tallyhouse.sources.tables import parquet_path, read_table
 FILES_PER_BATCH = 1000
 BACKFILL_BATCHES = 3
 
-# Small row groups let many tasks share a replayed batch that few tasks wrote.
+# The tables whose order of arrival is not told by an arrival time.
+_ARRIVAL_ORDER = {"salary_pages": "fetch_id"}
+# The note that names a finished copy.
+_FINISHED = "finished.txt"
+# Small row groups let many tasks share a batch that few tasks wrote.
 _ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files in a folder, oldest first, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def backfill(
-    spark: SparkSession, source: str, table: str, arrival: str = ARRIVAL, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
+def backfill(spark: SparkSession, source: str, table: str, output: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """An existing table as a stream of several batches: in place if it has enough files, else by ``replay``."""
     rows, path = read_table(spark, source, table), parquet_path(source, table)
-    if path and (files := len(rows.inputFiles())) >= max(batches, 2):
+    files = len(rows.inputFiles()) if path else 0
+    if files >= max(batches, 2) and _FINISHED not in _copies(spark, table, output).names():
         return read_arrivals(spark, path, table, files // batches)
-    return replay(rows, table, arrival, batches)
+    return replay(rows, table, output, batches)
 
 
-def replay(rows: DataFrame, table: str, arrival: str = ARRIVAL, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """Copy rows to the shared folder in order of arrival, and stream them from there in batches."""
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "arrivals"))
-    loads = rows.withColumn("load", load_number(rows, arrival, batches))
-    loads.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("load").parquet(folder.location)
-    if not folder.names():
+def replay(rows: DataFrame, table: str, output: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """Copy rows into a job's ``output`` folder in order of arrival, and stream them from there in batches.
+
+    The copy is made once, so a restarted job finds the very files that its checkpoint knows.
+    """
+    copies = _copies(rows.sparkSession, table, output)
+    if _FINISHED not in copies.names():
+        name = uuid.uuid4().hex
+        _copy_in_loads(rows, _ARRIVAL_ORDER.get(table, ARRIVAL), batches, copies.subfolder(name))
+        copies.publish_text(_FINISHED, name)
+    copy = copies.subfolder(copies.read_text(_FINISHED))
+    return read_arrivals(rows.sparkSession, f"{copy.location}/load=*", table, math.ceil(len(_files(copy)) / batches))
+
+
+def _copies(spark: SparkSession, table: str, output: str) -> Folder:
+    return Folder(spark, f"{output}/backfill/{table}")
+
+
+def _copy_in_loads(rows: DataFrame, arrival: str, loads: int, copy: Folder) -> None:
+    numbered = rows.withColumn("load", load_number(rows, arrival, loads))
+    numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("load").parquet(copy.location)
+    if not copy.names():
         # Even without rows a job needs one batch, in which it creates its tables.
-        rows.write.parquet(f"{folder.location}/load=0")
+        rows.write.parquet(f"{copy.location}/load=0")
     # The loads were written side by side, and a stream takes files in the order of their times.
-    files = [f"{load}/{name}" for load in (f"load={n}" for n in range(batches)) for name in folder.names(load)]
-    first_second = int(time.time()) - len(files)
-    for place, name in enumerate(files):
-        folder.touch(name, first_second + place)
-    return read_arrivals(spark, f"{folder.location}/load=*", table, math.ceil(len(files) / batches))
+    files = _files(copy)
+    for second, name in enumerate(files, start=int(time.time()) - len(files)):
+        copy.touch(name, second)
+
+
+def _files(copy: Folder) -> list[str]:
+    loads = sorted(copy.names(), key=lambda name: int(name.removeprefix("load=")))
+    return [f"{load}/{name}" for load in loads for name in copy.names(load)]

@@ -49,17 +49,20 @@ def test_a_stop_between_a_batch_and_its_checkpoint_loses_and_repeats_nothing(
             if batch_id == 1:
                 raise RuntimeError("stopped for the test")
 
-    streams = [backfill(spark, source, name, "fetch_id" if name == "salary_pages" else "loaded_at") for name in tables]
-    stream = ConversionOrders.interleave(*streams) if job_type is ConversionOrders else streams[0]
-    dimensions = [Star.read(spark, source)] if job_type in (WeeklyOrders, CustomerLoyalty) else []
+    def run(kind):
+        streams = [backfill(spark, source, name, str(tmp_path)) for name in tables]
+        stream = ConversionOrders.interleave(*streams) if job_type is ConversionOrders else streams[0]
+        dimensions = [Star.read(spark, source)] if job_type in (WeeklyOrders, CustomerLoyalty) else []
+        return kind(spark, str(tmp_path), *dimensions).catch_up(stream)
+
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
-        Stopping(spark, str(tmp_path), *dimensions).catch_up(stream)
-    assert_matches_sql(job_type(spark, str(tmp_path), *dimensions).catch_up(stream), sql_definition(query), source)
+        run(Stopping)
+    assert_matches_sql(run(job_type), sql_definition(query), source)
 
 
 def test_a_replay_delivers_every_row_in_order_of_arrival(spark, source, tmp_path):
     orders = read_table(spark, source, "fact_orders")
-    batches = batches_of(replay(orders, "fact_orders", batches=4), tmp_path)
+    batches = batches_of(replay(orders, "fact_orders", str(tmp_path), batches=4), tmp_path / "checkpoint")
     times = [time for batch in batches for time in sorted(row.loaded_at for row in batch)]
     assert len(batches) == 4 and times == sorted(times)
     assert bag(row for batch in batches for row in batch) == bag(orders)
@@ -68,10 +71,10 @@ def test_a_replay_delivers_every_row_in_order_of_arrival(spark, source, tmp_path
 def test_a_table_of_many_files_is_backfilled_in_place(spark, source, tmp_path):
     orders = read_table(spark, source, "fact_orders")
     orders.repartition(6).write.parquet(f"{tmp_path}/fact_orders.parquet")
-    stream = backfill(spark, str(tmp_path), "fact_orders")
+    stream = backfill(spark, str(tmp_path), "fact_orders", f"{tmp_path}/job")
     batches = batches_of(stream.select("_metadata.file_path"), tmp_path / "checkpoint")
     assert (len(batches), sum(map(len, batches))) == (3, orders.count())
-    assert all(str(tmp_path) in row.file_path for batch in batches for row in batch)
+    assert all("/fact_orders.parquet/" in row.file_path for batch in batches for row in batch)
 
 
 def test_lines_without_a_time_are_quarantined_once(spark, tmp_path):
