@@ -65,7 +65,7 @@ def refresh_customer_360(
     The first run builds the table. Later runs recompute only the customers whom new facts affect,
     from the first week that those facts can alter, and carry the others through the new weeks.
     ``changed`` marks the rows that the table did not hold before the last run that had work to do.
-    Changes to existing dimension rows are not looked for and need a new table.
+    Only facts are watched. A dimension row that changes, or arrives after its facts, needs a new table.
     """
     star, as_of = star.checked(), as_of or date.today()
     table = StoredTable(star.orders.sparkSession, location)

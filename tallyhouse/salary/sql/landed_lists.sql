@@ -6,4 +6,5 @@ SELECT page.*
 FROM landed page JOIN landed opening USING (resource_id, page_limit)
 WHERE opening.page_offset = 0
   AND (page.page_offset = 0
-       OR page.page_offset BETWEEN 1 AND opening.total - 1 AND page.page_offset % nullif(greatest(page_limit, 0), 0) = 0)
+       OR page.page_offset BETWEEN 1 AND opening.total - 1
+          AND page.page_offset % nullif(greatest(page_limit, 0), 0) = 0)

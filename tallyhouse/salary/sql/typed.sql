@@ -19,11 +19,13 @@ WITH stripped AS (
 )
 SELECT *,
        CASE WHEN thousandths < 10000000000
-            THEN ((sign(benefits) * sign(salary) * thousandths)::BIGINT * 0.001)::DECIMAL(10, 3) END AS award_percentage,
+            THEN ((sign(benefits) * sign(salary) * thousandths)::BIGINT * 0.001)::DECIMAL(10, 3)
+       END AS award_percentage,
        coalesce(salary_text <> '' AND salary IS NULL, false) AS bad_salary,
        coalesce(benefits_text <> '' AND benefits IS NULL, false) AS bad_benefits,
        coalesce(year_text <> '' AND pay_year IS NULL, false) AS bad_year,
        NOT (bad_salary OR bad_benefits OR bad_year) AS is_valid,
        is_valid AND coalesce(thousandths < 10000000000, true)
-                AND greatest(0, len(sector), len(last_name), len(first_name), len(employer), len(job_title)) <= 255 AS fits
+                AND greatest(0, len(sector), len(last_name), len(first_name), len(employer), len(job_title)) <= 255
+           AS fits
 FROM divided
