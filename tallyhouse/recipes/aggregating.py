@@ -9,53 +9,53 @@ from tallyhouse.sales.lines import total_revenue
 from tallyhouse.sources.tables import read_table
 
 
-def agg_sum(spark: SparkSession, source: str) -> DataFrame:
+def article_totals(spark: SparkSession, source: str) -> DataFrame:
     """Sum, skipping nulls and giving null without any value: each article's units and revenue."""
     articles = read_table(spark, source, "bakery_sales").groupBy("article")
     return articles.agg(F.sum("quantity").alias("units"), total_revenue().alias("revenue"))
 
 
-def agg_min_max(spark: SparkSession, source: str) -> DataFrame:
+def article_selling_spans(spark: SparkSession, source: str) -> DataFrame:
     """Find extremes: each article's first and last booking day."""
     articles = read_table(spark, source, "bakery_sales").groupBy("article")
     return articles.agg(F.min("sale_date").alias("first_sold"), F.max("sale_date").alias("last_sold"))
 
 
-def agg_count(spark: SparkSession, source: str) -> DataFrame:
+def daily_line_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count rows, or a column's non-null values: each day's lines, and those that name an article."""
     days = read_table(spark, source, "bakery_sales").groupBy("sale_date")
     return days.agg(F.count("*").alias("line_count"), F.count("article").alias("named_lines"))
 
 
-def agg_avg(spark: SparkSession, source: str) -> DataFrame:
+def mean_paid_per_product(spark: SparkSession, source: str) -> DataFrame:
     """Average money without the six-place rounding of a decimal ``avg``: mean amount paid per product key."""
     products = read_table(spark, source, "fact_orders").groupBy("fk_product")
     return products.agg(ratio(F.sum("price_paid"), F.count("price_paid")).alias("mean_paid"))
 
 
-def agg_group_by_expr(spark: SparkSession, source: str) -> DataFrame:
+def lines_by_days_late(spark: SparkSession, source: str) -> DataFrame:
     """Group by an expression: till lines by the days between their sale and their arrival."""
     days_late = F.date_diff("loaded_at", "sale_datetime").alias("days_late")
     return read_table(spark, source, "bakery_sales").groupBy(days_late).agg(F.count("*").alias("line_count"))
 
 
-def distinct_values(spark: SparkSession, source: str) -> DataFrame:
+def article_prices(spark: SparkSession, source: str) -> DataFrame:
     """Remove repeats: every price at which each article has been sold."""
     return read_table(spark, source, "bakery_sales").select("article", "unit_price").distinct()
 
 
-def profile_numeric(spark: SparkSession, source: str) -> DataFrame:
+def order_amount_profile(spark: SparkSession, source: str) -> DataFrame:
     """Describe number columns as pandas does, with interpolated quartiles: the amounts of the orders."""
     orders = read_table(spark, source, "fact_orders")
     return profiling.profile_numeric(orders, ["unit_price", "discount", "price_paid"])
 
 
-def profile_categorical(spark: SparkSession, source: str) -> DataFrame:
+def conversion_text_profile(spark: SparkSession, source: str) -> DataFrame:
     """Describe text columns as pandas does: the types and channels of the conversions."""
     conversions = read_table(spark, source, "fact_conversions")
     return profiling.profile_categorical(conversions, ["conversion_type", "conversion_channel"])
 
 
-def profile_schema(spark: SparkSession, source: str) -> DataFrame:
+def till_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """List types and non-null counts, as pandas' ``info`` does: the till lines."""
     return profiling.profile_schema(read_table(spark, source, "bakery_sales"))

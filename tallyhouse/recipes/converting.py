@@ -13,7 +13,7 @@ from tallyhouse.sales.lines import line_revenue, sale_month
 from tallyhouse.sources.tables import read_table
 
 
-def date_parts(spark: SparkSession, source: str) -> DataFrame:
+def sale_time_parts(spark: SparkSession, source: str) -> DataFrame:
     """Take a timestamp apart: the year, month, day, hour and minute of each till line."""
     return read_table(spark, source, "bakery_sales").select(
         "ticket_number",
@@ -24,7 +24,7 @@ def date_parts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def iso_week(spark: SparkSession, source: str) -> DataFrame:
+def iso_weekly_units(spark: SparkSession, source: str) -> DataFrame:
     """Pair the ISO week with the ISO year, which differs from the calendar's around New Year: weekly units."""
     iso_year = F.extract(F.lit("yearofweek"), "sale_datetime").alias("iso_year")
     lines = read_table(spark, source, "bakery_sales")
@@ -32,26 +32,26 @@ def iso_week(spark: SparkSession, source: str) -> DataFrame:
     return weeks.agg(F.sum("quantity").alias("units"))
 
 
-def day_of_week(spark: SparkSession, source: str) -> DataFrame:
+def weekday_article_units(spark: SparkSession, source: str) -> DataFrame:
     """Number weekdays from Sunday 0, not Spark's 1: each article's units by weekday."""
     lines = read_table(spark, source, "bakery_sales")
     weekdays = lines.groupBy("article", weekday("sale_datetime").alias("sale_day"))
     return weekdays.agg(F.sum("quantity").alias("units"))
 
 
-def as_of_date(spark: SparkSession, source: str, as_of: date = date(2023, 6, 28)) -> DataFrame:
+def order_ages(spark: SparkSession, source: str, as_of: date = date(2023, 6, 28)) -> DataFrame:
     """Pass "today" in, so that a rerun gives the same rows: the orders placed by then, and their age."""
     orders = read_table(spark, source, "fact_orders").where(F.col("order_date") <= as_of)
     return orders.select("order_number", "order_date", F.date_diff(F.lit(as_of), "order_date").alias("age_days"))
 
 
-def date_to_text(spark: SparkSession, source: str) -> DataFrame:
+def order_days_as_text(spark: SparkSession, source: str) -> DataFrame:
     """Write a date as ``YYYY-MM-DD``: each order's day. Filter on the date itself, which can be pushed down."""
     orders = read_table(spark, source, "fact_orders")
     return orders.select("order_number", F.col("order_date").cast("string").alias("order_day"))
 
 
-def arithmetic(spark: SparkSession, source: str) -> DataFrame:
+def line_revenues(spark: SparkSession, source: str) -> DataFrame:
     """Multiply money exactly and divide safely: each line's revenue, and the units that 100 would buy."""
     return read_table(spark, source, "bakery_sales").select(
         "ticket_number",
@@ -61,26 +61,26 @@ def arithmetic(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def round_half_up(spark: SparkSession, source: str) -> DataFrame:
+def discount_percentages(spark: SparkSession, source: str) -> DataFrame:
     """Round halves away from zero, as PostgreSQL does: each order's discount in whole percent."""
     percentage = rounded_quotient(F.col("discount") * 100, "unit_price", 0).alias("discount_percentage")
     return read_table(spark, source, "fact_orders").select("order_number", percentage)
 
 
-def round_half_even(spark: SparkSession, source: str) -> DataFrame:
+def monthly_salaries(spark: SparkSession, source: str) -> DataFrame:
     """Round halves to the even digit, as pandas does: each salary per month, in cents."""
     records = read_table(spark, source, "salary_records").withColumn("salary", text.parse_amount("salary"))
     monthly = rounded_quotient("salary", F.lit(12), 2, half_even=True)
     return records.select("record_id", monthly.alias("monthly_salary"))
 
 
-def strip_currency(spark: SparkSession, source: str) -> DataFrame:
+def amounts_without_symbols(spark: SparkSession, source: str) -> DataFrame:
     """Remove dollar signs and commas as plain characters, not as patterns: the archive's amounts."""
     amounts = [text.strip_currency(name).alias(name) for name in AMOUNT_COLUMNS]
     return read_table(spark, source, "salary_records").select("record_id", *amounts)
 
 
-def to_numeric(spark: SparkSession, source: str) -> DataFrame:
+def parsed_disclosure_numbers(spark: SparkSession, source: str) -> DataFrame:
     """Parse numbers without the silent rounding of a cast: the archive's amounts and years."""
     amounts = [text.parse_amount(name).alias(name) for name in AMOUNT_COLUMNS]
     year = text.parse_whole_number("pay_year").alias("pay_year")

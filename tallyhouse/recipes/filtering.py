@@ -10,7 +10,7 @@ from tallyhouse.sales.lines import sale_month, total_revenue
 from tallyhouse.sources.tables import read_table
 
 
-def project_rename(spark: SparkSession, source: str) -> DataFrame:
+def marketing_conversions(spark: SparkSession, source: str) -> DataFrame:
     """Select and rename columns: conversions under the names that marketing uses."""
     return read_table(spark, source, "fact_conversions").select(
         "conversion_id",
@@ -20,42 +20,42 @@ def project_rename(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def derive_column(spark: SparkSession, source: str) -> DataFrame:
+def orders_with_amount_due(spark: SparkSession, source: str) -> DataFrame:
     """Add a column and replace another: orders with the amount due, and the discount as a credit."""
     derived = {"amount_due": F.col("unit_price") - F.col("discount"), "discount": -F.col("discount")}
     return read_table(spark, source, "fact_orders").withColumns(derived)
 
 
-def filter_compare(spark: SparkSession, source: str) -> DataFrame:
+def unbalanced_orders(spark: SparkSession, source: str) -> DataFrame:
     """Compare values, where a null drops the row: orders whose amounts do not add up."""
     orders = read_table(spark, source, "fact_orders")
     return orders.where(F.col("price_paid") != F.col("unit_price") - F.col("discount"))
 
 
-def filter_boolean(spark: SparkSession, source: str) -> DataFrame:
+def payout_lines(spark: SparkSession, source: str) -> DataFrame:
     """Combine conditions, each in its own parentheses: till lines that pay money out."""
     quantity, price = F.col("quantity"), F.col("unit_price")
     is_refund, is_rebate = (quantity < 0) & (price > 0), (quantity > 0) & (price < 0)
     return read_table(spark, source, "bakery_sales").where(is_refund | is_rebate)
 
 
-def filter_between(spark: SparkSession, source: str) -> DataFrame:
+def january_lines(spark: SparkSession, source: str) -> DataFrame:
     """Test a range with both ends included: till lines booked in January 2022."""
     lines = read_table(spark, source, "bakery_sales")
     return lines.where(F.col("sale_date").between(date(2022, 1, 1), date(2022, 1, 31)))
 
 
-def filter_like(spark: SparkSession, source: str) -> DataFrame:
+def baguette_lines(spark: SparkSession, source: str) -> DataFrame:
     """Match a pattern, case included: till lines for any kind of baguette."""
     return read_table(spark, source, "bakery_sales").where(F.col("article").like("%BAGUETTE%"))
 
 
-def filter_is_null(spark: SparkSession, source: str) -> DataFrame:
+def conversions_without_order(spark: SparkSession, source: str) -> DataFrame:
     """Test for null: conversions that name no order."""
     return read_table(spark, source, "fact_conversions").where(F.col("order_number").isNull())
 
 
-def case_when(spark: SparkSession, source: str) -> DataFrame:
+def order_kinds(spark: SparkSession, source: str) -> DataFrame:
     """Choose a value by condition: each order's kind, and a 0/1 flag for a discount."""
     paid = F.col("price_paid")
     return read_table(spark, source, "fact_orders").select(
@@ -65,13 +65,13 @@ def case_when(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def null_to_zero(spark: SparkSession, source: str) -> DataFrame:
+def zero_filled_amounts(spark: SparkSession, source: str) -> DataFrame:
     """Fill nulls with zero: each order's discount and amount paid."""
     amounts = [or_zero(name).alias(name) for name in ("discount", "price_paid")]
     return read_table(spark, source, "fact_orders").select("order_number", *amounts)
 
 
-def cte_chain(spark: SparkSession, source: str) -> DataFrame:
+def monthly_ticket_sizes(spark: SparkSession, source: str) -> DataFrame:
     """Chain named steps, as ``WITH`` does: tickets, then their number and revenue by month and size."""
     lines = read_table(spark, source, "bakery_sales")
     tickets = lines.groupBy("ticket_number", *sale_month()).agg(
@@ -81,7 +81,7 @@ def cte_chain(spark: SparkSession, source: str) -> DataFrame:
     return sizes.agg(F.count("*").alias("tickets"), money_sum("revenue").alias("revenue"))
 
 
-def filter_on_aggregate(spark: SparkSession, source: str) -> DataFrame:
+def resent_orders(spark: SparkSession, source: str) -> DataFrame:
     """Filter groups, as ``HAVING`` does: order numbers that were sent more than once."""
     orders = read_table(spark, source, "fact_orders").groupBy("order_number")
     return orders.agg(F.count("*").alias("order_rows")).where(F.col("order_rows") > 1)

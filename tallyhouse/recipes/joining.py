@@ -17,28 +17,28 @@ def _weekly_counts(facts: DataFrame, name: str) -> DataFrame:
     return facts.groupBy(_CUSTOMER_WEEK).agg(F.count("*").alias(name))
 
 
-def join_star(spark: SparkSession, source: str) -> DataFrame:
+def weekly_product_buyers(spark: SparkSession, source: str) -> DataFrame:
     """Join facts to their dimensions, which drops orphans: buyers and revenue per week and product name."""
     star = Star.read(spark, source)
     products = star.with_product(star.resolved_orders()).groupBy("year_week", "product_name")
     return products.agg(F.count_distinct("customer_id").alias("buyers"), money_sum("price_paid").alias("revenue"))
 
 
-def join_composite_key(spark: SparkSession, source: str) -> DataFrame:
+def weeks_with_conversion_and_order(spark: SparkSession, source: str) -> DataFrame:
     """Join two aggregates on two columns: the weeks in which a customer both converted and ordered."""
     star = Star.read(spark, source)
     conversions = _weekly_counts(star.resolved_conversions(), "conversions")
     return conversions.join(_weekly_counts(star.resolved_orders(), "order_rows"), _CUSTOMER_WEEK)
 
 
-def join_left(spark: SparkSession, source: str) -> DataFrame:
+def conversion_payments(spark: SparkSession, source: str) -> DataFrame:
     """Keep rows without a partner: each conversion with what was paid under its order number."""
     star = Star.read(spark, source)
     paid = star.orders.groupBy("order_number").agg(money_sum("price_paid").alias("paid"))
     return join_groups(star.conversions.select("conversion_id", "order_number"), paid, ["order_number"], "left")
 
 
-def join_interval(spark: SparkSession, source: str) -> DataFrame:
+def customer_ordering_weeks(spark: SparkSession, source: str) -> DataFrame:
     """Join intervals to the calendar without comparing every pair: each week of a customer's ordering life."""
     star = Star.read(spark, source)
     calendar = Calendar.whole(star.dates)
@@ -48,7 +48,7 @@ def join_interval(spark: SparkSession, source: str) -> DataFrame:
     return weeks.select("customer_id", calendar.label("week_no").alias("year_week"))
 
 
-def join_left_residual(spark: SparkSession, source: str) -> DataFrame:
+def same_week_last_orders(spark: SparkSession, source: str) -> DataFrame:
     """Put a further test into a left join, where failing it keeps the row: each conversion with its
     customer's last order day of the same week, unless that came before the conversion."""
     star = Star.read(spark, source)
@@ -60,7 +60,7 @@ def join_left_residual(spark: SparkSession, source: str) -> DataFrame:
     return joined.select("conversion_id", "conversion.year_week", "last_order_day")
 
 
-def scalar_subquery(spark: SparkSession, source: str) -> DataFrame:
+def product_revenue_shares(spark: SparkSession, source: str) -> DataFrame:
     """Use a grand total as a value: each product key's share of all revenue."""
     orders = read_table(spark, source, "fact_orders")
     products = orders.groupBy("fk_product").agg(money_sum("price_paid").alias("revenue"))

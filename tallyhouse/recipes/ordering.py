@@ -27,61 +27,61 @@ def _yearly_product_revenue(spark: SparkSession, source: str) -> DataFrame:
     return products.agg(money_sum("price_paid").alias("revenue"))
 
 
-def window_rank_global(spark: SparkSession, source: str) -> DataFrame:
+def article_ranks(spark: SparkSession, source: str) -> DataFrame:
     """Rank all rows without sorting them in one task: every article by its units, null first."""
     articles = read_table(spark, source, "bakery_sales").groupBy("article")
     return with_rank(articles.agg(F.sum("quantity").alias("units")), "units", "sales_rank")
 
 
-def window_rank_partitioned(spark: SparkSession, source: str) -> DataFrame:
+def customer_week_ranks(spark: SparkSession, source: str) -> DataFrame:
     """Rank within groups, stating where nulls go: each customer's weeks by the amount paid."""
     by_amount = Window.partitionBy("customer_id").orderBy(F.desc_nulls_first("total_paid"))
     return _weekly_paid(spark, source).withColumn("week_rank", F.rank().over(by_amount))
 
 
-def window_row_number(spark: SparkSession, source: str) -> DataFrame:
+def numbered_active_weeks(spark: SparkSession, source: str) -> DataFrame:
     """Number rows within groups: each customer's active weeks, from 1."""
     return _weekly_paid(spark, source).withColumn("active_week_no", F.row_number().over(_customer_weeks()))
 
 
-def window_lead(spark: SparkSession, source: str) -> DataFrame:
+def next_active_weeks(spark: SparkSession, source: str) -> DataFrame:
     """Look one row ahead: each active week with the customer's next one, null after the last."""
     next_week = F.lead("order_week").over(_customer_weeks())
     return _weekly_paid(spark, source).withColumn("next_order_week", next_week)
 
 
-def window_running_sum(spark: SparkSession, source: str) -> DataFrame:
+def running_customer_spend(spark: SparkSession, source: str) -> DataFrame:
     """Keep a running total, null until the first value: what each customer has paid up to each week."""
     return _weekly_paid(spark, source).withColumn("paid_so_far", F.sum("total_paid").over(_customer_weeks()))
 
 
-def sort_multi_key(spark: SparkSession, source: str) -> DataFrame:
+def sorted_conversions(spark: SparkSession, source: str) -> DataFrame:
     """Sort by several keys with nulls last, as PostgreSQL does: conversions by channel, date and id."""
     keys = map(F.asc_nulls_last, ("conversion_channel", "conversion_date", "conversion_id"))
     return read_table(spark, source, "fact_conversions").orderBy(*keys)
 
 
-def top_k_with_ties(spark: SparkSession, source: str) -> DataFrame:
+def yearly_best_products(spark: SparkSession, source: str) -> DataFrame:
     """Keep each group's best rows and their ties: each year's three highest-earning product keys."""
     return top_ranks(_yearly_product_revenue(spark, source), ["order_year"], "revenue", 3, "revenue_rank")
 
 
-def bottom_k_with_ties(spark: SparkSession, source: str) -> DataFrame:
+def yearly_worst_products(spark: SparkSession, source: str) -> DataFrame:
     """Keep each group's worst rows and their ties: each year's three lowest-earning product keys."""
     return bottom_ranks(_yearly_product_revenue(spark, source), ["order_year"], "revenue", 3, "revenue_rank")
 
 
-def nth_rank(spark: SparkSession, source: str) -> DataFrame:
+def second_best_days(spark: SparkSession, source: str) -> DataFrame:
     """Pick one rank, which a tie may skip: each year's second-best trading day."""
     days = daily_takings(read_table(spark, source, "bakery_sales")).withColumn("sale_year", F.year("day"))
     return at_rank(days, ["sale_year"], "takings", 2)
 
 
-def limit_offset(spark: SparkSession, source: str) -> DataFrame:
+def conversion_page(spark: SparkSession, source: str) -> DataFrame:
     """Serve a page by limit and offset: the second hundred conversions in id order."""
     return page(read_table(spark, source, "fact_conversions"), "conversion_id", limit=100, offset=100)
 
 
-def tail_rows(spark: SparkSession, source: str) -> DataFrame:
+def newest_conversions(spark: SparkSession, source: str) -> DataFrame:
     """Show the last rows, which needs an explicit order: the five newest conversions."""
     return tail(read_table(spark, source, "fact_conversions"), "conversion_id")
