@@ -68,11 +68,14 @@ def best_weekday(sales: DataFrame) -> DataFrame:
     A week that spans two months has a winner in each, and 1 January 2022 is in week 52 of 2022.
     """
     week = [*MONTH, "sale_week"]
-    days = sales.groupBy(
+    # Calendar parts are costly, so they are worked out once per day rather than once per line.
+    takings = sales.groupBy(F.col("sale_datetime").cast("date").alias("sale_datetime"))
+    days = takings.agg(total_revenue().alias("sales_revenue")).select(
         *sale_month(),
         F.weekofyear("sale_datetime").alias("sale_week"),
         weekday("sale_datetime").alias("sale_day"),
-    ).agg(total_revenue().alias("sales_revenue"))
+        "sales_revenue",
+    )
     return at_rank(days, week, "sales_revenue", 1).orderBy(*map(F.asc_nulls_last, [*week, "sale_day"]))
 
 
