@@ -4,7 +4,8 @@ Nulls count as greater than every value, as in PostgreSQL: first when ranking do
 when ranking upwards. Spark's default is the opposite in both directions.
 
 The rank is compared with a literal, so Spark discards the losers of each input partition before
-the shuffle. However large a group is, only its contenders meet in one task.
+the shuffle. However large a group is, only its contenders meet in one task. For a rank beyond 1,000,
+raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to keep that so.
 """
 
 from collections.abc import Sequence

@@ -13,11 +13,10 @@ from datetime import datetime, timezone
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
-from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, ratio
@@ -70,25 +69,30 @@ class LiveService:
     pages_per_commit: int = 10_000
     get: Callable[[str, float], Response] = http_get
 
-    def page_url(self, resource_id: str, offset: int, limit: int) -> str:
-        """The address of one page. Parameters already in ``url``, such as a sort order, are kept."""
-        query = urlencode({"resource_id": resource_id, "limit": limit, "offset": offset})
-        return f"{self.url}{'&' if '?' in self.url else '?'}{query}"
+    def page_url(self) -> Column:
+        """The address of a page. Parameters already in ``url``, such as a sort order, are kept."""
+        base = F.lit(f"{self.url}{'&' if '?' in self.url else '?'}")
+        parameters = F.url_encode("resource_id"), "page_limit", "page_offset"
+        return F.format_string("%sresource_id=%s&limit=%d&offset=%d", base, *parameters)
 
     def respond(self, pages: DataFrame, attempt: int) -> DataFrame:
         """Request each page once, from the executors."""
+        # Tasks get plain values rather than this object, whose class would pull in the whole package.
+        get, timeout = self.get, self.timeout_seconds
+        wait = self.backoff_seconds * 2 ** (attempt - 2) if attempt > 1 else 0
 
         def request(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            time.sleep(self.backoff_seconds * 2 ** (attempt - 2) if attempt > 1 else 0)
+            time.sleep(wait)
             for batch in batches:
-                for page in batch.itertuples(index=False):
+                for page in batch.to_dict("records"):
                     now = datetime.now(timezone.utc).replace(tzinfo=None)
-                    status, body = self.get(self.page_url(*page), self.timeout_seconds)
-                    yield pd.DataFrame([{**page._asdict(), "fetched_at": now, "http_status": status, "body": body}])
+                    status, body = get(page.pop("url"), timeout)
+                    yield pd.DataFrame([{**page, "fetched_at": now, "http_status": status, "body": body}])
 
         ship_with_tasks(__name__)
+        addressed = pages.select(*PAGE, self.page_url().alias("url")).repartition(self.connections, *PAGE)
         without_id = SCHEMAS["salary_pages"][1:]
-        responses = pages.select(PAGE).repartition(self.connections, *PAGE).mapInPandas(request, without_id)
+        responses = addressed.mapInPandas(request, without_id)
         return responses.select(F.xxhash64(*PAGE, "fetched_at").alias("fetch_id"), "*")
 
 

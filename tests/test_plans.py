@@ -1,16 +1,20 @@
 """The properties of plans and working storage on which the jobs rely at scale."""
 
+import pickle
 import re
+import sys
 from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.definitions import sql_definition
 from tallyhouse.plans import scratch, shaping
 from tallyhouse.plans.parallel import concurrently
+from tallyhouse.sources import rest
 from tests import awkward
 from tests.comparison import assert_matches_sql
 from tests.frames import bag, star_of
@@ -102,6 +106,24 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(cluster)
 
 
+def test_python_tasks_load_on_executors_that_lack_the_package(spark, query, monkeypatch):
+    def recording(rows, function, schema):
+        tasks.append(cloudpickle.dumps(function))
+        return map_in_pandas(rows, function, schema)
+
+    pages, tasks = rest.list_starts(spark, ["list"]), []
+    map_in_pandas = type(pages).mapInPandas
+    monkeypatch.setattr(type(pages), "mapInPandas", recording)
+    rest.LiveService("https://service.invalid").respond(pages, 1)
+    query("product_recommendations")
+
+    # Only a real executor can look up a broadcast.
+    monkeypatch.setattr("pyspark.core.broadcast._from_id", lambda broadcast_id: None)
+    for name in [name for name in sys.modules if name.startswith("tallyhouse")]:
+        monkeypatch.setitem(sys.modules, name, None)
+    assert [pickle.loads(task).__name__ for task in tasks] == ["request", "partial_flows", "best"]
+
+
 def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

@@ -182,8 +182,9 @@ class TestLiveService:
         landing.fetch_lists(rest.list_starts(spark, ["list"], limit=1, offset=3), self.service(requests, {}), pages=1)
         assert bag(landing.landed_pages().select("page_offset", "body")) == bag([(3, page_body([{"_id": 4}], 7))])
 
-    def test_page_addresses_are_escaped(self):
-        address = rest.LiveService("https://service.invalid/search").page_url("a&b", 40, 20)
+    def test_page_addresses_are_escaped(self, spark):
+        page = rest.list_starts(spark, ["a&b"], limit=20, offset=40)
+        (address,) = page.select(rest.LiveService("https://service.invalid/search").page_url()).first()
         assert address == "https://service.invalid/search?resource_id=a%26b&limit=20&offset=40"
 
     @pytest.mark.parametrize(
