@@ -14,7 +14,7 @@ _INCLUDE = re.compile(r"\{\{(\w+)/(\w+)\}\}")
 
 def sql_definition(query: Callable) -> str | None:
     """The SQL that defines a named query, or None if its result is an estimate or a model's."""
-    package = query.__module__.split(".")[1]
+    package = query.__module__.removeprefix("tallyhouse.").split(".")[0]
     return _expand(package, query.__name__) if _file(package, query.__name__).is_file() else None
 
 

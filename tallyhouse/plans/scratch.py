@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,3 +38,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, into a reliable checkpoint, and return them without their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Workspace(Folder):
+    """A new folder for one job's working files, removed again when the ``with`` block ends.
+
+    Unlike a checkpoint, a table here is compressed by column and read only as far as it is needed.
+    Whatever must outlive the block has to be materialized inside it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, scratch_folder(spark, label))
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._files.delete(self._path(""), True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write the rows as Parquet now, and return them without their lineage."""
+        path = f"{self.location}/{uuid.uuid4().hex}"
+        rows.write.option("compression", "zstd").parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)

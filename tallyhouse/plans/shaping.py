@@ -1,6 +1,6 @@
 """Nudges for the few places where the optimizer lacks the facts to pick a good plan."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -35,3 +35,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

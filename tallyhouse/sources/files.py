@@ -14,6 +14,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its file system, for readers that do not know the session's default one."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toUri().toASCIIString()
+
     def subfolder(self, name: str) -> "Folder":
         """A folder inside this one, which need not exist yet."""
         return Folder(self._spark, f"{self.location}/{name}")
