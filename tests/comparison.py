@@ -7,16 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.schemas import SCHEMAS
-
 
 def database_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table in the folder."""
+    """An in-process DuckDB with a view of each table in the folder."""
     database = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
