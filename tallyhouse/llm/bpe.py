@@ -75,6 +75,12 @@ def decode(encoded: DataFrame, tokenizer_file: str, *, ids_column: str = "ids",
     return encoded.withColumn(text_column, decoded(column(ids_column)))
 
 
+def with_digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Decode the result of ``encode``, and add the SHA-256 of the ids and of the decoded text, for audits."""
+    digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("text", 256)}
+    return decode(encoded, tokenizer_file).withColumns(digests).drop("text")
+
+
 def halves(text: bytes, leaf_bytes: int) -> Iterator[bytes]:
     """The leaves of a UTF-8 text, from left to right. Only a character is never divided."""
     if len(text) <= leaf_bytes:

@@ -1,14 +1,19 @@
 """Named queries: each applies one corpus operator to its whole table and reports on every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, token_files, warc
 from tallyhouse.llm.exact_dedup import find_exact_duplicates
+from tallyhouse.llm.language_id import fit_language_model, identify_languages
 from tallyhouse.llm.line_dedup import remove_repeated_lines
+from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.mixing import schedule_sources
+from tallyhouse.llm.near_dedup import find_near_duplicates
+from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.tables import BYTE_BPE, WORD_BPE, read_corpus_table
 from tallyhouse.llm.tokenizer import tokenizer_path
+from tallyhouse.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallyhouse.plans.scratch import scratch_folder
 
 
@@ -23,6 +28,19 @@ def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, by a similarity of 0.8 or more over runs of four words."""
+    documents = read_corpus_table(spark, source, "documents")
+    return find_near_duplicates(documents, Similarity(shingle_words=4, threshold=0.8)).drop("row_key")
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language, by a network that has not seen the quarter of them marked ``held_out``."""
+    documents, held_out = read_corpus_table(spark, source, "documents"), _in_fold(2, folds=4)
+    predictions = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_store(spark: SparkSession, source: str) -> DataFrame:
     """Write all documents as compressed token ids, and give each one's place and checksum as read back."""
     location = scratch_folder(spark, "tokens")
@@ -35,10 +53,21 @@ def token_store(spark: SparkSession, source: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode each document, with digests of its ids and of the decoded text."""
     tokenizer = tokenizer_path(WORD_BPE)
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, source, "documents"), tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
-    )
+    return bpe.with_digests(bpe.encode(read_corpus_table(spark, source, "documents"), tokenizer), tokenizer).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth marked ``held_out``."""
+    documents, held_out = read_corpus_table(spark, source, "documents"), _in_fold(0, folds=5)
+    model = fit_toxicity_model(documents, read_corpus_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """For every twentieth vector, the twenty others of largest inner product among all."""
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def warc_round_trip(spark: SparkSession, source: str) -> DataFrame:
@@ -52,3 +81,8 @@ def warc_round_trip(spark: SparkSession, source: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """For each document, the one that stays of all with the same text, apart from the case of A-Z."""
     return find_exact_duplicates(read_corpus_table(spark, source, "documents")).drop("row_key")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Null without an id, so such rows are neither learned from nor reported as held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
