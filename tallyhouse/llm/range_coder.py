@@ -1,38 +1,36 @@
 """Compressing token ids with a range coder that is driven by an adaptive mixture of context models.
 
 Ids are coded in blocks of ``BLOCK_IDS``. Every block starts from a fresh model, so it can be decoded
-alone. Within a block, ids are renumbered in order of first appearance, and the probability of the
-next one is a weighted sum of four predictions:
+alone. A block lists its distinct ids in order of first appearance, and then codes *symbols*, which
+are places in that list. The probability of the next symbol is a weighted sum of four predictions:
 
-- order 2: the id that last followed the previous two,
-- order 1: the id that last followed the previous one,
-- order 0: the ids seen so far, by their frequency,
-- an id that is new to the block, all equally likely.
+- order 0: the symbols seen so far, by their frequency,
+- order 1: the symbol that last followed the previous one,
+- order 2: the symbol that last followed the previous two,
+- the first symbol that has not been seen yet.
 
-After each id, the weights move towards the predictions that explained it. Coding is sequential within
-a block, so speed comes from stepping through many blocks side by side, as the lanes of an array.
-Only integer and correctly rounded floating-point operations are used, so all machines agree.
+After each round of steps, the weights move towards the predictions that explained it. Coding is
+sequential within a block, so speed comes from stepping through many blocks side by side, as the lanes
+of an array. All arithmetic is on integers or correctly rounded, so all machines agree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 BLOCK_IDS = 4096
-MAX_VOCABULARY = 1 << 20
 
 _PRECISION_BITS = 30
-# A little less than the coder's whole range, so that rounding can never make the masses exceed it.
-_TOTAL_MASS = np.float32((1 << _PRECISION_BITS) - 1024)
-# Start and least weights for a new id and for orders 0, 1 and 2. The least still gives every id some mass.
-_START_WEIGHTS = np.float32([[0.7], [0.2], [0.05], [0.05]])
-_MIN_WEIGHT = np.float32(1 / 256)
-_MAX_WEIGHT = np.float32(1)
-_LEARNING_RATE = np.float32(1 / 64)
-# The steps at which the order-0 frequencies are brought up to date. Ids met in between count as seen once.
-_RECOUNT_STEPS = (0, 32, 128, 256, 512, 1024, 2048, 3072, BLOCK_IDS)
+_WEIGHT_BITS = 12
+# Weights of order 0, order 1, order 2 and a new symbol. The least one still gives every symbol some mass.
+_START_WEIGHTS = np.int32([[1000], [100], [100], [2800]])
+_MIN_WEIGHT = 8
+_ROUND_STEPS = 32
+# The steps at which the order-0 frequencies are brought up to date. Symbols met in between count as seen once.
+_RECOUNT_STEPS = (0, 128, 256, 512, 1024, 2048, BLOCK_IDS)
 _NEXT_RECOUNT = dict(zip(_RECOUNT_STEPS, _RECOUNT_STEPS[1:]))
-_SYMBOL_BITS = BLOCK_IDS.bit_length() - 1
+_ORDER_2_SLOTS = 1024
+_LIST_LENGTH = np.dtype("<u2")
 _WORD = np.dtype(">u4")
 _WORD_BITS = np.uint64(32)
 _MIN_RANGE = np.uint64(1 << 32)
@@ -40,151 +38,165 @@ _MIN_RANGE = np.uint64(1 << 32)
 
 def encode_blocks(ids: np.ndarray, vocabulary_size: int) -> list[bytes]:
     """The code of each block of a sequence of ids. All blocks but the last are full."""
-    if not 0 < vocabulary_size <= MAX_VOCABULARY or (len(ids) and ids.max() >= vocabulary_size):
-        raise ValueError(f"ids must lie below the vocabulary size, which is at most {MAX_VOCABULARY}")
     if not len(ids):
         return []
-    steps = min(len(ids), BLOCK_IDS)
-    blocks = np.pad(ids, (0, -len(ids) % steps), mode="edge").reshape(-1, steps)
-    symbols, literals = _renumbered(blocks, vocabulary_size), np.ascontiguousarray(blocks.T)
-    model, coder = _Mixture(len(blocks), vocabulary_size, symbols), _Encoder(len(blocks))
-    del blocks
-    for step in range(steps):
-        model.predict(step)
-        coder.narrow(*model.learn(symbols[step].astype(np.int32), literals[step].view(np.int32)))
-    return coder.finish()
-
-
-def decode_blocks(codes: Sequence[bytes], count: int, vocabulary_size: int) -> np.ndarray:
+    if ids.max() >= vocabulary_size:
+        raise ValueError(f"ids must lie below the vocabulary size, {vocabulary_size}")
+    symbols, id_lists = _renumbered(ids, vocabulary_size)
+    model, coder = _Mixture(symbols), _Encoder(len(symbols))
+    for steps in model.rounds():
+        for start, width in zip(*model.intervals_of(np.ascontiguousarray(symbols[:, steps].T))):
+            coder.narrow(start, width)
+    return [
+        _LIST_LENGTH.type(len(listed)).tobytes() + listed.astype(_id_type(vocabulary_size)).tobytes() + code
+        for listed, code in zip(id_lists, coder.finish())
+    ]
+
+
+def decode_blocks(blocks: Sequence[bytes], count: int, vocabulary_size: int) -> np.ndarray:
     """The first ``count`` ids of successive blocks, which may start at any block of a sequence."""
     if not count:
         return np.empty(0, np.uint32)
-    lanes, steps = len(codes), min(count, BLOCK_IDS)
-    symbols, id_of = np.zeros((steps, lanes), np.int16), np.zeros((lanes, steps + 1), np.uint32)
-    model, coder = _Mixture(lanes, vocabulary_size, symbols, invertible=True), _Decoder(codes)
-    rows = np.arange(lanes) * (steps + 1)
-    for step in range(steps):
-        model.predict(step)
-        symbol, literal = model.find(coder.target())
-        symbols[step] = symbol
-        # The place of the next new symbol is overwritten until one really comes.
-        id_of.reshape(-1)[rows + model.known] = literal
-        coder.narrow(*model.learn(symbol, literal))
-    for names, lane in zip(id_of, np.ascontiguousarray(symbols.T)):
-        names[:steps] = names[lane]
-    return id_of[:, :steps].reshape(-1)[:count]
-
-
-def _renumbered(blocks: np.ndarray, vocabulary_size: int) -> np.ndarray:
-    """Each block's ids as symbols that count up in order of first appearance, one row per step."""
-    symbols, table = np.empty(blocks.shape, np.int16), np.empty(vocabulary_size, np.int16)
-    places = np.arange(blocks.shape[1], dtype=np.int16)
-    for lane, block in enumerate(blocks):
-        block = block.astype(np.intp)
+    id_type, skipped = _id_type(vocabulary_size), _LIST_LENGTH.itemsize
+    id_lists = [np.frombuffer(block, id_type, np.frombuffer(block, _LIST_LENGTH, 1)[0], skipped) for block in blocks]
+    coder = _Decoder([block[skipped + listed.nbytes :] for block, listed in zip(blocks, id_lists)])
+    symbols = np.zeros((len(blocks), min(count, BLOCK_IDS)), np.int16)
+    model = _Mixture(symbols, invertible=True)
+    for steps in model.rounds():
+        symbols[:, steps] = model.symbols_from(coder, steps.stop - steps.start).T
+    return np.concatenate([listed.take(lane) for listed, lane in zip(id_lists, symbols)], dtype=np.uint32)[:count]
+
+
+def _id_type(vocabulary_size: int) -> str:
+    return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
+
+
+def _renumbered(ids: np.ndarray, vocabulary_size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A row of symbols per block, the last filled up with zeros, and each block's list of ids."""
+    blocks = np.split(ids, range(0, len(ids), BLOCK_IDS)[1:])
+    symbols, id_lists = np.zeros((len(blocks), len(blocks[0])), np.int16), []
+    table = np.empty(vocabulary_size, np.int16)
+    for lane, block in zip(symbols, blocks):
+        block, places = block.astype(np.intp), np.arange(len(block), dtype=np.int16)
         table[block] = BLOCK_IDS
         np.minimum.at(table, block, places)
-        newcomers = block[table[block] == places]
-        table[newcomers] = places[: len(newcomers)]
-        symbols[lane] = table[block]
-    return np.ascontiguousarray(symbols.T)
+        listed = block[table.take(block) == places]
+        table[listed] = places[: len(listed)]
+        lane[: len(block)] = table.take(block)
+        id_lists.append(listed)
+    return symbols, id_lists
 
 
 class _Mixture:
-    """One model per lane. Known symbols share the range in their own order, and new ids follow them.
+    """One model per lane. ``history`` has a row of symbols per lane, and is read only as far as they are coded.
 
-    A symbol's interval is its order-0 mass, widened by the mass of each context that predicts it.
-    ``history`` holds the symbols by step, and is read only as far as they have been coded.
+    Symbols share the range in their own order. A symbol's interval is its order-0 mass, widened by
+    the mass of each *guess* that names it: that of order 1, that of order 2, and the new symbol.
     """
 
-    def __init__(self, lanes: int, vocabulary_size: int, history: np.ndarray, invertible: bool = False):
-        self.known = np.zeros(lanes, np.int32)
-        self._lanes = np.arange(lanes)
-        self._vocabulary_size = np.int32(vocabulary_size)
+    def __init__(self, history: np.ndarray, invertible: bool = False):
         self._history = history
         self._invertible = invertible
-        self._weights = np.tile(_START_WEIGHTS, lanes)
-        self._has_opinion = np.ones((4, lanes), np.float32)
-        self._counts, self._counted_until = np.zeros((lanes, 0), np.int16), 0
-        self._context_rows = self._lanes * BLOCK_IDS
-        # Followers by context. An order-2 entry also holds its context's last symbol, which rules out collisions.
-        self._followers1 = np.full(lanes * BLOCK_IDS, -1, np.int16)
-        self._followers2 = np.full(lanes * BLOCK_IDS, -1, np.int32)
-        self._last = self._last_but_one = np.zeros(lanes, np.int32)
-
-    def predict(self, step: int) -> None:
-        """Work out the distribution of the next symbol."""
-        if step in _NEXT_RECOUNT:
-            self._recount(step)
-        self._context1 = self._context_rows + self._last
-        self._context2 = self._context_rows + ((self._last * 157 + self._last_but_one) & (BLOCK_IDS - 1))
-        entry1, entry2 = self._followers1.take(self._context1), self._followers2.take(self._context2)
-        self._has_opinion[2] = entry1 >= 0
-        self._has_opinion[3] = matches = entry2 >> _SYMBOL_BITS == self._last
-        self._guess1, self._guess2 = np.maximum(entry1, 0).astype(np.int32), (entry2 & (BLOCK_IDS - 1)) * matches
-
-        self._shares = self._weights * self._has_opinion
-        self._shares /= (self._shares[0] + self._shares[1]) + (self._shares[2] + self._shares[3])
-        new_mass, mass0, self._mass1, self._mass2 = (self._shares * _TOTAL_MASS).astype(np.int32)
-        sightings = self._sightings_offset + self.known
-        self._unit = (mass0 / np.maximum(sightings, 1)).astype(np.int32)
-        self._new_unit = new_mass // self._vocabulary_size
-        self._new_start = self._unit * sightings + self._mass1 + self._mass2
-
-    def find(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol whose interval holds each target and, where the symbol is new, its id."""
-        in_order = self._guess1 <= self._guess2
-        start1 = self._unit * self._below.take(self._count_rows + self._guess1) + self._mass2 * ~in_order
-        start2 = self._unit * self._below.take(self._count_rows + self._guess2) + self._mass1 * in_order
-        widening = np.minimum(np.maximum(target - start1, 0), self._mass1)
-        widening += np.minimum(np.maximum(target - start2, 0), self._mass2)
-        is_known = target < self._new_start
-        sighting = ((target - widening) * is_known / self._unit).astype(np.intp)
-        symbol = np.where(is_known, self._sighted.take(self._sighting_rows + sighting), self.known)
-        return symbol, ((target - self._new_start) / self._new_unit).astype(np.int32)
-
-    def learn(self, symbol: np.ndarray, literal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and width of the symbol's interval, and adapt the model to it."""
-        is_new, places = symbol == self.known, self._count_rows + symbol
+        self._lanes = np.arange(len(history))
+        self._weights = np.tile(_START_WEIGHTS, len(history))
+        self._known = np.zeros(len(history), np.int16)
+        self._last_two = np.zeros((2, len(history)), np.int16)
+        self._counts, self._counted_until = np.zeros((len(history), 0), np.int16), 0
+        # Each lane's latest followers: first by a hash of two symbols, then by one symbol.
+        self._followers = np.zeros(len(history) * (_ORDER_2_SLOTS + BLOCK_IDS), np.int16)
+        self._context_rows = self._lanes * (_ORDER_2_SLOTS + BLOCK_IDS) + [[_ORDER_2_SLOTS], [0]]
+
+    def rounds(self) -> Iterator[slice]:
+        """The steps of each round, once the masses that hold throughout it are set."""
+        for first in range(0, self._history.shape[1], _ROUND_STEPS):
+            if first in _NEXT_RECOUNT:
+                self._recount(first)
+            masses = self._weights * ((1 << _PRECISION_BITS) // self._weights.sum(0, np.int32))
+            self._unit = masses[0] // (self._sightings_offset + self._known + _ROUND_STEPS)
+            self._guess_masses = masses[1:]
+            yield slice(first, min(first + _ROUND_STEPS, self._history.shape[1]))
+
+    def intervals_of(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width for each of a round's symbols, which come as one row per step."""
+        earlier = np.concatenate([self._last_two, symbols])
+        guesses = np.empty((len(symbols), 3, len(self._lanes)), np.int16)
+        for guess, contexts, symbol in zip(guesses, self._contexts(earlier[:-2], earlier[1:-1]), symbols):
+            self._guess(contexts, guess)
+            self._note(contexts, symbol)
+        masses = np.empty((len(symbols), 4, len(self._lanes)), np.int32)
+        intervals = self._interval(symbols, guesses, masses)
+        self._end_round(earlier, masses)
+        return intervals
+
+    def symbols_from(self, coder: "_Decoder", steps: int) -> np.ndarray:
+        """Decode a round's symbols, as one row per step."""
+        symbols = np.concatenate([self._last_two, np.empty((steps, len(self._lanes)), np.int16)])
+        guess = np.empty((3, len(self._lanes)), np.int16)
+        masses = np.empty((steps, 4, len(self._lanes)), np.int32)
+        for step in range(steps):
+            contexts = self._contexts(symbols[step], symbols[step + 1])
+            self._guess(contexts, guess)
+            symbols[step + 2] = symbol = self._symbol_at(coder.target(), guess)
+            coder.narrow(*self._interval(symbol, guess, masses[step]))
+            self._note(contexts, symbol)
+        self._end_round(symbols, masses)
+        return symbols[2:]
+
+    def _contexts(self, last_but_one: np.ndarray, last: np.ndarray) -> np.ndarray:
+        contexts = np.empty((*last.shape[:-1], 2, len(self._lanes)), np.intp)
+        contexts[..., 0, :] = last
+        contexts[..., 1, :] = (last * 157 + last_but_one) & (_ORDER_2_SLOTS - 1)
+        contexts += self._context_rows
+        return contexts
+
+    def _guess(self, contexts: np.ndarray, guess: np.ndarray) -> None:
+        guess[:2], guess[2] = self._followers.take(contexts), self._known
+
+    def _note(self, contexts: np.ndarray, symbol: np.ndarray) -> None:
+        self._followers[contexts[0]] = self._followers[contexts[1]] = symbol
+        np.maximum(self._known, symbol + 1, out=self._known)
+
+    def _interval(self, symbol: np.ndarray, guess: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width, for one step or many. ``masses`` receives what each prediction gave the symbol."""
+        places = self._count_rows + symbol
         below = self._below.take(places)
-        parts = np.empty(self._shares.shape, np.int32)
-        np.multiply(self._new_unit, is_new, out=parts[0])
-        np.multiply(self._unit, (self._below[1:].take(places) - below) * ~is_new, out=parts[1])
-        np.multiply(self._mass1, self._guess1 == symbol, out=parts[2])
-        np.multiply(self._mass2, self._guess2 == symbol, out=parts[3])
-        width = (parts[0] + parts[1]) + (parts[2] + parts[3])
-        start = self._unit * below + parts[0] * literal
-        start += self._mass1 * (self._guess1 < symbol) + self._mass2 * (self._guess2 < symbol)
-
-        credit = parts.astype(np.float32)
-        credit /= width.astype(np.float32)
-        credit -= self._shares
-        credit *= _LEARNING_RATE
-        self._weights += credit
-        np.clip(self._weights, _MIN_WEIGHT, _MAX_WEIGHT, out=self._weights)
-        self._followers1[self._context1] = symbol.astype(np.int16)
-        self._followers2[self._context2] = self._last << _SYMBOL_BITS | symbol
-        self._last_but_one, self._last = self._last, symbol
-        self.known += is_new
-        return start, width
+        np.multiply(self._below[1:].take(places) - below, self._unit, out=masses[..., 0, :])
+        np.multiply(guess == symbol[..., None, :], self._guess_masses, out=masses[..., 1:, :])
+        passed = (guess[..., :2, :] < symbol[..., None, :]) * self._guess_masses[:2]
+        return below * self._unit + passed[..., 0, :] + passed[..., 1, :], masses.sum(-2, np.int32)
+
+    def _symbol_at(self, target: np.ndarray, guess: np.ndarray) -> np.ndarray:
+        """Take the guesses' masses out of the range again, which leaves a place among the order-0 sightings."""
+        beyond = target - self._below.take(self._count_rows + guess[:2]) * self._unit
+        beyond[0] -= (guess[1] < guess[0]) * self._guess_masses[1]
+        beyond[1] -= (guess[0] <= guess[1]) * self._guess_masses[0]
+        widening = np.minimum(np.maximum(beyond, 0, out=beyond), self._guess_masses[:2], out=beyond)
+        sighting = np.minimum((target - widening[0] - widening[1]) / self._unit, self._sighted.shape[1] - 1)
+        return np.minimum(self._sighted.take(self._sighting_rows + sighting.astype(np.intp)), self._known)
+
+    def _end_round(self, symbols: np.ndarray, masses: np.ndarray) -> None:
+        """A step of expectation-maximisation: each prediction is credited with its share of each symbol's mass."""
+        shares = masses.astype(np.float32)
+        shares *= np.float32(1 << _WEIGHT_BITS) / masses.sum(1, np.int32, keepdims=True).astype(np.float32)
+        credit = shares.astype(np.int32).sum(0, np.int32) // len(masses)
+        self._weights = np.maximum((3 * self._weights + credit) >> 2, _MIN_WEIGHT)
+        self._last_two = symbols[-2:]
 
     def _recount(self, step: int) -> None:
         """Rebuild the cumulative order-0 counts, with one sighting set aside for each symbol that may come."""
-        lanes, upcoming, known = len(self._lanes), _NEXT_RECOUNT[step] - step, int(self.known.max())
-        recent = self._history[self._counted_until : step] + self._lanes * known
-        counts = np.bincount(recent.T.ravel(), minlength=lanes * known).astype(np.int16).reshape(lanes, known)
-        counts[:, : self._counts.shape[1]] += self._counts
+        lanes, upcoming, widest = len(self._lanes), _NEXT_RECOUNT[step] - step, int(self._known.max())
+        counts = np.pad(self._counts, [(0, 0), (0, widest - self._counts.shape[1])])
+        sightings = np.zeros((lanes, widest + upcoming + 1), np.int16)
+        for lane, known in enumerate(self._known.tolist()):
+            counts[lane] += np.bincount(self._history[lane, self._counted_until : step], minlength=widest)
+            sightings[lane, 1 + known : 1 + known + upcoming] = 1
+        sightings[:, 1 : 1 + widest] += counts
         self._counts, self._counted_until = counts, step
-
-        ahead = np.arange(known + upcoming, dtype=np.int16) - self.known.astype(np.int16)[:, None]
-        sightings = ((ahead >= 0) & (ahead < upcoming)).astype(np.int16)
-        sightings[:, :known] += counts
-        below = np.zeros((lanes, known + upcoming + 1), np.int16)
-        np.cumsum(sightings, axis=1, dtype=np.int16, out=below[:, 1:])
-        self._below, self._count_rows = below.reshape(-1), self._lanes * below.shape[1]
-        self._sightings_offset = np.int32(step) - self.known
+        self._below, self._count_rows = sightings.cumsum(1, np.int16).ravel(), self._lanes * sightings.shape[1]
+        self._sightings_offset = step - self._known.astype(np.int32)
         if self._invertible:
-            symbols = np.arange(known + upcoming, dtype=np.int16)
-            self._sighted = np.concatenate([symbols.repeat(lane) for lane in sightings])
+            symbols = np.arange(-1, widest + upcoming, dtype=np.int16)
+            self._sighted = np.stack([symbols.repeat(lane) for lane in sightings])
             self._sighting_rows = self._lanes * _NEXT_RECOUNT[step]
 
 

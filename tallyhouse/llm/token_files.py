@@ -36,7 +36,7 @@ _HEADER = np.dtype([("magic", "S8"), ("vocabulary_size", "<u4"), ("documents", "
 _DOCUMENT = np.dtype([("id", "<i8"), ("has_id", "?"), ("length", "<u4")])
 _BLOCK = np.dtype([("size", "<u4"), ("code_crc", "<u4"), ("ids_crc", "<u4")])
 _CHECKSUM_BYTES = 4
-_BLOCKS_CODED_AT_ONCE = 1280
+_BLOCKS_CODED_AT_ONCE = 2304
 _PARTITIONS_PER_BAND = 1024
 
 

@@ -4,9 +4,10 @@ No token reaches across a space that starts a word, or from a letter to the punc
 Texts are cut at those places, and only pieces that are not remembered go to the library.
 """
 
+import codecs
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -40,9 +41,15 @@ _MAY_START_PIECE = bytes(chr(value) in f" {_PUNCTUATION}" for value in range(256
 # The four lead bytes are those with which Unicode's other white space begins in UTF-8.
 _STARTS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
-_REMEMBERED_PIECES = 600_000
+# Latin letters, as UTF-8 bytes, after at most one space.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4\xC5][\x80-\xBF])+$"
+# In a byte-level vocabulary a visible byte is its own character, and the others count on from 256.
+_INVISIBLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
+_BYTE_NAMES = "".join(chr(256 + _INVISIBLE.index(value) if value in _INVISIBLE else value) for value in range(256))
+
+_REMEMBERED_PIECES = 690_000
 _LONGEST_REMEMBERED_BYTES = 48
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 128
 
 
 class CachingTokenizer:
@@ -54,6 +61,8 @@ class CachingTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
+        self._separator_id = self._library.token_to_id(_BYTE_NAMES[0xF8])
+        self._merges_only = Tokenizer(self._library.model) if _takes_joined_words(json.loads(definition)) else None
         self._remembered: dict[bytes, bytes] = {}
         self._spellings: pa.Array | None = None
         self.vocabulary_size = max(self._library.get_vocab().values()) + 1
@@ -86,22 +95,39 @@ class CachingTokenizer:
         lists = (pa.ListArray.from_arrays([0, len(tokens)], tokens) for tokens in spelled)
         return [pc.binary_join(tokens, " ")[0].as_py() for tokens in lists]
 
-    def _ids_of(self, distinct: pa.Array) -> list[bytes]:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._remembered.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
+    def _ids_of(self, distinct: pa.Array) -> np.ndarray:
+        """The packed ids of each piece."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._remembered.get, pieces), object, len(pieces))
+        missing = np.flatnonzero([ids is None for ids in found])
+        is_word = pc.match_substring_regex(distinct.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_word &= self._merges_only is not None
+        found[missing[is_word]] = np.fromiter(self._encode_words(pieces[missing[is_word]]), object)
+        found[missing[~is_word]] = np.fromiter(self._encode_pieces(pieces[missing[~is_word]]), object)
+
+        missing = missing[pc.binary_length(distinct).to_numpy()[missing] <= _LONGEST_REMEMBERED_BYTES]
         # Frequent words are met early, so the newest entries are the ones to give up.
         while self._remembered and len(self._remembered) + len(missing) > _REMEMBERED_PIECES:
             self._remembered.popitem()
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._library.encode_batch_fast(texts, add_special_tokens=False)):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(pieces[place]) <= _LONGEST_REMEMBERED_BYTES:
-                    self._remembered[pieces[place]] = found[place]
+        self._remembered.update(zip(pieces[missing], found[missing]))
         return found
 
+    def _encode_pieces(self, pieces: Sequence[bytes]) -> Iterator[bytes]:
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            texts = [piece.decode(errors="replace") for piece in pieces[start : start + _PIECES_PER_CALL]]
+            for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False):
+                yield np.array(encoding.ids, ID_TYPE).tobytes()
+
+    def _encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        """Plain words need no splitting, so many go to the merges as one, parted by a byte that UTF-8 never has."""
+        for start in range(0, len(words), _PIECES_PER_CALL):
+            spelled, _ = codecs.charmap_decode(b"\xf8".join(words[start : start + _PIECES_PER_CALL]), None, _BYTE_NAMES)
+            (encoding,) = self._merges_only.encode_batch_fast([spelled], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            ends, packed = np.flatnonzero(ids == self._separator_id) * ID_TYPE.itemsize, ids.tobytes()
+            bounds = zip([0, *(ends + ID_TYPE.itemsize).tolist()], [*ends.tolist(), None])
+            yield from (packed[first:end] for first, end in bounds)
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Where a tokenizer file lies. The folder defaults to the environment variable ``TOKENIZER_DIR``."""
@@ -138,6 +164,17 @@ def _can_be_cut(definition: dict) -> bool:
     )
 
 
+def _takes_joined_words(definition: dict) -> bool:
+    """Whether a word's tokens depend on nothing but its bytes, and the separator stays a token of its own."""
+    model, separator = definition["model"], _BYTE_NAMES[0xF8]
+    return (
+        not definition.get("normalizer")
+        and not any(map(model.get, ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges")))
+        and not any(token["content"].isalpha() for token in definition["added_tokens"])
+        and [token for token in model["vocab"] if separator in token] == [separator]
+    )
+
+
 def _cuts(data: bytes, bounds: np.ndarray) -> np.ndarray:
     """The sorted positions at which no token can continue, the texts' bounds among them."""
     values = np.frombuffer(data, np.uint8)
