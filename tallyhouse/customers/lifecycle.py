@@ -12,6 +12,7 @@ from tallyhouse.operators.intervals import expand_range
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.operators.weeks import Calendar
+from tallyhouse.plans.scratch import materialize
 
 HISTORY_COLUMNS = (
     "customer_id",
@@ -41,6 +42,18 @@ FIRST_ORDER_COLUMNS = (
 # Conversion ids are unique, so a block of this many ids holds at most this many rows.
 _ID_BLOCK = 1 << 18
 _CELL = ("customer_id", "conversion_date", "block")
+_RESOLVED_COLUMNS = (
+    "customer_id",
+    "first_name",
+    "last_name",
+    "conversion_id",
+    "conversion_date",
+    "conversion_type",
+    "conversion_channel",
+    "order_number",
+    "year_week",
+    "fk_customer",
+)
 
 
 def conversion_history(star: Star) -> DataFrame:
@@ -49,7 +62,7 @@ def conversion_history(star: Star) -> DataFrame:
     ``recurrence`` and ``next_conversion_date`` follow (date, id), and ``next_conversion_week`` follows
     (week, date, id), with null dates last. The orders differ where a date disagrees with its key.
     """
-    conversions = _numbered_in_cells(star.resolved_conversions())
+    conversions = materialize(_numbered_in_cells(star.resolved_conversions().select(*_RESOLVED_COLUMNS)))
     run = [*_CELL, "conversion_week"]
     ends = _sequenced_ends(conversions).select(*run, "earlier", "next_conversion_date", "next_conversion_week")
 

@@ -1,14 +1,11 @@
 """The shop's star schema, and the joins that give facts their customer and week."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import hot_keys, join_dimension
 from tallyhouse.operators.weeks import Calendar
-from tallyhouse.plans.shaping import is_broadcast_anyway
 from tallyhouse.sources.schemas import check_schema
 from tallyhouse.sources.tables import read_table
 
@@ -26,8 +23,8 @@ class Star:
     """Two fact tables and their three dimensions.
 
     A customer may have several surrogate keys, so facts are always grouped by ``customer_id``. Spark
-    broadcasts the customers while they are few. Beyond that the facts are shuffled, except those of
-    an account that holds a large share of them.
+    broadcasts the customers while they are few. Beyond that the facts are shuffled, and adaptive
+    execution splits the partition of an account that holds a large share of them.
     """
 
     conversions: DataFrame
@@ -52,8 +49,7 @@ class Star:
     def with_customer(self, facts: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
         """Add ``customer_id`` and any further attributes of the customer's row."""
         owners = self.customers.select(F.col("sk_customer").alias("fk_customer"), "customer_id", *attributes)
-        hot = [] if is_broadcast_anyway(owners) else self._busiest_accounts
-        return join_dimension(facts, owners, "fk_customer", hot, how)
+        return facts.join(owners, "fk_customer", how)
 
     def with_product(self, orders: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``sk_product`` and ``product_name``."""
@@ -78,10 +74,6 @@ class Star:
         weeks = self.resolved_orders(calendar).where("reported").groupBy("customer_id", "week_no")
         return weeks.agg(F.count("*").alias("order_rows"), F.sum("price_paid").alias("revenue"))
 
-    @cached_property
-    def _busiest_accounts(self) -> list[int | None]:
-        return [*hot_keys(self.orders, "fk_customer"), *hot_keys(self.conversions, "fk_customer")]
-
     def _with_day(self, facts: DataFrame, key: str, calendar: Calendar | None, how: str) -> DataFrame:
         days = calendar.days if calendar else self.dates
         return facts.join(days.withColumnRenamed("sk_date", key), key, how)

@@ -1,13 +1,12 @@
 """Joins for which Spark has no single call."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with this share of all rows is worth a second scan to keep out of a shuffle.
-HOT_SHARE = 0.05
+# A key filter has at most this many words of 64 bits, so it can always be broadcast.
+FILTER_WORDS = 1 << 20
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,23 +21,23 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """The at most ``1 / share`` keys, possibly null, that each hold that share of the rows, by a one-pass sketch."""
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(math.ceil(1 / share)))
-    leaders, total = rows.agg(sketch, F.count("*")).first()
-    return [value for value, count in leaders if count >= share * total]
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows whose keys may be among those of ``wanted``, or with ``how="anti"`` the others. No row is shuffled.
 
+    The wanted keys are hashed into a Bloom filter of bounded size. It lets few other rows through
+    up to some ten million keys and gradually more beyond, so an exact join has to follow. Key columns
+    must have the same types on both sides.
+    """
+    word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(salt), *keys)) for salt in (1, 2))
+    mask = one.bitwiseOR(other)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), how)
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """An inner or left join to a dimension with one row per key, in which the facts of ``hot`` keys stay put.
 
-    Their few dimension rows are broadcast, and only the other facts are shuffled.
-    """
-    if not hot:
-        return facts.join(dimension, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    in_place = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
-    return in_place.union(facts.where(~is_hot).join(dimension, key, how))
+def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi-join of a large table that shuffles little more than its matches. Null is a key like any other."""
+    return join_groups(possible_matches(rows, wanted, keys), wanted.select(*keys).distinct(), keys, "semi")
 
 
 def as_of_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

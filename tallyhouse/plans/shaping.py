@@ -11,14 +11,12 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 
     Adaptive execution would reach the same verdict, but only after shuffling the large side.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if measured_bytes(rows) <= limit_bytes else rows
 
 
-def is_broadcast_anyway(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of the rows' size lets it broadcast them in a join."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of the rows as JSON text, which takes a pass over them."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
 def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
