@@ -20,9 +20,6 @@ _SCORES = {
     "frequency": ("frequency_score", 1),
     "monetary": ("monetary_score", 1),
 }
-# Beyond this many customers, segments are fitted to a grid of their points.
-_MAX_EXACT_POINTS = 1_000_000
-_GRID_STEP = 0.05
 _SEEDS = (1, 2, 3)
 
 
@@ -61,13 +58,11 @@ def rfm_scores(star: Star, as_of: date | None = None, grades: int = 5) -> DataFr
     return customers.withColumns({name: score(measure) for measure, (name, _) in _SCORES.items()})
 
 
-def rfm_segments(
-    star: Star, as_of: date | None = None, segments: int = 5, max_exact_points: int = _MAX_EXACT_POINTS
-) -> DataFrame:
+def rfm_segments(star: Star, as_of: date | None = None, segments: int = 5) -> DataFrame:
     """The measures with a k-means ``segment``, numbered from the lowest typical spend to the highest.
 
-    Measures are taken as standardised logarithms. With many customers the centres are fitted to the
-    weighted cells of a fine grid, so that the many passes of k-means do not grow with the data.
+    Measures are taken as standardised logarithms. The centres are fitted to all customers, with equal
+    points counted as one of greater weight.
     """
     customers = materialize(rfm_measures(star, as_of))
     logs = [F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0))) for measure in _SCORES]
@@ -75,18 +70,17 @@ def rfm_segments(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
     point = [(log - mean) / sd if sd else F.lit(0.0) for log, mean, sd in zip(logs, means, deviations)]
-    cell = point if count <= max_exact_points else [F.round(x / _GRID_STEP) * _GRID_STEP for x in point]
-    centres = _centres(customers.groupBy(F.array(*cell).alias("cell")).count(), segments) if count else []
+    centres = _centres(customers.groupBy(F.array(*point).alias("point")).count(), segments) if count else []
     distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
     distances = distances.cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return customers.withColumn("segment", nearest.cast("int"))
 
 
-def _centres(cells: DataFrame, segments: int) -> list[list[float]]:
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     """The centres of the tightest of a few k-means fits, in order of their last coordinate."""
-    cells = materialize(cells.select(array_to_vector(F.col("cell")).alias("features"), "count"))
+    points = materialize(points.select(array_to_vector(F.col("point")).alias("features"), "count"))
     fits = [KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=0.005) for seed in _SEEDS]
-    models = concurrently(cells.sparkSession, *[partial(fit.fit, cells) for fit in fits])
+    models = concurrently(points.sparkSession, *[partial(fit.fit, points) for fit in fits])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in tightest.clusterCenters()), key=lambda centre: centre[::-1])

@@ -14,7 +14,6 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
 _INTERCEPT = "(intercept)"
-_MIN_ROWS_PER_WEIGHT = 5
 
 
 @dataclass(frozen=True)
@@ -26,10 +25,10 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: Column, penalty: float = 0.001) -> "LogisticModel":
-        """Fit with a ridge penalty. With too few rows or a constant label, predict its smoothed mean."""
+        """Fit with a ridge penalty. Without rows or with a constant label, predict its smoothed mean."""
         examples = materialize(rows.select(*features, label.cast("double").alias("label")))
         count, total, spread = examples.agg(F.count("*"), or_zero(F.sum("label")), F.stddev_pop("label")).first()
-        if not spread or count < _MIN_ROWS_PER_WEIGHT * len(features):
+        if not spread:
             return cls(math.log((total + 0.5) / (count - total + 0.5)), {})
         assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
         fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3).fit(assembled)

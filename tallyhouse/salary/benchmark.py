@@ -1,10 +1,13 @@
 """The salary to expect for a position, learnt from earlier years.
 
-Log salary is modelled as a yearly trend plus one effect each for the role, the sector, the employer
+Log salary is modelled as its year's mean plus one effect each for the role, the sector, the employer
 and the full job title. Effects are fitted in that order, each as the mean of what the earlier ones
 leave unexplained, drawn towards 0 where there are few records. Unseen text simply has no effect.
 """
 
+import math
+from itertools import accumulate, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tallyhouse.functions.text import normalize_name
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.salary.pay import distinct_records
 
 # The factors in fitting order, each with the number of records at which half of an effect is believed.
@@ -22,8 +26,6 @@ _BASE = "base"
 _CLIPPING = {"low": 0.01, "high": 0.99}
 # The disclosure threshold: the estimate when there is nothing to learn from.
 _DEFAULT_SALARY = 100_000.0
-# The trend is read from this many years at most, so that a mistyped year cannot tilt it.
-_TREND_YEARS = 10
 
 
 def _factors() -> dict[str, Column]:
@@ -45,21 +47,19 @@ def fit_salary_model(records: DataFrame, year: int) -> DataFrame:
     earlier = materialize(
         distinct_records(records, "sector", "employer", "job_title", "pay_year", "salary")
         .where((F.col("pay_year") < year) & (F.col("salary") > 0))
-        .withColumns({**_factors(), "age": F.least(year - F.col("pay_year"), F.lit(_TREND_YEARS))})
+        .withColumns({**_factors(), "age": year - F.col("pay_year")})
         .select(*_HALF_BELIEF, "age", "salary")
     )
     limits = exact_quantiles(earlier, [], "salary", _CLIPPING).first()
     low, high = (float(limits.low), float(limits.high)) if limits else (_DEFAULT_SALARY, _DEFAULT_SALARY)
     log_salary = F.log(F.least(F.greatest("salary", F.lit(low)), F.lit(high)))
-    base, slope = earlier.agg(
-        F.coalesce(F.regr_intercept(log_salary, "age"), F.avg(log_salary), F.log(F.lit(_DEFAULT_SALARY))),
-        or_zero(F.regr_slope(log_salary, "age")),
-    ).first()
+    years = materialize(earlier.groupBy("age").agg(F.avg(log_salary).alias("mean"), F.count("*").alias("weight")))
+    base = _projected_mean(sorted(years.collect()))
 
     positions = materialize(
-        earlier.groupBy(*_HALF_BELIEF).agg(
-            F.count("*").alias("records"), F.sum(log_salary - base - slope * F.col("age")).alias("unexplained")
-        )
+        earlier.join(broadcast_if_small(years), "age")
+        .groupBy(*_HALF_BELIEF)
+        .agg(F.count("*").alias("records"), F.sum(log_salary - F.col("mean")).alias("unexplained"))
     )
     model = records.sparkSession.range(1).select(
         F.lit(_BASE).alias("factor"), F.lit(None).cast("string").alias("level"), F.lit(base).alias("effect")
@@ -86,3 +86,23 @@ def estimate_salaries(records: DataFrame, year: int, model: DataFrame) -> DataFr
         rows = join_groups(rows, effects, [factor], "left")
         rows = rows.withColumn("log_estimate", F.col("log_estimate") + or_zero("effect")).drop("effect")
     return rows.select("record_id", "salary", F.exp("log_estimate").alias("estimated_salary"))
+
+
+def _projected_mean(years: list[tuple[int, float, int]]) -> float:
+    """The mean log salary at age 0, from ``(age, mean, records)`` of all earlier years.
+
+    Medians weighted by records let every year count, while a mistyped one cannot tilt the trend.
+    """
+    if not years:
+        return math.log(_DEFAULT_SALARY)
+    rises = [
+        ((mean - older_mean) / (older_age - age), min(records, older_records))
+        for (age, mean, records), (older_age, older_mean, older_records) in pairwise(years)
+    ]
+    rise = _weighted_median(rises) if rises else 0.0
+    return _weighted_median([(mean + rise * age, records) for age, mean, records in years])
+
+
+def _weighted_median(weighted: list[tuple[float, int]]) -> float:
+    values, weights = zip(*sorted(weighted))
+    return next(value for value, reached in zip(values, accumulate(weights)) if 2 * reached >= sum(weights))

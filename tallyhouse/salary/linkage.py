@@ -3,7 +3,8 @@
 Linking is deterministic and prefers a missed link to a wrong one. Under each of several rules,
 from strict to loose, two records are candidates only if each is the *sole* record of its year to
 match; namesakes are therefore counted, never compared in pairs. A link is made where two records
-are each other's best candidate, so a history is a chain with at most one record per year.
+are each other's best candidate, so a history is a chain with at most one record per year. People
+drop off the list while they earn less than its threshold, so a link may span any number of years.
 """
 
 from collections.abc import Sequence
@@ -22,8 +23,6 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.salary.pay import distinct_records
 
-# People drop off the list in a year in which they earn less than its threshold.
-MAX_YEARS_APART = 3
 # Under a loose rule, the salary may change by at most this factor.
 MAX_PAY_FACTOR = 1.4
 
@@ -35,11 +34,20 @@ class _Rule:
     name: str
     same: tuple[str, ...]
     loose: bool = False
+    # The name that may differ by a slip. Where it is missing instead, the link is reported as weaker.
+    slip: str | None = None
 
     def block(self) -> Column:
         """A hash of the texts that must agree; null if any is unknown. Collisions are far rarer than namesakes."""
         return F.when(reduce(and_, [F.col(name).isNotNull() for name in self.same]), F.xxhash64(*self.same))
 
+    def evidence(self, earlier: Column, later: Column) -> Column:
+        """The name under which a link between two records by this rule is reported."""
+        if not self.slip:
+            return F.lit(self.name)
+        is_unknown = earlier[self.slip].isNull() | later[self.slip].isNull()
+        return F.when(is_unknown, f"{self.slip}_unknown").otherwise(self.name)
+
 
 _STRICT_RULES = (
     _Rule("same_position", ("last_name", "first_name", "employer", "job_title")),
@@ -49,8 +57,8 @@ _ALL_RULES = (
     *_STRICT_RULES,
     _Rule("moved_with_title", ("last_name", "first_name", "job_title"), loose=True),
     _Rule("moved", ("last_name", "first_name"), loose=True),
-    _Rule("first_name_slip", ("last_name", "employer", "job_title"), loose=True),
-    _Rule("last_name_slip", ("first_name", "employer", "job_title"), loose=True),
+    _Rule("first_name_slip", ("last_name", "employer", "job_title"), loose=True, slip="first_name"),
+    _Rule("last_name_slip", ("first_name", "employer", "job_title"), loose=True, slip="last_name"),
 )
 
 
@@ -64,8 +72,8 @@ def pay_histories(records: DataFrame) -> DataFrame:
     keys = materialize(_match_keys(people))
     # Most people stay where they are. Linking them first leaves fewer namesakes for the other rules.
     unlinked = keys.withColumns({"has_next": F.lit(False), "has_prior": F.lit(False)})
-    links = materialize(_best_links(unlinked, _STRICT_RULES, max_years_apart=1))
-    links = links.union(materialize(_best_links(materialize(_loose_ends(keys, links)), _ALL_RULES, MAX_YEARS_APART)))
+    links = materialize(_best_links(unlinked, _STRICT_RULES, F.col("years_apart") == 1))
+    links = links.union(materialize(_best_links(materialize(_loose_ends(keys, links)), _ALL_RULES, F.lit(True))))
 
     prior = keys.select(F.col("record_id").alias("prior_record_id"), F.col("salary").alias("prior_salary"))
     linked = links.join(prior, "prior_record_id").join(_chain_starts(links), "record_id")
@@ -108,9 +116,9 @@ def _loose_ends(keys: DataFrame, links: DataFrame) -> DataFrame:
     return flagged.fillna({"has_next": False, "has_prior": False}).where(~F.col("has_next") | ~F.col("has_prior"))
 
 
-def _best_links(ends: DataFrame, rules: Sequence[_Rule], max_years_apart: int) -> DataFrame:
+def _best_links(ends: DataFrame, rules: Sequence[_Rule], is_due: Column) -> DataFrame:
     """Rows ``(record_id, prior_record_id, link_rule)`` that join loose ends which prefer each other."""
-    candidates = _successions(ends, rules).where(F.col("years_apart") <= max_years_apart)
+    candidates = _successions(ends, rules).where(is_due)
     if any(loose := [rule.loose for rule in rules]):
         traits = ends.select("record_id", F.struct("last_name", "first_name", "salary"))
         candidates = (
@@ -122,7 +130,8 @@ def _best_links(ends: DataFrame, rules: Sequence[_Rule], max_years_apart: int) -
     for end in ("record_id", "prior_record_id"):
         place = F.row_number().over(Window.partitionBy(end).orderBy(best_first))
         candidates = candidates.withColumn(f"place_for_{end}", place)
-    link_rule = F.get(F.lit([rule.name for rule in rules]), "rule_no").alias("link_rule")
+    evidence = F.array(*[rule.evidence(F.col("earlier"), F.col("later")) for rule in rules])
+    link_rule = F.get(evidence, "rule_no").alias("link_rule")
     mutual = (F.col("place_for_record_id") == 1) & (F.col("place_for_prior_record_id") == 1)
     return candidates.where(mutual).select("record_id", "prior_record_id", link_rule)
 

@@ -2,10 +2,11 @@
 
 An article's forecast for a day is the product of three things:
 
-* its level: mean daily units over the four weeks before the forecast starts;
-* its season: how its units moved over the same weeks a year before, drawn towards the whole shop's
-  move where the article sold little;
-* the shop's weekday pattern over the past year.
+* its level: mean daily units over the four weeks before the forecast starts, steadied by the share
+  of the shop's units that it had in the same weeks of earlier years;
+* its season: how its units moved over the same weeks of all earlier years, drawn towards the whole
+  shop's move where the article sold little;
+* the shop's weekday pattern over its whole history.
 
 A day on which the shop booked many times its usual units, such as a backlog keyed at once, is
 scaled down to a usual day first.
@@ -13,13 +14,13 @@ scaled down to a usual day first.
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.numbers import or_zero, ratio
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.sales.lines import named_lines
 
 LEVEL_DAYS = 28
@@ -37,80 +38,87 @@ _FREAK_DAY_FACTOR = 10
 class _ShopPattern:
     weekdays: list[float]
     season: float
+    # How many years back the seasons lie in which the shop traded normally.
+    usable_years: list[int]
 
 
 def demand_forecast(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Forecast and actual units per day from ``start`` on, for the articles sold in the four weeks before.
 
-    Only lines booked before ``start`` affect the forecast. Actual units are 0 where nothing was sold.
+    All lines booked before ``start`` affect the forecast, and no others. Actual units are 0 where
+    nothing was sold.
     """
-    if not 0 < days <= YEAR_DAYS:
-        raise ValueError(f"days must lie between 1 and {YEAR_DAYS}")
+    if not 0 < days <= YEAR_DAYS - LEVEL_DAYS:
+        raise ValueError(f"days must lie between 1 and {YEAR_DAYS - LEVEL_DAYS}")
     last_day = start + timedelta(days - 1)
     daily = materialize(
         named_lines(sales)
-        .where(F.col("sale_date").between(start - timedelta(YEAR_DAYS + LEVEL_DAYS), last_day))
+        .where(F.col("sale_date") <= last_day)
         .groupBy("article", "sale_date")
         .agg(or_zero(F.sum("quantity")).alias("units"))
     )
-    history = _without_freak_days(daily.where(F.col("sale_date") < start))
-    shop = _shop_pattern(history, start, days)
-
-    before, after = _a_year_earlier(start, days)
-    season = (after + _SEASON_PRIOR_UNITS * shop.season) / (before + _SEASON_PRIOR_UNITS)
-    articles = history.groupBy("article").agg(
-        F.max("sale_date").alias("last_sold"),
-        _mean_units(start - timedelta(LEVEL_DAYS), LEVEL_DAYS).alias("level"),
-        F.when(before > 0, season).otherwise(shop.season).alias("season"),
+    history = _in_seasons(_without_freak_days(daily.where(F.col("sale_date") < start)), start, days)
+    shop = _shop_pattern(history, start)
+
+    years = history.groupBy("article", "years_back").agg(_at_least_zero("before"), _at_least_zero("after"))
+    is_comparable = F.col("years_back").isin(shop.usable_years) & (F.col("before") > 0)
+    before, after = (or_zero(F.sum(F.when(is_comparable, F.col(name)))) for name in ("before", "after"))
+    articles = years.groupBy("article").agg(
+        F.max(F.when(F.col("years_back") == 0, F.col("before"))).alias("recent"),
+        F.nullif(before, F.lit(0)).alias("earlier"),
+        ((after + _SEASON_PRIOR_UNITS * shop.season) / (before + _SEASON_PRIOR_UNITS)).alias("season"),
     )
+    (growth,) = articles.dropna().agg(ratio(F.sum("recent"), F.sum("earlier"))).first()
+    level = F.coalesce((F.col("recent") + F.col("earlier") * growth) / 2, "recent")
     weekday_factor = F.get(F.lit(shop.weekdays), F.weekday("sale_date"))
     return (
-        articles.where(F.col("last_sold") >= start - timedelta(LEVEL_DAYS))
+        articles.where(F.col("recent").isNotNull())
         .withColumn("sale_date", F.explode(F.sequence(F.lit(start), F.lit(last_day))))
         .join(daily.where(F.col("sale_date") >= start), ["article", "sale_date"], "left")
         .select(
             "article",
             "sale_date",
-            (F.col("level") * F.col("season") * weekday_factor).alias("forecast_units"),
+            (level * F.col("season") * weekday_factor).alias("forecast_units"),
             or_zero("units").alias("actual_units"),
         )
     )
 
 
 def _without_freak_days(history: DataFrame) -> DataFrame:
-    """The history, which spans a year and four weeks, with the units of freak days scaled to the median day's."""
-    totals = dict(history.groupBy("sale_date").agg(F.sum("units")).collect())
-    usual = median([units for units in totals.values() if units > 0] or [0])
-    scale = F.lit(1.0)
-    for day, units in totals.items():
-        if units > usual * _FREAK_DAY_FACTOR:
-            scale = F.when(F.col("sale_date") == day, usual / units).otherwise(scale)
-    return history.withColumn("units", F.col("units") * scale)
-
-
-def _mean_units(first: date, days: int) -> Column:
-    """Mean daily units over a span of days, at least 0; days without lines count as 0."""
-    inside = F.col("sale_date").between(first, first + timedelta(days - 1))
-    return F.greatest(F.sum(F.when(inside, F.col("units"))), F.lit(0)) / days
-
-
-def _a_year_earlier(start: date, days: int) -> tuple[Column, Column]:
-    """Mean daily units in the level weeks and in the forecast days, both 52 weeks back."""
-    anniversary = start - timedelta(YEAR_DAYS)
-    return _mean_units(anniversary - timedelta(LEVEL_DAYS), LEVEL_DAYS), _mean_units(anniversary, days)
-
-
-def _shop_pattern(history: DataFrame, start: date, days: int) -> _ShopPattern:
-    before, after = _a_year_earlier(start, days)
-    past_year = _mean_units(start - timedelta(YEAR_DAYS), YEAR_DAYS)
-    by_weekday = (
-        history.groupBy(F.weekday("sale_date").alias("weekday"))
-        .agg(past_year.alias("units"), before.alias("before"), after.alias("after"))
-        .collect()
+    """The history with the units of freak days scaled to the median day's."""
+    totals = materialize(history.groupBy("sale_date").agg(F.sum("units").alias("total")).where(F.col("total") > 0))
+    usual = totals.agg(F.median("total")).first()[0] or 0
+    freak_days = broadcast_if_small(totals.where(F.col("total") > usual * _FREAK_DAY_FACTOR))
+    scale = F.coalesce(usual / F.col("total"), F.lit(1.0))
+    return history.join(freak_days, "sale_date", "left").withColumn("units", F.col("units") * scale)
+
+
+def _in_seasons(history: DataFrame, start: date, days: int) -> DataFrame:
+    """Add ``years_back``, and a day's part in the mean units ``before`` and ``after`` that anniversary of the start."""
+    since_level = F.date_diff("sale_date", F.lit(start - timedelta(LEVEL_DAYS)))
+    day_no = F.pmod(since_level, F.lit(YEAR_DAYS)) - LEVEL_DAYS
+    return history.withColumns(
+        {
+            "years_back": -F.floor(since_level / YEAR_DAYS),
+            "before": F.when(day_no < 0, F.col("units") / LEVEL_DAYS),
+            "after": F.when(day_no.between(0, days - 1), F.col("units") / days),
+        }
     )
-    units = {row.weekday: row.units for row in by_weekday}
+
+
+def _at_least_zero(name: str) -> Column:
+    return F.greatest(F.sum(name), F.lit(0.0)).alias(name)
+
+
+def _shop_pattern(history: DataFrame, start: date) -> _ShopPattern:
+    by_weekday = history.groupBy(F.weekday("sale_date")).agg(_at_least_zero("units"), F.min("sale_date")).collect()
+    opened = min((first_day for _, _, first_day in by_weekday), default=start)
+    # The history need not be whole weeks, so some weekdays occur in it once more than others.
+    occurrences = [len(range((day - opened.weekday()) % 7, (start - opened).days, 7)) for day in range(7)]
+    units = {day: sold / occurrences[day] for day, sold, _ in by_weekday}
     mean = sum(units.values()) / 7
     weekdays = [units.get(day, 0.0) / mean if mean else 1.0 for day in range(7)]
-    sold_before = sum(row.before for row in by_weekday)
-    season = sum(row.after for row in by_weekday) / sold_before if sold_before else 1.0
-    return _ShopPattern(weekdays, season if 1 / _MAX_SHOP_SEASON <= season <= _MAX_SHOP_SEASON else 1.0)
+    years = history.groupBy("years_back").agg(_at_least_zero("before"), _at_least_zero("after"))
+    usable = years.where(ratio("after", "before").between(1 / _MAX_SHOP_SEASON, _MAX_SHOP_SEASON)).collect()
+    season = sum(year.after for year in usable) / sum(year.before for year in usable) if usable else 1.0
+    return _ShopPattern(weekdays, season, [year.years_back for year in usable])
