@@ -1,141 +1,75 @@
-"""Recommending products by a random walk over past orders.
+"""Recommending the products that other customers took up around the same time as one's own favourite.
 
-A product's score for a customer is the chance of reaching it in three steps: pick one of the
-customer's orders, then a buyer of that product, then another product of that buyer. Buyers of few
-products are picked more often, which keeps an account that orders everything from blurring tastes.
-
-Pairs of products are never made into rows. Each task multiplies its customers' history matrix with
-itself, Spark adds the products up, and the sum goes back to the tasks for scoring. That matrix has
-a cell per pair of products, so it is handled in blocks of columns of a checked size.
+Each customer's products are put in the order of their first purchase, and two products are *related*
+once for every history in which they stand close together. Products are then ranked once per
+favourite, not once per customer. A customer who has had ``n`` products finds ``k`` new ones among the
+first ``n + k`` of that ranking, so all work is in proportion to the purchases, whatever the size of
+the catalogue. Best sellers fill the places that a short ranking leaves open.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.customers.star import Star
+from tallyhouse.operators.intervals import expand_range
+from tallyhouse.operators.running import with_range_band, with_running_totals
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.plans.shipping import ship_with_tasks
-
-# The most cells that a dense matrix may have, in a task or in a broadcast: 32 MB of doubles.
-MAX_CELLS = 4_000_000
 
 
-def recommend(star: Star, as_of: date, k: int = 5, max_cells: int = MAX_CELLS) -> DataFrame:
+def recommend(star: Star, as_of: date, k: int = 5, reach: int = 8) -> DataFrame:
     """The ``k`` best products that each customer had not ordered by the cut-off.
 
-    Equal scores go to the product with more buyers. ``ordered_later`` tells whether the customer
-    went on to order the product, for judging the model in hindsight.
+    Products stand close together if they are at most ``reach`` places apart. ``ordered_later`` tells
+    whether the customer went on to order the product, for judging the model in hindsight.
     """
     orders = star.with_product(star.with_customer(star.orders))
     purchases = materialize(
         orders.groupBy("customer_id", "sk_product").agg(
             F.count_if(F.col("order_date") <= as_of).alias("orders"),
+            F.min("order_date").alias("first_ordered"),
             F.bool_or(F.col("order_date") > as_of).alias("ordered_later"),
         )
     )
     past = purchases.where(F.col("orders") > 0)
-    catalogue = _catalogue(star.products, past, max_cells)
-    histories = materialize(
-        past.groupBy("customer_id")
-        .agg(F.collect_list(F.struct("sk_product", "orders")).alias("history"))
-        .select("customer_id", "history.sk_product", "history.orders")
+    customers = past.groupBy("customer_id").agg(
+        F.min_by("sk_product", F.struct(-F.col("orders"), "first_ordered", "sk_product")).alias("favourite"),
+        F.count("*").alias("products"),
     )
-
-    ship_with_tasks(__name__)
-    width = max_cells // max(len(catalogue), 1)
-    blocks = [slice(start, start + width) for start in range(0, max(len(catalogue), 1), width)]
-    picks = [materialize(_best_in_block(histories, catalogue, block, k, max_cells)) for block in blocks]
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "place"))
+    places = expand_range(customers, F.lit(1), F.col("products") + k, "place")
+    related = places.join(_placed(_relations(past, reach), ["favourite"]), ["favourite", "place"])
+    best_sellers = places.join(_placed(_buyers(star.products, past), []), "place")
+    candidates = related.withColumn("tier", F.lit(1)).unionByName(best_sellers.withColumn("tier", F.lit(2)))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("merit"))
     return (
-        reduce(DataFrame.union, picks)
-        .withColumn("recommendation_rank", rank)
+        candidates.groupBy("customer_id", "sk_product")
+        .agg(F.min(F.struct("tier", "place")).alias("merit"))
+        .join(purchases, ["customer_id", "sk_product"], "left")
+        .fillna({"orders": 0, "ordered_later": False})
+        .where(F.col("orders") == 0)
+        .select("customer_id", rank.alias("recommendation_rank"), "sk_product", "ordered_later")
         .where(F.col("recommendation_rank") <= k)
-        .join(purchases.where("ordered_later"), ["customer_id", "sk_product"], "left")
-        .select("customer_id", "recommendation_rank", "sk_product", "ordered_later")
-        .fillna({"ordered_later": False})
     )
 
 
-def _catalogue(products: DataFrame, past: DataFrame, limit: int) -> pd.Index:
-    """All product keys, those with the most buyers first. A key's place is its row and column."""
-    buyers = products.join(past.groupBy("sk_product").count(), "sk_product", "left")
-    keys = buyers.orderBy(F.desc("count"), "sk_product").select("sk_product")
-    if products.count() > limit:
-        raise ValueError(f"a single column of more than {limit} products does not fit; raise max_cells")
-    return pd.Index([row.sk_product for row in keys.collect()], dtype="int64")
-
-
-def _order_matrices(
-    batches: Iterator[pd.DataFrame], catalogue: pd.Index, max_cells: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Customer ids with their dense customer-by-product order counts, a bounded chunk at a time."""
-    for batch in batches:
-        height = max_cells // len(catalogue)
-        for start in range(0, len(batch), height):
-            chunk = batch.iloc[start : start + height]
-            rows = np.repeat(np.arange(len(chunk)), chunk["sk_product"].map(len))
-            columns = catalogue.get_indexer(np.concatenate(chunk["sk_product"].to_list()))
-            counts = np.zeros((len(chunk), len(catalogue)))
-            counts[rows, columns] = np.concatenate(chunk["orders"].to_list())
-            yield chunk["customer_id"].to_numpy(), counts
-
-
-def _step_chances(histories: DataFrame, catalogue: pd.Index, block: slice, max_cells: int) -> np.ndarray:
-    """The chance of walking from each product (rows) to each product of the block (columns)."""
-    places = np.arange(len(catalogue))
-    shape = (len(places), len(places[block]))
-
-    def partial_flows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        flows, outflows = np.zeros(shape), np.zeros(len(places))
-        for _, counts in _order_matrices(batches, catalogue, max_cells):
-            bought = np.sign(counts)
-            breadth = bought.sum(axis=1)
-            flows += (bought / breadth[:, None]).T @ bought[:, block]
-            outflows += ((breadth - 1) / breadth) @ bought
-        np.fill_diagonal(flows[block], 0)
-        if outflows.any():
-            used = outflows > 0
-            yield pd.DataFrame({"origin": places[used], "flows": list(flows[used]), "outflow": outflows[used]})
-
-    summed = (
-        histories.mapInPandas(partial_flows, "origin int, flows array<double>, outflow double")
-        .groupBy("origin")
-        .agg(Summarizer.sum(array_to_vector(F.col("flows"))).alias("flows"), F.sum("outflow").alias("outflow"))
-    )
-    chances = np.zeros(shape)
-    for origin, flows, outflow in summed.collect():
-        chances[origin] = flows.toArray() / outflow
-    return chances
+def _relations(past: DataFrame, reach: int) -> DataFrame:
+    """Rows ``(favourite, sk_product, count)``: in how many histories the two stand close together."""
+    history = Window.partitionBy("customer_id").orderBy("first_ordered", "sk_product")
+    around = F.collect_list("sk_product").over(history.rowsBetween(-reach, reach))
+    pairs = past.select(F.col("sk_product").alias("favourite"), around.alias("around"))
+    others = F.explode(F.array_remove("around", F.col("favourite"))).alias("sk_product")
+    return pairs.select("favourite", others).groupBy("favourite", "sk_product").count()
 
 
-def _best_in_block(histories: DataFrame, catalogue: pd.Index, block: slice, k: int, max_cells: int) -> DataFrame:
-    """Each customer's ``k`` best new products among those of the block."""
-    context = histories.sparkSession.sparkContext
-    chances = context.broadcast(_step_chances(histories, catalogue, block, max_cells))
+def _buyers(products: DataFrame, past: DataFrame) -> DataFrame:
+    return products.select("sk_product").join(past.groupBy("sk_product").count(), "sk_product", "left")
 
-    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for customer_ids, counts in _order_matrices(batches, catalogue, max_cells):
-            # Rounding keeps the order in which floats were added from deciding a tie.
-            scores = np.round(counts @ chances.value / counts.sum(axis=1, keepdims=True), 12)
-            scores[counts[:, block] > 0] = -1
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            places = top.ravel() + block.start
-            picks = pd.DataFrame(
-                {
-                    "customer_id": np.repeat(customer_ids, top.shape[1]),
-                    "sk_product": catalogue[places],
-                    "place": places,
-                    "score": np.take_along_axis(scores, top, axis=1).ravel(),
-                }
-            )
-            yield picks[picks["score"] >= 0]
 
-    return histories.mapInPandas(best, "customer_id bigint, sk_product bigint, place int, score double")
+def _placed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each product's ``place`` in its group, from 1 for the highest count. No group is sorted in one task."""
+    order = [F.desc_nulls_last("count"), F.col("sk_product")]
+    banded = with_range_band(counts, [*map(F.col, keys), *order], "band")
+    numbered = with_running_totals(banded, keys, ["band"], order, {"place": F.lit(1)})
+    return numbered.select(*keys, F.col("place_through").alias("place"), "sk_product")

@@ -3,86 +3,68 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.intervals import expand_range
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import broadcast_if_small
 
-MAX_BASKET_LINES = 256
+MAX_BASKET_ITEMS = 256
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets in two shapes, so that no row or task has to hold a basket of unbounded size.
+    """``contents`` has one row ``(basket, item)`` per item of each basket. ``count`` is the number of baskets.
 
-    ``ordinary`` has one row ``(items, weight)`` per distinct sorted array of items, where the weight
-    is its number of baskets. ``wide`` has one row ``(basket, item)`` per item of each basket with
-    more than ``width`` lines. ``count`` is the number of all baskets.
+    A basket with more than ``width`` frequent items is *wide*, and is paired in tiles rather than whole.
     """
 
-    ordinary: DataFrame
-    wide: DataFrame
+    contents: DataFrame
     width: int
     count: int
 
     @classmethod
-    def of(cls, lines: DataFrame, basket: str, item: str, width: int = MAX_BASKET_LINES) -> "Baskets":
+    def of(cls, lines: DataFrame, basket: str, item: str, width: int = MAX_BASKET_ITEMS) -> "Baskets":
         """Gather lines into baskets. Repeated lines count once; lines with a null are left out."""
         lines = lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-        line_counts = lines.groupBy("basket").count()
-        wide_ids = materialize(line_counts.where(F.col("count") > width).select("basket"))
-        lookup = broadcast_if_small(wide_ids)
-        ordinary = materialize(
-            join_groups(lines, lookup, ["basket"], "anti")
-            .groupBy("basket")
-            .agg(F.sort_array(F.collect_set("item")).alias("items"))
-            .groupBy("items")
-            .agg(F.count("*").alias("weight"))
-        )
-        wide = materialize(join_groups(lines, lookup, ["basket"], "semi").distinct())
-        weights = ordinary.select("weight").union(wide_ids.select(F.lit(1)))
-        return cls(ordinary, wide, width, weights.agg(F.sum("weight")).first()[0] or 0)
-
+        contents = materialize(lines.distinct())
+        return cls(contents, width, contents.select("basket").distinct().count())
 
-def frequent_items(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Rows ``(item, baskets)`` for the items found in at least ``min_baskets`` baskets."""
-    occurrences = baskets.ordinary.select(F.explode("items").alias("item"), "weight").unionByName(
-        baskets.wide.select("item", F.lit(1).alias("weight"))
-    )
-    counts = occurrences.groupBy("item").agg(F.sum("weight").alias("baskets"))
-    return counts.where(F.col("baskets") >= min_baskets)
+    def frequent(self, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+        """Rows ``(item, baskets)`` for the items in at least ``min_baskets`` baskets, and the contents cut to those."""
+        counts = self.contents.groupBy("item").agg(F.count("*").alias("baskets"))
+        items = materialize(counts.where(F.col("baskets") >= min_baskets))
+        return items, self.contents.join(broadcast_if_small(items.select("item")), "item", "semi")
 
 
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Rows ``(item_a, item_b, pair_baskets, baskets_a, baskets_b)`` for pairs in ``min_baskets`` or more.
 
-    Pairs are counted within tiles of bounded size, straight into a partial aggregate, so they are
-    never stored or shuffled one by one. The ``min_baskets - 1`` widest baskets are not paired at
-    all: a frequent pair must occur in some other basket too, so they only add to pairs found there.
+    Only frequent items are paired, each pair in one order, within tiles of bounded size and straight
+    into a partial aggregate. The ``min_baskets - 1`` widest baskets are not paired at all: a frequent
+    pair must occur in some other basket too, so they only add to pairs found there.
     """
-    items = materialize(frequent_items(baskets, min_baskets))
-    wide = baskets.wide.join(items, "item", "left_semi")
-    sizes = wide.groupBy("basket").agg(F.count("*").alias("size"))
+    items, contents = baskets.frequent(min_baskets)
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes = broadcast_if_small(materialize(sizes.where(F.col("size") > baskets.width)))
     widest = [row.basket for row in sizes.orderBy(F.desc("size"), "basket").take(min_baskets - 1)]
-    is_widest = F.col("basket").isin(widest)
-
-    tiles = baskets.ordinary.select(F.col("items").alias("left"), F.col("items").alias("right"), "weight")
-    tiles = tiles.unionByName(_tiles(wide.where(~is_widest), sizes, baskets.width))
-    counted = (
-        tiles.select(F.explode("left").alias("item_a"), "right", "weight")
-        .select("item_a", F.explode("right").alias("item_b"), "weight")
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("weight").alias("counted"))
+    wide, is_widest = materialize(contents.join(sizes, "basket")), F.col("basket").isin(widest)
+    parts = _parts(wide.where(~is_widest), baskets.width)
+
+    whole = _distinct_baskets(contents.join(sizes, "basket", "anti")).union(parts.select("items", F.lit(1)))
+    within = whole.select("*", F.posexplode("items").alias("position", "item_a")).select(
+        "item_a", F.explode(_after_position()).alias("item_b"), "weight"
     )
+    counted = within.union(_pairs_across(parts)).groupBy("item_a", "item_b").agg(F.sum("weight").alias("counted"))
 
     memberships = wide.where(is_widest).groupBy("item").agg(F.collect_list("basket").alias("widest"))
     facts = items.join(memberships, "item", "left")
     shared_widest = F.coalesce(F.array_size(F.array_intersect("widest_a", "widest_b")), F.lit(0))
     return (
-        counted.transform(join_groups, facts.toDF("item_a", "baskets_a", "widest_a"), ["item_a"])
+        counted.where(F.col("counted") >= min_baskets - len(widest))
+        .transform(join_groups, facts.toDF("item_a", "baskets_a", "widest_a"), ["item_a"])
         .transform(join_groups, facts.toDF("item_b", "baskets_b", "widest_b"), ["item_b"])
         .withColumn("pair_baskets", F.col("counted") + shared_widest)
         .where(F.col("pair_baskets") >= min_baskets)
@@ -90,49 +72,55 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     )
 
 
-def _tiles(wide: DataFrame, sizes: DataFrame, width: int) -> DataFrame:
-    """Cut wide baskets into parts of about ``width`` items, and let any two parts meet in their own task."""
-    parts = (
-        join_groups(wide, sizes.select("basket", F.ceil(F.col("size") / width).alias("parts")), ["basket"])
-        .groupBy("basket", "parts", F.pmod(F.xxhash64("item"), "parts").alias("own"))
-        .agg(F.collect_list("item").alias("items"))
-        .select("basket", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "items")
-    )
-    left, right = parts.toDF("basket", "i", "j", "left"), parts.toDF("basket", "j", "i", "right")
-    # A shuffle join spreads the tiles; a broadcast would leave a part's tiles in a single task.
-    tiles = left.join(right.hint("shuffle_merge"), ["basket", "i", "j"])
-    return tiles.select("left", "right", F.lit(1).alias("weight"))
-
-
 def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Rows ``(itemset, baskets)`` for all sorted sets of items found in at least ``min_baskets`` baskets.
 
-    Sets grow by one item per pass, and only frequent sets are extended. Each pass is a scan of the
-    distinct baskets into a partial aggregate, so unlike FP-growth it builds no tree that must fit
-    in one task's memory. A wide basket is cut down to its frequent items, of which there are at
-    most the mean basket size over the minimum support.
+    Sets grow by one item per pass. A pass hands on, for each frequent set, only what is left of its
+    baskets after its last item, so no earlier pass is repeated, and unlike FP-growth no tree must fit
+    in one task's memory. A basket holds at most the mean basket size over the minimum support of
+    frequent items.
     """
-    items = materialize(frequent_items(baskets, min_baskets))
-    narrowed = (
-        baskets.wide.join(items, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.lit(1).alias("weight"))
-    )
-    occurrences = (
-        baskets.ordinary.unionByName(materialize(narrowed))
-        .select("*", F.posexplode("items").alias("position", "item"))
-        .select("items", "weight", "position", F.array("item").alias("itemset"))
-    )
-    position, last_position = F.col("position"), F.size("items") - 1
-    levels = [items.select(F.array("item").alias("itemset"), "baskets")]
-    while not levels[-1].isEmpty():
-        occurrences = (
-            occurrences.where(position < last_position)
-            .join(broadcast_if_small(levels[-1].select("itemset")), "itemset", "left_semi")
-            .withColumn("position", F.explode(F.sequence(position + 1, last_position)))
-            .withColumn("itemset", F.array_append("itemset", F.get("items", position)))
+    _, contents = baskets.frequent(min_baskets)
+    remainders = materialize(_distinct_baskets(contents).withColumn("itemset", F.slice("items", 1, 0)))
+    levels = []
+    while not levels or not remainders.isEmpty():
+        extended = remainders.select("*", F.posexplode("items").alias("position", "item")).select(
+            F.array_append("itemset", F.col("item")).alias("itemset"), "items", "position", "weight"
         )
-        counts = occurrences.groupBy("itemset").agg(F.sum("weight").alias("baskets"))
+        counts = extended.groupBy("itemset").agg(F.sum("weight").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
-    return reduce(DataFrame.unionByName, levels)
+        remainders = materialize(
+            extended.where(F.col("position") < F.size("items") - 1)
+            .join(broadcast_if_small(levels[-1].select("itemset")), "itemset", "semi")
+            .groupBy("itemset", _after_position().alias("items"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+    return reduce(DataFrame.union, levels)
+
+
+def _distinct_baskets(contents: DataFrame) -> DataFrame:
+    """One row per sorted array of ``items``, with its number of baskets as ``weight``."""
+    gathered = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return gathered.groupBy("items").agg(F.count("*").alias("weight"))
+
+
+def _after_position() -> Column:
+    return F.slice("items", F.col("position") + 2, F.size("items"))
+
+
+def _parts(wide: DataFrame, width: int) -> DataFrame:
+    """Wide baskets cut into sorted arrays of about ``width`` items."""
+    parts = F.ceil(F.col("size") / width)
+    grouped = wide.groupBy("basket", parts.alias("parts"), F.pmod(F.xxhash64("item"), parts).alias("part"))
+    return grouped.agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _pairs_across(parts: DataFrame) -> DataFrame:
+    """The pairs between different parts of a basket. Any two parts meet in a task of their own."""
+    own = F.col("part")
+    left = expand_range(parts, own + 1, F.col("parts") - 1, "j").select("basket", own.alias("i"), "j", "items")
+    right = expand_range(parts, F.lit(0), own - 1, "i").select("basket", "i", own.alias("j"), "items")
+    # A shuffle join spreads the tiles; a broadcast would leave a part's tiles in a single task.
+    tiles = left.join(right.withColumnRenamed("items", "others").hint("shuffle_merge"), ["basket", "i", "j"])
+    pairs = tiles.select(F.explode("items").alias("one"), "others").select("one", F.explode("others").alias("other"))
+    return pairs.select(F.least("one", "other"), F.greatest("one", "other"), F.lit(1))

@@ -12,6 +12,7 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.customers import outlook, recommendations, segments
 from tallyhouse.customers.queries import AS_OF, MODELS_AS_OF
 from tallyhouse.customers.star import Star
+from tallyhouse.operators.regression import LogisticModel
 from tallyhouse.salary import benchmark
 from tallyhouse.sales import forecast
 from tallyhouse.sources.tables import read_table
@@ -124,6 +125,19 @@ class TestModels:
         found = as_pandas(forecast.demand_forecast(table(spark, "bakery_sales", lines), date(2023, 2, 1)))
         assert list(found.forecast_units) == pytest.approx([30] * 28)
 
+    def test_a_season_is_learnt_from_every_earlier_year(self, spark):
+        days = pd.date_range("2020-12-02", "2023-01-31").strftime("%Y-%m-%d")
+        lines = [till_line(1, "BUN", 60 if "2021-02-03" <= day < "2021-03-03" else 30, "1.00", day) for day in days]
+        found = as_pandas(forecast.demand_forecast(table(spark, "bakery_sales", lines), date(2023, 2, 1)))
+        assert list(found.forecast_units) == pytest.approx([45] * 28)
+
+    def test_the_salary_trend_spans_a_long_archive_and_ignores_a_mistyped_year(self, spark):
+        pay = [(year, 200_000 / 1.03 ** (2020 - year)) for year in range(1990, 2020)] * 3 + [(19, 150_000)]
+        rows = [{"record_id": n, "pay_year": str(year), "salary": f"{paid:.2f}"} for n, (year, paid) in enumerate(pay)]
+        records = table(spark, "salary_records", [*rows, {"record_id": -1, "pay_year": "2020"}])
+        found = benchmark.estimate_salaries(records, 2020, benchmark.fit_salary_model(records, 2020))
+        assert found.first().estimated_salary == pytest.approx(200_000, rel=0.001)
+
     def test_churn_scores_rank_and_are_calibrated_without_seeing_the_future(self, result, star):
         found = result("customer_churn_scores")
         churned, stayed = found.churned.sum(), (~found.churned).sum()
@@ -134,15 +148,23 @@ class TestModels:
         blind = outlook.churn_scores(past, MODELS_AS_OF, outlook.fit_churn_model(past, MODELS_AS_OF))
         assert_same_predictions(found, as_pandas(blind), "customer_id", "churn_probability")
 
-    def test_the_revenue_forecast_beats_the_mean(self, result):
+    def test_the_revenue_forecast_beats_the_mean_without_seeing_the_future(self, result, star):
         found = result("customer_revenue_forecast")
         actual = found.actual_revenue
         assert (found.predicted_revenue >= 0).all()
         assert (found.predicted_revenue - actual).abs().mean() <= 0.75 * (actual - actual.mean()).abs().mean()
+        past = without_the_future(star)
+        blind = outlook.revenue_forecast(past, MODELS_AS_OF, outlook.fit_revenue_model(past, MODELS_AS_OF))
+        assert_same_predictions(found, as_pandas(blind), "customer_id", "predicted_revenue")
+
+    def test_even_a_few_rows_are_fitted(self, spark):
+        rows = spark.range(4).selectExpr("double(id) AS rising", "1.0D AS constant")
+        model = LogisticModel.fit(rows, rows.columns, F.col("rising") > 1)
+        low, *_, high = [row[0] for row in rows.select(model.prediction()).collect()]
+        assert low < 0.1 and high > 0.9
 
-    @pytest.mark.parametrize("max_exact_points", [0, 10**6])
-    def test_segments_are_tight_whether_fitted_to_points_or_to_a_grid(self, star, max_exact_points):
-        found = as_pandas(segments.rfm_segments(star, AS_OF, max_exact_points=max_exact_points))
+    def test_segments_are_tight(self, star):
+        found = as_pandas(segments.rfm_segments(star, AS_OF))
         logs = np.log1p(found[["recency_days", "frequency", "monetary"]].clip(lower=0))
         points = (logs - logs.mean()) / logs.std(ddof=0)
         means = points.groupby(found.segment).mean()
@@ -168,8 +190,8 @@ class TestModels:
         assert not any(product in histories[buyer] for buyer, product in picks)
         assert list(found.ordered_later) == [pick in later for pick in picks]
         assert found.ordered_later.sum() >= 2 * len(baseline & later)
-        in_blocks = recommendations.recommend(without_the_future(star), MODELS_AS_OF, max_cells=150_000)
-        assert_same_predictions(found, as_pandas(in_blocks), ["customer_id", "recommendation_rank"], "sk_product")
+        blind = recommendations.recommend(without_the_future(star), MODELS_AS_OF)
+        assert_same_predictions(found, as_pandas(blind), ["customer_id", "recommendation_rank"], "sk_product")
 
     def test_a_customer_who_has_tried_nearly_everything_gets_what_remains(self, spark):
         star = star_of(spark, orders=[order(n, 1, "2023-01-02", fk_product=n) for n in (1, 3)])

@@ -3,6 +3,7 @@
 import pickle
 import re
 import sys
+from collections import Counter
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -17,7 +18,7 @@ from tallyhouse.plans.parallel import concurrently
 from tallyhouse.sources import rest
 from tests import awkward
 from tests.comparison import assert_matches_sql
-from tests.frames import bag, star_of
+from tests.frames import star_of
 
 
 def plan_of(rows):
@@ -61,6 +62,18 @@ def test_weeks_are_generated_after_the_last_shuffle(query, name):
     assert "Generate" in steps[: steps.index("Exchange")]
 
 
+def test_the_conversion_history_scans_each_table_once(query, monkeypatch):
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return scratch.materialize(rows)
+
+    plans = []
+    monkeypatch.setattr("tallyhouse.customers.lifecycle.materialize", recording)
+    plans.append(plan_of(query("conversion_history")))
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", "".join(plans))
+    assert sorted(scanned) == ["dim_customer", "dim_date", "fact_conversions"]
+
+
 def test_cleaning_parses_each_number_once_and_shuffles_nothing(query):
     valid = query("salary_clean").where("is_valid")
     assert "Exchange" not in steps_of(valid)
@@ -75,12 +88,19 @@ class TestCustomersTooManyToBroadcast:
         session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         return session
 
-    def test_an_account_with_a_third_of_the_orders_does_not_meet_in_one_task(self, session):
-        orders = session.range(24_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id % 1000) AS fk_customer")
+    @pytest.mark.parametrize(("every", "partitions", "most"), [(3, 8, 3000), (50, 200, 400)])
+    def test_a_busy_account_does_not_meet_in_one_task(self, session, every, partitions, most):
+        # The sizes from which Spark splits a partition are scaled down to these few rows.
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+        session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+        session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+        account = f"if(id % {every} = 0, 7, id % 1000) AS fk_customer"
+        orders = session.range(24_000, numPartitions=8).selectExpr(account, "sha(string(id)) AS details")
         customers = session.range(1000).selectExpr("id AS sk_customer", "id AS customer_id")
         joined = replace(star_of(session), orders=orders, customers=customers).with_customer(orders)
-        tasks = bag(joined.select(F.spark_partition_id()))
-        assert tasks.total() == 24_000 and max(tasks.values()) < 3000
+        tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "details").collect())
+        assert tasks.total() == 24_000 and max(tasks.values()) < most
 
     @pytest.mark.parametrize("name", ["customer_360_view", "star_integrity_audit", "stream_weekly_orders"])
     def test_results_stay_the_same(self, session, tmp_path, name):
@@ -100,13 +120,20 @@ def test_materialized_rows_lie_in_the_shared_folder_and_never_change(spark):
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_workspace_removes_its_tables_when_it_ends(spark):
+    with scratch.Workspace(spark, "test") as work:
+        kept = scratch.materialize(work.table(spark.range(5)))
+        assert len(work.names()) == 1
+    assert not work.names() and kept.count() == 5
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
 
 
-def test_python_tasks_load_on_executors_that_lack_the_package(spark, query, monkeypatch):
+def test_python_tasks_load_on_executors_that_lack_the_package(spark, monkeypatch):
     def recording(rows, function, schema):
         tasks.append(cloudpickle.dumps(function))
         return map_in_pandas(rows, function, schema)
@@ -115,13 +142,10 @@ def test_python_tasks_load_on_executors_that_lack_the_package(spark, query, monk
     map_in_pandas = type(pages).mapInPandas
     monkeypatch.setattr(type(pages), "mapInPandas", recording)
     rest.LiveService("https://service.invalid").respond(pages, 1)
-    query("product_recommendations")
 
-    # Only a real executor can look up a broadcast.
-    monkeypatch.setattr("pyspark.core.broadcast._from_id", lambda broadcast_id: None)
     for name in [name for name in sys.modules if name.startswith("tallyhouse")]:
         monkeypatch.setitem(sys.modules, name, None)
-    assert [pickle.loads(task).__name__ for task in tasks] == ["request", "partial_flows", "best"]
+    assert [pickle.loads(task).__name__ for task in tasks] == ["request"]
 
 
 def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
