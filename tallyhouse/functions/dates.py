@@ -5,6 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = date(1970, 1, 1)
+
 
 def wall_clock(moment: date | datetime) -> Column:
     """A literal timestamp without a zone. ``lit`` alone would attach the machine's zone."""
@@ -43,3 +45,13 @@ def day_start(timestamp: str) -> Column:
 def hour_start(timestamp: str) -> Column:
     """Start of the clock hour. ``date_trunc`` would move an hour that daylight saving skips."""
     return F.timestamp_add("HOUR", F.hour(timestamp), day_start(timestamp))
+
+
+def to_seconds(moment: Column) -> Column:
+    """A date or timestamp as exact seconds on the wall clock since 1970."""
+    return (moment.cast("timestamp_ntz") - wall_clock(_EPOCH)).cast("decimal(20,6)")
+
+
+def from_seconds(seconds: Column) -> Column:
+    """The inverse of ``to_seconds``, rounded down to a whole second."""
+    return wall_clock(_EPOCH) + F.floor(seconds).cast("bigint").cast("interval second")

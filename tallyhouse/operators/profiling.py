@@ -4,13 +4,19 @@ Every profile has one row per column asked for, also when the column or the tabl
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
+from tallyhouse.functions.columns import named
+from tallyhouse.functions.dates import from_seconds, to_seconds
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.plans.parallel import concurrently
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.sources.stored import StoredTable
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -19,20 +25,35 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _DISTINCT_SKETCH_BITS = 14
 _TRACKED_VALUES = 10_000
 
+_REPORT_SCHEMA = (
+    "table_name string, column_name string, value_count bigint, null_count bigint, "
+    "unique_count bigint, top_value string, top_count bigint, "
+    "mean double, std double, min_value double, p25 double, p50 double, p75 double, max_value double, "
+    "mean_time timestamp_ntz, min_time timestamp_ntz, p25_time timestamp_ntz, p50_time timestamp_ntz, "
+    "p75_time timestamp_ntz, max_time timestamp_ntz"
+)
+
 
 def profile_schema(rows: DataFrame) -> DataFrame:
     """Position, type and number of non-null values of every column, and the table's number of rows."""
+    return profile_stages(rows.select(F.struct("*").alias("table"))).drop("stage")
 
-    def figures(name: str) -> dict[str, Column]:
-        return {
-            "column_position": F.lit(rows.columns.index(name)),
-            "data_type": F.lit(rows.schema[name].dataType.simpleString()),
-            "non_null": F.count(_named(name)),
-            "row_count": F.count("*"),
-        }
 
-    profile = _per_column(rows, rows.columns, figures)
-    return profile.select("column_position", "column_name", "data_type", "non_null", "row_count")
+def profile_stages(stages: DataFrame) -> DataFrame:
+    """``profile_schema`` in one pass for several forms of the same rows, each given as a struct named for its stage."""
+    profiles = [
+        F.struct(
+            F.lit(stage.name).alias("stage"),
+            F.lit(position).alias("column_position"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count(named(stage.name)[field.name]).alias("non_null"),
+            F.count("*").alias("row_count"),
+        )
+        for stage in stages.schema
+        for position, field in enumerate(stage.dataType)
+    ]
+    return stages.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,7 +63,7 @@ def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
 
     def figures(name: str) -> dict[str, Column]:
-        value = _named(name)
+        value = named(name)
         return {
             "value_count": F.count(value),
             "mean": F.avg(value),
@@ -51,7 +72,7 @@ def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "max_value": F.max(value),
         }
 
-    numbers = rows.select(*[F.nanvl(_named(name).cast("double"), F.lit(None)).alias(name) for name in columns])
+    numbers = rows.select(*[F.nanvl(named(name).cast("double"), F.lit(None)).alias(name) for name in columns])
     quartiles = exact_quantiles(_cells(numbers, columns), ["column_name"], "value", QUARTILES)
     return (
         _per_column(numbers, columns, figures)
@@ -60,9 +81,35 @@ def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def profile_temporal(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, extremes and interpolated quartiles of date and time columns, exact but for fractions of a second.
+
+    A date counts as its midnight. Only a timestamp that has a zone is read in the session's.
+    """
+
+    def figures(name: str) -> dict[str, Column]:
+        total, count = F.floor(F.sum(named(name))), F.nullif(F.count(named(name)), F.lit(0))
+        return {
+            "value_count": F.count(named(name)),
+            "mean_time": from_seconds(F.call_function("div", total - F.pmod(total, count), count)),
+            "min_time": from_seconds(F.min(named(name))),
+            "max_time": from_seconds(F.max(named(name))),
+        }
+
+    seconds = rows.select(*[to_seconds(named(name)).alias(name) for name in columns])
+    quartiles = exact_quantiles(_cells(seconds, columns), ["column_name"], "value", QUARTILES)
+    times = [from_seconds(F.col(name)).alias(f"{name}_time") for name in QUARTILES]
+    return (
+        _per_column(seconds, columns, figures)
+        .join(quartiles.drop("value_count"), "column_name", "left")
+        .select("column_name", "value_count", "mean_time", "min_time", *times, "max_time")
+    )
+
+
 def profile_categorical(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, distinct count and commonest value (the least on a tie) of text columns."""
-    counts = _cells(rows, columns).groupBy("column_name", "value").count()
+    """Count, distinct count and commonest value (the least on a tie) of text and boolean columns."""
+    texts = rows.select(*[named(name).cast("string").alias(name) for name in columns])
+    counts = _cells(texts, columns).groupBy("column_name", "value").count()
     every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     commonest_first = F.when(F.col("count").isNotNull(), F.struct(-F.col("count"), "value"))
     return (
@@ -81,7 +128,7 @@ def sketch_categorical(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``profile_categorical`` estimated in one pass that shuffles only fixed-size sketches."""
 
     def figures(name: str) -> dict[str, Column]:
-        value = _named(name)
+        value = named(name)
         # The distinct sketch ignores empty text, so it is given hashes.
         distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
         # Null may be among the leaders. If no value stands out from the error, any value will do.
@@ -100,15 +147,32 @@ def sketch_categorical(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe(rows: DataFrame) -> DataFrame:
     """All exact profiles side by side. Figures that do not apply to a column's type are null."""
     profile = profile_schema(rows)
-    for kind, profile_kind in ((StringType, profile_categorical), (NumericType, profile_numeric)):
+    kinds = {
+        (StringType, BooleanType): profile_categorical,
+        NumericType: profile_numeric,
+        (DateType, TimestampNTZType, TimestampType): profile_temporal,
+    }
+    for kind, profile_kind in kinds.items():
         if columns := [field.name for field in rows.schema if isinstance(field.dataType, kind)]:
             profile = profile.join(profile_kind(rows, columns).drop("value_count"), "column_name", "left")
     return profile
 
 
-def _named(name: str) -> Column:
-    """The column of exactly this name, even if it has dots in it."""
-    return F.col(f"`{name.replace('`', '``')}`")
+def write_profile(tables: Mapping[str, DataFrame], location: str) -> DataFrame:
+    """Replace a stored report that describes every column of the named tables, and return it."""
+
+    def report(name: str) -> DataFrame:
+        profile = describe(tables[name])
+        counts = F.col("non_null").alias("value_count"), (F.col("row_count") - F.col("non_null")).alias("null_count")
+        figures = profile.drop("column_name", "column_position", "data_type", "non_null", "row_count").columns
+        return materialize(profile.select(F.lit(name).alias("table_name"), "column_name", *counts, *figures))
+
+    spark = next(iter(tables.values())).sparkSession
+    reports = concurrently(spark, *[partial(report, name) for name in tables])
+    layout = spark.createDataFrame([], _REPORT_SCHEMA).limit(0)
+    stored = StoredTable(spark, location)
+    stored.replace(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), reports, layout))
+    return stored.read()
 
 
 def _per_column(
@@ -124,5 +188,5 @@ def _per_column(
 
 def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row ``(column_name, value)`` per non-null value of columns that have the same type."""
-    cells = rows.select(*map(_named, columns)).unpivot([], None, "column_name", "value")
+    cells = rows.select(*map(named, columns)).unpivot([], None, "column_name", "value")
     return cells.where(F.col("value").isNotNull())

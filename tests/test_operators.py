@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 from itertools import accumulate, combinations, groupby, product
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import intervals, itemsets, paging, profiling, quantiles, ranking, running
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import as_of_join, hot_keys, join_dimension, join_groups
+from tallyhouse.operators.joins import as_of_join, join_groups, matching_rows, possible_matches
 from tallyhouse.operators.spelling import with_spelling_cluster
 from tallyhouse.operators.weeks import MAX_WEEKS, Calendar
 from tests.frames import bag, calendar_days, frame, table
@@ -59,13 +59,14 @@ class TestJoins:
         groups = frame(spark, "key string, size int", [("a", 10), (None, 20)])
         assert bag(join_groups(rows, groups, ["key"], "left")) == bag([("a", 1, 10), (None, 2, 20), ("b", 3, None)])
 
-    @pytest.mark.parametrize("how", ["inner", "left"])
-    def test_setting_hot_keys_apart_changes_no_row(self, spark, how):
-        facts = frame(spark, "key bigint", zip([*[7] * 100, *[None] * 40, *[-1] * 30, *range(130)]))
-        dimension = frame(spark, "key bigint, name string", [(key, str(key)) for key in range(100)])
-        hot = hot_keys(facts, "key")
-        assert hot == [7, None, -1]
-        assert bag(join_dimension(facts, dimension, "key", hot, how)) == bag(facts.join(dimension, "key", how))
+    @pytest.mark.parametrize("words", [1, 1024])
+    def test_a_key_filter_loses_no_match_however_full_it_is(self, spark, monkeypatch, words):
+        monkeypatch.setattr("tallyhouse.operators.joins.FILTER_WORDS", words)
+        rows = frame(spark, "key bigint", zip([None, *range(2000)]))
+        wanted = frame(spark, "key bigint", zip([None, 7, *range(60)]))
+        passed, others = (bag(possible_matches(rows, wanted, ["key"], how)) for how in ("semi", "anti"))
+        assert passed + others == bag(rows) and (passed.total() < 70) == (words > 1)
+        assert bag(matching_rows(rows, wanted, ["key"])) == bag(wanted.distinct())
 
     def test_rows_get_the_latest_state_at_or_before_their_time(self, spark):
         rows = frame(spark, "key int, time int", [(1, 1), (1, 2), (1, 4), (1, 9), (2, 5)])
@@ -224,6 +225,15 @@ class TestProfiles:
         profile = profiling.profile_numeric(rows, rows.columns).first()
         assert list(profile) == ["rate.net(%)", *map(pytest.approx, pd.Series(values).describe())]
 
+    def test_dates_times_and_flags_are_described_whatever_the_zone(self, spark):
+        # These times do not exist in the session's zone.
+        values = [("1969-12-31", "2022-03-13 02:29:58.5", True), ("1970-01-01", "2022-03-13 02:30", False), (None,) * 3]
+        rows = frame(spark, "day date, time timestamp_ntz, flag boolean", values)
+        day, time, flag = profiling.describe(rows).orderBy("column_position").collect()
+        assert (day.mean_time, day.p25_time) == (datetime(1969, 12, 31, 12), datetime(1969, 12, 31, 6))
+        assert (time.mean_time, time.max_time) == (datetime(2022, 3, 13, 2, 29, 59), datetime(2022, 3, 13, 2, 30))
+        assert (flag.unique_count, flag.top_value, flag.mean_time) == (2, "false", None)
+
     def test_the_least_of_the_commonest_texts_wins(self, spark):
         rows = frame(spark, "word string, blank string", [(word, None) for word in ["b", "b", "a", "a", "", None]])
         profile = profiling.profile_categorical(rows, rows.columns)
