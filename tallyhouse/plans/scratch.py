@@ -54,7 +54,7 @@ class Workspace(Folder):
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.delete(self._path(""), True)
+        self.remove("")
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write the rows as Parquet now, and return them without their lineage."""

@@ -42,8 +42,7 @@ def run_reports(sales: DataFrame, output: str, parameters: ReportParameters = ST
     replaces each table whole.
     """
     spark = sales.sparkSession
-    sales = check_schema(sales, "bakery_sales")
-    results = _reports(sales, materialize(condense(sales)), parameters)
+    results = _reports(sales, materialize(condense(check_schema(sales, "bakery_sales"))), parameters)
     tables = {name: StoredTable(spark, f"{output}/{name}") for name in results}
     concurrently(spark, *[partial(tables[name].replace, rows) for name, rows in results.items()])
     counts = [

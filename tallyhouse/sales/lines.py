@@ -6,7 +6,7 @@ Throughout the package, refunds and repeated lines count, and article names are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_start
+from tallyhouse.functions.dates import day_start, in_month, in_year
 from tallyhouse.functions.numbers import money_sum
 
 MONTH = ("sale_year", "sale_month")
@@ -32,6 +32,19 @@ def month_label() -> Column:
     return F.format_string("%04d-%02d", *MONTH)
 
 
+def sold_in(sales: DataFrame, year: int, month: int | None = None) -> DataFrame:
+    """The lines of a year or of one month.
+
+    Parquet skips nothing for a range of times without a zone. So where the lines are partitioned by
+    ``sale_year`` and ``sale_month``, those are tested too, and other months' files are not opened.
+    """
+    inside = in_month("sale_datetime", year, month) if month else in_year("sale_datetime", year)
+    for name, value in zip(MONTH, (year, month)):
+        if value and name in sales.columns:
+            inside &= F.col(name) == value
+    return sales.where(inside).drop(*MONTH)
+
+
 def timed_lines(sales: DataFrame) -> DataFrame:
     """The lines that have a sale time."""
     return sales.where(F.col("sale_datetime").isNotNull())

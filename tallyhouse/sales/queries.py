@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sales import articles, baskets, forecast, jobs, prices, quality, reports, traffic
+from tallyhouse.sales.archive import MonthArchive
 from tallyhouse.sales.jobs import STANDARD
+from tallyhouse.sources.loads import split_into_loads
 from tallyhouse.sources.tables import read_table
 
 SUMMARY_FIRST_BUILT = datetime(2022, 9, 1)
@@ -81,6 +83,15 @@ def sales_monthly_summary_refresh(spark: SparkSession, source: str) -> DataFrame
     return jobs.refresh_monthly_summary(lines, location)
 
 
+def sales_month_archive(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's control totals, after filing all lines by month in three loads and merging their files."""
+    archive = MonthArchive(spark, scratch_folder(spark, "month-archive"))
+    for load in split_into_loads(_lines(spark, source)):
+        archive.add(load)
+    archive.merge_files()
+    return archive.control_totals()
+
+
 def sales_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     """Lines and tickets with each of nine kinds of fault."""
     return quality.quality_audit(_lines(spark, source))

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import in_month, in_year, weekday
+from tallyhouse.functions.dates import weekday
 from tallyhouse.functions.numbers import ratio, rounded_quotient
 from tallyhouse.operators.ranking import at_rank, bottom_ranks, top_ranks
-from tallyhouse.sales.lines import MONTH, line_revenue, monthly_totals, sale_month, total_revenue
+from tallyhouse.sales.lines import MONTH, line_revenue, monthly_totals, sale_month, sold_in, total_revenue
 
 
 def price_range(sales: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def nth_best_seller(sales: DataFrame, n: int) -> DataFrame:
 
 def monthly_top_sellers(sales: DataFrame, year: int, k: int) -> DataFrame:
     """The ``k`` articles with the most units in each month of a year, with their revenue."""
-    return monthly_leaders(monthly_totals(sales.where(in_year("sale_datetime", year))), k)
+    return monthly_leaders(monthly_totals(sold_in(sales, year)), k)
 
 
 def monthly_leaders(totals: DataFrame, k: int) -> DataFrame:
@@ -45,7 +45,7 @@ def monthly_leaders(totals: DataFrame, k: int) -> DataFrame:
 def large_tickets(sales: DataFrame, year: int, month: int, min_lines: int) -> DataFrame:
     """A month's tickets with at least ``min_lines`` lines that name an article, smallest first."""
     return (
-        sales.where(in_month("sale_datetime", year, month))
+        sold_in(sales, year, month)
         .groupBy("ticket_number", *sale_month())
         .agg(F.count("article").alias("number_of_article"))
         .where(F.col("number_of_article") >= min_lines)
@@ -56,7 +56,7 @@ def large_tickets(sales: DataFrame, year: int, month: int, min_lines: int) -> Da
 def daily_average(sales: DataFrame, year: int, month: int) -> DataFrame:
     """Mean revenue per till line for each day of a month. Lines without a revenue are left out."""
     return (
-        sales.where(in_month("sale_datetime", year, month))
+        sold_in(sales, year, month)
         .groupBy(*sale_month(), F.dayofmonth("sale_datetime").alias("sale_day"))
         .agg(ratio(total_revenue(), F.count(line_revenue())).alias("average_sales_revenue"))
     )
@@ -109,7 +109,7 @@ def order_rate(sales: DataFrame, article: str, year: int) -> DataFrame:
     """An article's share of all units, for each month of a year in which it has a line."""
     is_article = F.col("article") == article
     return (
-        sales.where(in_year("sale_datetime", year))
+        sold_in(sales, year)
         .groupBy(*sale_month())
         .agg(
             F.sum(F.when(is_article, F.col("quantity"))).alias("article_volume"),

@@ -51,9 +51,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name}")
 
-    def touch(self, name: str, epoch_second: int) -> None:
-        """Set the time at which a file counts as last modified. Object stores ignore this."""
-        self._files.setTimes(self._path(name), epoch_second * 1000, -1)
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that nothing has yet."""
+        target = self._path(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(name), target):
+            raise FileExistsError(f"{self.location}/{new_name}")
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder. Callers do this only to what they made themselves."""
+        self._files.delete(self._path(name), True)
 
     def _path(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")

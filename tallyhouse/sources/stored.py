@@ -7,8 +7,8 @@ folders that make up the table::
     <table>/data/<write>/slice=2022-08/*.parquet
     <table>/commits/00000002.json
 
-The note also holds the job's progress, so rows and progress move together. Nothing is ever
-deleted; ``unused_paths`` lists what a retention policy may remove. A table has one writer at a time.
+The note also holds the job's progress, so rows and progress move together. A write deletes
+nothing; ``unused_paths`` lists what a retention policy may remove. A table has one writer at a time.
 """
 
 import json
@@ -77,6 +77,7 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, location)
         self._slice_by = slice_by
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -96,6 +97,13 @@ class StoredTable:
             return self._spark.read.schema(schema).parquet(*paths)
         return self._spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
 
+    def read_with_slice(self, name: str) -> DataFrame:
+        """The current rows with their slice as a further column. A filter on it leaves other slices' files unread."""
+        if not self.current_paths():
+            return self.read().withColumn(name, F.lit(None).cast("string"))
+        folder = F.regexp_extract("_metadata.file_path", f"/{_SLICE}=([^/]*)/[^/]*$", 1)
+        return self.read().withColumn(name, folder)
+
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make the rows the table's whole content."""
         self._commit(rows, progress, keeps=lambda name: False)
@@ -119,11 +127,11 @@ class StoredTable:
         self.replace_slices(touched, combine(both), progress)
         return touched
 
-    def compact(self, max_writes: int = 64) -> None:
-        """Rewrite as one each slice that appends have spread over more than ``max_writes`` folders."""
+    def compact(self, max_writes: int = 64, combine: Combine = lambda rows: rows) -> None:
+        """Rewrite in few files, as ``combine`` of its rows, each slice spread over more than ``max_writes`` folders."""
         commit = self._latest()
         if scattered := {name for name, folders in commit.folders.items() if len(folders) > max_writes}:
-            self.replace_slices(scattered, self.read(scattered), commit.progress)
+            self._commit(combine(self.read(scattered)), commit.progress, keeps=lambda name: name not in scattered)
 
     def slices_of(self, rows: DataFrame) -> set[str]:
         """The slices to which the rows belong."""
@@ -147,6 +155,13 @@ class StoredTable:
                 unused.append(write)
         return [f"{self._folder.location}/{path}" for path in unused]
 
+    def clear_own_replaced(self) -> None:
+        """Remove the unused folders that this very object wrote. Readers of earlier rows fail from then on."""
+        for path in self.unused_paths():
+            name = path.removeprefix(f"{self._folder.location}/")
+            if "/".join(name.split("/")[:2]) in self._own_writes:
+                self._folder.remove(name)
+
     def _latest(self) -> _Commit:
         names = self._folder.names("commits")
         return _Commit(**json.loads(self._folder.read_text(f"commits/{names[-1]}"))) if names else _Commit()
@@ -175,6 +190,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, has_few_slices: bool) -> dict[str, str]:
         """Write the rows to a new folder, and return the folder of each slice."""
         write = f"data/{uuid.uuid4().hex}"
+        self._own_writes.add(write)
         path = f"{self._folder.location}/{write}"
         if self._slice_by is None:
             rows.write.parquet(path)

@@ -7,7 +7,9 @@ import pytest
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.definitions import sql_definition
-from tallyhouse.sales import articles, jobs, prices, reports
+from tallyhouse.sales import articles, jobs, prices, quality, reports
+from tallyhouse.sales.archive import MonthArchive
+from tallyhouse.sales.lines import MONTH, sale_month
 from tallyhouse.sources.schemas import SchemaError
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
@@ -83,6 +85,61 @@ def test_the_revenue_bridge_separates_volume_price_and_range(spark):
     assert articles.revenue_bridge(table(spark, "bakery_sales", lines)).collect() == [(2022, 5, 27, 4, 6, -3, 34)]
 
 
+def test_arrival_delays_count_a_line_that_comes_exactly_on_time(spark):
+    arrivals = ["2022-01-01 09:00", "2022-01-01 09:00:01", "2022-01-08 08:00", "2022-03-01"]
+    lines = [till_line(1, "BUN", 1, "1.00", "2022-01-01 08:00", loaded_at=time) for time in arrivals]
+    found = quality.arrival_delays(table(spark, "bakery_sales", lines))
+    assert found.collect() == [(2022, 1, 4, 0.25, 0.5, 0.75, 0.75, 59)]
+
+
+def test_the_commonest_spelling_of_an_article_is_its_standard(spark):
+    lines = [till_line(1, name, 1, "1.00", "2022-01-01") for name in ("éclair", "éclair", " ECLAIR", "ECLAIRS", None)]
+    assert bag(quality.article_spellings(table(spark, "bakery_sales", lines))) == bag(
+        [("éclair", 2, "éclair", 2), (" ECLAIR", 1, "éclair", 2), ("ECLAIRS", 1, "ECLAIRS", 1)]
+    )
+
+
+class TestMonthArchive:
+    LATE = [
+        till_line(5, "TART", 1, "3.00", "2022-02-02 10:00", loaded_at="2022-04-01"),
+        till_line(6, "BUN", 1, "3.00", "2021-02-02 10:00", loaded_at="2022-04-01"),
+        till_line(7, "BUN", 1, "3.00", "2022-04-01", sale_datetime=None),
+    ]
+
+    def test_late_lines_go_to_their_month_once_and_only_its_files_are_merged(self, spark, sales, tmp_path):
+        archive, stored = MonthArchive(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+        archive.add(sales)
+        january, late = stored.read({"2022-01-01"}).inputFiles(), table(spark, "bakery_sales", self.LATE)
+        for load in (late, late, sales):
+            archive.add(load)
+        archive.merge_files()
+        assert bag(archive.lines()) == bag(sales.union(late).select("*", *sale_month()))
+        assert stored.read({"2022-01-01"}).inputFiles() == january and len(stored.read().inputFiles()) == 4
+
+    @pytest.mark.parametrize("layout", ["archive", "partitioned folder"])
+    def test_month_and_year_reports_open_only_their_own_files(self, spark, tmp_path, layout):
+        session = spark.newSession()
+        flat = table(session, "bakery_sales", LINES + self.LATE)
+        if layout == "archive":
+            MonthArchive(session, str(tmp_path)).add(flat)
+            split = MonthArchive(session, str(tmp_path)).lines()
+        else:
+            with_months = flat.select("*", *sale_month()).coalesce(1)
+            with_months.write.partitionBy(*MONTH).parquet(f"{tmp_path}/bakery_sales.parquet")
+            split = read_table(session, str(tmp_path), "bakery_sales")
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        for report, arguments, files in [
+            (reports.daily_average, (2022, 2), 1),
+            (reports.large_tickets, (2022, 2, 1), 1),
+            (reports.monthly_top_sellers, (2022, 3), 2),
+            (reports.order_rate, ("BUN", 2022), 2),
+        ]:
+            rows = report(split, *arguments)
+            assert bag(rows) == bag(report(flat, *arguments))
+            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert scan.metrics().apply("numFiles").value() == files
+
+
 class TestReportJob:
     def test_a_rerun_replaces_each_table_with_exactly_its_report(self, spark, sales, small_tables, tmp_path):
         assert dict(jobs.run_reports(sales, str(tmp_path)).collect())["sales_nth_best_seller"] == 0
