@@ -81,7 +81,12 @@ def amounts_without_symbols(spark: SparkSession, source: str) -> DataFrame:
 
 
 def parsed_disclosure_numbers(spark: SparkSession, source: str) -> DataFrame:
-    """Parse numbers without the silent rounding of a cast: the archive's amounts and years."""
-    amounts = [text.parse_amount(name).alias(name) for name in AMOUNT_COLUMNS]
-    year = text.parse_whole_number("pay_year").alias("pay_year")
-    return read_table(spark, source, "salary_records").select("record_id", *amounts, year)
+    """Parse numbers without the rounding of a cast, and tell bad text from blank: the archive's amounts and years."""
+    numbers = {name: text.parse_amount(name) for name in AMOUNT_COLUMNS}
+    numbers["pay_year"] = text.parse_whole_number("pay_year")
+    digits = {name: text.strip_currency(name) for name in AMOUNT_COLUMNS} | {"pay_year": F.col("pay_year")}
+    return read_table(spark, source, "salary_records").select(
+        "record_id",
+        *[number.alias(name) for name, number in numbers.items()],
+        *[(number.isNull() & ~text.is_blank(digits[name])).alias(f"bad_{name}") for name, number in numbers.items()],
+    )

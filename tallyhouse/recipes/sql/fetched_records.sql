@@ -1,4 +1,6 @@
-SELECT element ->> '_id' AS "_id", sector AS "Sector", last_name AS "Last Name", first_name AS "First Name",
-       salary AS "Salary", benefits AS "Benefits", employer AS "Employer", job_title AS "Job title",
-       pay_year AS "Year"
-FROM ({{salary/elements}})
+PIVOT (
+    SELECT fetch_id, record_position, field_value,
+           concat(field_name, '_' || nullif(dense_rank() OVER (PARTITION BY lower(field_name) ORDER BY field_name), 1))
+               AS column_name
+    FROM ({{salary/salary_open_schema_load}})
+) ON column_name USING first(field_value) GROUP BY fetch_id, record_position

@@ -70,15 +70,19 @@ def validate(records: DataFrame) -> DataFrame:
 
 def schema_violations(records: DataFrame) -> DataFrame:
     """Every value that the target table's types would refuse, once per record and column."""
+    refused = validate(records).where(F.col("reason").isNotNull())
+    return refused.select("record_id", F.inline(violations(records))).distinct()
+
+
+def violations(records: DataFrame) -> Column:
+    """For a row of ``validate(records)``, an array of ``(column_name, violation, raw_value)``."""
 
     def finding(rule: _Rule) -> Column:
         raw_value = F.col("raw")[rule.column] if rule.column in SOURCE_KEYS else F.lit(None).cast("string")
         labels = F.lit(rule.column).alias("column_name"), F.lit(rule.violation).alias("violation")
         return F.when(rule.is_broken, F.struct(*labels, raw_value.alias("raw_value")))
 
-    findings = F.array_compact(F.array(*map(finding, _rules(records))))
-    refused = validate(records).where(F.col("reason").isNotNull())
-    return refused.select("record_id", F.inline(findings)).distinct()
+    return F.array_compact(F.array(*map(finding, _rules(records))))
 
 
 def _rules(records: DataFrame) -> list[_Rule]:

@@ -10,9 +10,7 @@ from tallyhouse.operators.intervals import missing_ranges
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.salary.fields import RAW_TEXT_COLUMNS, SOURCE_KEYS
-from tallyhouse.sources.envelope import OK, decode_envelopes, json_integer
-
-_ANY_KEYS = "map<string, string>"
+from tallyhouse.sources.envelope import ANY_KEYS, OK, decode_envelopes, json_integer
 
 
 def envelope_report(pages: DataFrame) -> DataFrame:
@@ -22,10 +20,10 @@ def envelope_report(pages: DataFrame) -> DataFrame:
 
 
 def decode_pages(pages: DataFrame, id_type: str = "string") -> DataFrame:
-    """The fetches with ``outcome`` and ``records`` in place of the body. Fields are read as text."""
+    """The fetches with ``outcome`` and ``records`` in place of the body. Fields are read as text, numbers too."""
     types = {name: "string" for name in SOURCE_KEYS} | {"record_id": id_type}
     fields = ", ".join(f"`{key}`: {types[name]}" for name, key in SOURCE_KEYS.items())
-    return decode_envelopes(pages, f"struct<{fields}>").drop("body", "help", "total")
+    return decode_envelopes(pages, f"struct<{fields}>", as_written=True).drop("body", "help", "total")
 
 
 def explode_records(decoded: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def absent_fields(pages: DataFrame) -> DataFrame:
         return ~F.exists("objects", lambda record: F.map_contains_key(record, key))
 
     return (
-        decode_envelopes(pages, _ANY_KEYS)
+        decode_envelopes(pages, ANY_KEYS)
         .withColumn("objects", F.array_compact("records"))
         .where(F.size("objects") > 0)
         .select("fetch_id", F.explode(F.filter(_declared_keys(), is_absent)).alias("field_name"))
@@ -79,7 +77,7 @@ def field_drift(pages: DataFrame) -> DataFrame:
     with_values = F.map_filter(record, lambda _, value: value.isNotNull())
     # Records come in a few shapes, so shapes are counted first and only they are taken apart.
     shapes = (
-        decode_envelopes(pages, _ANY_KEYS)
+        decode_envelopes(pages, ANY_KEYS)
         .select("resource_id", F.explode("records").alias("record"))
         .where(record.isNotNull())
         .groupBy("resource_id", F.map_keys(record).alias("keys"), F.map_keys(with_values).alias("filled"))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import paging, profiling
 from tallyhouse.plans.scratch import materialize, scratch_folder
 from tallyhouse.plans.shaping import spread
-from tallyhouse.salary import benchmark, cleaning, employers, jobs, linkage, pages, pay
+from tallyhouse.salary import benchmark, cleaning, employers, gate, jobs, linkage, open_schema, pages, pay
 from tallyhouse.salary.fields import AMOUNT_COLUMNS, RAW_TEXT_COLUMNS
+from tallyhouse.salary.warehouse import PayWarehouse
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.loads import split_into_loads
 from tallyhouse.sources.rest import DEFAULT_LIMIT, Landing, RecordedService
@@ -64,8 +65,9 @@ def salary_amendments(spark: SparkSession, source: str) -> DataFrame:
 def salary_fetch_and_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Page through every recorded list, load what lands into a typed table, and read it back."""
     fetches, output = _fetches(spark, source), scratch_folder(spark, "salary-load")
-    first_pages, target = fetches.where(F.col("page_offset") == 0), StoredTable(spark, f"{output}/disclosures")
-    return jobs.fetch_and_ingest(first_pages, RecordedService(fetches), target, output)
+    service, target = RecordedService(fetches), StoredTable(spark, f"{output}/disclosures")
+    # The target is new, so pages that the log lacks can displace nothing.
+    return jobs.fetch_and_ingest(service.first_pages(), service, target, output, allow_gaps=True)
 
 
 def salary_ingest(spark: SparkSession, source: str) -> DataFrame:
@@ -83,6 +85,27 @@ def salary_upsert(spark: SparkSession, source: str) -> DataFrame:
     return newest
 
 
+def salary_open_schema_load(spark: SparkSession, source: str) -> DataFrame:
+    """The cells of a table with a column for every key that was sent, after appending all fetches in three loads."""
+    output = scratch_folder(spark, "salary-open-schema")
+    for load in split_into_loads(_fetches(spark, source), "fetch_id"):
+        table = open_schema.load_records(spread(load), output)
+    return open_schema.cells(table)
+
+
+def salary_page_gate(spark: SparkSession, source: str) -> DataFrame:
+    """Load each fetch whole or not at all, and report why it was refused or how many of its rows are stored."""
+    return gate.load_whole_pages(spread(_fetches(spark, source)), scratch_folder(spark, "salary-gate"))
+
+
+def salary_star_load(spark: SparkSession, source: str) -> DataFrame:
+    """The pay facts with their sector, employer and title, after putting the archive into a star in three loads."""
+    warehouse = PayWarehouse(spark, scratch_folder(spark, "pay-warehouse"))
+    for load in split_into_loads(_records(spark, source), "record_id"):
+        warehouse.load(load)
+    return warehouse.joined_facts()
+
+
 def salary_table_replace(spark: SparkSession, source: str) -> DataFrame:
     """Replace the database table ``pay_disclosures`` with the cleaned archive, and read it back."""
     target = jobs.DatabaseTable(spark, Database.configured(spark), DATABASE_TABLE)
@@ -123,8 +146,8 @@ def salary_categorical_approx(spark: SparkSession, source: str) -> DataFrame:
 def salary_profile_schema(spark: SparkSession, source: str) -> DataFrame:
     """Column types and non-null counts at the stages ``raw`` and ``clean``."""
     records = _records(spark, source)
-    raw = profiling.profile_schema(records).select(F.lit("raw").alias("stage"), "*")
-    return raw.union(profiling.profile_schema(_typed(records)).select(F.lit("clean"), "*"))
+    both = _typed(records.withColumn("raw", F.struct("*")))
+    return profiling.profile_stages(both.select("raw", F.struct(*both.drop("raw").columns).alias("clean")))
 
 
 def salary_page_slice(spark: SparkSession, source: str) -> DataFrame:

@@ -15,7 +15,17 @@ OK = "ok"
 # A record type for callers that only count the records: no object converts to it.
 UNREAD_RECORDS = "boolean"
 
+# A record type that takes any keys, with their values as text.
+ANY_KEYS = "map<string, string>"
+
 _END_MARK = "end of the response body"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# The parser keeps a number's value but not its spelling, so 1e3 would pass for 1000. This pattern skips
+# strings and plain integers, whose digits do survive, and finds the next other number, to be quoted.
+_SKIPPED = r'[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]{0,36})(?![0-9.eE])'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_RESPELLED_NUMBER = rf"\G((?:{_SKIPPED})*+)({_NUMBER})(?=\s*[,\]}}])"
 
 
 def json_integer(value: Column) -> Column:
@@ -23,20 +33,25 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
-def decode_envelopes(pages: DataFrame, record_type: str = UNREAD_RECORDS) -> DataFrame:
+def decode_envelopes(pages: DataFrame, record_type: str = UNREAD_RECORDS, *, as_written: bool = False) -> DataFrame:
     """Add ``outcome``, ``help``, ``total`` and ``records`` from each page's ``body``, parsing it once.
 
-    The outcome is ``empty``, ``malformed`` (not one JSON object, or an object that repeats a key),
-    ``no_records`` or ``ok``. Only the last has records. Keys are matched exactly, and an element
-    that does not convert to ``record_type`` is null.
+    The outcome is ``empty``, ``malformed`` (not one JSON object), ``no_records`` or ``ok``. Only the
+    last has records. Keys are matched exactly, and an element that does not convert to ``record_type``
+    is null. With ``as_written``, a number that is read as text keeps its spelling.
+
+    A repeated key keeps its last value. Spark offers that only as a setting of the session, which
+    this function therefore turns on.
     """
+    pages.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     body, parsed = F.col("body"), F.col("_parsed")
 
     def member(path: str, data_type: str) -> Column:
         return F.try_variant_get(parsed, f"$[0].{path}", data_type)
 
+    text = F.regexp_replace(body, _NEXT_RESPELLED_NUMBER, '$1"$2"') if as_written else body
     # The parser stops after the first value. Making it go on to a mark exposes trailing garbage.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_one_object = body.rlike(r"\A\s*\{") & (F.try_variant_get(parsed, "$[1]", "string") == _END_MARK)
     records = member("result.records", f"array<{record_type}>")
     outcome = (

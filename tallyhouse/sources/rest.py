@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, ratio
 from tallyhouse.operators.intervals import repeat_rows
+from tallyhouse.operators.joins import join_groups
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import broadcast_if_small
 from tallyhouse.plans.shipping import ship_with_tasks
@@ -30,6 +31,8 @@ from tallyhouse.sources.stored import StoredTable
 
 PAGE = ["resource_id", "page_offset", "page_limit"]
 DEFAULT_LIMIT = 2000
+# Any page tells its list's size. If the first does not, the first 8 are tried, and then the first 64.
+_PROBED_PAGES = (1, 8, 64)
 
 Response = tuple[int | None, str | None]
 
@@ -104,6 +107,11 @@ class RecordedService:
     # Asking again costs nothing, whereas every part would scan the log anew.
     pages_per_commit = sys.maxsize
 
+    def first_pages(self) -> DataFrame:
+        """Offset 0 of every logged list, whether that page was logged or not, at the list's usual limit."""
+        usual_limit = F.mode("page_limit", deterministic=True).alias("page_limit")
+        return self.fetches.groupBy("resource_id").agg(F.lit(0).cast("bigint").alias("page_offset"), usual_limit)
+
     def respond(self, pages: DataFrame, attempt: int) -> DataFrame:
         """Pick the fetches by their small columns first, so that no body has to be sorted."""
         nth = F.row_number().over(Window.partitionBy(PAGE).orderBy("fetched_at", "fetch_id"))
@@ -136,13 +144,25 @@ class Landing:
     def fetch_lists(
         self, first_pages: DataFrame, service: Service, pages: int | None = None, max_attempts: int = 3
     ) -> DataFrame:
-        """Fetch each list from the given page on: to the end that this page announces, or ``pages`` pages."""
-        first_pages = self.fetch(first_pages, service, max_attempts).select(PAGE)
-        offset, limit = F.col("page_offset"), F.col("page_limit")
-        to_the_end = F.greatest(F.ceil(ratio(F.col("total") - offset, F.greatest(limit, F.lit(0)))), F.lit(1))
-        announced = first_pages.join(self._successes().select(*PAGE, "total"), PAGE, "left")
-        numbered = repeat_rows(announced, F.least(to_the_end, F.lit(pages)), "page_no")
-        return self.fetch(numbered.withColumn("page_offset", offset + F.col("page_no") * limit), service, max_attempts)
+        """Fetch each list from the given page on: to the end that it announces, or ``pages`` pages.
+
+        Returns the ``status`` of the pages, plus their list's ``list_total``. That is null if none of
+        the pages that were tried announced it, so that the list may have any number of further pages.
+        """
+        starts = materialize(first_pages.select(PAGE).distinct())
+        lists, most = starts.withColumn("list_total", F.lit(None).cast("bigint")), F.lit(pages)
+        for probed in _PROBED_PAGES:
+            unknown = lists.where(F.col("list_total").isNull())
+            if probed > 1 and unknown.isEmpty():
+                break
+            self.fetch(_following(unknown, F.least(F.lit(probed), most)), service, max_attempts)
+            announced = self._successes().where(F.col("total").isNotNull()).groupBy("resource_id")
+            totals = announced.agg(F.min_by("total", "page_offset").alias("list_total"))
+            lists = materialize(starts.join(totals, "resource_id", "left"))
+        left = F.ceil(ratio(F.col("list_total") - F.col("page_offset"), F.greatest("page_limit", F.lit(0))))
+        count = F.when(F.col("list_total").isNull(), _PROBED_PAGES[-1]).otherwise(F.greatest(left, F.lit(1)))
+        status = self.fetch(_following(lists, F.least(count, most)), service, max_attempts)
+        return join_groups(status, lists.select("resource_id", "list_total").distinct(), ["resource_id"])
 
     def status(self, pages: DataFrame) -> DataFrame:
         """Per page, its ``attempts`` and the landed response's id and size, which are null if it failed."""
@@ -188,6 +208,19 @@ def failed_pages(status: DataFrame) -> DataFrame:
     return status.where(F.col("fetch_id").isNull()).select(*PAGE, "attempts")
 
 
+def fetch_gaps(status: DataFrame) -> DataFrame:
+    """What ``fetch_lists`` left open, with a ``reason``: each failed page, and each list of unknown extent."""
+    is_known = F.col("list_total").isNotNull()
+    failed = failed_pages(status.where(is_known)).select(*PAGE[:2], F.lit("not_fetched").alias("reason"))
+    unknown = status.where(~is_known).select("resource_id", F.lit("unknown_extent").alias("reason")).distinct()
+    return failed.unionByName(unknown, allowMissingColumns=True)
+
+
+def _following(starts: DataFrame, count: Column) -> DataFrame:
+    offset = F.col("page_offset") + F.col("page_no") * F.col("page_limit").cast("bigint")
+    return repeat_rows(starts, count, "page_no").withColumn("page_offset", offset)
+
+
 def _judged(responses: DataFrame) -> DataFrame:
     succeeded = (F.col("http_status") == 200) & (F.col("outcome") == OK)
     on_success = {

@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhouse.salary import cleaning, jobs, linkage
+from tallyhouse.salary import cleaning, gate, jobs, linkage, open_schema
 from tallyhouse.salary.fields import TARGET_NAMES
+from tallyhouse.salary.pages import amendments, decode_pages, envelope_report
+from tallyhouse.salary.warehouse import DIMENSIONS, PayWarehouse
 from tallyhouse.sources.rest import RecordedService, list_starts
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
@@ -100,6 +102,114 @@ class TestIngest:
         assert bag(run(responses).select("record_id", "salary")) == bag([(1, 100_000), (2, 100_000), (3, 100_000)])
 
 
+class TestFetchAndIngest:
+    def run(self, spark, folder, responses, **options):
+        service = RecordedService(table(spark, "salary_pages", responses))
+        target = StoredTable(spark, f"{folder}/target")
+        target.replace(spark.range(5))
+        return jobs.fetch_and_ingest(service.first_pages(), service, target, str(folder), max_attempts=1, **options)
+
+    def gaps(self, spark, folder):
+        return bag(stored(spark, folder / "quarantine").select("resource_id", "page_offset", "reason"))
+
+    def test_a_list_whose_first_page_fails_is_still_loaded_and_the_page_is_quarantined(self, spark, tmp_path):
+        later = [fetch(n, page_body([disclosure(n)], total=24), page_offset=2 * n) for n in range(1, 12)]
+        loaded = self.run(spark, tmp_path, later, allow_gaps=True)
+        assert bag(loaded.select("record_id")) == bag(zip(range(1, 12)))
+        assert self.gaps(spark, tmp_path) == bag([("list", 0, "not_fetched")])
+
+    def test_an_outage_leaves_the_target_untouched(self, spark, tmp_path):
+        with pytest.raises(jobs.RejectedInput, match="unknown_extent"):
+            self.run(spark, tmp_path, [fetch(1, None, http_status=503)])
+        assert stored(spark, tmp_path / "target").count() == 5
+        assert self.gaps(spark, tmp_path) == bag([("list", None, "unknown_extent")])
+
+
+class TestJsonAsWritten:
+    def pages(self, spark, *records):
+        return table(spark, "salary_pages", [fetch(1, '{"result": {"records": [%s]}}' % ", ".join(records))])
+
+    def test_a_repeated_key_keeps_its_last_value_in_any_session(self, spark):
+        pages = self.pages(spark.newSession(), '{"Notes": "a", "Notes": "b", "Sector": "old", "Sector": "new"}', "{}")
+        assert bag(envelope_report(pages).select("outcome", "record_count")) == bag([("ok", 2)])
+        assert bag(jobs.judge_records(decode_pages(pages)).select("sector")) == bag([("new",), (None,)])
+
+    def test_numbers_are_judged_by_their_text(self, spark):
+        reasons = {
+            '{"Salary": 100.500}': "salary: bad_number",
+            '{"Benefits": 1e3 }': "benefits: bad_number",
+            '{"Year": 2020.0}': "pay_year: bad_number",
+            '{"_id": -0}': "record_id: bad_number",
+            r'{"Sector": "\": 1.0, \\", "Employer": 1.50, "Salary": 100.50, "Year": 2020}': None,
+        }
+        judged = jobs.judge_records(decode_pages(self.pages(spark, *reasons))).orderBy("record_position").collect()
+        assert [row.reason for row in judged] == list(reasons.values())
+        assert (judged[-1].sector, judged[-1].employer, judged[-1].salary) == ('": 1.0, \\', "1.50", Decimal("100.50"))
+
+    def test_keeping_a_numbers_text_does_not_mend_broken_json(self, spark):
+        for broken in ("{1.5: 2}", '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5.5}'):
+            assert decode_pages(self.pages(spark, broken)).first().outcome == "malformed"
+
+    def test_every_key_gets_a_column(self, spark):
+        records = '{"Job title": "a", "Notes": [1.5], "": true}', '{"Job Title": 2.50, "Fetch_ID": null}', "7"
+        rows = open_schema.tabulate_records(self.pages(spark, *records))
+        assert rows.columns[2:] == ["_2", "Fetch_ID_2", "Job Title", "Job title_2", "Notes"]
+        assert bag(rows) == bag([(1, 1, "true", None, None, "a", "[1.5]"), (1, 2, None, None, "2.50", None, None)])
+
+
+def test_later_loads_widen_an_open_table_and_repeated_ones_add_nothing(spark, tmp_path):
+    first = [fetch(1, page_body([{"a": "x"}, 7])), fetch(2, "{")]
+    second = [fetch(3, page_body([{"A": "y", "b.`c": 1}]))]
+    for load in (first, first + second, second):
+        loaded = open_schema.load_records(table(spark, "salary_pages", load), str(tmp_path))
+    assert open_schema.key_columns(loaded) == {"a": "a", "A": "A_2", "b.`c": "b.`c"}
+    assert bag(open_schema.cells(loaded).drop("record_position")) == bag(
+        [(1, "a", "x"), (1, "A", None), (1, "b.`c", None), (3, "a", None), (3, "A", "y"), (3, "b.`c", "1")]
+    )
+    assert bag(stored(spark, tmp_path / "quarantine")) == bag([(1, 2, "not_an_object"), (2, None, "malformed")])
+
+
+def test_a_refused_fetch_leaves_its_pages_rows_and_names_the_offending_value(spark, tmp_path):
+    good = [fetch(2, page_body([disclosure(1), disclosure(1)]))]
+    bad = [disclosure(1, Sector="x" * 256), disclosure(2, Salary="withheld"), disclosure(3, Year="FY20")]
+    bodies = {1: [disclosure(9)], 3: bad, 4: [{"Salary": "1", "Year": 1}]}
+    others = [fetch(number, page_body(records)) for number, records in bodies.items()]
+    for load in (good, others, good + others):
+        report = gate.load_whole_pages(table(spark, "salary_pages", load), str(tmp_path))
+        assert bag(stored(spark, tmp_path / "disclosures").select("fetch_id", "record_id")) == bag([(2, 1)] * 2)
+    assert bag(report.select("fetch_id", "stored_rows")) == bag([(1, 0), (2, 2), (3, 0), (4, 0)])
+    assert bag(stored(spark, tmp_path / "quarantine")) == bag(
+        [(3, "bad_number", 2, 2, "salary", "withheld"), (4, "missing_field", None, None, "Benefits", None)]
+    )
+
+
+def test_warehouse_keys_last_through_stopped_repeated_and_overlapping_loads(spark, tmp_path, monkeypatch):
+    texts = ["Town", "town", None, "", "Town ", "Town", None, "Port"]
+    rows = [{**dict.fromkeys(DIMENSIONS, text), "salary": "$1,000", "pay_year": "FY19"} for text in texts]
+    records, warehouse = archive(spark, rows), PayWarehouse(spark, str(tmp_path))
+    warehouse.load(records.where("record_id < 3"))
+    earlier = bag(warehouse.joined_facts())
+    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
+        stop.setattr(warehouse.facts, "append", lambda facts: 1 / 0)
+        warehouse.load(records)
+    warehouse.load(records.union(records))
+
+    facts = warehouse.joined_facts()
+    assert earlier < bag(facts)
+    assert bag(facts.drop(*[f"sk_{name}" for name in DIMENSIONS])) == bag(
+        (number, text, text, text, None, 1000, None) for number, text in enumerate(texts)
+    )
+    for dimension in warehouse.dimensions.values():
+        keys, members = zip(*dimension.read().collect())
+        assert sorted(keys) == [1, 2, 3, 4, 5, 6] and set(members) == set(texts)
+
+
+def test_amendments_compare_the_first_fetch_with_the_latest(spark):
+    versions = [disclosure(1), disclosure(1, Sector="Ports", Year="2019"), disclosure(1, Sector=None)]
+    pages = table(spark, "salary_pages", [fetch(n, page_body([row, disclosure(2)])) for n, row in enumerate(versions)])
+    assert bag(amendments(pages)) == bag([("list", 1, "sector", "Schools", None, fetch(2, None)["fetched_at"])])
+
+
 def test_archive_rows_that_do_not_fit_are_kept_whole_with_a_reason(spark, tmp_path, database):
     records = archive(spark, [{"sector": ""}, {"job_title": "t" * 300}, {"salary": "0.01", "benefits": "$9,000"}])
     loaded = jobs.load_archive(records, jobs.DatabaseTable(spark, database, "disclosures"), str(tmp_path))
@@ -126,6 +236,7 @@ class TestLinkage:
             ("2017", "COTE", "ann ", "North Hospitl", "Nurse", "103000"),
             ("2019", "Côté", "Ann", "North  Hospital", "Head Nurse", "130000"),
         ],
+        "returns after years": [(year, "Elm", "Pat", "Port", "Welder", "120000") for year in ("2010", "2020")],
         "moves": [
             ("2016", "Birch", "Lee", "Harbour Board", "Pilot", "150000"),
             ("2017", "Birch", "Lee", "River Board", "Pilot", "160000"),
@@ -156,6 +267,12 @@ class TestLinkage:
             histories[row.person_id].append(owners[row.record_id][1])
         assert list(histories.values()) == list(self.PEOPLE.values())
 
+    def test_a_missing_name_is_reported_as_weaker_evidence_than_a_slip(self, spark):
+        names = [("2016", "Fir", None), ("2017", "Fir", "Zed"), ("2016", "Pine", "Zed"), ("2017", "Pine", "Zeb")]
+        records = archive(spark, [dict(zip(self.COLUMNS, (*name, "Town", name[1], "100000"))) for name in names])
+        rules = linkage.pay_histories(records).orderBy("record_id").select("link_rule")
+        assert [rule for (rule,) in rules.collect()] == [None, "first_name_unknown", None, "first_name_slip"]
+
     def test_sample_histories_cover_every_record_once_and_run_forward_in_time(self, spark, medium_tables):
         records = read_table(spark, medium_tables, "salary_records")
         rows = linkage.pay_histories(records).collect()

@@ -4,6 +4,7 @@ import io
 from decimal import Decimal
 from email.message import Message
 from pathlib import Path
+from unittest.mock import MagicMock
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
@@ -13,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.shipping import ship_with_tasks
-from tallyhouse.sources import rest
+from tallyhouse.sources import jdbc, rest
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import SchemaError, conform
 from tallyhouse.sources.stored import StoredTable, summed_by
@@ -104,6 +105,15 @@ class TestDatabase:
         database.replace_table(frame(spark, self.COLUMNS, self.ROWS), "people", self.TYPES)
         assert bag(database.read(spark, "people")) == bag(self.ROWS)
 
+    @pytest.mark.parametrize(("product", "length"), [("PostgreSQL", 4), ("Apache Derby", 8)])
+    def test_text_is_declared_longer_only_where_an_emoji_counts_as_two(self, product, length):
+        handle = MagicMock()
+        handle.getMetaData().getDatabaseProductName.return_value = product
+        handle.getMetaData().getIdentifierQuoteString.return_value = '"'
+        jdbc._Connection(handle).swap_in("staging", "people", self.TYPES, has_repeats=False)
+        declared = f'CREATE TABLE people ("id" INTEGER, "Full Name" VARCHAR({length}), "Rate(%)" DECIMAL(5,2))'
+        handle.createStatement().execute.assert_any_call(declared)
+
     def test_credentials_come_from_the_environment_and_are_never_printed(self, monkeypatch):
         # The password is made up for the test.
         monkeypatch.setenv("TALLYHOUSE_DB_PASSWORD", "not-a-password")
