@@ -1,16 +1,17 @@
-"""Audits of what the lifecycle table's joins silently drop, multiply or misplace."""
+"""Audits of what the lifecycle table's joins silently drop, multiply or misplace, and of restated revenue."""
 
 from dataclasses import replace
 from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.customers.star import Star
 from tallyhouse.functions.numbers import money_sum, or_zero
 from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.operators.weeks import Calendar
 
 
@@ -75,6 +76,39 @@ def _findings(table: str, counts: DataFrame) -> DataFrame:
     )
 
 
+def revenue_restatements(orders: DataFrame) -> DataFrame:
+    """Each month's orders and revenue at every monthly close that changed them, with the change.
+
+    A close knows the rows that arrived by the end of its month, and counts each order by its newest.
+    Closes are not recomputed one by one: each version of an order is booked when it arrives and
+    reversed when the next one does. An order's window therefore holds at most one row per month.
+    """
+    months = {"order_month": F.trunc("order_date", "month"), "close_month": F.trunc("loaded_at", "month")}
+    newest_first = [F.desc("loaded_at"), *map(F.asc_nulls_last, ("price_paid", "discount", "unit_price", "order_date"))]
+    versions = first_per_key(orders.withColumns(months), ["order_number", "close_month"], newest_first).withColumn(
+        "replaced_in", F.lead("close_month").over(Window.partitionBy("order_number").orderBy("close_month"))
+    )
+    bookings = F.stack(F.lit(2), "close_month", F.lit(1), "replaced_in", F.lit(-1)).alias("close_month", "sign")
+    so_far = Window.partitionBy("order_month").orderBy("close_month")
+    return (
+        versions.select("order_month", "price_paid", bookings)
+        .where(F.col("close_month").isNotNull())
+        .groupBy(*months)
+        .agg(
+            F.sum("sign").alias("orders_change"),
+            or_zero(money_sum(F.col("sign") * F.col("price_paid"))).alias("revenue_change"),
+        )
+        .where((F.col("orders_change") != 0) | (F.col("revenue_change") != 0))
+        .select(
+            *months,
+            F.sum("orders_change").over(so_far).alias("orders"),
+            F.sum("revenue_change").over(so_far).alias("revenue"),
+            "orders_change",
+            "revenue_change",
+        )
+    )
+
+
 def revenue_reconciliation(star: Star, as_of: date | None = None) -> DataFrame:
     """Per week, the order rows and revenue that reach the lifecycle table, and the first reason why the
     others do not. The buckets add up to the whole order table."""

@@ -1,21 +1,9 @@
-"""Batch jobs that write and maintain the customer tables."""
-
-from dataclasses import replace
-from datetime import date, datetime
+"""Keeping one current row per order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.customers.star import Star
-from tallyhouse.customers.weekly_view import in_table_order, stretches, weekly_rows
-from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.intervals import expand_range
-from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.operators.weeks import Calendar
-from tallyhouse.plans.scratch import materialize
-from tallyhouse.plans.shaping import broadcast_if_small
-from tallyhouse.sources.loads import LoadWindow
 from tallyhouse.sources.schemas import check_schema
 from tallyhouse.sources.stored import KEYS_PER_SLICE, StoredTable, key_block
 
@@ -29,7 +17,6 @@ _ORDER_TIE_BREAKERS = (
     "fk_product",
     "fk_order_date",
 )
-_WEEK_ROW_KEY = ["customer_id", "order_week", "week_counter"]
 
 
 def upsert_orders(load: DataFrame, location: str, keys_per_slice: int = KEYS_PER_SLICE) -> DataFrame:
@@ -42,98 +29,3 @@ def upsert_orders(load: DataFrame, location: str, keys_per_slice: int = KEYS_PER
     table = StoredTable(load.sparkSession, location, slice_by=key_block("order_number", keys_per_slice))
     table.merge(check_schema(load, "fact_orders"), lambda rows: first_per_key(rows, ["order_number"], newest_first))
     return table.read()
-
-
-def build_customer_360(star: Star, location: str, as_of: date | None = None) -> DataFrame:
-    """Replace the stored lifecycle table, whose files are in sort order, and return its rows in that order.
-
-    Spark reads files in no fixed order. Instead of sorting the whole table again, the result expands
-    the same checkpoint of sorted stretches from which the table was written.
-    """
-    star = star.checked()
-    calendar = Calendar.until(star.dates, as_of)
-    rows = weekly_rows(materialize(in_table_order(stretches(star, calendar))), calendar)
-    StoredTable(rows.sparkSession, location).replace(rows)
-    return rows
-
-
-def refresh_customer_360(
-    star: Star, location: str, as_of: date | None = None, until: datetime | None = None
-) -> DataFrame:
-    """Bring a stored lifecycle table up to a cut-off and to the facts loaded before ``until``, and return it.
-
-    The first run builds the table. Later runs recompute only the customers whom new facts affect,
-    from the first week that those facts can alter, and carry the others through the new weeks.
-    ``changed`` marks the rows that the table did not hold before the last run that had work to do.
-    Only facts are watched. A dimension row that changes, or arrives after its facts, needs a new table.
-    """
-    star, as_of = star.checked(), as_of or date.today()
-    table = StoredTable(star.orders.sparkSession, location)
-    reached = table.progress()
-    window = LoadWindow.after(reached, until, star.orders, star.conversions)
-    if not window.is_empty or reached["as_of"] != as_of.isoformat():
-        known = replace(star, orders=window.known_rows(star.orders), conversions=window.known_rows(star.conversions))
-        calendar = Calendar.until(star.dates, as_of)
-        if reached:
-            previous = Calendar.until(star.dates, date.fromisoformat(reached["as_of"]))
-            rows = _merged_rows(table.read(), known, window, previous, calendar)
-        else:
-            rows = weekly_rows(stretches(known, calendar), calendar, "repeats").withColumn("changed", F.lit(True))
-        table.replace(rows, {**window.progress(), "as_of": as_of.isoformat()})
-    return table.read().drop("repeats")
-
-
-def _merged_rows(
-    stored: DataFrame, star: Star, window: LoadWindow, previous: Calendar, calendar: Calendar
-) -> DataFrame:
-    """The stored rows that still hold, their idle continuations, and recomputed rows in place of the rest.
-
-    A new conversion alters every week of the term before it, so some row changes in nearly every
-    file, however the table is split. It is therefore rewritten in one pass rather than by slices.
-    """
-    affected = broadcast_if_small(materialize(_affected_customers(star, window, previous, calendar)))
-    since_no = F.col("since_no")
-    is_outdated = since_no.isNotNull() & ((since_no == 0) | (F.col("order_week") >= calendar.label(since_no)))
-    stored = stored.drop("changed").join(affected, "customer_id", "left")
-
-    recomputed = weekly_rows(stretches(star, calendar, affected), calendar, "repeats")
-    content = F.struct(*recomputed.drop("repeats", *_WEEK_ROW_KEY).columns)
-    outdated = stored.where(is_outdated).select(*_WEEK_ROW_KEY, content.alias("before"))
-    recomputed = recomputed.join(outdated, _WEEK_ROW_KEY, "left").select(
-        *recomputed.columns, (~content.eqNullSafe(F.col("before"))).alias("changed")
-    )
-    return recomputed.unionByName(_carried_forward(stored.where(~is_outdated), previous, calendar))
-
-
-def _affected_customers(star: Star, window: LoadWindow, previous: Calendar, calendar: Calendar) -> DataFrame:
-    """Rows ``(customer_id, since_no)``: whose rows can differ from the stored ones and idle weeks, from when."""
-    from_the_start = F.lit(0).alias("week_no")
-    if calendar.weeks[: len(previous.weeks)] != previous.weeks:
-        news = star.customers.select("customer_id", from_the_start)
-    else:
-        is_news = window.is_new() | F.col("week_no").between(previous.last_week_no + 1, calendar.last_week_no)
-        conversions = star.resolved_conversions(calendar)
-        new_numbers = window.new_rows(star.orders).select("order_number").distinct()
-        got_first_order = join_groups(conversions, new_numbers, ["order_number"], "semi")
-        ordered = star.resolved_orders(calendar).where(F.col("reported") & is_news).select("customer_id", "week_no")
-        news = ordered.union(conversions.where(is_news).union(got_first_order).select("customer_id", from_the_start))
-    first_new_week = F.lit(previous.last_week_no + 1)
-    return news.groupBy("customer_id").agg(F.least(F.min("week_no"), first_new_week).alias("since_no"))
-
-
-def _carried_forward(kept: DataFrame, previous: Calendar, calendar: Calendar) -> DataFrame:
-    """The kept rows, with those of an unaffected customer's last week continued as idle weeks."""
-    continues = F.col("since_no").isNull() & F.col("order_week").isin(*previous.weeks[-1:])
-    new_weeks = F.when(continues, calendar.last_week_no - previous.last_week_no).otherwise(0)
-    ahead = F.col("ahead")
-    is_stored = ahead == 0
-    new_label = calendar.label(ahead + previous.last_week_no)
-    week = {
-        "week_counter": (F.col("week_counter") + ahead * F.col("repeats")).cast("int"),
-        "order_week": F.when(is_stored, F.col("order_week")).otherwise(new_label),
-        "grand_total": F.when(is_stored, F.col("grand_total")),
-        "total_discount": F.when(is_stored, F.col("total_discount")),
-        "total_paid": or_zero(F.when(is_stored, F.col("total_paid"))),
-        "changed": ~is_stored,
-    }
-    return expand_range(kept, F.lit(0), new_weeks, "ahead").withColumns(week).drop("since_no", "ahead")

@@ -16,7 +16,9 @@ from tallyhouse.customers import (
     segments,
     weekly_view,
 )
+from tallyhouse.customers.lifecycle_table import LifecycleTable
 from tallyhouse.customers.star import Star
+from tallyhouse.operators.profiling import write_profile
 from tallyhouse.operators.regression import LogisticModel
 from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sources.loads import split_into_loads
@@ -26,6 +28,7 @@ AS_OF = date(2023, 6, 28)
 FOUR_WEEKS_EARLIER = date(2023, 5, 31)
 TABLE_FIRST_BUILT = datetime(2023, 6, 1)
 MODELS_AS_OF = date(2023, 4, 30)
+PROFILED_TABLES = ("bakery_sales", "fact_orders", "fact_conversions", "dim_customer", "dim_product", "dim_date")
 
 
 def conversion_history(spark: SparkSession, source: str) -> DataFrame:
@@ -64,16 +67,16 @@ def customer_360_view(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, source: str) -> DataFrame:
-    """Write the weekly lifecycle table as of 28 June 2023 and read it back in order."""
-    star = Star.read(spark, source, check=True)
-    return jobs.build_customer_360(star, scratch_folder(spark, "customer-360"), AS_OF)
+    """Write the weekly lifecycle table as of 28 June 2023, and return the same rows in sort order."""
+    table = LifecycleTable(spark, scratch_folder(spark, "customer-360"))
+    return table.build(Star.read(spark, source, check=True), AS_OF)
 
 
 def customer_360_refresh(spark: SparkSession, source: str) -> DataFrame:
     """The lifecycle table, built at the end of May 2023 and then refreshed with four more weeks."""
-    star, location = Star.read(spark, source), scratch_folder(spark, "customer-360")
-    jobs.refresh_customer_360(star, location, FOUR_WEEKS_EARLIER, until=TABLE_FIRST_BUILT)
-    return jobs.refresh_customer_360(star, location, AS_OF)
+    star, table = Star.read(spark, source), LifecycleTable(spark, scratch_folder(spark, "customer-360"))
+    table.build(star, FOUR_WEEKS_EARLIER, until=TABLE_FIRST_BUILT)
+    return table.refresh(star, AS_OF)
 
 
 def orders_upsert(spark: SparkSession, source: str) -> DataFrame:
@@ -94,6 +97,18 @@ def order_revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return audit.revenue_reconciliation(Star.read(spark, source), AS_OF)
 
 
+def order_revenue_restatements(spark: SparkSession, source: str) -> DataFrame:
+    """How late and corrected orders changed each month's revenue from one monthly close to the next."""
+    return audit.revenue_restatements(read_table(spark, source, "fact_orders"))
+
+
+def warehouse_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Store a report on every column of the till and star tables, and on whether orders were discounted."""
+    tables = {name: read_table(spark, source, name) for name in PROFILED_TABLES}
+    tables["fact_orders"] = tables["fact_orders"].withColumn("discounted", tables["fact_orders"].discount > 0)
+    return write_profile(tables, scratch_folder(spark, "warehouse-profile"))
+
+
 def customer_lifetime_summary(spark: SparkSession, source: str) -> DataFrame:
     """Tenure, active weeks, revenue and latest channel of each converted customer."""
     return retention.lifetime_summary(Star.read(spark, source), AS_OF)

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.customers import jobs, retention
+from tallyhouse.customers import audit, jobs, retention
+from tallyhouse.customers.lifecycle_table import LifecycleTable
 from tallyhouse.customers.star import Star
 from tallyhouse.customers.weekly_view import customer_360
 from tallyhouse.functions.dates import wall_clock
@@ -68,19 +69,20 @@ class TestLifecycleTable:
         assert customer_360(star_of(spark, CONVERSIONS, ORDERS), date(2000, 1, 1)).isEmpty()
 
     def test_a_rebuild_replaces_the_table_and_both_files_and_result_are_sorted(self, spark, awkward_star, tmp_path):
-        jobs.build_customer_360(star_of(spark, CONVERSIONS, ORDERS), str(tmp_path), AS_OF)
-        rows = [row.asDict() for row in jobs.build_customer_360(awkward_star, str(tmp_path)).collect()]
+        lifecycle = LifecycleTable(spark, str(tmp_path))
+        lifecycle.build(star_of(spark, CONVERSIONS, ORDERS), AS_OF)
+        rows = [row.asDict() for row in lifecycle.build(awkward_star).collect()]
         assert rows and rows == sorted(rows, key=sort_key)
         files = sorted(StoredTable(spark, str(tmp_path)).read().inputFiles())
         assert [row for file in files for row in pq.read_table(file).to_pylist()] == rows
 
-    def test_every_input_is_checked_before_anything_is_written(self, awkward_star, tmp_path):
+    def test_every_input_is_checked_before_anything_is_written(self, spark, awkward_star, tmp_path):
         with pytest.raises(SchemaError, match="dim_product"):
-            jobs.build_customer_360(replace(awkward_star, products=awkward_star.customers), str(tmp_path))
+            LifecycleTable(spark, str(tmp_path)).build(replace(awkward_star, products=awkward_star.customers))
         assert not any(tmp_path.iterdir())
 
 
-def test_every_refresh_gives_the_table_that_a_rebuild_would_and_marks_what_is_new(awkward_star, tmp_path):
+def test_every_refresh_gives_the_table_that_a_rebuild_would_and_marks_what_is_new(spark, awkward_star, tmp_path):
     runs = {
         "first build, before the calendar": (date(2022, 1, 1), datetime(2023, 1, 1)),
         "new weeks and facts": (date(2023, 2, 10), datetime(2023, 3, 20)),
@@ -88,15 +90,62 @@ def test_every_refresh_gives_the_table_that_a_rebuild_would_and_marks_what_is_ne
         "late facts only": (date(2023, 4, 1), datetime(2023, 4, 20)),
         "an earlier cut-off": (date(2023, 1, 20), datetime(2023, 5, 1)),
     }
-    before = bag([])
+    lifecycle, before = LifecycleTable(spark, str(tmp_path)), bag([])
     for description, (as_of, until) in runs.items():
         arrived = F.col("loaded_at") < wall_clock(until)
         facts = {name: getattr(awkward_star, name).where(arrived) for name in ("orders", "conversions")}
         rebuilt = bag(customer_360(replace(awkward_star, **facts), as_of))
-        refreshed = jobs.refresh_customer_360(awkward_star, str(tmp_path), as_of, until)
+        refreshed = lifecycle.refresh(awkward_star, as_of, until)
         assert bag(refreshed) == bag((*row, row not in before) for row in rebuilt.elements()), description
         before = rebuilt
-    assert jobs.refresh_customer_360(awkward_star, str(tmp_path), as_of, until).inputFiles() == refreshed.inputFiles()
+    assert lifecycle.refresh(awkward_star, as_of, until).inputFiles() == refreshed.inputFiles()
+
+
+def test_a_refresh_takes_up_a_built_table_and_neither_rewrites_nor_shuffles_it(spark, tmp_path, monkeypatch):
+    def recording(self, rows, progress):
+        plans.append(rows)
+        append(self, rows, progress)
+
+    session, plans, append = spark.newSession(), [], StoredTable.append
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(StoredTable, "append", recording)
+    star = star_of(session, CONVERSIONS, ORDERS)
+    lifecycle = LifecycleTable(session, str(tmp_path), broadcast_limit_bytes=0)
+    built, files = bag(lifecycle.build(star, AS_OF)), set(lifecycle.read().inputFiles())
+    assert bag(lifecycle.refresh(star, AS_OF)) == bag((*row, False) for row in built)
+
+    late = order(30, customer=1, day="2023-01-26", price_paid="1", loaded_at="2023-03-01")
+    star, as_of = star_of(session, CONVERSIONS[:-1], [*ORDERS, late]), date(2023, 2, 8)
+    refreshed = lifecycle.refresh(star, as_of)
+
+    expected = bag((*row, row not in built) for row in bag(customer_360(star, as_of)))
+    stored = StoredTable(session, str(tmp_path))
+    assert bag(refreshed) == expected and files < set(stored.read().inputFiles())
+    assert stored.read().where("revision = 1").count() == 4
+    for rows in (refreshed, *plans):
+        assert_filtered_before_any_shuffle(rows._jdf.queryExecution().executedPlan().initialPlan(), "loyalty_lifetime")
+    lifecycle.compact()
+    assert bag(lifecycle.read()) == expected and stored.read().count() == expected.total()
+
+
+def assert_filtered_before_any_shuffle(step, column, is_shuffled=False):
+    """No scan of the column may reach a shuffle without passing a broadcast filter of keys."""
+    if step.nodeName().startswith("Scan parquet") and column in step.schema().fieldNames():
+        assert not is_shuffled
+    is_filter = step.nodeName() == "BroadcastHashJoin" and step.joinType().sql() == "LEFT SEMI"
+    is_shuffled = step.nodeName() == "Exchange" or (is_shuffled and not is_filter)
+    for place in range(step.children().size()):
+        assert_filtered_before_any_shuffle(step.children().apply(place), column, is_shuffled)
+
+
+def test_a_corrected_date_moves_an_order_between_the_months_of_a_later_close(spark):
+    first = order(1, customer=1, day="2023-01-30", price_paid="10")
+    resent = {**first, "loaded_at": "2023-02-10"}
+    moved = order(1, customer=1, day="2023-02-01", price_paid="12", loaded_at="2023-03-05")
+    january, february, march = (date(2023, month, 1) for month in (1, 2, 3))
+    assert bag(audit.revenue_restatements(table(spark, "fact_orders", [first, first, resent, moved]))) == bag(
+        [(january, january, 1, 10, 1, 10), (january, march, 0, 0, -1, -10), (february, march, 1, 12, 1, 12)]
+    )
 
 
 def test_the_newest_order_row_wins_whole_whatever_the_order_of_loads(spark, tmp_path):
