@@ -57,13 +57,8 @@ class LoadWindow:
         return {_PROGRESS_KEY: self.through.isoformat()}
 
 
-def load_number(rows: DataFrame, arrival: str, loads: int) -> Column:
-    """Which of the successive loads, from 0, takes a row if all cover equal spans of a non-null arrival column."""
-    return sum(((F.col(arrival) >= start).cast("int") for start in _later_starts(rows, arrival, loads)), F.lit(0))
-
-
 def split_into_loads(rows: DataFrame, arrival: str = ARRIVAL, loads: int = 3) -> list[DataFrame]:
-    """Cut a backlog into the loads of ``load_number``, each by a range that the source can use."""
+    """Cut a backlog into loads of equal spans of a non-null arrival column, by ranges that the source can use."""
     split, rest = [], rows
     for start in _later_starts(rows, arrival, loads):
         split.append(rest.where(F.col(arrival) < start))

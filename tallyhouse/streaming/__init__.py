@@ -2,6 +2,7 @@
 
 Rows arrive up to months late and none may be dropped, so no watermark could ever free an operator's
 state. The jobs therefore keep their state in the output table itself: each micro-batch is
-aggregated and merged into just the slices it touches. Memory then depends on the batch and not on
-the history, and adaptive execution can split hot keys, which it cannot do for stateful operators.
+aggregated, and then appended or merged into just the slices it touches. Memory then depends on the
+batch and not on the history, and adaptive execution can split hot keys, which it cannot do for
+stateful operators.
 """

@@ -1,71 +1,87 @@
 """Streams of the files that arrive in a folder, and backfills of existing tables through them."""
 
 import math
-import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.plans.shaping import measured_bytes
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.loads import ARRIVAL, load_number
+from tallyhouse.sources.loads import ARRIVAL
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import parquet_path, read_table
 
-FILES_PER_BATCH = 1000
-BACKFILL_BATCHES = 3
+BYTES_PER_BATCH = 32 << 30
+MIN_BACKFILL_BATCHES = 3
 
 # The tables whose order of arrival is not told by an arrival time.
 _ARRIVAL_ORDER = {"salary_pages": "fetch_id"}
 # The note that names a finished copy.
 _FINISHED = "finished.txt"
+_BYTES_PER_FILE = 128 << 20
 # Small row groups let many tasks share a batch that few tasks wrote.
-_ROW_GROUP_BYTES = 2 * 1024 * 1024
+_ROW_GROUP_BYTES = 2 << 20
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files in a folder, oldest first, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def backfill(spark: SparkSession, source: str, table: str, output: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """An existing table as a stream of several batches: in place if it has enough files, else by ``replay``."""
-    rows, path = read_table(spark, source, table), parquet_path(source, table)
-    files = len(rows.inputFiles()) if path else 0
-    if files >= max(batches, 2) and _FINISHED not in _copies(spark, table, output).names():
-        return read_arrivals(spark, path, table, files // batches)
-    return replay(rows, table, output, batches)
+class Backfill:
+    """An existing table as a ``stream`` of several batches in order of arrival, none above about ``batch_bytes``.
 
-
-def replay(rows: DataFrame, table: str, output: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """Copy rows into a job's ``output`` folder in order of arrival, and stream them from there in batches.
-
-    The copy is made once, so a restarted job finds the very files that its checkpoint knows.
+    Files that would give such batches as they are, being small and written in that order, are read in
+    place. Any other table is copied into the job's ``output`` folder as one load per batch. Spark
+    orders files by their times, which object stores do not let a writer choose, so the loads are shown
+    to the stream one by one, by ``advance``. A restarted job finds the same copy.
     """
-    copies = _copies(rows.sparkSession, table, output)
-    if _FINISHED not in copies.names():
-        name = uuid.uuid4().hex
-        _copy_in_loads(rows, _ARRIVAL_ORDER.get(table, ARRIVAL), batches, copies.subfolder(name))
-        copies.publish_text(_FINISHED, name)
-    copy = copies.subfolder(copies.read_text(_FINISHED))
-    return read_arrivals(rows.sparkSession, f"{copy.location}/load=*", table, math.ceil(len(_files(copy)) / batches))
-
-
-def _copies(spark: SparkSession, table: str, output: str) -> Folder:
-    return Folder(spark, f"{output}/backfill/{table}")
 
-
-def _copy_in_loads(rows: DataFrame, arrival: str, loads: int, copy: Folder) -> None:
-    numbered = rows.withColumn("load", load_number(rows, arrival, loads))
+    def __init__(self, spark: SparkSession, source: str, table: str, output: str, batch_bytes: int = BYTES_PER_BATCH):
+        copies, self._copy = Folder(spark, f"{output}/backfill/{table}"), None
+        if _FINISHED not in copies.names():
+            rows, path = read_table(spark, source, table), parquet_path(source, table)
+            arrival = _ARRIVAL_ORDER.get(table, ARRIVAL)
+            size, largest, in_order = _survey_files(rows, arrival) if path else (measured_bytes(rows), 0, False)
+            batches = max(MIN_BACKFILL_BATCHES, math.ceil(size / batch_bytes))
+            if in_order and largest <= size // batches:
+                self.stream = read_arrivals(spark, path, table, size // batches)
+                return
+            name, files_per_load = uuid.uuid4().hex, 1 + size // batches // _BYTES_PER_FILE
+            _copy_in_loads(rows, arrival, batches, files_per_load, copies.subfolder(f"{name}/waiting"))
+            copies.publish_text(_FINISHED, name)
+        self._copy = copies.subfolder(copies.read_text(_FINISHED))
+        if not self._copy.names("shown"):
+            self.advance()
+        self.stream = spark.readStream.schema(SCHEMAS[table]).parquet(f"{self._copy.location}/shown/*")
+
+    def advance(self) -> bool:
+        """Show the next load, once the stream has taken in all before it. False if there is none."""
+        waiting = self._copy.names("waiting") if self._copy else []
+        if waiting:
+            self._copy.move(f"waiting/{waiting[0]}", f"shown/{waiting[0].removeprefix('load=')}")
+        return bool(waiting)
+
+
+def _survey_files(rows: DataFrame, arrival: str) -> tuple[int, int, bool]:
+    """The size of all files and of the largest, and whether the files' times order their rows by arrival."""
+    files = rows.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").agg(
+        F.min(arrival).alias("first"), F.max(arrival).alias("last")
+    )
+    # One row per file: no more than the listing that Spark holds in one place anyway.
+    written, by_time = F.col("file_modification_time"), Window.orderBy("file_modification_time")
+    follows = (F.lag(written).over(by_time) < written) & (F.lag("last").over(by_time) <= F.col("first"))
+    checked = files.withColumn("follows", F.coalesce(follows, F.lit(True)))
+    size, largest, in_order = checked.agg(F.sum("file_size"), F.max("file_size"), F.bool_and("follows")).first()
+    return size or 0, largest or 0, bool(in_order)
+
+
+def _copy_in_loads(rows: DataFrame, arrival: str, loads: int, files_per_load: int, copy: Folder) -> None:
+    # The hash divides rows that arrived at the same moment, however many they are.
+    ranged = rows.repartitionByRange(loads * files_per_load, arrival, F.xxhash64(*rows.columns))
+    numbered = ranged.withColumn("load", F.format_string("%08d", F.floor(F.spark_partition_id() / files_per_load)))
     numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("load").parquet(copy.location)
     if not copy.names():
         # Even without rows a job needs one batch, in which it creates its tables.
         rows.write.parquet(f"{copy.location}/load=0")
-    # The loads were written side by side, and a stream takes files in the order of their times.
-    files = _files(copy)
-    for second, name in enumerate(files, start=int(time.time()) - len(files)):
-        copy.touch(name, second)
-
-
-def _files(copy: Folder) -> list[str]:
-    loads = sorted(copy.names(), key=lambda name: int(name.removeprefix("load=")))
-    return [f"{load}/{name}" for load in loads for name in copy.names(load)]

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.stored import Combine, StoredTable
+from tallyhouse.streaming.arrivals import BYTES_PER_BATCH, Backfill
+
+# Appended rows are rewritten together after this many batches.
+COMPACT_AFTER_BATCHES = 32
 
 
 class StreamTable(StoredTable):
@@ -20,11 +24,11 @@ class StreamTable(StoredTable):
             return self.merge(changes, combine, {"batch_id": batch_id})
         return self.slices_of(changes)
 
-    def append_batch(self, batch_id: int, rows: DataFrame) -> None:
-        """``append`` the rows, unless this batch is in the table already."""
+    def append_batch(self, batch_id: int, rows: DataFrame, combine: Combine = lambda rows: rows) -> None:
+        """``append`` the rows, unless this batch is in the table already. Now and then ``compact`` by ``combine``."""
         if self._lacks(batch_id):
             self.append(rows, {"batch_id": batch_id})
-            self.compact()
+            self.compact(COMPACT_AFTER_BATCHES, combine)
 
     def _lacks(self, batch_id: int) -> bool:
         return self.progress().get("batch_id", -1) < batch_id
@@ -36,12 +40,21 @@ class StreamJob(ABC):
     The two belong together: the tables record batch numbers that only that checkpoint explains.
     """
 
+    # The input tables whose arrivals the job reads.
+    sources: tuple[str, ...]
     # The columns that the job reads. Spark cannot tell them from what is done with a micro-batch.
     columns: tuple[str, ...] = ("*",)
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self._tables: list[StreamTable] = []
+
+    @classmethod
+    def interleave(cls, *streams: DataFrame) -> DataFrame:
+        """The one stream that the job reads, from those of its ``sources``."""
+        (stream,) = streams
+        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,16 +64,32 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as of the last completed micro-batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint, and run every ``interval`` or else until the backlog is done."""
-        writer = stream.select(*self.columns).writeStream.foreachBatch(self.apply)
+    def start(self, stream: DataFrame, interval: str | None = None, *, clear_replaced: bool = False) -> StreamingQuery:
+        """Resume from the checkpoint, and run every ``interval`` or else until the backlog is done.
+
+        With ``clear_replaced``, files that this run wrote and has since replaced are removed before each
+        batch. A reader then has until the batch after next to finish.
+        """
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            for table in self._tables if clear_replaced else ():
+                table.clear_own_replaced()
+            self.apply(batch, batch_id)
+
+        writer = stream.select(*self.columns).writeStream.foreachBatch(run_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Work through everything that has arrived, stop, and return the result."""
-        self.start(stream).awaitTermination()
-        return self.result()
+    def backfill(self, source: str, batch_bytes: int = BYTES_PER_BATCH, *, clear_replaced: bool = False) -> DataFrame:
+        """Stream the existing tables of ``source`` through the job, and return the result."""
+        backfills = [Backfill(self.spark, source, table, self.output, batch_bytes) for table in self.sources]
+        stream = self.interleave(*[backfill.stream for backfill in backfills])
+        while True:
+            self.start(stream, clear_replaced=clear_replaced).awaitTermination()
+            advanced = [backfill.advance() for backfill in backfills]
+            if not any(advanced):
+                return self.result()
 
     def _table(self, name: str, slice_by: Column | None = None) -> StreamTable:
-        return StreamTable(self.spark, f"{self.output}/{name}", slice_by)
+        self._tables.append(StreamTable(self.spark, f"{self.output}/{name}", slice_by))
+        return self._tables[-1]

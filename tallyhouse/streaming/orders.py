@@ -9,11 +9,13 @@ from tallyhouse.customers.lifecycle import order_totals
 from tallyhouse.customers.star import Star
 from tallyhouse.functions.numbers import money_sum, or_zero
 from tallyhouse.operators.intervals import longest_run
+from tallyhouse.operators.joins import matching_rows
+from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.operators.weeks import Calendar
 from tallyhouse.plans.parallel import concurrently
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import broadcast_if_small
-from tallyhouse.sources.stored import KEYS_PER_SLICE, key_block, month_of, summed_by
+from tallyhouse.sources.stored import month_of, summed_by
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -23,6 +25,8 @@ class WeeklyOrders(StreamJob):
     Orders with an unknown customer or date go to the quarantine.
     """
 
+    sources = ("fact_orders",)
+
     def __init__(self, spark: SparkSession, output: str, star: Star):
         super().__init__(spark, output)
         self.star = star
@@ -51,25 +55,35 @@ class CustomerLoyalty(StreamJob):
 
     The table keeps the numbers of each customer's active weeks, which the calendar bounds, so a late
     order can still join two streaks. Between runs, the date dimension may only grow at its end.
+
+    Any batch has customers all over the table, so it appends their new versions instead of rewriting
+    files. Older versions are dropped when the table is compacted.
     """
 
+    sources = ("fact_orders",)
     columns = ("fk_customer", "fk_order_date", "price_paid")
 
-    def __init__(self, spark: SparkSession, output: str, star: Star, keys_per_slice: int = KEYS_PER_SLICE):
+    def __init__(self, spark: SparkSession, output: str, star: Star):
         super().__init__(spark, output)
         self.star = star
         self.calendar = Calendar.whole(star.dates)
-        self.customers = self._table("loyalty", key_block("customer_id", keys_per_slice))
+        self.versions = self._table("loyalty")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         orders = self.star.around(batch).resolved_orders(self.calendar)
-        changes = orders.groupBy("customer_id").agg(
-            money_sum("price_paid").alias("lifetime_revenue"), F.collect_set("week_no").alias("weeks")
+        rows = materialize(
+            orders.groupBy("customer_id").agg(
+                money_sum("price_paid").alias("lifetime_revenue"), F.collect_set("week_no").alias("weeks")
+            )
         )
-        self.customers.merge_batch(batch_id, materialize(changes), self._combined)
+        if self.versions.exists():
+            stored = _newest_versions(matching_rows(self.versions.read(), rows, ["customer_id"]))
+            rows = rows.union(stored.select(*rows.columns))
+        updated = self._combined(rows).withColumn("version", F.lit(batch_id))
+        self.versions.append_batch(batch_id, updated, _newest_versions)
 
     def result(self) -> DataFrame:
-        return self.customers.read().drop("weeks")
+        return _newest_versions(self.versions.read()).drop("weeks", "version")
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         """A customer has at most two rows here: the stored one and the batch's."""
@@ -95,6 +109,7 @@ class ConversionOrders(StreamJob):
     stored months that lie within reach of its own rows.
     """
 
+    sources = ("fact_conversions", "fact_orders")
     conversion_columns = ("conversion_id", "order_number", "loaded_at")
     order_columns = ("order_number", "loaded_at", "order_date", "price_paid")
 
@@ -147,6 +162,10 @@ class ConversionOrders(StreamJob):
         return conversions.join(orders, (F.col("order_number") == F.col("number")) & in_time).drop("number")
 
 
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["customer_id"], [F.desc("version")])
+
+
 def _without_settled_placeholders(rows: DataFrame) -> DataFrame:
     is_match = F.col("order_loaded_at").isNotNull()
     matches = rows.where(is_match)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.customers.star import Star
 from tallyhouse.plans.scratch import scratch_folder
-from tallyhouse.streaming.arrivals import backfill, replay
 from tallyhouse.streaming.orders import ConversionOrders, CustomerLoyalty, WeeklyOrders
 from tallyhouse.streaming.salary import DisclosureVersions
 from tallyhouse.streaming.sales import HourlySales, LargeVisits, MonthlyTopSellers
@@ -13,43 +12,40 @@ from tallyhouse.streaming.sales import HourlySales, LargeVisits, MonthlyTopSelle
 def stream_hourly_sales(spark: SparkSession, source: str) -> DataFrame:
     """Hourly article totals once all till lines have streamed in."""
     job = HourlySales(spark, scratch_folder(spark, "hourly-sales"))
-    return job.catch_up(backfill(spark, source, "bakery_sales", job.output))
+    return job.backfill(source)
 
 
 def stream_monthly_top_sellers(spark: SparkSession, source: str) -> DataFrame:
     """The monthly top three once all till lines have streamed in."""
     job = MonthlyTopSellers(spark, scratch_folder(spark, "top-sellers"))
-    return job.catch_up(backfill(spark, source, "bakery_sales", job.output))
+    return job.backfill(source)
 
 
 def stream_large_tickets(spark: SparkSession, source: str) -> DataFrame:
     """Visits with five or more article lines once all till lines have streamed in."""
     job = LargeVisits(spark, scratch_folder(spark, "large-visits"))
-    return job.catch_up(backfill(spark, source, "bakery_sales", job.output))
+    return job.backfill(source)
 
 
 def stream_weekly_orders(spark: SparkSession, source: str) -> DataFrame:
     """Weekly customer totals once all orders have streamed in."""
     job = WeeklyOrders(spark, scratch_folder(spark, "weekly-orders"), Star.read(spark, source))
-    return job.catch_up(backfill(spark, source, "fact_orders", job.output))
+    return job.backfill(source)
 
 
 def stream_customer_loyalty(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's revenue, active weeks and longest streak once all orders have streamed in."""
     job = CustomerLoyalty(spark, scratch_folder(spark, "loyalty"), Star.read(spark, source))
-    return job.catch_up(backfill(spark, source, "fact_orders", job.output))
+    return job.backfill(source)
 
 
 def stream_conversion_orders(spark: SparkSession, source: str) -> DataFrame:
     """Conversions and the orders that came within 30 days of them, once both have streamed in."""
     job = ConversionOrders(spark, scratch_folder(spark, "conversion-orders"))
-    star = Star.read(spark, source)
-    conversions = replay(star.conversions.select(*job.conversion_columns), "fact_conversions", job.output)
-    orders = replay(star.orders.select(*job.order_columns), "fact_orders", job.output)
-    return job.catch_up(job.interleave(conversions, orders))
+    return job.backfill(source)
 
 
 def stream_salary_ingest(spark: SparkSession, source: str) -> DataFrame:
     """All cleaned record versions once all pages have streamed in."""
     job = DisclosureVersions(spark, scratch_folder(spark, "disclosure-versions"))
-    return job.catch_up(backfill(spark, source, "salary_pages", job.output))
+    return job.backfill(source)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import possible_matches
 from tallyhouse.plans.parallel import concurrently
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import spread
@@ -18,6 +19,8 @@ class DisclosureVersions(StreamJob):
     Broken pages and bad records go to the quarantine with a reason.
     """
 
+    sources = ("salary_pages",)
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.versions = self._table("versions", record_slice())
@@ -35,9 +38,10 @@ class DisclosureVersions(StreamJob):
         return self.versions.read()
 
     def _unseen(self, records: DataFrame) -> DataFrame:
-        """The distinct records that the table lacks. One aggregation does what ``subtract`` needs three for."""
+        """The distinct records that the table lacks. Only stored versions of the batch's own records are shuffled."""
         if not self.versions.exists():
             return records.distinct()
         stored = self.versions.read(self.versions.slices_of(records))
+        stored = possible_matches(stored, records, ["resource_id", "record_id"])
         both = records.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
         return both.groupBy(records.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")

@@ -22,6 +22,8 @@ class HourlySales(StreamJob):
     Lines without a sale time belong to no hour and go to the quarantine.
     """
 
+    sources = ("bakery_sales",)
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.totals = self._table("hourly_sales", month_of("hour_start"))
@@ -53,6 +55,7 @@ class MonthlyTopSellers(StreamJob):
     Only the months in which a batch has lines are ranked again.
     """
 
+    sources = ("bakery_sales",)
     columns = ("article", "quantity", "unit_price", "sale_datetime")
 
     def __init__(self, spark: SparkSession, output: str, k: int = 3):
@@ -78,6 +81,7 @@ class LargeVisits(StreamJob):
     small visit over the threshold or bridge two of them.
     """
 
+    sources = ("bakery_sales",)
     columns = ("ticket_number", "article", "quantity", "unit_price", "sale_datetime")
 
     def __init__(

@@ -1,5 +1,8 @@
 """Restarts and late rows in the streaming jobs."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +10,7 @@ from tallyhouse.customers.star import Star
 from tallyhouse.definitions import sql_definition
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import queries
-from tallyhouse.streaming.arrivals import backfill, replay
+from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.orders import ConversionOrders, CustomerLoyalty, WeeklyOrders
 from tallyhouse.streaming.salary import DisclosureVersions
 from tallyhouse.streaming.sales import HourlySales, LargeVisits, MonthlyTopSellers
@@ -21,28 +24,33 @@ def source(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("tables"), 200, seed=2)
 
 
-def batches_of(stream, checkpoint):
-    batches = []
-    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
-    writer.trigger(availableNow=True).option("checkpointLocation", str(checkpoint)).start().awaitTermination()
-    return batches
+class Recorder(StreamJob):
+    sources = ("fact_orders",)
+
+    def __init__(self, spark, output):
+        super().__init__(spark, str(output))
+        self.batches = []
+
+    def apply(self, batch, batch_id):
+        self.batches.append(batch.collect())
+
+    def result(self):
+        return self.batches
 
 
 @pytest.mark.parametrize(
-    ("job_type", "tables", "query"),
+    ("job_type", "query"),
     [
-        (HourlySales, ["bakery_sales"], queries.stream_hourly_sales),
-        (MonthlyTopSellers, ["bakery_sales"], queries.stream_monthly_top_sellers),
-        (LargeVisits, ["bakery_sales"], queries.stream_large_tickets),
-        (WeeklyOrders, ["fact_orders"], queries.stream_weekly_orders),
-        (CustomerLoyalty, ["fact_orders"], queries.stream_customer_loyalty),
-        (ConversionOrders, ["fact_conversions", "fact_orders"], queries.stream_conversion_orders),
-        (DisclosureVersions, ["salary_pages"], queries.stream_salary_ingest),
+        (HourlySales, queries.stream_hourly_sales),
+        (MonthlyTopSellers, queries.stream_monthly_top_sellers),
+        (LargeVisits, queries.stream_large_tickets),
+        (WeeklyOrders, queries.stream_weekly_orders),
+        (CustomerLoyalty, queries.stream_customer_loyalty),
+        (ConversionOrders, queries.stream_conversion_orders),
+        (DisclosureVersions, queries.stream_salary_ingest),
     ],
 )
-def test_a_stop_between_a_batch_and_its_checkpoint_loses_and_repeats_nothing(
-    spark, source, tmp_path, job_type, tables, query
-):
+def test_a_stop_between_a_batch_and_its_checkpoint_loses_and_repeats_nothing(spark, source, tmp_path, job_type, query):
     class Stopping(job_type):
         def apply(self, batch, batch_id):
             super().apply(batch, batch_id)
@@ -50,31 +58,48 @@ def test_a_stop_between_a_batch_and_its_checkpoint_loses_and_repeats_nothing(
                 raise RuntimeError("stopped for the test")
 
     def run(kind):
-        streams = [backfill(spark, source, name, str(tmp_path)) for name in tables]
-        stream = ConversionOrders.interleave(*streams) if job_type is ConversionOrders else streams[0]
         dimensions = [Star.read(spark, source)] if job_type in (WeeklyOrders, CustomerLoyalty) else []
-        return kind(spark, str(tmp_path), *dimensions).catch_up(stream)
+        return kind(spark, str(tmp_path), *dimensions).backfill(source)
 
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         run(Stopping)
     assert_matches_sql(run(job_type), sql_definition(query), source)
 
 
-def test_a_replay_delivers_every_row_in_order_of_arrival(spark, source, tmp_path):
-    orders = read_table(spark, source, "fact_orders")
-    batches = batches_of(replay(orders, "fact_orders", str(tmp_path), batches=4), tmp_path / "checkpoint")
+@pytest.mark.parametrize("layout", ["in order", "files reversed", "rows mixed"])
+def test_a_backfill_delivers_bounded_batches_in_order_of_arrival(spark, source, tmp_path, layout):
+    orders, folder = read_table(spark, source, "fact_orders"), tmp_path / "fact_orders.parquet"
+    rows = orders.orderBy("order_number" if layout == "rows mixed" else "loaded_at").toArrow()
+    folder.mkdir()
+    for start in range(0, len(rows), 20):
+        pq.write_table(rows.slice(start, 20), folder / f"{start}.parquet")
+        os.utime(folder / f"{start}.parquet", (0, 10**9 + (-start if layout == "files reversed" else start)))
+    size = sum(file.stat().st_size for file in folder.iterdir())
+
+    batches = Recorder(spark, tmp_path / "job").backfill(str(tmp_path), batch_bytes=size // 5 + 1)
+
     times = [time for batch in batches for time in sorted(row.loaded_at for row in batch)]
-    assert len(batches) == 4 and times == sorted(times)
+    assert times == sorted(times) and max(map(len, batches)) < len(rows) / 4
     assert bag(row for batch in batches for row in batch) == bag(orders)
+    assert (tmp_path / "job/backfill").exists() == (layout != "in order")
 
 
-def test_a_table_of_many_files_is_backfilled_in_place(spark, source, tmp_path):
-    orders = read_table(spark, source, "fact_orders")
-    orders.repartition(6).write.parquet(f"{tmp_path}/fact_orders.parquet")
-    stream = backfill(spark, str(tmp_path), "fact_orders", f"{tmp_path}/job")
-    batches = batches_of(stream.select("_metadata.file_path"), tmp_path / "checkpoint")
-    assert (len(batches), sum(map(len, batches))) == (3, orders.count())
-    assert all("/fact_orders.parquet/" in row.file_path for batch in batches for row in batch)
+def test_a_run_clears_the_files_that_it_has_replaced(spark, source, tmp_path):
+    job = LargeVisits(spark, str(tmp_path))
+    found = job.backfill(source, clear_replaced=True)
+    assert len(list(tmp_path.glob("visits/commits/*.json"))) == 3 and len(list(tmp_path.glob("visits/data/*"))) == 2
+    assert_matches_sql(found, sql_definition(queries.stream_large_tickets), source)
+
+
+def test_a_loyalty_batch_appends_only_its_own_customers_until_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.job.COMPACT_AFTER_BATCHES", 2)
+    job, files, sizes = CustomerLoyalty(spark, str(tmp_path), star_of(spark)), [], []
+    for batch_id, customers in enumerate([range(1, 10), [1], [1]]):
+        job.apply(table(spark, "fact_orders", [order(1, n, "2023-01-02", price_paid="1") for n in customers]), batch_id)
+        files.append(set(job.versions.read().inputFiles()))
+        sizes.append(job.versions.read().count())
+    assert sizes == [9, 10, 9] and files[0] < files[1]
+    assert bag(job.result().select("lifetime_revenue")) == bag([(3,), *[(1,)] * 8])
 
 
 def test_lines_without_a_time_are_quarantined_once(spark, tmp_path):
