@@ -12,34 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.catalog import named_queries
 from tallyhouse.customers import jobs as customer_jobs
 from tallyhouse.customers import outlook
+from tallyhouse.customers.lifecycle_table import LifecycleTable
 from tallyhouse.customers.star import Star
-from tallyhouse.operators.profiling import describe
+from tallyhouse.operators.profiling import describe, write_profile
 from tallyhouse.operators.regression import LogisticModel
-from tallyhouse.salary import benchmark
+from tallyhouse.salary import benchmark, gate, open_schema
 from tallyhouse.salary import jobs as salary_jobs
+from tallyhouse.salary.warehouse import PayWarehouse
 from tallyhouse.sales import jobs as sales_jobs
+from tallyhouse.sales.archive import MonthArchive
 from tallyhouse.session import build_session
 from tallyhouse.sources import rest
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming.arrivals import FILES_PER_BATCH, backfill, read_arrivals
+from tallyhouse.streaming.arrivals import BYTES_PER_BATCH, read_arrivals
 from tallyhouse.streaming.orders import ConversionOrders, CustomerLoyalty, WeeklyOrders
 from tallyhouse.streaming.salary import DisclosureVersions
 from tallyhouse.streaming.sales import HourlySales, LargeVisits, MonthlyTopSellers
 
 Arguments = argparse.Namespace
 
-# Each streaming job with the tables whose arrivals it reads.
 _STREAM_JOBS = {
-    "hourly-sales": (HourlySales, ["bakery_sales"]),
-    "top-sellers": (MonthlyTopSellers, ["bakery_sales"]),
-    "large-visits": (LargeVisits, ["bakery_sales"]),
-    "weekly-orders": (WeeklyOrders, ["fact_orders"]),
-    "loyalty": (CustomerLoyalty, ["fact_orders"]),
-    "conversion-orders": (ConversionOrders, ["fact_conversions", "fact_orders"]),
-    "disclosures": (DisclosureVersions, ["salary_pages"]),
+    "hourly-sales": HourlySales,
+    "top-sellers": MonthlyTopSellers,
+    "large-visits": LargeVisits,
+    "weekly-orders": WeeklyOrders,
+    "loyalty": CustomerLoyalty,
+    "conversion-orders": ConversionOrders,
+    "disclosures": DisclosureVersions,
 }
 _CUSTOMER_MODELS = {
     "churn": (outlook.fit_churn_model, outlook.churn_scores),
@@ -74,6 +76,11 @@ def _profile(spark: SparkSession, args: Arguments) -> None:
     _deliver(describe(read_table(spark, args.source, args.table)).orderBy("column_position"), args.output)
 
 
+def _profile_report(spark: SparkSession, args: Arguments) -> None:
+    """Store one report that describes every column of several input tables."""
+    write_profile({name: read_table(spark, args.source, name, check=True) for name in args.tables}, args.output)
+
+
 def _show(spark: SparkSession, args: Arguments) -> None:
     """Show the first rows of a stored table, or list its paths."""
     table = StoredTable(spark, args.table)
@@ -86,7 +93,10 @@ def _show(spark: SparkSession, args: Arguments) -> None:
 def _sales_reports(spark: SparkSession, args: Arguments) -> None:
     """Write the ten till reports as tables."""
     chosen = {field.name: getattr(args, field.name) for field in fields(sales_jobs.ReportParameters)}
-    lines = read_table(spark, args.source, "bakery_sales", check=True)
+    if args.archived:
+        lines = MonthArchive(spark, args.source).lines()
+    else:
+        lines = read_table(spark, args.source, "bakery_sales", check=True)
     sales_jobs.run_reports(lines, args.output, sales_jobs.ReportParameters(**chosen)).show(truncate=False)
 
 
@@ -96,15 +106,24 @@ def _sales_summary(spark: SparkSession, args: Arguments) -> None:
     sales_jobs.refresh_monthly_summary(lines, args.output, args.until)
 
 
+def _sales_archive(spark: SparkSession, args: Arguments) -> None:
+    """File newly arrived till lines in an archive that is split by month."""
+    archive = MonthArchive(spark, args.output)
+    archive.add(read_table(spark, args.source, "bakery_sales", check=True), args.until)
+    archive.merge_files(args.merge_after)
+
+
 def _customer_360(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the weekly customer lifecycle table."""
-    customer_jobs.build_customer_360(Star.read(spark, args.source, check=True), args.output, args.as_of)
+    LifecycleTable(spark, args.output).build(Star.read(spark, args.source, check=True), args.as_of, args.until)
 
 
 def _customer_360_refresh(spark: SparkSession, args: Arguments) -> None:
-    """Bring a weekly customer lifecycle table up to date, building it on the first run."""
-    star = Star.read(spark, args.source, check=True)
-    customer_jobs.refresh_customer_360(star, args.output, args.as_of, args.until)
+    """Bring a weekly customer lifecycle table up to date, building it if there is none."""
+    table = LifecycleTable(spark, args.output)
+    table.refresh(Star.read(spark, args.source, check=True), args.as_of, args.until)
+    if args.compact:
+        table.compact()
 
 
 def _orders_upsert(spark: SparkSession, args: Arguments) -> None:
@@ -129,10 +148,10 @@ def _salary_fetch(spark: SparkSession, args: Arguments) -> int:
         service = rest.RecordedService(read_table(spark, args.recorded, "salary_pages", check=True))
     starts = rest.list_starts(spark, args.resource_id, args.limit, args.offset)
     status = rest.Landing(spark, args.landing).fetch_lists(starts, service, args.pages, args.attempts)
-    failed = rest.failed_pages(status)
-    if failures := failed.count():
-        print(f"{failures} pages failed")
-        failed.orderBy(rest.PAGE).show(truncate=False)
+    gaps = rest.fetch_gaps(status)
+    if failures := gaps.count():
+        print(f"{failures} pages failed, counting a list of unknown extent as one")
+        gaps.orderBy("resource_id", "page_offset").show(truncate=False)
     return int(failures > 0)
 
 
@@ -146,6 +165,21 @@ def _salary_upsert(spark: SparkSession, args: Arguments) -> None:
     salary_jobs.upsert_records(_fetches(spark, args), args.output)
 
 
+def _salary_gate(spark: SparkSession, args: Arguments) -> None:
+    """Store each fetched page whole or not at all, and count the fetches by outcome."""
+    gate.load_whole_pages(_fetches(spark, args), args.output).groupBy("outcome").count().show()
+
+
+def _salary_open_load(spark: SparkSession, args: Arguments) -> None:
+    """Append the newer fetches to a table with a column for every key that their records have."""
+    open_schema.load_records(read_table(spark, args.source, "salary_pages", check=True), args.output)
+
+
+def _salary_warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Add the archive's new records to a star of pay facts, sectors, employers and job titles."""
+    PayWarehouse(spark, args.output).load(read_table(spark, args.source, "salary_records", check=True))
+
+
 def _salary_load(spark: SparkSession, args: Arguments) -> None:
     """Clean and validate the flat disclosure archive, and replace the disclosure table."""
     records = read_table(spark, args.source, "salary_records", check=True)
@@ -162,14 +196,15 @@ def _salary_estimate(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the Parquet files that arrive in the folders SOURCE/<table>.parquet."""
-    job_type, tables = _STREAM_JOBS[args.job]
+    job_type = _STREAM_JOBS[args.job]
     dimensions = [Star.read(spark, args.source)] if job_type in (WeeklyOrders, CustomerLoyalty) else []
+    job = job_type(spark, args.output, *dimensions)
     if args.backfill:
-        streams = [backfill(spark, args.source, name, args.output) for name in tables]
+        job.backfill(args.source, args.batch_bytes, clear_replaced=args.clear)
     else:
-        streams = [read_arrivals(spark, f"{args.source}/{name}.parquet", name, args.files) for name in tables]
-    stream = ConversionOrders.interleave(*streams) if job_type is ConversionOrders else streams[0]
-    job_type(spark, args.output, *dimensions).start(stream, args.interval).awaitTermination()
+        folders = {name: f"{args.source}/{name}.parquet" for name in job.sources}
+        streams = [read_arrivals(spark, folder, name, args.batch_bytes) for name, folder in folders.items()]
+        job.start(job.interleave(*streams), args.interval, clear_replaced=args.clear).awaitTermination()
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -223,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_query, "source", "--output", name=list(named_queries()))
     command(_sql, "source", "--output").add_argument("statement")
     command(_profile, "source", "--output", table=list(SCHEMAS))
+    command(_profile_report, "source", "output").add_argument("tables", nargs="+", choices=list(SCHEMAS))
     show = command(_show)
     show.add_argument("table", help="folder of a stored table")
     show.add_argument("--paths", choices=["current", "unused"], help="list the paths in use, or those that are not")
@@ -232,10 +268,14 @@ def _parser() -> argparse.ArgumentParser:
         parse = date.fromisoformat if field.type is date else field.type
         option = f"--{field.name.replace('_', '-')}"
         reports.add_argument(option, type=parse, default=field.default, help="default: %(default)s")
+    reports.add_argument("--archived", action="store_true", help="the source is the output of sales-archive")
     command(_sales_summary, "source", "output", "--until")
+    archive = command(_sales_archive, "source", "output", "--until")
+    archive.add_argument("--merge-after", type=int, default=8, help="loads after which a month's files are merged")
 
-    command(_customer_360, "source", "output", "--as-of")
-    command(_customer_360_refresh, "source", "output", "--as-of", "--until")
+    command(_customer_360, "source", "output", "--as-of", "--until")
+    refresh = command(_customer_360_refresh, "source", "output", "--as-of", "--until")
+    refresh.add_argument("--compact", action="store_true", help="then drop outdated rows, for plain Parquet readers")
     command(_orders_upsert, "source", "output")
     command(_customer_outlook, "source", "model", "--fit", "--as-of", "--output", kind=list(_CUSTOMER_MODELS))
 
@@ -254,12 +294,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command(_salary_ingest, "source", "output", "--landed", "--database", "--table")
     ingest.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     command(_salary_upsert, "source", "output", "--landed")
+    command(_salary_gate, "source", "output", "--landed")
+    command(_salary_open_load, "source", "output")
+    command(_salary_warehouse, "source", "output")
     command(_salary_load, "source", "output", "--database", "--table")
     estimate = command(_salary_estimate, "source", "model", "--fit", "--output")
     estimate.add_argument("--year", type=int, required=True, help="the year to benchmark")
 
     stream = command(_stream, "source", "output", job=list(_STREAM_JOBS))
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when the backlog is done")
-    stream.add_argument("--files", type=int, default=FILES_PER_BATCH, help="files per micro-batch")
+    stream.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="bytes of input per micro-batch")
+    stream.add_argument("--clear", action="store_true", help="remove the files that this run has written and replaced")
     stream.add_argument("--backfill", action="store_true", help="work through the existing tables of any source")
     return parser
