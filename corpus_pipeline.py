@@ -25,8 +25,8 @@ from tallyhouse.session import build_session
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled input documents rejects. Null and empty texts stay."""
-    model = fit_toxicity_model(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
-    return drop_toxic(docs, model)
+    documents, labels = (read_corpus_table(spark, sf_dir, table) for table in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity_model(documents, labels))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ _SPAN = max(FILTER_WIDTHS)
 # Windows overlap just enough for every run of bytes that a filter spans to lie in one of them.
 _STRIDE = WINDOW_BYTES - _SPAN + 1
 # Narrow filters are kept as wide ones that end in zeros, so that one product applies them all.
-_FILTER_MASK = np.arange(_SPAN * _EMBEDDING_SIZE) < np.repeat(FILTER_WIDTHS, _FILTERS_PER_WIDTH)[:, None] * _EMBEDDING_SIZE
+_FILTER_MASK = np.arange(_SPAN).repeat(_EMBEDDING_SIZE) < np.repeat(FILTER_WIDTHS, _FILTERS_PER_WIDTH)[:, None]
 _WINDOWS_AT_ONCE = 512
 _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.02

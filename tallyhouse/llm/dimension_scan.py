@@ -51,8 +51,8 @@ def directions_of(originals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def rotated(ids: np.ndarray, originals: np.ndarray, rotation: np.ndarray) -> Vectors:
     """Prepare vectors for scanning, as queries or as candidates."""
     directions, lengths = directions_of(originals)
-    blocks = (directions @ rotation).astype(np.float32).reshape(-1, rotation.shape[1] // BLOCK_DIMENSIONS, BLOCK_DIMENSIONS)
-    return Vectors(ids, originals, lengths, np.ascontiguousarray(blocks.transpose(1, 0, 2)))
+    blocks = (directions @ rotation).reshape(-1, rotation.shape[1] // BLOCK_DIMENSIONS, BLOCK_DIMENSIONS)
+    return Vectors(ids, originals, lengths, np.ascontiguousarray(blocks.transpose(1, 0, 2), np.float32))
 
 
 def critical_shares(blocks: int, significance: float) -> np.ndarray:

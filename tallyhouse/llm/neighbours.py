@@ -7,7 +7,6 @@ one shard and one bounded group of queries.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,14 +93,9 @@ def build_index(
     bounds = F.from_json(F.lit(str(starts.tolist())), "array<long>")
     first, end = bounds[F.col("list")], bounds[F.col("list") + 1]
     place = first + F.pmod(F.xxhash64("id"), end - first)
-    segments = (
-        assigned.withColumn("shard", F.floor(place / shard_rows))
-        .groupBy("shard")
-        .applyInArrow(
-            lambda shard: _segments(shard, rotation),
-            f"shard long, list int, ids array<long>, originals {vector_type}, lengths array<double>, blocks array<float>",
-        )
-    )
+    shards = assigned.withColumn("shard", F.floor(place / shard_rows)).groupBy("shard")
+    packed = f"ids array<long>, originals {vector_type}, lengths array<double>, blocks array<float>"
+    segments = shards.applyInArrow(lambda shard: _segments(shard, rotation), f"shard long, list int, {packed}")
     return VectorIndex(materialize(segments), centroids, rotation, starts, shard_rows)
 
 
@@ -151,7 +145,9 @@ def probes_for_recall(
     return int(np.quantile(turns, target_recall, method="higher")) + 1
 
 
-def _search(index: VectorIndex, asked: DataFrame, k: int, probes: int, significance: float, group_rows: int) -> DataFrame:
+def _search(
+    index: VectorIndex, asked: DataFrame, k: int, probes: int, significance: float, group_rows: int
+) -> DataFrame:
     if k < 1 or probes < 1:
         raise ValueError("k and probes must be positive")
     rotation, groups = index.rotation, max(1, math.ceil(asked.count() / group_rows))
@@ -200,7 +196,8 @@ def _scan_shard(queries: pa.Table, segments: pa.Table, rotation: np.ndarray, sha
         if len(askers := wanted_by[wanted_lists == number.as_py()]):
             ids, originals, lengths, blocks = (array.values.to_numpy() for array in arrays)
             blocks = blocks.reshape(-1, len(ids), BLOCK_DIMENSIONS)
-            leaders.scan(askers, Vectors(ids, originals.reshape(-1, dimensions), lengths, blocks), number.as_py(), shares)
+            candidates = Vectors(ids, originals.reshape(-1, dimensions), lengths, blocks)
+            leaders.scan(askers, candidates, number.as_py(), shares)
     rows, places = np.nonzero(leaders.lists >= 0)
     found = {"vec_id": leaders.ids, "score": leaders.scores, "list": leaders.lists}
     asker = {"query_id": queries["id"].take(rows), "query_hash": queries["query_hash"].take(rows)}
@@ -222,7 +219,8 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     """Rows ``(id, vector)``. Single-precision vectors stay so, which loses nothing and halves the shuffles."""
     given = vectors.select(column(vector_column)).schema[0].dataType
     precision = "float" if getattr(given, "elementType", None) == FloatType() else "double"
-    rows = vectors.select(id_of(id_column).alias("id"), column(vector_column).cast(f"array<{precision}>").alias("vector"))
+    vector = column(vector_column).cast(f"array<{precision}>")
+    rows = vectors.select(id_of(id_column).alias("id"), vector.alias("vector"))
     # NaN is greater than every number, so the largest component shows it.
     least, most = F.array_min("vector"), F.array_max("vector")
     is_whole = F.size(F.array_compact("vector")) == F.size("vector")

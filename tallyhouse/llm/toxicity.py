@@ -102,7 +102,8 @@ class CueFinder:
         self._automaton = ahocorasick.Automaton()
         for number, cue in enumerate(cues):
             letters = cue.rstrip()
-            self._automaton.add_word(letters, [*self._automaton.get(letters, []), (number, len(letters), letters != cue)])
+            match = number, len(letters), letters != cue
+            self._automaton.add_word(letters, [*self._automaton.get(letters, []), match])
         self._automaton.make_automaton()
 
     def evidence(self, text: str) -> dict[int, float]:
