@@ -29,7 +29,7 @@ LOOK_ALIKES = {
 }
 
 _LOOK_ALIKE_COST = 1.5
-_DOUBLING_COST = 6.0
+_DOUBLING_COST = 8.0
 _TRIPLE_LETTER_COST = 4.0
 _DROPPED_GAP_COST = 0.2
 _KEPT_GAP_COST = 4.0
@@ -49,6 +49,7 @@ _SYMBOL_BITS = 5
 _SYMBOLS = 1 << _SYMBOL_BITS
 _ORDER = 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
+_BYTES_COUNTED_AT_ONCE = 2 << 20
 _REMEMBERED_STRETCHES = 1 << 18
 
 
@@ -60,7 +61,7 @@ def fit_character_model(documents: DataFrame, *, text_column: str = "text") -> n
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
-        for piece in text_pieces(rows):
+        for piece in text_pieces(rows, _BYTES_COUNTED_AT_ONCE):
             counts += _count_grams(b" ".join(text for (text,) in piece).decode(errors="replace"))
         grams = np.flatnonzero(counts)
         yield grams, counts[grams]
