@@ -1,6 +1,8 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -17,13 +19,14 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only local mode may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. Without it, local mode gets one for the life of the process."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -43,7 +43,7 @@ class Backfill:
         if _FINISHED not in copies.names():
             rows, path = read_table(spark, source, table), parquet_path(source, table)
             arrival = _ARRIVAL_ORDER.get(table, ARRIVAL)
-            size, largest, in_order = _survey_files(rows, arrival) if path else (measured_bytes(rows), 0, False)
+            size, largest, in_order = _inspect_files(rows, arrival) if path else (measured_bytes(rows), 0, False)
             batches = max(MIN_BACKFILL_BATCHES, math.ceil(size / batch_bytes))
             if in_order and largest <= size // batches:
                 self.stream = read_arrivals(spark, path, table, size // batches)
@@ -64,7 +64,7 @@ class Backfill:
         return bool(waiting)
 
 
-def _survey_files(rows: DataFrame, arrival: str) -> tuple[int, int, bool]:
+def _inspect_files(rows: DataFrame, arrival: str) -> tuple[int, int, bool]:
     """The size of all files and of the largest, and whether the files' times order their rows by arrival."""
     files = rows.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").agg(
         F.min(arrival).alias("first"), F.max(arrival).alias("last")
