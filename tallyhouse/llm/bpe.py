@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import bytes_of, column, id_of
 from tallyhouse.llm.tasks import in_pieces, map_rows, text_pieces
-from tallyhouse.llm.tokenizer import ID_TYPE, CachingTokenizer, shared_tokenizer
+from tallyhouse.llm.tokenizer import CachingTokenizer, shared_tokenizer
+from tallyhouse.llm.word_cache import ID_TYPE
 from tallyhouse.plans.shaping import shuffle_partitions
 
 _ENCODED_SCHEMA = "doc_id long, n_tokens long, ids binary"

@@ -145,7 +145,7 @@ class _Mixture:
     def _contexts(self, last_but_one: np.ndarray, last: np.ndarray) -> np.ndarray:
         contexts = np.empty((*last.shape[:-1], 2, len(self._lanes)), np.intp)
         contexts[..., 0, :] = last
-        contexts[..., 1, :] = (last * 157 + last_but_one) & (_ORDER_2_SLOTS - 1)
+        contexts[..., 1, :] = (last * 33 + last_but_one) & (_ORDER_2_SLOTS - 1)
         contexts += self._context_rows
         return contexts
 

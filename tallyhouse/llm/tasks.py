@@ -48,12 +48,12 @@ def in_pieces(items: Iterable[Item], limit: int, weigh: Callable[[Item], int]) -
         yield piece
 
 
-def text_pieces(rows: Iterable[tuple], limit_bytes: int = 2 << 20) -> Iterator[list[tuple]]:
+def text_pieces(rows: Iterable[tuple], limit_bytes: int = 1 << 19) -> Iterator[list[tuple]]:
     """Lists of rows that are large enough to be worth array operations and small enough for the CPU's caches."""
     return in_pieces(rows, limit_bytes, _row_bytes)
 
 
-def slices_of(data: bytes, cuts: np.ndarray) -> pa.LargeBinaryArray:
+def slices_of(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.LargeBinaryArray:
     """The stretches of ``data`` between successive positions, without copying them."""
     buffers = [None, pa.py_buffer(cuts.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)

@@ -23,7 +23,8 @@ from tallyhouse.llm.frames import bytes_of, id_of
 from tallyhouse.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from tallyhouse.llm.storage import CorruptDataError, create_file, new_name, open_file
 from tallyhouse.llm.tasks import in_pieces, map_rows, text_pieces
-from tallyhouse.llm.tokenizer import ID_TYPE, shared_tokenizer
+from tallyhouse.llm.tokenizer import shared_tokenizer
+from tallyhouse.llm.word_cache import ID_TYPE
 from tallyhouse.operators.running import with_running_totals
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.files import Folder

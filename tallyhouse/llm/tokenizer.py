@@ -7,7 +7,8 @@ Texts are cut at those places, and only pieces that are not remembered go to the
 import codecs
 import json
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.tasks import per_worker, slices_of
-
-# How ids are laid out in binary columns: little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
+from tallyhouse.llm.word_cache import ID_TYPE, WordCache
 
 # The steps before BPE that look no further than a few characters, and so allow texts to be cut.
 _LOCAL_NORMALIZERS = (
@@ -33,7 +32,8 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_PUNCTUATION = ".,;:!?"
+# ASCII signs, but for the apostrophe, which may continue a word, and those of special tokens.
+_PUNCTUATION = "!\"#$%&()*+,-./:;=?@"
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
@@ -47,23 +47,22 @@ _PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4\xC5][\x80
 _INVISIBLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
 _BYTE_NAMES = "".join(chr(256 + _INVISIBLE.index(value) if value in _INVISIBLE else value) for value in range(256))
 
-_REMEMBERED_PIECES = 690_000
-_LONGEST_REMEMBERED_BYTES = 48
-_PIECES_PER_CALL = 128
+_SEPARATOR = b"\xf8"
+_PIECES_PER_CALL = 64
 
 
 class CachingTokenizer:
     """Encodes as the library does without special tokens added, truncation or padding, and decodes likewise."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bits: int = 21):
         # Spark runs one task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._separator_id = self._library.token_to_id(_BYTE_NAMES[0xF8])
+        self._separator_id = self._library.token_to_id(_BYTE_NAMES[ord(_SEPARATOR)])
         self._merges_only = Tokenizer(self._library.model) if _takes_joined_words(json.loads(definition)) else None
-        self._remembered: dict[bytes, bytes] = {}
+        self._cache = WordCache(self._encode_new, cache_bits)
         self._spellings: pa.Array | None = None
         self.vocabulary_size = max(self._library.get_vocab().values()) + 1
         added = self._library.get_added_tokens_decoder().values()
@@ -73,11 +72,8 @@ class CachingTokenizer:
         """The ids of each UTF-8 text. Bytes that are no valid UTF-8 count as U+FFFD."""
         data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
         cuts = _cuts(data, bounds)
-        pieces = slices_of(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary), pa.large_binary()).take(pieces.indices)
-        _, offsets, values = encoded.buffers()
-        ends = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
-        ids = np.frombuffer(values, ID_TYPE, ends[-1])
+        ids, ids_before = self._cache.ids_of(data, cuts)
+        ends = ids_before[np.searchsorted(cuts, bounds)].tolist()
         return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
     def encode_one(self, text: str) -> np.ndarray:
@@ -95,38 +91,28 @@ class CachingTokenizer:
         lists = (pa.ListArray.from_arrays([0, len(tokens)], tokens) for tokens in spelled)
         return [pc.binary_join(tokens, " ")[0].as_py() for tokens in lists]
 
-    def _ids_of(self, distinct: pa.Array) -> np.ndarray:
+    def _encode_new(self, pieces: pa.Array) -> pa.LargeBinaryArray:
         """The packed ids of each piece."""
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._remembered.get, pieces), object, len(pieces))
-        missing = np.flatnonzero([ids is None for ids in found])
-        is_word = pc.match_substring_regex(distinct.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_word = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         is_word &= self._merges_only is not None
-        found[missing[is_word]] = np.fromiter(self._encode_words(pieces[missing[is_word]]), object)
-        found[missing[~is_word]] = np.fromiter(self._encode_pieces(pieces[missing[~is_word]]), object)
-
-        missing = missing[pc.binary_length(distinct).to_numpy()[missing] <= _LONGEST_REMEMBERED_BYTES]
-        # Frequent words are met early, so the newest entries are the ones to give up.
-        while self._remembered and len(self._remembered) + len(missing) > _REMEMBERED_PIECES:
-            self._remembered.popitem()
-        self._remembered.update(zip(pieces[missing], found[missing]))
-        return found
-
-    def _encode_pieces(self, pieces: Sequence[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            texts = [piece.decode(errors="replace") for piece in pieces[start : start + _PIECES_PER_CALL]]
-            for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        """Plain words need no splitting, so many go to the merges as one, parted by a byte that UTF-8 never has."""
-        for start in range(0, len(words), _PIECES_PER_CALL):
-            spelled, _ = codecs.charmap_decode(b"\xf8".join(words[start : start + _PIECES_PER_CALL]), None, _BYTE_NAMES)
-            (encoding,) = self._merges_only.encode_batch_fast([spelled], add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            ends, packed = np.flatnonzero(ids == self._separator_id) * ID_TYPE.itemsize, ids.tobytes()
-            bounds = zip([0, *(ends + ID_TYPE.itemsize).tolist()], [*ends.tolist(), None])
-            yield from (packed[first:end] for first, end in bounds)
+        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        encoded = pa.concat_arrays([self._encode_words(pieces.take(words)), self._encode_pieces(pieces.take(others))])
+        return encoded.take(np.argsort(np.append(words, others), kind="stable"))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.LargeBinaryArray:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        ids, ends = _encode_all(self._library, texts)
+        return slices_of(ids, ends * ID_TYPE.itemsize)
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """Plain words need no splitting, so many go to the merges as one, each ended by a byte that UTF-8 never has."""
+        groups = pa.ListArray.from_arrays([*range(0, len(words), _PIECES_PER_CALL), len(words)], words)
+        joined = pc.binary_join(groups, pa.scalar(_SEPARATOR, words.type)).to_pylist()
+        texts = [codecs.charmap_decode(group + _SEPARATOR, None, _BYTE_NAMES)[0] for group in joined]
+        ids, _ = _encode_all(self._merges_only, texts)
+        separators = np.flatnonzero(ids == self._separator_id)
+        ends = np.append(0, separators - np.arange(len(words)))
+        return slices_of(np.delete(ids, separators), ends * ID_TYPE.itemsize)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -145,6 +131,13 @@ def shared_tokenizer(spark: SparkSession, path: str) -> Callable[[], CachingToke
     return per_worker(spark, CachingTokenizer, definition)
 
 
+def _encode_all(library: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' ids end to end, and how many lie before each text and after the last."""
+    calls = (texts[start : start + _PIECES_PER_CALL] for start in range(0, len(texts), _PIECES_PER_CALL))
+    found = [encoding.ids for call in calls for encoding in library.encode_batch_fast(call, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(found), ID_TYPE), np.cumsum([0, *map(len, found)])
+
+
 def _can_be_cut(definition: dict) -> bool:
     def steps(part: str, listed_as: str) -> list[dict]:
         return definition[part].get(listed_as, [definition[part]]) if definition.get(part) else []
@@ -166,7 +159,7 @@ def _can_be_cut(definition: dict) -> bool:
 
 def _takes_joined_words(definition: dict) -> bool:
     """Whether a word's tokens depend on nothing but its bytes, and the separator stays a token of its own."""
-    model, separator = definition["model"], _BYTE_NAMES[0xF8]
+    model, separator = definition["model"], _BYTE_NAMES[ord(_SEPARATOR)]
     return (
         not definition.get("normalizer")
         and not any(map(model.get, ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges")))
