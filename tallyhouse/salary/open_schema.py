@@ -1,11 +1,12 @@
 """Making a table of fetched records without knowing their keys beforehand.
 
 Each key becomes a text column. Spark and most databases take ``Job title`` and ``Job Title`` for one
-name, so a column may have to be named differently from its key. Its metadata always holds the key.
+name, so the column of the rarer or later one gets a number. A column's metadata always holds its key.
 """
 
 from collections.abc import Iterable, Mapping
 from itertools import chain, count
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,11 +80,12 @@ def _elements(pages: DataFrame) -> DataFrame:
 
 def _widened(elements: DataFrame, known: Mapping[str, str]) -> DataFrame:
     objects = elements.where(F.col("reason").isNull())
-    keys = [key for (key,) in objects.select(F.explode(F.map_keys("record"))).distinct().take(MAX_COLUMNS + 1)]
+    uses = objects.select(F.explode("record")).groupBy("key").agg(F.count("value").alias("values"))
+    keys = [row.key for row in uses.orderBy(F.desc("values"), "key").take(MAX_COLUMNS + 1)]
     if len({*keys, *known}) > MAX_COLUMNS:
         raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
-    names = _with_names(known, sorted(keys))
-    columns = [F.col("record")[key].alias(name, metadata={_KEY: key}) for key, name in names.items()]
+    names = sorted(_with_names(known, keys).items(), key=itemgetter(1))
+    columns = [F.col("record")[key].alias(name, metadata={_KEY: key}) for key, name in names]
     return objects.select(*_ORIGIN, *columns)
 
 
