@@ -46,8 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of the text that they decode to. Null has no ids."""
-    tokenizer = tokenizer_path(WORD_BPE)
-    return bpe.with_digests(bpe.encode(docs, tokenizer), tokenizer)
+    return bpe.with_digests(bpe.encode(docs, tokenizer_path(WORD_BPE), with_decoded=True))
 
 
 STAGES = [

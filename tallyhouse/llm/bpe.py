@@ -12,22 +12,22 @@ a run of combining marks, which a window therefore never divides.
 
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, repeat, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import bytes_of, column, id_of
-from tallyhouse.llm.tasks import in_pieces, map_rows, text_pieces
+from tallyhouse.llm.tasks import map_rows, text_pieces
 from tallyhouse.llm.tokenizer import CachingTokenizer, shared_tokenizer
 from tallyhouse.llm.word_cache import ID_TYPE
 from tallyhouse.plans.shaping import shuffle_partitions
 
 _ENCODED_SCHEMA = "doc_id long, n_tokens long, ids binary"
+_LEAF_SCHEMA = "doc_id long, text_hash long, place int, text binary"
 _FIRST_WINDOW_CHARS = 256
 # Word splitting looks at most four characters back. Even as single bytes, so many tokens cover them.
 _MIN_SHARED_TOKENS = 16
@@ -45,6 +45,7 @@ def encode(
     tokenizer_file: str,
     *,
     leaf_bytes: int = 32 << 10,
+    with_decoded: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -53,33 +54,46 @@ def encode(
     The ids are exactly the library's for the whole text, whatever ``leaf_bytes`` is. A text of at most
     that size is a single leaf, and is encoded where it is read; only longer ones are shuffled. A null
     or empty text has no ids. Null ids and repeated rows are passed on. No rows give no rows.
+
+    ``with_decoded`` adds the ``text`` that ``decode`` gives, without a second Python worker in every task.
     """
     if leaf_bytes < 8:
         raise ValueError("a leaf must have room for two characters")
     tokenizer = shared_tokenizer(documents.sparkSession, tokenizer_file)
+    schema = f"{_ENCODED_SCHEMA}, text string" if with_decoded else _ENCODED_SCHEMA
+
+    def finished(doc_id: int | None, ids: np.ndarray) -> tuple:
+        row = doc_id, len(ids), ids.tobytes()
+        return (*row, tokenizer().decode(ids)) if with_decoded else row
+
+    def encode_whole(texts: Iterator[tuple]) -> Iterator[tuple]:
+        return (finished(doc_id, ids) for doc_id, _, ids in _with_ids(texts, tokenizer))
+
+    def encode_trees(leaves: Iterator[tuple]) -> Iterator[tuple]:
+        return starmap(finished, _concatenated_trees(leaves, tokenizer))
+
     rows = documents.select(id_of(id_column).alias("doc_id"), bytes_of(text_column).alias("text"))
     is_leaf = F.octet_length("text") <= leaf_bytes
-    short = _encode_leaves(rows.where(is_leaf), tokenizer, "doc_id long")
-    return short.union(_encode_trees(rows.where(~is_leaf), tokenizer, leaf_bytes))
+    leaves = _encoded_leaves(rows.where(~is_leaf), tokenizer, leaf_bytes)
+    return map_rows(rows.where(is_leaf), encode_whole, schema).union(map_rows(leaves, encode_trees, schema))
 
 
-def decode(encoded: DataFrame, tokenizer_file: str, *, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
-    """Add or replace ``text_column`` with the library's decoding, special tokens included. Null ids give null."""
+def decode(encoded: DataFrame, tokenizer_file: str, *, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
+    """One row per input row: ``doc_id`` and the library's decoded ``text``, special tokens included; null for null."""
     tokenizer = shared_tokenizer(encoded.sparkSession, tokenizer_file)
 
-    @F.arrow_udf("string")
-    def decoded(packed: pa.Array) -> pa.Array:
-        sequences = (np.frombuffer(ids.as_py() or b"", ID_TYPE) for ids in packed)
-        texts = [text for piece in in_pieces(sequences, 1 << 20, len) for text in tokenizer().decode(piece)]
-        return pa.array(texts, pa.string(), mask=packed.is_null().to_numpy(zero_copy_only=False))
+    def decode_all(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, ids in rows:
+            yield doc_id, None if ids is None else tokenizer().decode(np.frombuffer(ids, ID_TYPE))
 
-    return encoded.withColumn(text_column, decoded(column(ids_column)))
+    rows = encoded.select(id_of(id_column).alias("id"), column(ids_column).alias("ids"))
+    return map_rows(rows, decode_all, "doc_id long, text string")
 
 
-def with_digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Decode the result of ``encode``, and add the SHA-256 of the ids and of the decoded text, for audits."""
+def with_digests(round_trips: DataFrame) -> DataFrame:
+    """For audits: add the SHA-256 of the ``ids``, and put that of the decoded ``text`` in its place."""
     digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("text", 256)}
-    return decode(encoded, tokenizer_file).withColumns(digests).drop("text")
+    return round_trips.withColumns(digests).drop("text")
 
 
 def halves(text: bytes, leaf_bytes: int) -> Iterator[bytes]:
@@ -157,37 +171,34 @@ def _is_mark(character: str) -> bool:
     return unicodedata.category(character).startswith("M")
 
 
-def _encode_leaves(leaves: DataFrame, tokenizer: Callable[[], CachingTokenizer], key_schema: str) -> DataFrame:
-    """Replace the last column, a text, by its number of ids and its ids."""
-
-    def encode_all(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for piece in text_pieces(rows):
-            for row, ids in zip(piece, tokenizer().encode([row[-1] for row in piece])):
-                yield *row[:-1], len(ids), ids.tobytes()
+def _with_ids(rows: Iterator[tuple], tokenizer: Callable[[], CachingTokenizer]) -> Iterator[tuple]:
+    """Append to each row the ids of its last value, a text."""
+    for piece in text_pieces(rows):
+        yield from ((*row, ids) for row, ids in zip(piece, tokenizer().encode([row[-1] for row in piece])))
 
-    return map_rows(leaves, encode_all, f"{key_schema}, n_tokens long, ids binary")
 
-
-def _encode_trees(rows: DataFrame, tokenizer: Callable[[], CachingTokenizer], leaf_bytes: int) -> DataFrame:
-    """A tree is named by its id and a hash of its text, so repeated rows share one and repeat its leaves."""
-    leaf_schema = "doc_id long, text_hash long, place int, text binary"
+def _encoded_leaves(rows: DataFrame, tokenizer: Callable[[], CachingTokenizer], leaf_bytes: int) -> DataFrame:
+    """Deal the texts' leaves out to all tasks for encoding, and bring each tree's together again in order."""
 
     def split(texts: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text_hash, text in texts:
             yield from ((doc_id, text_hash, *leaf) for leaf in enumerate(halves(text, leaf_bytes)))
 
-    def merge(leaves: Iterator[tuple]) -> Iterator[tuple]:
-        for (doc_id, _), tree in groupby(leaves, itemgetter(0, 1)):
-            segments = []
-            for _, repeats in groupby(tree, itemgetter(2)):
-                *_, text, _, ids = next(repeats)
-                segments.append(Segment(text.decode(errors="replace"), np.frombuffer(ids, ID_TYPE)))
-                copies = 1 + sum(1 for _ in repeats)
-            ids = concatenate(segments, tokenizer()).ids
-            yield from [(doc_id, len(ids), ids.tobytes())] * copies
-
-    leaves = map_rows(rows.select("doc_id", F.xxhash64("text"), "text"), split, leaf_schema)
+    def encode_each(leaves: Iterator[tuple]) -> Iterator[tuple]:
+        return ((*leaf, ids.tobytes()) for *leaf, ids in _with_ids(leaves, tokenizer))
+
+    leaves = map_rows(rows.select("doc_id", F.xxhash64("text"), "text"), split, _LEAF_SCHEMA)
     dealt = leaves.repartition(shuffle_partitions(rows.sparkSession), "doc_id", "text_hash", "place")
-    encoded = _encode_leaves(dealt.withColumn("to_encode", F.col("text")), tokenizer, leaf_schema)
-    trees = encoded.repartition("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash", "place")
-    return map_rows(trees, merge, _ENCODED_SCHEMA)
+    encoded = map_rows(dealt, encode_each, f"{_LEAF_SCHEMA}, ids binary")
+    return encoded.repartition("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash", "place")
+
+
+def _concatenated_trees(leaves: Iterator[tuple], tokenizer: Callable[[], CachingTokenizer]) -> Iterator[tuple]:
+    """Each tree's id and ids. Repeated rows share a tree and repeat its leaves, so it is put out as often."""
+    for (doc_id, _), tree in groupby(leaves, itemgetter(0, 1)):
+        segments = []
+        for _, repeats in groupby(tree, itemgetter(2)):
+            *_, text, ids = next(repeats)
+            segments.append(Segment(text.decode(errors="replace"), np.frombuffer(ids, ID_TYPE)))
+            copies = 1 + sum(1 for _ in repeats)
+        yield from repeat((doc_id, concatenate(segments, tokenizer()).ids), copies)

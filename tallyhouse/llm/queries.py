@@ -52,8 +52,8 @@ def token_store(spark: SparkSession, source: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode each document, with digests of its ids and of the decoded text."""
-    tokenizer = tokenizer_path(WORD_BPE)
-    return bpe.with_digests(bpe.encode(read_corpus_table(spark, source, "documents"), tokenizer), tokenizer).drop("ids")
+    documents = read_corpus_table(spark, source, "documents")
+    return bpe.with_digests(bpe.encode(documents, tokenizer_path(WORD_BPE), with_decoded=True)).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -62,7 +62,7 @@ class CachingTokenizer:
         self._library.no_padding()
         self._separator_id = self._library.token_to_id(_BYTE_NAMES[ord(_SEPARATOR)])
         self._merges_only = Tokenizer(self._library.model) if _takes_joined_words(json.loads(definition)) else None
-        self._cache = WordCache(self._encode_new, cache_bits)
+        self._cache = WordCache(cache_bits)
         self._spellings: pa.Array | None = None
         self.vocabulary_size = max(self._library.get_vocab().values()) + 1
         added = self._library.get_added_tokens_decoder().values()
@@ -72,7 +72,7 @@ class CachingTokenizer:
         """The ids of each UTF-8 text. Bytes that are no valid UTF-8 count as U+FFFD."""
         data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
         cuts = _cuts(data, bounds)
-        ids, ids_before = self._cache.ids_of(data, cuts)
+        ids, ids_before = self._cache.ids_of(data, cuts, self._encode_new)
         ends = ids_before[np.searchsorted(cuts, bounds)].tolist()
         return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
@@ -80,16 +80,15 @@ class CachingTokenizer:
         """The ids of one text, straight from the library."""
         return np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
-    def decode(self, sequences: Sequence[np.ndarray]) -> list[str]:
-        """The text of each sequence of ids, with special tokens kept and unknown ids skipped."""
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of a sequence of ids, with special tokens kept and unknown ids skipped."""
         if self._library.decoder is not None:
-            return [self._library.decode(ids.tolist(), skip_special_tokens=False) for ids in sequences]
+            return self._library.decode(ids.tolist(), skip_special_tokens=False)
         # Without a decoder the library joins the tokens by spaces, which Arrow does many times faster.
         if self._spellings is None:
             self._spellings = pa.array(map(self._library.id_to_token, range(self.vocabulary_size)), pa.string())
-        spelled = (self._spellings.take(ids[ids < self.vocabulary_size]).drop_null() for ids in sequences)
-        lists = (pa.ListArray.from_arrays([0, len(tokens)], tokens) for tokens in spelled)
-        return [pc.binary_join(tokens, " ")[0].as_py() for tokens in lists]
+        tokens = self._spellings.take(ids[ids < self.vocabulary_size]).drop_null()
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
 
     def _encode_new(self, pieces: pa.Array) -> pa.LargeBinaryArray:
         """The packed ids of each piece."""

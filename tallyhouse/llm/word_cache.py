@@ -10,6 +10,9 @@ from tallyhouse.llm.tasks import slices_of
 # How ids are laid out in binary values: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+# Gives the packed ids of pieces that are not remembered.
+Encode = Callable[[pa.Array], pa.LargeBinaryArray]
+
 _KEY_BYTES = 24
 # By a piece's length, the bits of the three key words that it fills.
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF).view(np.uint64)
@@ -24,12 +27,11 @@ class WordCache:
     than 24 bytes are encoded in every batch that has them.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.LargeBinaryArray], slot_bits: int):
-        self._encode = encode
+    def __init__(self, slot_bits: int):
         self._slot_bits = slot_bits
         self._start_afresh(0)
 
-    def ids_of(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ids_of(self, data: bytes, cuts: np.ndarray, encode: Encode) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces between the cuts, end to end, and how many lie before each cut."""
         # Normalisation at most triples a text, and a token stands for at least one byte.
         room, used = 4 * len(data), max(self._entries, self._ends[self._entries] // ID_TYPE.itemsize)
@@ -48,7 +50,7 @@ class WordCache:
         entries, missing = found[:, -1] >> _LENGTH_BITS, np.flatnonzero(~is_hit)
 
         new = slices_of(data, cuts).take(missing).dictionary_encode()
-        entries[missing] = self._append(self._encode(new.dictionary)) + new.indices.to_numpy()
+        entries[missing] = self._append(encode(new.dictionary)) + new.indices.to_numpy()
         short = missing[lengths[missing] <= _KEY_BYTES]
         short = short[np.unique(slots[short], return_index=True)[1]]
         self._slots[slots[short]] = np.column_stack([keys[short], entries[short] << _LENGTH_BITS | lengths[short]])
