@@ -49,8 +49,9 @@ _SYMBOL_BITS = 5
 _SYMBOLS = 1 << _SYMBOL_BITS
 _ORDER = 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
-_BYTES_COUNTED_AT_ONCE = 2 << 20
+_COUNTED_AT_ONCE = 2 << 20
 _REMEMBERED_STRETCHES = 1 << 18
+_LONGEST_REMEMBERED = 64
 
 
 def fit_character_model(documents: DataFrame, *, text_column: str = "text") -> np.ndarray:
@@ -61,8 +62,10 @@ def fit_character_model(documents: DataFrame, *, text_column: str = "text") -> n
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
-        for piece in text_pieces(rows, _BYTES_COUNTED_AT_ONCE):
-            counts += _count_grams(b" ".join(text for (text,) in piece).decode(errors="replace"))
+        for piece in text_pieces(rows, _COUNTED_AT_ONCE):
+            joined = b" ".join([b" " * _ORDER, *(text for (text,) in piece), b""]).decode(errors="replace")
+            for start in range(0, len(joined), _COUNTED_AT_ONCE):
+                counts += _count_grams(joined[start : start + _COUNTED_AT_ONCE + _ORDER - 1])
         grams = np.flatnonzero(counts)
         yield grams, counts[grams]
 
@@ -97,11 +100,15 @@ class Restorer:
     def __init__(self, character_model: np.ndarray):
         self._costs = memoryview(character_model)
         self._readings = lru_cache(4096)(_readings)
-        self._best_reading = lru_cache(_REMEMBERED_STRETCHES)(self._viterbi)
+        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._viterbi)
 
     def restore(self, text: bytes) -> str:
         """The likeliest plain form of a UTF-8 text, in lower case. Numbers and lone signs are left alone."""
-        return _SUSPICIOUS.sub(lambda stretch: self._best_reading(stretch[0]), text.decode(errors="replace").lower())
+        return _SUSPICIOUS.sub(self._best_reading, text.decode(errors="replace").lower())
+
+    def _best_reading(self, match: re.Match) -> str:
+        stretch = match[0]
+        return self._remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED else self._viterbi(stretch)
 
     def _viterbi(self, stretch: str) -> str:
         """A state is the model's context. Its best path is kept as a cost and a linked list of readings."""
@@ -155,7 +162,7 @@ def _symbol_of(character: str) -> int:
 
 
 def _count_grams(text: str) -> np.ndarray:
-    code_points = np.frombuffer(f"{' ' * (_ORDER - 1)}{text} ".encode("utf-32-le"), "<u4")
+    code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     present = np.flatnonzero(np.bincount(code_points))
     table = np.zeros(present[-1] + 1, np.int32)
     table[present] = [_symbol_of(chr(code_point)) for code_point in present]

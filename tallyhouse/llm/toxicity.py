@@ -197,7 +197,8 @@ def _fit_logistic(examples: list[tuple], cue_count: int) -> tuple[np.ndarray, fl
         square += 0.05 * (slope**2 - square)
         parameters -= 0.1 * (1 - step / _FITTING_STEPS) * mean / (np.sqrt(square) + 1e-8)
         np.maximum(weights, 0, out=weights)
-    return weights, min(float(parameters[-2]), 0.0), float(parameters[-1])
+        parameters[-2] = min(parameters[-2], 0)
+    return weights, float(parameters[-2]), float(parameters[-1])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

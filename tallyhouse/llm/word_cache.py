@@ -18,6 +18,7 @@ _KEY_BYTES = 24
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF).view(np.uint64)
 _MIXERS = np.uint64([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9])
 _LENGTH_BITS = 8
+_PIECES_AT_ONCE = 1 << 17
 
 
 class WordCache:
@@ -33,6 +34,15 @@ class WordCache:
 
     def ids_of(self, data: bytes, cuts: np.ndarray, encode: Encode) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces between the cuts, end to end, and how many lie before each cut."""
+        found, ends = [np.empty(0, ID_TYPE)], [np.zeros(1, np.int64)]
+        for start in range(0, len(cuts) - 1, _PIECES_AT_ONCE):
+            some = cuts[start : start + _PIECES_AT_ONCE + 1]
+            ids, counts = self._look_up(data[some[0] : some[-1]], some - some[0], encode)
+            found.append(ids)
+            ends.append(counts[1:] + ends[-1][-1])
+        return np.concatenate(found), np.concatenate(ends)
+
+    def _look_up(self, data: bytes, cuts: np.ndarray, encode: Encode) -> tuple[np.ndarray, np.ndarray]:
         # Normalisation at most triples a text, and a token stands for at least one byte.
         room, used = 4 * len(data), max(self._entries, self._ends[self._entries] // ID_TYPE.itemsize)
         if used + room >= len(self._ends):
