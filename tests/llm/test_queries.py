@@ -4,25 +4,22 @@ import hashlib
 import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
-from inspect import getmembers, isfunction
 
 import numpy as np
 import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from tallyhouse.catalog import queries_of
 from tallyhouse.definitions import sql_definition
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.tables import BYTE_BPE, WORD_BPE
 from tallyhouse.llm.tokenizer import tokenizer_path
 from tallyhouse.plans.scratch import materialize
 from tests.comparison import assert_matches_sql
 
-QUERIES = [
-    query
-    for name, query in getmembers(queries, isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-]
+QUERIES = list(queries_of(queries).values())
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
@@ -107,3 +104,8 @@ def test_most_true_neighbours_are_found(result, medium_tables):
     truth = {(query, other) for query in scores for other in scores[query].drop(query).nlargest(20).index}
     found = result(queries.embedding_neighbours).toPandas()
     assert len(found) == len(truth) and len(truth & set(zip(found.query_id, found.vec_id))) >= 0.93 * len(truth)
+
+
+def test_a_query_is_run_from_the_command_line(spark, small_tables, tmp_path):
+    main(["source_mix", small_tables, "--output", f"{tmp_path}/mix"])
+    assert len(pd.read_parquet(tmp_path / "mix")) == len(pd.read_parquet(f"{small_tables}/documents.parquet"))
