@@ -6,14 +6,14 @@ Every profile has one row per column asked for, also when the column or the tabl
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import from_seconds, to_seconds
-from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.functions.numbers import or_zero, ratio
+from tallyhouse.operators.quantiles import count_by_band, exact_quantiles
 from tallyhouse.plans.parallel import concurrently
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
@@ -59,26 +59,31 @@ def profile_stages(stages: DataFrame) -> DataFrame:
 def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles of numeric columns.
 
-    NaN counts as missing. The rows are read three times and never shuffled.
+    NaN counts as missing. The rows are read twice and never shuffled: the pass that counts values by
+    band for the quartiles also takes each band's moments.
     """
-
-    def figures(name: str) -> dict[str, Column]:
-        value = named(name)
-        return {
-            "value_count": F.count(value),
-            "mean": F.avg(value),
-            "std": F.stddev_samp(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-        }
-
     numbers = rows.select(*[F.nanvl(named(name).cast("double"), F.lit(None)).alias(name) for name in columns])
-    quartiles = exact_quantiles(_cells(numbers, columns), ["column_name"], "value", QUARTILES)
-    return (
-        _per_column(numbers, columns, figures)
-        .join(quartiles.drop("value_count"), "column_name", "left")
-        .select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
+    cells = _cells(numbers, columns)
+    figures = {"n": F.count, "total": F.sum, "variance": F.var_pop, "least": F.min, "most": F.max}
+    of_band = [figure("value").alias(name) for name, figure in figures.items()]
+    bands = materialize(count_by_band(cells, ["column_name"], "value", *of_band))
+
+    n, of_column = F.col("n"), Window.partitionBy("column_name")
+    squares = n * (F.col("variance") + (F.col("total") / n - F.col("mean")) ** 2)
+    moments = (
+        bands.unionByName(_every_column(rows, columns), allowMissingColumns=True)
+        .withColumn("mean", F.sum("total").over(of_column) / F.sum(n).over(of_column))
+        .groupBy("column_name", "mean")
+        .agg(
+            or_zero(F.sum(n)).alias("value_count"),
+            F.sqrt(ratio(F.sum(squares), F.sum(n) - 1)).alias("std"),
+            F.min("least").alias("min_value"),
+            F.max("most").alias("max_value"),
+        )
     )
+    quartiles = exact_quantiles(cells, ["column_name"], "value", QUARTILES, bands=bands).drop("value_count")
+    profile = moments.join(quartiles, "column_name", "left")
+    return profile.select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
 def profile_temporal(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,10 +115,9 @@ def profile_categorical(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, distinct count and commonest value (the least on a tie) of text and boolean columns."""
     texts = rows.select(*[named(name).cast("string").alias(name) for name in columns])
     counts = _cells(texts, columns).groupBy("column_name", "value").count()
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     commonest_first = F.when(F.col("count").isNotNull(), F.struct(-F.col("count"), "value"))
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+        counts.unionByName(_every_column(rows, columns), allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             or_zero(F.sum("count")).alias("value_count"),
@@ -186,6 +190,10 @@ def _per_column(
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
+def _every_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+
+
 def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row ``(column_name, value)`` per non-null value of columns that have the same type."""
     cells = rows.select(*map(named, columns)).unpivot([], None, "column_name", "value")

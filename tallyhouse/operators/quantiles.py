@@ -27,6 +27,14 @@ MAX_BAND_VALUES = 1_000_000
 _RESOLUTIONS = (1 << 6, 1 << 18, 1 << 30, 1 << 42)
 
 
+def count_by_band(
+    rows: DataFrame, keys: Sequence[str], value: str, *figures: Column, weight: str | None = None
+) -> DataFrame:
+    """The first pass of ``order_statistics``: one row per group and band, with any further ``figures`` of it."""
+    band = magnitude_band(value, _RESOLUTIONS[0]).alias("_band")
+    return rows.where(F.col(value).isNotNull()).groupBy(*keys, band).agg(*_tally(value, weight), *figures)
+
+
 def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
@@ -34,19 +42,20 @@ def order_statistics(
     ranks: Callable[[Column], Mapping[str, Column]],
     *,
     weight: str | None = None,
+    bands: DataFrame | None = None,
     max_band_values: int = MAX_BAND_VALUES,
 ) -> DataFrame:
     """The values at chosen ranks of each group, with its ``value_count``. Null values are skipped.
 
     ``ranks`` turns a group's number of values into named ranks, counted from 1 for the least. With
-    ``weight``, a row stands for that many values.
+    ``weight``, a row stands for that many values. ``bands`` from ``count_by_band`` save the first pass.
     """
     values = rows.where(F.col(value).isNotNull())
     wanted = ranks(F.col("value_count"))
     # A band or value is placed by the number of its group's values that lie before it.
     place = [*keys, "value_count", "_before"]
     before, through = F.col("_before"), F.col("_before") + F.col("_count")
-    tally = F.sum(weight or F.lit(1)).alias("_count"), (F.min(value) < F.max(value)).alias("_varies")
+    tally = _tally(value, weight)
 
     def banded(rows: DataFrame, resolution: int) -> DataFrame:
         return rows.withColumn("_band", magnitude_band(value, resolution))
@@ -56,7 +65,8 @@ def order_statistics(
         placed = cells.withColumn("_before", before + F.sum("_count").over(in_order) - F.col("_count"))
         return placed.where(reduce(or_, [(before < rank) & (rank <= through) for rank in wanted.values()]))
 
-    bands = banded(values, _RESOLUTIONS[0]).groupBy(*keys, "_band").agg(*tally)
+    if bands is None:
+        bands = count_by_band(rows, keys, value, weight=weight)
     bands = bands.withColumns({"value_count": F.sum("_count").over(Window.partitionBy(*keys)), "_before": F.lit(0)})
     for resolution, finer in zip_longest(_RESOLUTIONS, _RESOLUTIONS[1:]):
         kept = materialize(holding_wanted_ranks(bands, "_band"))
@@ -73,7 +83,13 @@ def order_statistics(
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], *, weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    *,
+    weight: str | None = None,
+    bands: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, its ``value_count`` n and named quantiles, interpolated at position ``share * (n - 1)``.
 
@@ -92,7 +108,7 @@ def exact_quantiles(
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
         return (below + (above - below) * (position(F.col("value_count"), shares[name]) % 1)).alias(name)
 
-    found = order_statistics(rows, keys, value, neighbours, weight=weight)
+    found = order_statistics(rows, keys, value, neighbours, weight=weight, bands=bands)
     return found.select(*keys, "value_count", *map(interpolated, shares))
 
 
@@ -119,3 +135,7 @@ def approximate_quantiles(
     estimates = [estimate(index).alias(name) for index, name in enumerate(shares)]
     with_values = sketched.where(F.col("value_count") > 0)
     return with_values.select(*keys, "value_count", "min_value", *estimates, "max_value")
+
+
+def _tally(value: str, weight: str | None) -> tuple[Column, Column]:
+    return F.sum(weight or F.lit(1)).alias("_count"), (F.min(value) < F.max(value)).alias("_varies")

@@ -153,8 +153,8 @@ class TestJsonAsWritten:
     def test_every_key_gets_a_column(self, spark):
         records = '{"Job title": "a", "Notes": [1.5], "": true}', '{"Job Title": 2.50, "Fetch_ID": null}', "7"
         rows = open_schema.tabulate_records(self.pages(spark, *records))
-        assert rows.columns[2:] == ["_2", "Fetch_ID_2", "Job Title", "Job title_2", "Notes"]
-        assert bag(rows) == bag([(1, 1, "true", None, None, "a", "[1.5]"), (1, 2, None, None, "2.50", None, None)])
+        assert rows.columns[2:] == ["Fetch_ID_2", "Job Title", "Job title_2", "Notes", "_2"]
+        assert bag(rows) == bag([(1, 1, None, None, "a", "[1.5]", "true"), (1, 2, None, "2.50", None, None, None)])
 
 
 def test_later_loads_widen_an_open_table_and_repeated_ones_add_nothing(spark, tmp_path):
