@@ -62,18 +62,16 @@ def with_group_values(rows: DataFrame, key: str, values: Mapping[str, Column], s
 
 
 def sample_per_label(rows: DataFrame, limit: int, draw: Column) -> DataFrame:
-    """At most ``limit`` rows, in equal shares for the values of column ``label``, as far as those have rows.
+    """At most ``limit`` rows, in about equal shares for the values of column ``label``, as far as those have rows.
 
     ``draw`` is a 64-bit hash of the row. Each label's rows of least hash are taken, so the sample is
-    repeatable. Rows whose hash cannot be among the least are dropped in the scan.
+    repeatable, and the others are dropped in the scan.
     """
     counts = rows.groupBy("label").count().limit(MAX_LABELS + 1).collect()
     if len(counts) > min(MAX_LABELS, limit):
         raise ValueError(f"more than {min(MAX_LABELS, limit)} different labels")
     if not counts:
         return rows
-    share = limit // len(counts)
-    rates = F.create_map(*[F.lit(part) for label, count in counts for part in (label, (1.5 * share + 50) / count)])
-    drawn = rows.withColumn("_draw", draw / 2.0**64 + 0.5).where(F.col("_draw") <= rates[F.col("label")])
-    place = F.row_number().over(Window.partitionBy("label").orderBy("_draw"))
-    return drawn.withColumn("_place", place).where(F.col("_place") <= share).select(*rows.columns)
+    sizes = F.create_map(*[F.lit(part) for label, count in counts for part in (label, float(count))])
+    expected_rank = (draw / 2.0**64 + 0.5) * sizes[F.col("label")]
+    return rows.where(expected_rank <= limit / len(counts)).orderBy(expected_rank).limit(limit)
