@@ -1,265 +1,190 @@
 """Compressing token ids with a range coder that is driven by an adaptive mixture of context models.
 
-Ids are coded in blocks of ``BLOCK_IDS``. Every block starts from a fresh model, so it can be decoded
-alone. A block lists its distinct ids in order of first appearance, and then codes *symbols*, which
-are places in that list. The probability of the next symbol is a weighted sum of four predictions:
+Every block starts from a fresh model, so it can be decoded alone. The probability of the next id is a
+weighted sum of three predictions:
 
-- order 0: the symbols seen so far, by their frequency,
-- order 1: the symbol that last followed the previous one,
-- order 2: the symbol that last followed the previous two,
-- the first symbol that has not been seen yet.
+- order 0: any id, by how often the block has had it so far,
+- order 1: the id that last followed the previous one,
+- order 2: the id that last followed the previous two.
 
-After each round of steps, the weights move towards the predictions that explained it. Coding is
-sequential within a block, so speed comes from stepping through many blocks side by side, as the lanes
-of an array. All arithmetic is on integers or correctly rounded, so all machines agree.
+The weights keep moving towards the predictions that explain the ids. Decoding is sequential, as each
+id is the context of the next. To make it array work, a block is cut into strips that are coded side by
+side, one id of each per step. Every strip has a range of its own, and all feed the block's one model.
+The model uses only integers, so all machines agree on it.
 """
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 
-BLOCK_IDS = 4096
+MAX_VOCABULARY = 1 << 20
+STRIP_IDS = 512
 
-_PRECISION_BITS = 30
+_ID_BITS = MAX_VOCABULARY.bit_length() - 1
+_PRECISION_BITS = 31
 _WEIGHT_BITS = 12
-# Weights of order 0, order 1, order 2 and a new symbol. The least one still gives every symbol some mass.
-_START_WEIGHTS = np.int32([[1000], [100], [100], [2800]])
-_MIN_WEIGHT = 8
-_ROUND_STEPS = 32
-# The steps at which the order-0 frequencies are brought up to date. Symbols met in between count as seen once.
-_RECOUNT_STEPS = (0, 128, 256, 512, 1024, 2048, BLOCK_IDS)
-_NEXT_RECOUNT = dict(zip(_RECOUNT_STEPS, _RECOUNT_STEPS[1:]))
-_ORDER_2_SLOTS = 1024
-_LIST_LENGTH = np.dtype("<u2")
-_WORD = np.dtype(">u4")
+_START_WEIGHTS = (3584, 256, 256)
+# Even with this weight, order 0 gives every id of the largest vocabulary some mass.
+_MIN_WEIGHT = 32
+# About this many strips are consulted at each step to move the weights, which count as so many more.
+_VOTING_STRIPS = 128
+_INERTIA = 64
+# Order 0 gives each id one ticket, and shares out this many more per id by their counts.
+_EARNED_TICKETS = 12
+_ORDER_2_BITS = 16
+_ORDER_2_MIXER = 40503
+_STRIP_WORDS = np.dtype("<u2")
+_WORD = np.dtype("<u4")
 _WORD_BITS = np.uint64(32)
 _MIN_RANGE = np.uint64(1 << 32)
 
 
-def encode_blocks(ids: np.ndarray, vocabulary_size: int) -> list[bytes]:
-    """The code of each block of a sequence of ids. All blocks but the last are full."""
-    if not len(ids):
-        return []
-    if ids.max() >= vocabulary_size:
-        raise ValueError(f"ids must lie below the vocabulary size, {vocabulary_size}")
-    symbols, id_lists = _renumbered(ids, vocabulary_size)
-    model, coder = _Mixture(symbols), _Encoder(len(symbols))
-    for steps in model.rounds():
-        for start, width in zip(*model.intervals_of(np.ascontiguousarray(symbols[:, steps].T))):
-            coder.narrow(start, width)
-    return [
-        _LIST_LENGTH.type(len(listed)).tobytes() + listed.astype(_id_type(vocabulary_size)).tobytes() + code
-        for listed, code in zip(id_lists, coder.finish())
-    ]
-
+def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
+    """The number of 32-bit words of each strip's code, and then those words. The block must not be empty."""
+    if not ids.max() < vocabulary_size <= MAX_VOCABULARY:
+        raise ValueError(f"ids must lie below the vocabulary size, which may be at most {MAX_VOCABULARY}")
+    strips, steps = _shape(len(ids))
+    filled = np.pad(ids, (0, strips * steps - len(ids)), mode="edge").reshape(strips, steps)
+    model, coder = _Mixture(strips, vocabulary_size), _Encoder(strips)
+    for column in filled.T:
+        coder.narrow(*model.learn(column.astype(np.int64)))
+    return coder.finish()
 
-def decode_blocks(blocks: Sequence[bytes], count: int, vocabulary_size: int) -> np.ndarray:
-    """The first ``count`` ids of successive blocks, which may start at any block of a sequence."""
-    if not count:
-        return np.empty(0, np.uint32)
-    id_type, skipped = _id_type(vocabulary_size), _LIST_LENGTH.itemsize
-    id_lists = [np.frombuffer(block, id_type, np.frombuffer(block, _LIST_LENGTH, 1)[0], skipped) for block in blocks]
-    coder = _Decoder([block[skipped + listed.nbytes :] for block, listed in zip(blocks, id_lists)])
-    symbols = np.zeros((len(blocks), min(count, BLOCK_IDS)), np.int16)
-    model = _Mixture(symbols, invertible=True)
-    for steps in model.rounds():
-        symbols[:, steps] = model.symbols_from(coder, steps.stop - steps.start).T
-    return np.concatenate([listed.take(lane) for listed, lane in zip(id_lists, symbols)], dtype=np.uint32)[:count]
 
+def decode_block(code: bytes, count: int, vocabulary_size: int) -> np.ndarray:
+    """The inverse of ``encode_block`` for a block of ``count`` ids."""
+    strips, steps = _shape(count)
+    model, coder = _Mixture(strips, vocabulary_size), _Decoder(code, strips)
+    by_step = np.empty((steps, strips), np.uint32)
+    for step in range(steps):
+        by_step[step] = ids = model.find(coder.target())
+        coder.narrow(*model.learn(ids))
+    return by_step.T.ravel()[:count]
 
-def _id_type(vocabulary_size: int) -> str:
-    return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
 
-
-def _renumbered(ids: np.ndarray, vocabulary_size: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A row of symbols per block, the last filled up with zeros, and each block's list of ids."""
-    blocks = np.split(ids, range(0, len(ids), BLOCK_IDS)[1:])
-    symbols, id_lists = np.zeros((len(blocks), len(blocks[0])), np.int16), []
-    table = np.empty(vocabulary_size, np.int16)
-    for lane, block in zip(symbols, blocks):
-        block, places = block.astype(np.intp), np.arange(len(block), dtype=np.int16)
-        table[block] = BLOCK_IDS
-        np.minimum.at(table, block, places)
-        listed = block[table.take(block) == places]
-        table[listed] = places[: len(listed)]
-        lane[: len(block)] = table.take(block)
-        id_lists.append(listed)
-    return symbols, id_lists
+def _shape(count: int) -> tuple[int, int]:
+    strips = -(-count // STRIP_IDS)
+    return strips, -(-count // strips)
 
 
 class _Mixture:
-    """One model per lane. ``history`` has a row of symbols per lane, and is read only as far as they are coded.
+    """The distribution of each strip's next id.
 
-    Symbols share the range in their own order. A symbol's interval is its order-0 mass, widened by
-    the mass of each *guess* that names it: that of order 1, that of order 2, and the new symbol.
+    Ids share the range in their own order. An id's interval is the mass of its order-0 tickets,
+    widened by the mass of order 1 and that of order 2 where it is their *guess*.
     """
 
-    def __init__(self, history: np.ndarray, invertible: bool = False):
-        self._history = history
-        self._invertible = invertible
-        self._lanes = np.arange(len(history))
-        self._weights = np.tile(_START_WEIGHTS, len(history))
-        self._known = np.zeros(len(history), np.int16)
-        self._last_two = np.zeros((2, len(history)), np.int16)
-        self._counts, self._counted_until = np.zeros((len(history), 0), np.int16), 0
-        # Each lane's latest followers: first by a hash of two symbols, then by one symbol.
-        self._followers = np.zeros(len(history) * (_ORDER_2_SLOTS + BLOCK_IDS), np.int16)
-        self._context_rows = self._lanes * (_ORDER_2_SLOTS + BLOCK_IDS) + [[_ORDER_2_SLOTS], [0]]
-
-    def rounds(self) -> Iterator[slice]:
-        """The steps of each round, once the masses that hold throughout it are set."""
-        for first in range(0, self._history.shape[1], _ROUND_STEPS):
-            if first in _NEXT_RECOUNT:
-                self._recount(first)
-            masses = self._weights * ((1 << _PRECISION_BITS) // self._weights.sum(0, np.int32))
-            self._unit = masses[0] // (self._sightings_offset + self._known + _ROUND_STEPS)
-            self._guess_masses = masses[1:]
-            yield slice(first, min(first + _ROUND_STEPS, self._history.shape[1]))
-
-    def intervals_of(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width for each of a round's symbols, which come as one row per step."""
-        earlier = np.concatenate([self._last_two, symbols])
-        guesses = np.empty((len(symbols), 3, len(self._lanes)), np.int16)
-        for guess, contexts, symbol in zip(guesses, self._contexts(earlier[:-2], earlier[1:-1]), symbols):
-            self._guess(contexts, guess)
-            self._note(contexts, symbol)
-        masses = np.empty((len(symbols), 4, len(self._lanes)), np.int32)
-        intervals = self._interval(symbols, guesses, masses)
-        self._end_round(earlier, masses)
-        return intervals
-
-    def symbols_from(self, coder: "_Decoder", steps: int) -> np.ndarray:
-        """Decode a round's symbols, as one row per step."""
-        symbols = np.concatenate([self._last_two, np.empty((steps, len(self._lanes)), np.int16)])
-        guess = np.empty((3, len(self._lanes)), np.int16)
-        masses = np.empty((steps, 4, len(self._lanes)), np.int32)
-        for step in range(steps):
-            contexts = self._contexts(symbols[step], symbols[step + 1])
-            self._guess(contexts, guess)
-            symbols[step + 2] = symbol = self._symbol_at(coder.target(), guess)
-            coder.narrow(*self._interval(symbol, guess, masses[step]))
-            self._note(contexts, symbol)
-        self._end_round(symbols, masses)
-        return symbols[2:]
-
-    def _contexts(self, last_but_one: np.ndarray, last: np.ndarray) -> np.ndarray:
-        contexts = np.empty((*last.shape[:-1], 2, len(self._lanes)), np.intp)
-        contexts[..., 0, :] = last
-        contexts[..., 1, :] = (last * 33 + last_but_one) & (_ORDER_2_SLOTS - 1)
-        contexts += self._context_rows
-        return contexts
-
-    def _guess(self, contexts: np.ndarray, guess: np.ndarray) -> None:
-        guess[:2], guess[2] = self._followers.take(contexts), self._known
-
-    def _note(self, contexts: np.ndarray, symbol: np.ndarray) -> None:
-        self._followers[contexts[0]] = self._followers[contexts[1]] = symbol
-        np.maximum(self._known, symbol + 1, out=self._known)
-
-    def _interval(self, symbol: np.ndarray, guess: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width, for one step or many. ``masses`` receives what each prediction gave the symbol."""
-        places = self._count_rows + symbol
-        below = self._below.take(places)
-        np.multiply(self._below[1:].take(places) - below, self._unit, out=masses[..., 0, :])
-        np.multiply(guess == symbol[..., None, :], self._guess_masses, out=masses[..., 1:, :])
-        passed = (guess[..., :2, :] < symbol[..., None, :]) * self._guess_masses[:2]
-        return below * self._unit + passed[..., 0, :] + passed[..., 1, :], masses.sum(-2, np.int32)
-
-    def _symbol_at(self, target: np.ndarray, guess: np.ndarray) -> np.ndarray:
-        """Take the guesses' masses out of the range again, which leaves a place among the order-0 sightings."""
-        beyond = target - self._below.take(self._count_rows + guess[:2]) * self._unit
-        beyond[0] -= (guess[1] < guess[0]) * self._guess_masses[1]
-        beyond[1] -= (guess[0] <= guess[1]) * self._guess_masses[0]
-        widening = np.minimum(np.maximum(beyond, 0, out=beyond), self._guess_masses[:2], out=beyond)
-        sighting = np.minimum((target - widening[0] - widening[1]) / self._unit, self._sighted.shape[1] - 1)
-        return np.minimum(self._sighted.take(self._sighting_rows + sighting.astype(np.intp)), self._known)
-
-    def _end_round(self, symbols: np.ndarray, masses: np.ndarray) -> None:
-        """A step of expectation-maximisation: each prediction is credited with its share of each symbol's mass."""
-        shares = masses.astype(np.float32)
-        shares *= np.float32(1 << _WEIGHT_BITS) / masses.sum(1, np.int32, keepdims=True).astype(np.float32)
-        credit = shares.astype(np.int32).sum(0, np.int32) // len(masses)
-        self._weights = np.maximum((3 * self._weights + credit) >> 2, _MIN_WEIGHT)
-        self._last_two = symbols[-2:]
-
-    def _recount(self, step: int) -> None:
-        """Rebuild the cumulative order-0 counts, with one sighting set aside for each symbol that may come."""
-        lanes, upcoming, widest = len(self._lanes), _NEXT_RECOUNT[step] - step, int(self._known.max())
-        counts = np.pad(self._counts, [(0, 0), (0, widest - self._counts.shape[1])])
-        sightings = np.zeros((lanes, widest + upcoming + 1), np.int16)
-        for lane, known in enumerate(self._known.tolist()):
-            counts[lane] += np.bincount(self._history[lane, self._counted_until : step], minlength=widest)
-            sightings[lane, 1 + known : 1 + known + upcoming] = 1
-        sightings[:, 1 : 1 + widest] += counts
-        self._counts, self._counted_until = counts, step
-        self._below, self._count_rows = sightings.cumsum(1, np.int16).ravel(), self._lanes * sightings.shape[1]
-        self._sightings_offset = step - self._known.astype(np.int32)
-        if self._invertible:
-            symbols = np.arange(-1, widest + upcoming, dtype=np.int16)
-            self._sighted = np.stack([symbols.repeat(lane) for lane in sightings])
-            self._sighting_rows = self._lanes * _NEXT_RECOUNT[step]
+    def __init__(self, strips: int, vocabulary_size: int):
+        self._weights = np.array(_START_WEIGHTS)
+        self._counts, self._steps = np.zeros(vocabulary_size, np.int64), 0
+        # Followers by context. The time is in an entry's high bits, so the greatest entry is the latest.
+        self._followers = np.zeros(vocabulary_size, np.int64), np.zeros(1 << _ORDER_2_BITS, np.int64)
+        self._times = np.arange(strips) << _ID_BITS
+        self._voters = slice(None, None, -(-strips // _VOTING_STRIPS))
+        self._predict(np.zeros(strips, np.int64), np.zeros(strips, np.int64))
+
+    def find(self, target: np.ndarray) -> np.ndarray:
+        """The ids whose intervals hold the targets. Taking the guesses' masses out again leaves a ticket."""
+        (guess1, guess2), (mass1, mass2) = self._guesses, self._guess_masses
+        in_order = guess1 <= guess2
+        start1 = self._tickets_below.take(guess1) * self._ticket_mass + ~in_order * mass2
+        start2 = self._tickets_below.take(guess2) * self._ticket_mass + in_order * mass1
+        widening = (target - start1).clip(0, mass1) + (target - start2).clip(0, mass2)
+        if self._ticket_holders is None:
+            ids = np.arange(len(self._tickets), dtype=np.min_scalar_type(len(self._tickets)))
+            self._ticket_holders = ids.repeat(self._tickets)
+        return self._ticket_holders.take((target - widening) // self._ticket_mass).astype(np.int64)
+
+    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the start and width of the ids' intervals, and move on to the next step."""
+        start = self._tickets_below.take(ids) * self._ticket_mass
+        masses = [self._tickets.take(ids) * self._ticket_mass]
+        for guess, mass in zip(self._guesses, self._guess_masses):
+            start += (guess < ids) * mass
+            masses.append((guess == ids) * mass)
+        width = masses[0] + masses[1] + masses[2]
+
+        # A step of expectation-maximisation: each order is credited with its share of the ids' masses.
+        shares = (np.stack([mass[self._voters] for mass in masses]) << _WEIGHT_BITS) // width[self._voters]
+        credit = _INERTIA * self._weights + shares.sum(1)
+        self._weights = np.maximum(credit // (_INERTIA + shares.shape[1]), _MIN_WEIGHT)
+        np.add.at(self._counts, ids, 1)
+        self._steps += 1
+        self._times += len(ids) << _ID_BITS
+        for followers, context in zip(self._followers, self._contexts):
+            np.maximum.at(followers, context, self._times | ids)
+        self._predict(self._contexts[0], ids)
+        return start, width
+
+    def _predict(self, last_but_one: np.ndarray, last: np.ndarray) -> None:
+        # Tickets are dealt anew whenever the number of ids seen has doubled.
+        if self._steps.bit_count() <= 1:
+            self._tickets = 1 + self._counts * (_EARNED_TICKETS * len(self._counts)) // max(self._steps * len(last), 1)
+            self._tickets_below, self._ticket_holders = np.append(0, self._tickets.cumsum()), None
+        mass0, *self._guess_masses = (self._weights << _PRECISION_BITS) // self._weights.sum()
+        self._ticket_mass = mass0 // self._tickets_below[-1]
+        self._contexts = last, (last * _ORDER_2_MIXER + last_but_one) & ((1 << _ORDER_2_BITS) - 1)
+        self._guesses = [table.take(at) & (MAX_VOCABULARY - 1) for table, at in zip(self._followers, self._contexts)]
 
 
 class _Encoder:
-    """A 64-bit range coder per lane, which puts out 32 bits at a time and settles carries at the end."""
+    """A 64-bit range coder per strip, which puts out 32 bits at a time and settles carries at the end."""
 
-    def __init__(self, lanes: int):
-        self._low = np.zeros(lanes, np.uint64)
+    def __init__(self, strips: int):
+        self._low = np.zeros(strips, np.uint64)
         self._range = ~self._low
-        self._carry = np.zeros(lanes, np.bool_)
+        self._carry = np.zeros(strips, np.bool_)
         self._output: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
-        """Shrink each lane's range to an interval."""
+        """Shrink each strip's range to an interval."""
         unit = self._range >> np.uint64(_PRECISION_BITS)
-        skipped = unit * start.astype(np.uint64)
+        skipped = unit * start.view(np.uint64)
         self._low += skipped
         self._carry |= self._low < skipped
-        self._range = unit * width.astype(np.uint64)
+        self._range = unit * width.view(np.uint64)
         self._shift_out(np.flatnonzero(self._range < _MIN_RANGE))
 
-    def finish(self) -> list[bytes]:
-        """Each lane's code."""
+    def finish(self) -> bytes:
+        """The block's code."""
         for _ in range(2):
             self._shift_out(np.arange(len(self._low)))
-        lanes, words, carries = map(np.concatenate, zip(*self._output))
-        by_lane = np.argsort(lanes, kind="stable")
-        words, receivers = words[by_lane], np.flatnonzero(carries[by_lane]) - 1
+        strips, words, carries = map(np.concatenate, zip(*self._output))
+        by_strip = np.argsort(strips.astype(np.min_scalar_type(len(self._low))), kind="stable")
+        words, receivers = words[by_strip], np.flatnonzero(carries[by_strip]) - 1
         while len(receivers):
             words[receivers] += 1
             receivers = receivers[words[receivers] == 0] - 1
-        return [code.tobytes() for code in np.split(words.astype(_WORD), np.cumsum(np.bincount(lanes))[:-1])]
+        return np.bincount(strips).astype(_STRIP_WORDS).tobytes() + words.tobytes()
 
-    def _shift_out(self, lanes: np.ndarray) -> None:
-        low = self._low[lanes]
-        narrow_lanes = lanes.astype(np.min_scalar_type(len(self._low)))
-        self._output.append((narrow_lanes, (low >> _WORD_BITS).astype(np.uint32), self._carry[lanes]))
-        self._low[lanes] = low << _WORD_BITS
-        self._range[lanes] <<= _WORD_BITS
-        self._carry[lanes] = False
+    def _shift_out(self, strips: np.ndarray) -> None:
+        low = self._low[strips]
+        self._output.append((strips, (low >> _WORD_BITS).astype(_WORD), self._carry[strips]))
+        self._low[strips] = low << _WORD_BITS
+        self._range[strips] <<= _WORD_BITS
+        self._carry[strips] = False
 
 
 class _Decoder:
     """Follows the encoder's ranges, holding each code's distance from the low end."""
 
-    def __init__(self, codes: Sequence[bytes]):
-        self._words = np.frombuffer(b"".join(codes), _WORD).astype(np.uint32)
-        first = np.cumsum([0, *(len(code) // _WORD.itemsize for code in codes[:-1])])
+    def __init__(self, code: bytes, strips: int):
+        lengths = np.frombuffer(code, _STRIP_WORDS, strips)
+        self._words = np.frombuffer(code, _WORD, offset=lengths.nbytes)
+        first = np.cumsum(lengths, dtype=np.int64) - lengths
         self._code = self._words[first].astype(np.uint64) << _WORD_BITS | self._words[first + 1]
         self._next = first + 2
-        self._range = ~np.zeros(len(codes), np.uint64)
+        self._range = ~np.zeros(strips, np.uint64)
 
     def target(self) -> np.ndarray:
         """Where each code lies in its range, on the scale of the model's intervals."""
         self._unit = self._range >> np.uint64(_PRECISION_BITS)
-        return (self._code // self._unit).astype(np.int32)
+        return (self._code // self._unit).view(np.int64)
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
-        """Shrink each lane's range to the interval that held its target."""
-        self._code -= self._unit * start.astype(np.uint64)
-        self._range = self._unit * width.astype(np.uint64)
-        lanes = np.flatnonzero(self._range < _MIN_RANGE)
-        places = self._next[lanes]
-        self._code[lanes] = self._code[lanes] << _WORD_BITS | self._words[places]
-        self._range[lanes] <<= _WORD_BITS
-        self._next[lanes] = places + 1
+        """Shrink each strip's range to the interval that held its target."""
+        self._code -= self._unit * start.view(np.uint64)
+        self._range = self._unit * width.view(np.uint64)
+        strips = np.flatnonzero(self._range < _MIN_RANGE)
+        places = self._next[strips]
+        self._code[strips] = self._code[strips] << _WORD_BITS | self._words[places]
+        self._range[strips] <<= _WORD_BITS
+        self._next[strips] = places + 1

@@ -5,14 +5,14 @@ each shard's place in the corpus. A shard holds whole documents. All its numbers
 
     header     magic, vocabulary size, number of documents, number of blocks
     documents  id, whether it has one, number of token ids
-    blocks     size of the code, CRC-32 of the code, CRC-32 of the token ids
+    blocks     number of token ids and their CRC-32, size of the code and its CRC-32
     checksum   CRC-32 of everything above
     codes      one per block, from ``range_coder``
 """
 
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark import TaskContext
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import bytes_of, id_of
-from tallyhouse.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from tallyhouse.llm.range_coder import decode_block, encode_block
 from tallyhouse.llm.storage import CorruptDataError, create_file, new_name, open_file
 from tallyhouse.llm.tasks import in_pieces, map_rows, text_pieces
 from tallyhouse.llm.tokenizer import shared_tokenizer
@@ -35,9 +35,8 @@ _SHARD_SCHEMA = "part int, number int, file string, n_documents long, n_tokens l
 _MAGIC = b"TALLYID1"
 _HEADER = np.dtype([("magic", "S8"), ("vocabulary_size", "<u4"), ("documents", "<u4"), ("blocks", "<u4")])
 _DOCUMENT = np.dtype([("id", "<i8"), ("has_id", "?"), ("length", "<u4")])
-_BLOCK = np.dtype([("size", "<u4"), ("code_crc", "<u4"), ("ids_crc", "<u4")])
+_BLOCK = np.dtype([("length", "<u4"), ("ids_crc", "<u4"), ("size", "<u4"), ("code_crc", "<u4")])
 _CHECKSUM_BYTES = 4
-_BLOCKS_CODED_AT_ONCE = 2304
 _PARTITIONS_PER_BAND = 1024
 
 
@@ -47,7 +46,8 @@ def write_tokens(
     tokenizer_file: str,
     *,
     end_id: int,
-    shard_ids: int = _BLOCKS_CODED_AT_ONCE * BLOCK_IDS,
+    shard_ids: int = 8_000_000,
+    block_ids: int = 2_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
@@ -55,8 +55,8 @@ def write_tokens(
 
     Documents are stored by ascending id, with null ids last. Rows that share an id follow each other
     in the order of their texts' hashes, and repeated rows are all stored. A null or empty text is
-    just the end id. A shard has at most ``shard_ids`` ids, unless one document has more. No rows give
-    an empty manifest.
+    just the end id. A shard has at most ``shard_ids`` ids, unless one document has more, and a block at
+    most ``block_ids``. No rows give an empty manifest.
     """
     folder = Folder(documents.sparkSession, location)
     if folder.names("manifest"):
@@ -74,7 +74,7 @@ def write_tokens(
         for number, shard in enumerate(in_pieces(tokenize(rows), shard_ids, lambda document: len(document[1]))):
             name = new_name(f"shards/{part:06d}-{number:04d}", ".ids")
             with create_file(target, name) as file:
-                size = file.write(pack_shard(shard, max(tokenizer().vocabulary_size, end_id + 1)))
+                size = file.write(pack_shard(shard, max(tokenizer().vocabulary_size, end_id + 1), block_ids))
             yield part, number, name, len(shard), sum(len(ids) for _, ids in shard), size
 
     rows = documents.select(id_of(id_column).alias("id"), bytes_of(text_column).alias("text"))
@@ -108,12 +108,12 @@ def read_tokens(spark: SparkSession, location: str) -> DataFrame:
     return map_rows(one_task_each, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def pack_shard(documents: Sequence[tuple[int | None, np.ndarray]], vocabulary_size: int) -> bytes:
+def pack_shard(documents: Sequence[tuple[int | None, np.ndarray]], vocabulary_size: int, block_ids: int) -> bytes:
     """The content of a shard file for pairs of a document id and its token ids."""
     ids = np.concatenate([tokens for _, tokens in documents]).astype(ID_TYPE, copy=False)
-    stretches = np.split(ids, range(0, len(ids), _BLOCKS_CODED_AT_ONCE * BLOCK_IDS)[1:])
-    codes = [code for stretch in stretches for code in encode_blocks(stretch, vocabulary_size)]
-    blocks = [(len(code), zlib.crc32(code), _block_crc(ids, number)) for number, code in enumerate(codes)]
+    parts = np.array_split(ids, -(-len(ids) // block_ids))
+    codes = [encode_block(part, vocabulary_size) for part in parts]
+    blocks = [(len(part), zlib.crc32(part), len(code), zlib.crc32(code)) for part, code in zip(parts, codes)]
     listed = [(doc_id or 0, doc_id is not None, len(tokens)) for doc_id, tokens in documents]
     header = np.array([(_MAGIC, vocabulary_size, len(listed), len(blocks))], _HEADER)
     tables = header.tobytes() + np.array(listed, _DOCUMENT).tobytes() + np.array(blocks, _BLOCK).tobytes()
@@ -123,17 +123,15 @@ def pack_shard(documents: Sequence[tuple[int | None, np.ndarray]], vocabulary_si
 def unpack_shard(content: bytes) -> list[tuple[int | None, np.ndarray]]:
     """The inverse of ``pack_shard``, with every checksum verified."""
     vocabulary_size, documents, blocks, first_code = _read_tables(content)
-    bounds = list(accumulate(blocks["size"].tolist(), initial=first_code))
-    codes = [content[start:end] for start, end in zip(bounds, bounds[1:])]
-    _verify("code", [zlib.crc32(code) for code in codes], blocks["code_crc"])
-    ends = np.cumsum(documents["length"], dtype=np.int64)
-    ids = np.empty(ends[-1], ID_TYPE)
-    for first in range(0, len(codes), _BLOCKS_CODED_AT_ONCE):
-        stretch = ids[first * BLOCK_IDS : (first + _BLOCKS_CODED_AT_ONCE) * BLOCK_IDS]
-        stretch[:] = decode_blocks(codes[first : first + _BLOCKS_CODED_AT_ONCE], len(stretch), vocabulary_size)
-    _verify("ids", [_block_crc(ids, number) for number in range(len(codes))], blocks["ids_crc"])
+    codes = [content[start:end] for start, end in pairwise(accumulate(blocks["size"].tolist(), initial=first_code))]
+    _verify("code", codes, blocks["code_crc"])
+    parts = [
+        decode_block(code, length, vocabulary_size).astype(ID_TYPE, copy=False)
+        for code, length in zip(codes, blocks["length"].tolist())
+    ]
+    _verify("ids", parts, blocks["ids_crc"])
     doc_ids = [doc_id if has_id else None for doc_id, has_id, _ in documents.tolist()]
-    return list(zip(doc_ids, np.split(ids, ends[:-1])))
+    return list(zip(doc_ids, np.split(np.concatenate(parts), np.cumsum(documents["length"], dtype=np.int64))))
 
 
 def _read_tables(content: bytes) -> tuple[int, np.ndarray, np.ndarray, int]:
@@ -152,12 +150,8 @@ def _checksum(tables: bytes) -> bytes:
     return zlib.crc32(tables).to_bytes(_CHECKSUM_BYTES, "little")
 
 
-def _block_crc(ids: np.ndarray, number: int) -> int:
-    return zlib.crc32(ids[number * BLOCK_IDS : (number + 1) * BLOCK_IDS])
-
-
-def _verify(what: str, found: list[int], expected: np.ndarray) -> None:
-    if len(wrong := np.flatnonzero(np.array(found, np.uint32) != expected)):
+def _verify(what: str, blocks: Sequence[bytes | np.ndarray], expected: np.ndarray) -> None:
+    if len(wrong := np.flatnonzero([zlib.crc32(block) for block in blocks] != expected)):
         raise CorruptDataError(f"wrong checksum for the {what} of blocks {wrong.tolist()}")
 
 
