@@ -82,7 +82,7 @@ def in_table_order(compact: DataFrame) -> DataFrame:
     return compact.orderBy("customer_id", F.asc_nulls_last("conversion_date"), "from_week_no", "first_repeat")
 
 
-def weekly_rows(compact: DataFrame, calendar: Calendar, *extra: str) -> DataFrame:
+def weekly_rows(compact: DataFrame, calendar: Calendar) -> DataFrame:
     """Expand stretches in place, which keeps their order. Only a stretch's first week has amounts."""
     rows = expand_range(compact, F.col("from_week_no"), F.col("to_week_no"), "week_no")
     rows = expand_range(rows, F.col("first_repeat"), F.col("last_repeat"), "repeat")
@@ -97,7 +97,6 @@ def weekly_rows(compact: DataFrame, calendar: Calendar, *extra: str) -> DataFram
         amounts["total_discount"].alias("total_discount"),
         or_zero(amounts["total_paid"]).alias("total_paid"),
         *_RUNNING_COLUMNS,
-        *extra,
     )
 
 
