@@ -17,6 +17,7 @@ from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.near_links import verified_links
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import possible_matches
 from tallyhouse.plans.scratch import Workspace, materialize
 from tallyhouse.plans.shaping import shuffle_partitions
 
@@ -44,9 +45,8 @@ def find_near_duplicates(
         profiles = work.table(_profiles(rows, similarity))
         sets = work.table(_distinct_sets(profiles))
         members = work.table(_bucket_members(sets, similarity))
-        wanted = sets.join(members.select("node").distinct(), "node", "semi").select("row", "node", "size", "sketch")
-        candidates = work.table(rows.dropDuplicates(["row"]).join(wanted, "row").drop("row"))
-        components = _components(members, candidates, similarity, block_places, work)
+        candidates = sets.drop("digest", "salts").join(members.select("node").distinct(), "node", "semi")
+        components = _components(members, work.table(candidates), rows, similarity, block_places, work)
         return materialize(_verdicts(profiles, sets, components))
 
 
@@ -87,17 +87,18 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     keys = F.array(*[F.xxhash64(F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)])
     placed = sets.select("node", F.posexplode(keys).alias("band", "bucket"))
     buckets = placed.groupBy("bucket", "band").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    # Both sides of the join now come from a shuffle of their own, which lets Spark split a huge bucket.
-    return placed.join(materialize(buckets.where(F.col("nodes") > 1).drop("nodes")), ["bucket", "band"])
+    # Both sides of the join then come from a shuffle of their own, which lets Spark split a huge bucket.
+    shared = materialize(buckets.where(F.col("nodes") > 1).drop("nodes"))
+    return possible_matches(placed, shared, ["bucket", "band"]).join(shared, ["bucket", "band"])
 
 
 def _components(
-    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_places: int, work: Workspace
+    members: DataFrame, candidates: DataFrame, texts: DataFrame, similarity: Similarity, places: int, work: Workspace
 ) -> DataFrame:
     """Rows ``(node, component)`` for all candidates."""
 
     def merged(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-        links = verified_links(work.table(buckets), candidates, similarity, block_places)
+        links = verified_links(work.table(buckets), candidates, texts, similarity, places)
         renamed = nodes.join(materialize(connected_components(links)).toDF("component", "merged"), "component", "left")
         return work.table(renamed.select("node", "size", F.coalesce("merged", "component").alias("component")))
 

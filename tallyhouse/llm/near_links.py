@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.tasks import map_rows
+from tallyhouse.operators.joins import possible_matches
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import shuffle_partitions
 
@@ -26,13 +27,13 @@ _SHINGLES_PER_PLACE = 8192
 
 
 def verified_links(
-    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_places: int
+    members: DataFrame, candidates: DataFrame, texts: DataFrame, similarity: Similarity, block_places: int
 ) -> DataFrame:
     """Pairs of components that hold linked texts on different sides of a bucket, enough to connect all such.
 
     ``members`` has the columns ``bucket``, ``band``, ``node``, ``size``, ``side`` and ``component``.
     Pairs that share an earlier band are left to that band. ``candidates`` gives each node's ``sketch``
-    and ``text``.
+    and ``row``, and ``texts`` each row's ``text``.
     """
     tiles = _tiles(members, block_places).join(candidates.select("node", "sketch"), "node")
 
@@ -51,7 +52,8 @@ def verified_links(
         "bucket long, band int, first_block long, second_block long, "
         "place int, node long, component long, partners array<int>",
     )
-    with_texts = survivors.join(candidates.select("node", "text"), "node")
+    wanted = materialize(survivors.join(candidates.select("node", "row"), "node"))
+    with_texts = wanted.join(possible_matches(texts, wanted, ["row"]).dropDuplicates(["row"]), "row")
     return map_rows(_by_tile(with_texts, "place", "component", "partners", "text"), confirm, "a long, b long")
 
 
@@ -99,7 +101,8 @@ def _survivors(
     # Pairs inside a block belong to its tile with the next block, which always exists.
     last_skipped = places[:in_first, None] if second_block == first_block + 1 else in_first - 1
     sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(members), -1)
-    pairs = similarity.plausible_pairs(sketches, np.argwhere((sides[:in_first, None] != sides) & (places > last_skipped)))
+    is_due = (sides[:in_first, None] != sides) & (places > last_skipped)
+    pairs = similarity.plausible_pairs(sketches, np.argwhere(is_due))
     if len(pairs):
         pairs = pairs[~similarity.share_band_before(band, sketches, pairs)]
         bounds = np.searchsorted(pairs[:, 0], np.arange(len(members) + 1))
