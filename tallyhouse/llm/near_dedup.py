@@ -1,26 +1,32 @@
 """Grouping near copies: MinHash bands propose, a sequential Bayesian test prunes, full sets decide.
 
-Texts with equal shingle sets become one node first. Nodes that agree in a band share a bucket, and
-buckets are worked through twice. First, every member is compared with its bucket's least node, which
-connects a group of near copies in linear time, however large it is. Then the members that are still
-in different components are compared, so no link that matters to the components is lost.
+Texts with equal shingle sets become one node first. Nodes that agree in a band share a bucket. Every
+member is compared with one *hub* of its bucket, which connects a group of near copies in linear time,
+however large it is. Buckets that stay crowded get new hubs for as long as that helps. Last, all members
+that are still in different components are compared, so no link that matters to the components is lost.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import bytes_of, keep_one_of_each, row_key, with_group_values
 from tallyhouse.llm.minhash import Similarity
-from tallyhouse.llm.near_links import verified_links
+from tallyhouse.llm.near_links import bucket_layouts, verified_links
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import possible_matches
 from tallyhouse.plans.scratch import Workspace, materialize
 from tallyhouse.plans.shaping import shuffle_partitions
 
+_BUCKET = ["bucket", "band"]
+# With more blocks than this outside a bucket's largest component, trying another hub is cheaper than all tiles.
+_CROWDED_BLOCKS = 8
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -86,10 +92,10 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     width = similarity.band_hashes
     keys = F.array(*[F.xxhash64(F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)])
     placed = sets.select("node", F.posexplode(keys).alias("band", "bucket"))
-    buckets = placed.groupBy("bucket", "band").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
+    buckets = placed.groupBy(_BUCKET).agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
     # Both sides of the join then come from a shuffle of their own, which lets Spark split a huge bucket.
     shared = materialize(buckets.where(F.col("nodes") > 1).drop("nodes"))
-    return possible_matches(placed, shared, ["bucket", "band"]).join(shared, ["bucket", "band"])
+    return possible_matches(placed, shared, _BUCKET).join(shared, _BUCKET)
 
 
 def _components(
@@ -97,16 +103,35 @@ def _components(
 ) -> DataFrame:
     """Rows ``(node, component)`` for all candidates."""
 
-    def merged(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-        links = verified_links(work.table(buckets), candidates, texts, similarity, places)
+    def merged(nodes: DataFrame, buckets: DataFrame, layouts: DataFrame) -> DataFrame:
+        links = verified_links(buckets, layouts, candidates, texts, similarity)
         renamed = nodes.join(materialize(connected_components(links)).toDF("component", "merged"), "component", "left")
         return work.table(renamed.select("node", "size", F.coalesce("merged", "component").alias("component")))
 
-    nodes = candidates.select("node", "size", F.col("node").alias("component"))
-    stars = members.select(F.col("hub").alias("bucket"), F.lit(0).alias("band"), "node").distinct()
-    nodes = merged(nodes, stars.join(nodes, "node").withColumn("side", (F.col("node") == F.col("bucket")).cast("long")))
-    nodes = merged(nodes, members.drop("hub").join(nodes, "node").withColumn("side", F.col("component")))
-    return nodes.drop("size")
+    def merged_with_hubs(nodes: DataFrame, spokes: DataFrame) -> DataFrame:
+        stars = spokes.select(F.col("hub").alias("bucket"), F.lit(0).alias("band"), "node").distinct()
+        stars = work.table(stars.join(nodes, "node").withColumn("side", (F.col("node") == F.col("bucket")).cast("int")))
+        return merged(nodes, stars, bucket_layouts(stars, places))
+
+    nodes = merged_with_hubs(candidates.select("node", "size", F.col("node").alias("component")), members)
+    tiles_before = math.inf
+    for attempt in count():
+        buckets = work.table(members.drop("hub").join(nodes, "node").withColumn("side", F.col("component")))
+        layouts = bucket_layouts(buckets, places)
+        crowded = layouts.where(F.col("minor_blocks") > _CROWDED_BLOCKS)
+        (tiles,) = crowded.agg(F.sum(F.col("minor_blocks") * (F.col("minor_blocks") + F.col("major_blocks")))).first()
+        if not tiles or tiles > tiles_before / 2:
+            return merged(nodes, buckets, layouts).drop("size")
+        nodes, tiles_before = merged_with_hubs(nodes, _random_spokes(buckets, crowded, attempt)), tiles
+
+
+def _random_spokes(buckets: DataFrame, crowded: DataFrame, attempt: int) -> DataFrame:
+    """A random ``hub`` for each crowded bucket, beside itself and each ``node`` of another component."""
+    members = buckets.join(crowded, _BUCKET, "semi")
+    drawn = F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(attempt), *_BUCKET, "node"))
+    hubs = materialize(members.groupBy(_BUCKET).agg(drawn.alias("drawn")))
+    is_spoke = (F.col("component") != F.col("drawn.component")) | (F.col("node") == F.col("drawn.node"))
+    return members.join(hubs, _BUCKET).where(is_spoke).select(F.col("drawn.node").alias("hub"), "node")
 
 
 def _verdicts(profiles: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:

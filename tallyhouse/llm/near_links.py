@@ -12,7 +12,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash import Similarity
@@ -26,16 +26,37 @@ _TILE = ("bucket", "band", "first_block", "second_block")
 _SHINGLES_PER_PLACE = 8192
 
 
+def bucket_layouts(members: DataFrame, block_places: int) -> DataFrame:
+    """For each bucket with several sides, its ``largest_side``, the ``major_blocks`` of that and the ``minor_blocks``.
+
+    ``members`` has the columns ``bucket``, ``band``, ``node``, ``size``, ``side`` and ``component``.
+    """
+    places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)).alias("places")
+    return materialize(
+        members.groupBy("bucket", "band", "side")
+        .agg(places)
+        .groupBy("bucket", "band")
+        .agg(F.max(F.struct("places", "side")).alias("largest"), F.sum("places").alias("places"))
+        .where(F.col("places") > F.col("largest.places"))
+        .select(
+            "bucket",
+            "band",
+            F.col("largest.side").alias("largest_side"),
+            F.ceil(F.col("largest.places") / block_places).alias("major_blocks"),
+            F.ceil((F.col("places") - F.col("largest.places")) / block_places).alias("minor_blocks"),
+        )
+    )
+
+
 def verified_links(
-    members: DataFrame, candidates: DataFrame, texts: DataFrame, similarity: Similarity, block_places: int
+    members: DataFrame, layouts: DataFrame, candidates: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Pairs of components that hold linked texts on different sides of a bucket, enough to connect all such.
 
-    ``members`` has the columns ``bucket``, ``band``, ``node``, ``size``, ``side`` and ``component``.
     Pairs that share an earlier band are left to that band. ``candidates`` gives each node's ``sketch``
     and ``row``, and ``texts`` each row's ``text``.
     """
-    tiles = _tiles(members, block_places).join(candidates.select("node", "sketch"), "node")
+    tiles = _tiles(members, layouts).join(candidates.select("node", "sketch"), "node")
 
     def prune(rows: Iterator[tuple]) -> Iterator[tuple]:
         for tile, in_tile in groupby(rows, itemgetter(0, 1, 2, 3)):
@@ -57,25 +78,8 @@ def verified_links(
     return map_rows(_by_tile(with_texts, "place", "component", "partners", "text"), confirm, "a long, b long")
 
 
-def _tiles(members: DataFrame, block_places: int) -> DataFrame:
+def _tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each member once per tile that its block is part of. The largest side has the last blocks."""
-
-    def blocks_for(places: Column) -> Column:
-        return F.ceil(places / block_places)
-
-    sides = members.groupBy("bucket", "band", "side").agg(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)).alias("n"))
-    layouts = materialize(
-        sides.groupBy("bucket", "band")
-        .agg(F.max(F.struct("n", "side")).alias("largest"), F.sum("n").alias("n"))
-        .where(F.col("n") > F.col("largest.n"))
-        .select(
-            "bucket",
-            "band",
-            F.col("largest.side").alias("largest_side"),
-            blocks_for(F.col("largest.n")).alias("major_blocks"),
-            blocks_for(F.col("n") - F.col("largest.n")).alias("minor_blocks"),
-        )
-    )
     minor, major, draw = F.col("minor_blocks"), F.col("major_blocks"), F.xxhash64("node")
     is_major = F.col("side") == F.col("largest_side")
     return (

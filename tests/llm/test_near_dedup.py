@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import near_links
+from tallyhouse.llm import near_dedup, near_links
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.near_dedup import drop_near_duplicates, find_near_duplicates
-from tests.frames import bag
+from tests.frames import bag, frame
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose
 
 
@@ -78,10 +78,24 @@ def test_the_members_of_a_huge_component_are_not_compared_with_each_other(spark)
     side = F.least("id", F.lit(3)).alias("side")
     members = spark.range(20_000).select(F.col("id").alias("node"), side)
     members = members.withColumns({"bucket": F.lit(0), "band": F.lit(0), "size": F.lit(100)})
-    tiles = bag(near_links._tiles(members, 256).select("first_block", "second_block"))
+    tiles = bag(near_links._tiles(members, near_links.bucket_layouts(members, 256)).select("second_block"))
     assert tiles.total() < 21_000 and max(tiles.values()) < 350
 
 
+def test_a_crowd_whose_first_hub_is_no_near_copy_is_connected_by_another(spark, monkeypatch):
+    def recording(members, layouts, *rest):
+        widest.append(layouts.agg(F.max("minor_blocks")).first()[0])
+        return near_links.verified_links(members, layouts, *rest)
+
+    widest, similarity = [], Similarity(shingle_words=1)
+    monkeypatch.setattr(near_dedup, "verified_links", recording)
+    # Equal sketches put all texts into the same buckets, whose first hub is the stranger.
+    similarity.sketch, similarity.bands = lambda hashes: bytes(288), 2
+    rows = [(0, "stranger"), *[(n, f"{numbered('w', 0, 30)} own{n}") for n in range(1, 200)]]
+    found = find_near_duplicates(frame(spark, "doc_id long, text string", rows), similarity, block_places=8)
+    assert bag(found.select("component_id")) == bag([(0,), *[(1,)] * 199]) and widest == [1, 1, 1]
+
+
 class TestSequentialTest:
     SIMILARITY = Similarity(shingle_words=1)
 
