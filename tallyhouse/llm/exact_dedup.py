@@ -172,7 +172,9 @@ def _own_range(folder_uri: str, whole: Bucket, rows: Iterator[tuple], bucket_byt
 
 
 def _per_row(batches: DataFrame, entries: DataFrame) -> DataFrame:
-    judged = batches.select("ticket", "rows").join(entries.withColumn("ticket", F.explode("tickets")), "ticket")
+    # Spark takes the entries to be as small as the directory that lists them, and would broadcast them.
+    by_ticket = entries.withColumn("ticket", F.explode("tickets")).hint("merge")
+    judged = batches.select("ticket", "rows").join(by_ticket, "ticket")
     members = judged.select("*", F.posexplode(F.sort_array("rows", asc=False)).alias("place", "row_key"))
     return members.select(
         F.col("row_key.id").alias("doc_id"),
