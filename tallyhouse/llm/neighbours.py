@@ -26,10 +26,12 @@ from tallyhouse.llm.dimension_scan import (
     rotated,
 )
 from tallyhouse.llm.frames import column, id_of
+from tallyhouse.operators.intervals import expand_range
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.shaping import broadcast_if_small
 
 _SEGMENT_ROWS = 256
-_ROWS_ASSIGNED_AT_ONCE = 1024
+_ROWS_AT_ONCE = 1024
 _CLUSTERING_ROUNDS = 10
 _FOUND_SCHEMA = "query_id long, query_hash long, vec_id long, score double, list int"
 
@@ -106,7 +108,7 @@ def search(
     *,
     probes: int,
     significance: float = 1e-3,
-    group_rows: int = 2048,
+    group_rows: int = 32768,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -116,7 +118,8 @@ def search(
     id, and rows with the query's own id are no candidates. Each test wrongly abandons a better
     candidate with probability ``significance`` at most; with 0 and all lists the search is exact.
     Queries that could not be indexed give no rows. Repeated queries are answered once, while
-    repeated candidates each take a rank. An empty index gives no rows.
+    repeated candidates each take a rank. An empty index gives no rows. A shard is copied to a further
+    task for every ``group_rows`` queries that visit it.
     """
     asked = _queries(index, queries, id_column, vector_column)
     return _search(index, asked, k, probes, significance, group_rows).select("query_id", "rank", "vec_id", "score")
@@ -150,10 +153,12 @@ def _search(
 ) -> DataFrame:
     if k < 1 or probes < 1:
         raise ValueError("k and probes must be positive")
-    rotation, groups = index.rotation, max(1, math.ceil(asked.count() / group_rows))
+    rotation, routed = index.rotation, materialize(_routed(index, asked, k, probes))
     shares = critical_shares(rotation.shape[1] // BLOCK_DIMENSIONS, significance)
-    routed = _routed(index, asked, k, probes).withColumn("group", F.pmod(F.hash("id", "query_hash"), F.lit(groups)))
-    offered = index.segments.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    groups = routed.groupBy("shard").agg(F.ceil(F.count("*") / group_rows).alias("groups"))
+    groups = broadcast_if_small(materialize(groups))
+    routed = routed.join(groups, "shard").withColumn("group", F.pmod(F.xxhash64("id", "query_hash"), "groups"))
+    offered = expand_range(index.segments.join(groups, "shard"), F.lit(0), F.col("groups") - 1, "group").drop("groups")
     found = (
         routed.groupBy("shard", "group")
         .cogroup(offered.groupBy("shard", "group"))
@@ -179,8 +184,7 @@ def _routed(index: VectorIndex, asked: DataFrame, k: int, probes: int) -> DataFr
 
     @F.arrow_udf("array<struct<shard: long, lists: array<long>>>")
     def visits(batch: pa.Array) -> pa.Array:
-        vectors = _matrix(batch, centroids.shape[1])
-        pieces = np.split(vectors, range(0, len(vectors), _ROWS_ASSIGNED_AT_ONCE)[1:])
+        pieces = _pieces(_matrix(batch, centroids.shape[1]))
         visit_type = pa.struct({"shard": pa.int64(), "lists": pa.list_(pa.int64())})
         orders = (order for piece in pieces for order in _list_orders(piece, centroids))
         return pa.array([visits_of(order) for order in orders], pa.list_(visit_type))
@@ -193,10 +197,10 @@ def _scan_shard(queries: pa.Table, segments: pa.Table, rotation: np.ndarray, sha
     leaders = Leaders(rotated(queries["id"].to_numpy(), _matrix(queries["vector"], dimensions), rotation), k)
     wanted_lists, wanted_by = probed.flatten().to_numpy(), probed.value_parent_indices().to_numpy()
     for number, *arrays in zip(*segments.select(["list", *Vectors._fields]).sort_by("list").columns):
-        if len(askers := wanted_by[wanted_lists == number.as_py()]):
-            ids, originals, lengths, blocks = (array.values.to_numpy() for array in arrays)
-            blocks = blocks.reshape(-1, len(ids), BLOCK_DIMENSIONS)
-            candidates = Vectors(ids, originals.reshape(-1, dimensions), lengths, blocks)
+        ids, originals, lengths, blocks = (array.values.to_numpy() for array in arrays)
+        blocks = blocks.reshape(-1, len(ids), BLOCK_DIMENSIONS)
+        candidates = Vectors(ids, originals.reshape(-1, dimensions), lengths, blocks)
+        for askers in _pieces(wanted_by[wanted_lists == number.as_py()]):
             leaders.scan(askers, candidates, number.as_py(), shares)
     rows, places = np.nonzero(leaders.lists >= 0)
     found = {"vec_id": leaders.ids, "score": leaders.scores, "list": leaders.lists}
@@ -250,14 +254,17 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors)).reshape(-1, dimensions)
 
 
+def _pieces(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
+
+
 def _list_orders(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """For each vector, all lists from the nearest to the farthest."""
     return np.argsort(-(directions_of(vectors)[0] @ centroids.T), axis=1, kind="stable")
 
 
 def _nearest(directions: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    pieces = np.split(directions, range(0, len(directions), _ROWS_ASSIGNED_AT_ONCE)[1:])
-    return np.concatenate([(piece @ centroids.T).argmax(1) for piece in pieces])
+    return np.concatenate([(piece @ centroids.T).argmax(1) for piece in _pieces(directions)])
 
 
 def _spherical_kmeans(sample: np.ndarray, clusters: int) -> np.ndarray:
