@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import column, id_of, unused_name
+from tallyhouse.functions.columns import named
+from tallyhouse.llm.frames import id_of, unused_name
 from tallyhouse.operators.running import with_running_totals
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import shuffle_partitions
@@ -63,19 +64,30 @@ def schedule_sources(
 
 
 def mix_sources(
-    documents: DataFrame, mixture: Mixture = Mixture(), *, id_column: str = "doc_id", source_column: str = "source"
+    documents: DataFrame,
+    mixture: Mixture = Mixture(),
+    *,
+    position_column: str | None = None,
+    id_column: str = "doc_id",
+    source_column: str = "source",
 ) -> DataFrame:
-    """The rows that ``schedule_sources`` selects, whole and sorted by their position in the mix."""
+    """The rows that ``schedule_sources`` selects, whole and sorted by their position in the mix.
+
+    ``position_column`` adds or replaces a column with that position, so that later steps can restore the order.
+    """
     chosen = _scheduled(documents, mixture, id_column, source_column).where("selected")
-    position = unused_name(documents, "position")
-    return chosen.select("row.*", F.col("position").alias(position)).orderBy(position).drop(position)
+    position = unused_name(documents, "_position")
+    mixed = chosen.select("row.*", F.col("position").alias(position)).orderBy(position)
+    if position_column is None:
+        return mixed.drop(position)
+    return mixed.select(*map(named, documents.drop(position_column).columns), F.col(position).alias(position_column))
 
 
 def _scheduled(documents: DataFrame, mixture: Mixture, id_column: str, source_column: str) -> DataFrame:
     rows = documents.select(
         F.struct("*").alias("row"),
         id_of(id_column).alias("doc_id"),
-        F.struct(column(source_column).cast("string").alias("name")).alias("origin"),
+        F.struct(named(source_column).cast("string").alias("name")).alias("origin"),
     )
     plan = _plan(rows.groupBy("origin").agg(F.count("*").alias("documents")), mixture)
     rank, size = F.col("rank_through") - 1, mixture.block_documents

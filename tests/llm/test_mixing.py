@@ -65,6 +65,7 @@ def test_nulls_repeats_and_unweighted_sources_each_get_their_place(spark):
     )
     mixed = mix_sources(rows, mixture)
     assert mixed.dtypes == rows.dtypes and bag(mixed) == bag(rows.where("source = 'a' OR source IS NULL"))
+    assert [row.position for row in mix_sources(rows, mixture, position_column="position").collect()] == [0, 1, 2, 3]
 
 
 def test_nothing_to_schedule_gives_nothing(spark):
