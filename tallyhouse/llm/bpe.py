@@ -20,7 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import bytes_of, column, id_of
+from tallyhouse.functions.columns import named
+from tallyhouse.llm.frames import bytes_of, id_of
 from tallyhouse.llm.tasks import map_rows, text_pieces
 from tallyhouse.llm.tokenizer import CachingTokenizer, shared_tokenizer
 from tallyhouse.llm.word_cache import ID_TYPE
@@ -86,7 +87,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, *, id_column: str = "doc_id"
         for doc_id, ids in rows:
             yield doc_id, None if ids is None else tokenizer().decode(np.frombuffer(ids, ID_TYPE))
 
-    rows = encoded.select(id_of(id_column).alias("id"), column(ids_column).alias("ids"))
+    rows = encoded.select(id_of(id_column).alias("id"), named(ids_column).alias("ids"))
     return map_rows(rows, decode_all, "doc_id long, text string")
 
 

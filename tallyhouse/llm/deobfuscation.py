@@ -11,7 +11,7 @@ Costs are negative natural logarithms of probabilities.
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 from string import ascii_lowercase
 
@@ -50,6 +50,7 @@ _SYMBOLS = 1 << _SYMBOL_BITS
 _ORDER = 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 _COUNTED_AT_ONCE = 2 << 20
+_REMEMBERED_RUNS = 4096
 _REMEMBERED_STRETCHES = 1 << 18
 _LONGEST_REMEMBERED = 64
 
@@ -98,9 +99,8 @@ class Restorer:
     """Decodes texts under a table from ``fit_character_model``."""
 
     def __init__(self, character_model: np.ndarray):
-        self._costs = memoryview(character_model)
-        self._readings = lru_cache(4096)(_readings)
-        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._viterbi)
+        self._decode = partial(_viterbi, memoryview(character_model), lru_cache(_REMEMBERED_RUNS)(_readings))
+        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._decode)
 
     def restore(self, text: bytes) -> str:
         """The likeliest plain form of a UTF-8 text, in lower case. Numbers and lone signs are left alone."""
@@ -108,32 +108,33 @@ class Restorer:
 
     def _best_reading(self, match: re.Match) -> str:
         stretch = match[0]
-        return self._remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED else self._viterbi(stretch)
-
-    def _viterbi(self, stretch: str) -> str:
-        """A state is the model's context. Its best path is kept as a cost and a linked list of readings."""
-        if not any(map(str.isalpha, stretch)):
-            return stretch
-        runs = [(glyph, len(list(repeats))) for glyph, repeats in groupby(stretch)]
-        costs, paths = self._costs, {_BOUNDARY: (0.0, None)}
-        for place, (glyph, repeats) in enumerate(runs):
-            extended = {}
-            for reading, symbols, channel_cost in self._readings(glyph, repeats, place == 0, place == len(runs) - 1):
-                for context, (cost, trail) in paths.items():
-                    cost += channel_cost
-                    for symbol in symbols:
-                        gram = context << _SYMBOL_BITS | symbol
-                        cost += costs[gram]
-                        context = gram % _CONTEXTS if symbol else _BOUNDARY
-                    if context not in extended or cost < extended[context][0]:
-                        extended[context] = cost, (trail, reading)
-            paths = extended
-        _, trail = paths[min(paths, key=lambda context: paths[context][0] + costs[context << _SYMBOL_BITS])]
-        readings = []
-        while trail:
-            trail, reading = trail
-            readings.append(reading)
-        return "".join(reversed(readings))
+        return self._remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED else self._decode(stretch)
+
+
+def _viterbi(costs: memoryview, readings_of: Callable, stretch: str) -> str:
+    """A state is the model's context. Its best path is kept as a cost and a linked list of readings."""
+    if not any(map(str.isalpha, stretch)):
+        return stretch
+    runs = [(glyph, len(list(repeats))) for glyph, repeats in groupby(stretch)]
+    paths = {_BOUNDARY: (0.0, None)}
+    for place, (glyph, repeats) in enumerate(runs):
+        extended = {}
+        for reading, symbols, channel_cost in readings_of(glyph, repeats, place == 0, place == len(runs) - 1):
+            for context, (cost, trail) in paths.items():
+                cost += channel_cost
+                for symbol in symbols:
+                    gram = context << _SYMBOL_BITS | symbol
+                    cost += costs[gram]
+                    context = gram % _CONTEXTS if symbol else _BOUNDARY
+                if context not in extended or cost < extended[context][0]:
+                    extended[context] = cost, (trail, reading)
+        paths = extended
+    _, trail = paths[min(paths, key=lambda context: paths[context][0] + costs[context << _SYMBOL_BITS])]
+    readings = []
+    while trail:
+        trail, reading = trail
+        readings.append(reading)
+    return "".join(reversed(readings))
 
 
 def _readings(glyph: str, repeats: int, is_first: bool, is_last: bool) -> list[tuple[str, list[int], float]]:

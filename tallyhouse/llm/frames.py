@@ -5,24 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.plans.shaping import shuffle_partitions
 
 MAX_LABELS = 1000
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def id_of(name: str) -> Column:
     """An id column as a 64-bit integer."""
-    return column(name).cast("long")
+    return named(name).cast("long")
 
 
 def bytes_of(name: str) -> Column:
     """A text column in UTF-8, with null as empty."""
-    return F.coalesce(column(name).cast("binary"), F.lit(b""))
+    return F.coalesce(named(name).cast("binary"), F.lit(b""))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -40,20 +36,25 @@ def row_key(id_column: str, text_column: str) -> Column:
 def keep_one_of_each(documents: DataFrame, wanted: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One whole row for each row key in ``wanted``. A hash of the other columns picks among rows that share a key."""
     key, copy = unused_name(documents, "key"), unused_name(documents, "copy")
-    others = F.struct(*[column(name) for name in documents.columns if name != text_column])
+    others = F.struct(*[named(name) for name in documents.columns if name != text_column])
     numbered = documents.withColumn(key, row_key(id_column, text_column)).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others.cast("string"))))
     )
     return numbered.where(F.col(copy) == 1).join(wanted.toDF(key), key, "semi").drop(key, copy)
 
 
+def salt_of(rows: DataFrame, name: str) -> Column:
+    """A number that spreads the rows of any group evenly over the tasks, by a column that tells them apart."""
+    return F.pmod(F.xxhash64(name), F.lit(shuffle_partitions(rows.sparkSession)))
+
+
 def with_group_values(rows: DataFrame, key: str, values: Mapping[str, Column], spread_by: str) -> DataFrame:
     """Add aggregates over each row's group without bringing the group together.
 
     The aggregate is combined before its shuffle and notes which salts its rows have. It is then
     copied to just those salts, so a huge group spreads over all tasks and a small one costs no more.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    salted = rows.withColumn("_salt", salt_of(rows, spread_by))
     groups = salted.groupBy(key).agg(
         F.collect_set("_salt").alias("_salts"), *[value.alias(name) for name, value in values.items()]
     )

@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.llm.byte_network import Network, class_probabilities, cut_windows, train
-from tallyhouse.llm.frames import bytes_of, column, id_of, sample_per_label
+from tallyhouse.llm.frames import bytes_of, id_of, sample_per_label
 from tallyhouse.llm.tasks import map_rows, text_pieces
 
 UNDETERMINED = "und"
@@ -38,8 +39,8 @@ def fit_language_model(
     """
     text = bytes_of(text_column)
     start = F.pmod(F.hash(text), F.greatest(F.octet_length(text) - excerpt_bytes, F.lit(0)) + 1)
-    excerpts = labelled.where(column(language_column).isNotNull() & (F.octet_length(text) > 0)).select(
-        column(language_column).cast("string").alias("label"),
+    excerpts = labelled.where(named(language_column).isNotNull() & (F.octet_length(text) > 0)).select(
+        named(language_column).cast("string").alias("label"),
         F.substring(text, start + 1, excerpt_bytes).alias("excerpt"),
     )
     sample = sorted(map(tuple, sample_per_label(excerpts, max_documents, F.xxhash64("excerpt")).collect()))

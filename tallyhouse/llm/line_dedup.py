@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.frames import bytes_of, row_key
+from tallyhouse.llm.frames import bytes_of, row_key, salt_of
 from tallyhouse.llm.tasks import in_pieces, map_rows
 from tallyhouse.plans.scratch import Workspace, materialize
-from tallyhouse.plans.shaping import shuffle_partitions
 
 BITS_PER_HASH = 5
 _FIELD_BITS = 64 // BITS_PER_HASH
@@ -158,7 +157,7 @@ def _keyed_lines(rows: DataFrame, min_length: int) -> DataFrame:
 
 def _confirmed_lines(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
     """Rows ``(row, line_numbers)`` of the lines to drop. A frequent key's lines meet its count salt by salt."""
-    salted = suspects.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(shuffle_partitions(suspects.sparkSession))))
+    salted = suspects.withColumn("salt", salt_of(suspects, "row"))
     first = F.min(F.struct(F.col("row.id").isNull(), "row")).row if keep_first else F.lit(None)
     repeated = (
         salted.groupBy("key")

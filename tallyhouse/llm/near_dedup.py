@@ -14,14 +14,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import bytes_of, keep_one_of_each, row_key, with_group_values
+from tallyhouse.llm.frames import bytes_of, keep_one_of_each, row_key, salt_of, with_group_values
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.near_links import bucket_layouts, verified_links
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import possible_matches
 from tallyhouse.plans.scratch import Workspace, materialize
-from tallyhouse.plans.shaping import shuffle_partitions
 
 _BUCKET = ["bucket", "band"]
 # With more blocks than this outside a bucket's largest component, trying another hub is cheaper than all tiles.
@@ -77,7 +76,7 @@ def _profiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
     profiles = map_rows(rows, profile, "row struct<id: long, text_hash: long>, size long, digest binary, sketch binary")
     numbered = profiles.withColumn("node", F.monotonically_increasing_id())
-    return numbered.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(shuffle_partitions(rows.sparkSession))))
+    return numbered.withColumn("salt", salt_of(rows, "node"))
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
+from tallyhouse.functions.columns import named
 from tallyhouse.llm.dimension_scan import (
     BLOCK_DIMENSIONS,
     Leaders,
@@ -25,7 +26,7 @@ from tallyhouse.llm.dimension_scan import (
     random_rotation,
     rotated,
 )
-from tallyhouse.llm.frames import column, id_of
+from tallyhouse.llm.frames import id_of
 from tallyhouse.operators.intervals import expand_range
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import broadcast_if_small
@@ -221,9 +222,9 @@ def _segments(shard: pa.Table, rotation: np.ndarray) -> pa.Table:
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Rows ``(id, vector)``. Single-precision vectors stay so, which loses nothing and halves the shuffles."""
-    given = vectors.select(column(vector_column)).schema[0].dataType
+    given = vectors.select(named(vector_column)).schema[0].dataType
     precision = "float" if getattr(given, "elementType", None) == FloatType() else "double"
-    vector = column(vector_column).cast(f"array<{precision}>")
+    vector = named(vector_column).cast(f"array<{precision}>")
     rows = vectors.select(id_of(id_column).alias("id"), vector.alias("vector"))
     # NaN is greater than every number, so the largest component shows it.
     least, most = F.array_min("vector"), F.array_max("vector")

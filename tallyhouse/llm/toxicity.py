@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.llm.deobfuscation import fit_character_model, restore_texts, shared_restorer
-from tallyhouse.llm.frames import bytes_of, column, id_of, sample_per_label
+from tallyhouse.llm.frames import bytes_of, id_of, sample_per_label
 from tallyhouse.llm.tasks import map_rows, per_worker
 from tallyhouse.plans.scratch import materialize
 
@@ -61,7 +62,7 @@ def fit_toxicity_model(
     scores below one half.
     """
     character_model = fit_character_model(documents, text_column=text_column)
-    marked = labels.select(id_of(id_column).alias("id"), (column(label_column).cast("int") > 0).alias("toxic")).dropna()
+    marked = labels.select(id_of(id_column).alias("id"), (named(label_column).cast("int") > 0).alias("toxic")).dropna()
     unique = marked.groupBy("id").agg(F.max("toxic").cast("long").alias("label"))
     sample = sample_per_label(materialize(unique), max_documents, F.xxhash64("id"))
     texts = documents.select(id_of(id_column).alias("id"), bytes_of(text_column).alias("text"))

@@ -17,7 +17,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import bytes_of, column, id_of, with_group_values
+from tallyhouse.functions.columns import named
+from tallyhouse.llm.frames import bytes_of, id_of, salt_of, with_group_values
 from tallyhouse.llm.storage import CorruptDataError, create_file, new_name, open_file
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.llm.warc_format import REVISIT_PROFILE, digest_of, http_head, http_payload, pack_record, unpack_record
@@ -75,7 +76,7 @@ def write_archive(
     target = folder.uri
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
-        F.struct(id_of(id_column).alias("id"), column(url_column).cast("string").alias("url")).alias("page"),
+        F.struct(id_of(id_column).alias("id"), named(url_column).cast("string").alias("url")).alias("page"),
         bytes_of(html_column).alias("payload"),
     )
 
@@ -156,7 +157,7 @@ def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     salted = rows.withColumns(
         {
             "fingerprint": F.unhex(F.sha2("payload", 256)),
-            "salt": F.pmod(F.xxhash64("page"), F.lit(shuffle_partitions(rows.sparkSession))),
+            "salt": salt_of(rows, "page"),
         }
     )
     originals = (
@@ -194,14 +195,14 @@ def _record(capture: _Capture, digest: str, date: str) -> tuple[dict, bytes]:
     }
     if not capture.original:
         return headers, http_head(len(capture.payload)) + capture.payload
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(capture.original, capture.fingerprint, date),
         "WARC-Refers-To-Target-URI": _target_uri(capture.original["url"]),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": capture.original["id"],
     }
-    return headers | reference, http_head(len(capture.payload))
+    return headers | pointer, http_head(len(capture.payload))
 
 
 def _record_id(page: dict, fingerprint: bytes, date: str) -> str:

@@ -1,4 +1,4 @@
-"""Line removal against a count in plain Python."""
+"""Line removal against a count in plain Python. The lines are made up for the tests."""
 
 import random
 from collections import Counter

@@ -57,7 +57,7 @@ def remainders(rows, folds):
     return rows.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % folds)
 
 
-@pytest.mark.parametrize("query", filter(sql_definition, QUERIES), ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", list(filter(sql_definition, QUERIES)), ids=lambda query: query.__name__)
 def test_a_query_returns_what_its_definition_says(result, medium_tables, query):
     assert_matches_sql(result(query), sql_definition(query), medium_tables)
 
