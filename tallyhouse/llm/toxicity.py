@@ -3,6 +3,10 @@
 The score is a logistic model over *cues*: whole words and word beginnings that labelled toxic texts
 hold far more often than clean ones. No word list is built in. Cue weights cannot be negative, so
 friendly words never cancel an insult.
+
+Two things make the most of few labels. The lasso is adaptive (Zou, 2006): the likelier a cue is to be
+chance, the more its weight costs. And each example is also learned in two halves, its odd and its even
+words, so that a text can be recognised by fewer insults than the examples hold.
 """
 
 import math
@@ -10,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -25,11 +30,17 @@ from tallyhouse.plans.scratch import materialize
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = range(3, 9)
-# A cue must be in this many toxic texts, and in this many times the share of the clean ones.
+# Every word begins with this, so its count is the number of words.
+_ANY_WORD = ""
+# A cue must be in this many toxic texts, and this many times as frequent there as in the clean ones.
 _MIN_TOXIC_TEXTS = 2
-_MIN_ENRICHMENT = 4
+_MIN_ENRICHMENT = 6
+# Chance gives the best of many thousand words about this log-likelihood ratio. Such a cue pays the plain lasso.
+_CHANCE_SIGNIFICANCE = 10
 _LASSO = 0.1
 _RIDGE = 0.05
+# The halves act as a prior: they are worth at most this many texts, so plenty of labels outweigh them.
+_TEXTS_OF_HALVES = 100
 _FITTING_STEPS = 600
 
 
@@ -44,6 +55,16 @@ class ToxicityModel:
     bias: float
 
 
+class _Example(NamedTuple):
+    """A labelled text, or half of one, by its length feature and the numbers and values of its cues."""
+
+    label: int
+    is_whole: bool
+    length: float
+    cues: list[int]
+    values: list[float]
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -71,8 +92,9 @@ def fit_toxicity_model(
     distinct = dealt.groupBy("text").agg(F.max("label").alias("label"))
     examples = materialize(restore_texts(distinct, character_model, id_column="label").toDF("label", "text"))
 
-    cues = _telling_cues(examples, max_cues)
-    weights, length_weight, bias = _fit_logistic(_describe(examples, cues), len(cues))
+    cues, significance = _telling_cues(examples, max_cues)
+    penalties = _LASSO * (_CHANCE_SIGNIFICANCE / significance) ** 4
+    weights, length_weight, bias = _fit_logistic(_describe(examples, cues), penalties)
     used = np.flatnonzero(weights)
     return ToxicityModel(character_model, tuple(cues[at] for at in used), tuple(weights[used]), length_weight, bias)
 
@@ -140,59 +162,75 @@ def _score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     return toxicity(text)
 
 
-def _telling_cues(examples: DataFrame, limit: int) -> list[str]:
-    """The words and word beginnings whose presence says most for toxicity, by a likelihood-ratio test."""
+def _telling_cues(examples: DataFrame, limit: int) -> tuple[list[str], np.ndarray]:
+    """The words and word beginnings that say most for toxicity, and their log-likelihood ratios.
+
+    They are counted among each text's different words. A long text thus gives chance more room than a
+    short one, and a word that one text repeats counts once.
+    """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        clean, toxic = Counter(), Counter()
+        clean, toxic, toxic_texts = Counter(), Counter(), Counter()
         for label, text in rows:
-            words = set(_WORD.findall(text))
-            stems = {word[:length] for word in words for length in _STEM_LENGTHS if length <= len(word)}
-            (toxic if label else clean).update(stems | {f"{word} " for word in words})
-        yield from ((cue, toxic[cue], clean[cue]) for cue in toxic.keys() | clean.keys())
-
-    texts = Counter(dict(examples.groupBy("label").count().collect()))
-    if not texts[0] or not texts[1]:
-        return []
-    toxic, clean, base_rate = F.col("toxic"), F.col("clean"), texts[1] / texts.total()
+            cues = Counter(cue for word in set(_WORD.findall(text)) for cue in _cues_of(word))
+            (toxic if label else clean).update(cues)
+            toxic_texts.update(cues.keys() if label else ())
+        yield from ((cue, toxic[cue], clean[cue], toxic_texts[cue]) for cue in toxic.keys() | clean.keys())
+
+    partial = map_rows(examples, count, "cue string, toxic long, clean long, toxic_texts long")
+    totals = partial.groupBy("cue").agg(*[F.sum(name).alias(name) for name in partial.columns[1:]])
+    counted = materialize(totals.where(F.col("toxic_texts") >= _MIN_TOXIC_TEXTS))
+    words = counted.where(F.col("cue") == _ANY_WORD).first()
+    if words is None or not words.clean:
+        return [], np.empty(0)
+    toxic, clean, base_rate = F.col("toxic"), F.col("clean"), words.toxic / (words.toxic + words.clean)
 
     def surprise(seen: Column, expected_share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (toxic + clean) / expected_share)).otherwise(0)
 
-    counted = map_rows(examples, count, "cue string, toxic long, clean long").groupBy("cue")
-    telling = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
-        (toxic >= _MIN_TOXIC_TEXTS) & (toxic / texts[1] >= _MIN_ENRICHMENT * clean / texts[0])
+    telling = counted.where(toxic / words.toxic >= _MIN_ENRICHMENT * clean / words.clean).select(
+        "cue", (surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)).alias("significance")
     )
-    best = telling.orderBy((surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)).desc(), "cue").limit(limit)
-    return [row.cue for row in best.collect()]
+    best = telling.orderBy(F.desc("significance"), "cue").limit(limit).collect()
+    return [row.cue for row in best], np.array([row.significance for row in best])
+
+
+def _cues_of(word: str) -> list[str]:
+    return [_ANY_WORD, f"{word} ", *(word[:length] for length in _STEM_LENGTHS if length <= len(word))]
 
 
-def _describe(examples: DataFrame, cues: list[str]) -> list[tuple]:
-    """Each example's label, length feature, cue numbers and their values, in a fixed order."""
+def _describe(examples: DataFrame, cues: list[str]) -> list[_Example]:
+    """Each labelled text and its two halves, in a fixed order."""
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         finder = CueFinder(cues)
         for label, text in rows:
-            evidence = finder.evidence(text)
-            yield label, _length_feature(text), list(evidence), list(evidence.values())
+            words = text.split()
+            for is_whole, part in (True, text), (False, " ".join(words[::2])), (False, " ".join(words[1::2])):
+                evidence = finder.evidence(part)
+                yield label, is_whole, _length_feature(part), list(evidence), list(evidence.values())
 
-    described = map_rows(examples, describe, "label long, length double, cues array<int>, values array<double>")
-    return sorted(map(tuple, described.collect()))
+    schema = "label long, is_whole boolean, length double, cues array<int>, values array<double>"
+    return sorted(map(_Example._make, map_rows(examples, describe, schema).collect()))
 
 
-def _fit_logistic(examples: list[tuple], cue_count: int) -> tuple[np.ndarray, float, float]:
-    """Elastic-net logistic regression by projected Adam. Returns the cue weights, the length weight and the bias."""
+def _fit_logistic(examples: list[_Example], penalties: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Elastic-net logistic regression by projected Adam, with a lasso penalty for each cue.
+
+    Returns the cue weights, the length weight and the bias.
+    """
     # An empty, clean example keeps the fit defined when there is no other.
-    labels, lengths, numbers, values = zip((0, 0.0, [], []), *examples)
+    labels, is_whole, lengths, numbers, values = zip(_Example(0, True, 0.0, [], []), *examples)
     labels, lengths = np.array(labels), np.array(lengths)
+    worth = np.where(is_whole, 1, _TEXTS_OF_HALVES / (_TEXTS_OF_HALVES + sum(is_whole)))
     rows = np.repeat(np.arange(len(labels)), [len(found) for found in numbers])
     numbers, values = np.concatenate(numbers).astype(np.intp), np.concatenate(values)
-    parameters, mean, square = (np.zeros(cue_count + 2) for _ in range(3))
+    parameters, mean, square = (np.zeros(len(penalties) + 2) for _ in range(3))
     weights = parameters[:-2]
     for step in range(_FITTING_STEPS):
         found = np.bincount(rows, weights[numbers] * values, len(labels))
-        error = _logistic(found + parameters[-2] * lengths + parameters[-1]) - labels
-        by_weight = np.bincount(numbers, error[rows] * values, cue_count) + _LASSO
+        error = worth * (_logistic(found + parameters[-2] * lengths + parameters[-1]) - labels)
+        by_weight = np.bincount(numbers, error[rows] * values, len(penalties)) + penalties
         slope = np.append(by_weight, [error @ lengths + parameters[-2], error.sum()]) + _RIDGE * parameters
         mean += 0.1 * (slope - mean)
         square += 0.05 * (slope**2 - square)

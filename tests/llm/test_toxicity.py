@@ -90,6 +90,18 @@ def test_insults_at_the_end_of_a_long_text_count_and_odd_rows_stay_whole(spark,
     assert bag(drop_toxic(rows, model)) == bag(rows.where("doc_id IS DISTINCT FROM 777"))
 
 
+def test_few_examples_full_of_insults_teach_enough_to_catch_milder_texts(spark):
+    insults = (*INSULTS, "fool", "jerk", "creep", "nitwit")
+    heavy = [(seed, text_of(seed, random.Random(seed).sample(insults, 6))) for seed in range(12)]
+    clean = [(seed, text_of(seed)) for seed in range(12, 120)]
+    labels = documents(spark, [(seed, int(seed < 12)) for seed in range(120)], LABELS)
+    model = fit_toxicity_model(documents(spark, heavy + clean), labels)
+
+    unseen = [(seed, text_of(seed, random.Random(seed).sample(insults, seed % 2 * 2))) for seed in range(200, 300)]
+    flagged = {row.doc_id for row in score_toxicity(documents(spark, unseen), model).where("score >= 0.5").collect()}
+    assert flagged <= set(range(201, 300, 2)) and len(flagged) >= 45
+
+
 def test_cues_start_where_words_do():
     finder = CueFinder(["ass ", "idio", "ass"])
     assert finder.evidence("class ass, idioms") == {0: 1, 1: 1, 2: 1}
