@@ -90,12 +90,14 @@ def build_index(
     def nearest_list(batch: pa.Array) -> pa.Array:
         return pa.array(_nearest(directions_of(_matrix(batch, dimensions))[0], centroids), pa.int32())
 
-    assigned = materialize(rows.withColumn("list", nearest_list("vector")))
+    # Rows are told apart by their number, so even the repeats of one row spread over their list's shards.
+    draw = F.xxhash64(F.monotonically_increasing_id())
+    assigned = materialize(rows.withColumns({"list": nearest_list("vector"), "draw": draw}))
     sizes = dict(assigned.groupBy("list").count().collect())
     starts = np.cumsum([0, *(sizes.get(number, 0) for number in range(len(centroids)))])
     bounds = F.from_json(F.lit(str(starts.tolist())), "array<long>")
     first, end = bounds[F.col("list")], bounds[F.col("list") + 1]
-    place = first + F.pmod(F.xxhash64("id"), end - first)
+    place = first + F.pmod("draw", end - first)
     shards = assigned.withColumn("shard", F.floor(place / shard_rows)).groupBy("shard")
     packed = f"ids array<long>, originals {vector_type}, lengths array<double>, blocks array<float>"
     segments = shards.applyInArrow(lambda shard: _segments(shard, rotation), f"shard long, list int, {packed}")

@@ -57,6 +57,13 @@ def test_a_third_of_equal_vectors_spread_over_shards_and_tie_by_id(spark):
     assert bag(exact) == bag(brute_force(vectors, 5))
 
 
+def test_a_third_of_repeats_of_one_row_spread_over_shards(spark):
+    rows = list(enumerate(np.random.default_rng(3).standard_normal((600, 20))))
+    index = build_index(embeddings(spark, rows + rows[:1] * 300), shard_rows=100)
+    shards = bag(index.segments.selectExpr("shard", "explode(ids)").select("shard"))
+    assert shards.total() == 900 and max(shards.values()) < 140
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     usable = [(10, [1.0, 0.0]), (11, [-2.0, 1e150]), (12, [3.0]), (12, [3.0])]
