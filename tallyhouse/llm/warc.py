@@ -3,6 +3,7 @@
 An archive is a folder with standard ``.warc.gz`` files under ``records`` and a Parquet table ``index``
 that gives each record's file, offset, length, URL and payload digest. Readers filter the index first.
 The chosen records are then sorted by place, and neighbours are fetched in one byte-range read.
+Files from a crawler are read the same way, once ``index_files`` has made their index.
 """
 
 import re
@@ -21,7 +22,17 @@ from tallyhouse.functions.columns import named
 from tallyhouse.llm.frames import bytes_of, id_of, salt_of, with_group_values
 from tallyhouse.llm.storage import CorruptDataError, create_file, new_name, open_file
 from tallyhouse.llm.tasks import map_rows
-from tallyhouse.llm.warc_format import REVISIT_PROFILE, digest_of, http_head, http_payload, pack_record, unpack_record
+from tallyhouse.llm.warc_format import (
+    REVISIT_PROFILE,
+    digest_of,
+    http_head,
+    http_payload,
+    is_transfer_encoded,
+    pack_record,
+    scan_records,
+    stated_digest,
+    unpack_record,
+)
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import shuffle_partitions
 from tallyhouse.sources.files import Folder
@@ -103,6 +114,31 @@ def read_index(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{location.rstrip('/')}/index")
 
 
+def index_files(spark: SparkSession, location: str) -> DataFrame:
+    """Make the index of the ``.warc.gz`` files in a folder, to be stored anywhere and passed to ``read_records``.
+
+    Each file is streamed by a task of its own, and nothing is written to the folder. Responses and
+    revisits are listed; requests and metadata are not. ``page_id`` is null unless a record names one.
+    A damaged or cut-off file fails the job with its name. No files give no rows.
+    """
+    folder = Folder(spark, location)
+    source, names = folder.uri, [name for name in folder.names() if name.endswith(".warc.gz")]
+
+    def index(files: Iterator[tuple]) -> Iterator[tuple]:
+        for _, name in files:
+            try:
+                with open_file(source, name) as file:
+                    for offset, length, headers, block in scan_records(file):
+                        if headers.get("warc-type") in ("response", "revisit"):
+                            page_id, url, kind, digest, *_ = _parse(headers, block)
+                            yield name, offset, length, url, digest, kind, page_id
+            except CorruptDataError as error:
+                raise CorruptDataError(f"{name}: {error}") from error
+
+    numbered = spark.createDataFrame(list(enumerate(names)), "number int, file string")
+    return map_rows(numbered.repartitionById(max(1, len(names)), "number"), index, INDEX_SCHEMA)
+
+
 def read_records(
     selected: DataFrame, location: str, *, max_gap_bytes: int = 256 << 10, max_read_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -121,7 +157,8 @@ def read_records(
                 for spans in coalesce_spans((entry[1:] for entry in in_file), max_gap_bytes, max_read_bytes):
                     start = spans[0][0]
                     data = memoryview(file.read_at(sum(spans[-1]) - start, start))
-                    yield from (_parse(data[offset - start : offset - start + length]) for offset, length in spans)
+                    for offset, length in spans:
+                        yield _parse(*unpack_record(data[offset - start : offset - start + length]))
 
     stretch = F.floor(F.col("offset") / _BYTES_PER_READING_TASK)
     # The count is given because index rows are far smaller than the work that they stand for.
@@ -215,14 +252,15 @@ def _target_uri(url: str | None) -> str:
     return _UNSAFE_IN_URL.sub(lambda unsafe: quote(unsafe[0]), url) if url else _NO_URL
 
 
-def _parse(member: memoryview) -> tuple:
-    headers, block = unpack_record(member)
-    kind, digest = headers["WARC-Type"], headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    payload = http_payload(block) if kind == "response" else None
-    if payload is not None and digest_of(payload) != digest:
-        raise CorruptDataError(f"the payload of record {headers['WARC-Record-ID']} does not match its digest")
+def _parse(headers: dict[str, str], block: bytes) -> tuple:
+    kind, digest, payload = headers["warc-type"], stated_digest(headers), None
+    if kind == "response":
+        stated, payload = digest, http_payload(block)
+        digest = digest_of(payload)
+        if stated not in (None, digest) and not is_transfer_encoded(block):
+            raise CorruptDataError(f"the payload of record {headers['warc-record-id']} does not match its digest")
     page_id, refers_to = (
-        int(headers[name]) if name in headers else None for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID")
+        int(headers[name]) if name in headers else None for name in ("warc-page-id", "warc-refers-to-page-id")
     )
-    response_id = headers.get("WARC-Refers-To", headers["WARC-Record-ID"])
-    return page_id, headers["WARC-Target-URI"], kind, digest, response_id, refers_to, payload
+    response_id = headers.get("warc-refers-to", headers["warc-record-id"])
+    return page_id, headers["warc-target-uri"], kind, digest, response_id, refers_to, payload

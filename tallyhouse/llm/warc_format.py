@@ -1,17 +1,25 @@
-"""WARC 1.1 records (ISO 28500), each compressed as a gzip member of its own so that it can be read alone."""
+"""WARC records (ISO 28500), each compressed as a gzip member of its own so that it can be read alone.
+
+Version 1.1 is written; 1.0 is read as well.
+"""
 
 import base64
 import hashlib
+import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 from tallyhouse.llm.storage import CorruptDataError
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _VERSION = "WARC/1.1"
+_READABLE_VERSIONS = ("WARC/1.0", _VERSION)
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FRAMING = 31
+_BYTES_SCANNED_AT_ONCE = 64 << 10
+_BASE32_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})", re.IGNORECASE)
 
 
 def digest_of(content: bytes) -> str:
@@ -19,6 +27,12 @@ def digest_of(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def stated_digest(headers: Mapping[str, str]) -> str | None:
+    """The payload digest that unpacked headers give, if it has the form of ``digest_of``."""
+    stated = _BASE32_SHA1.fullmatch(headers.get("warc-payload-digest", ""))
+    return stated[1].upper() if stated else None
+
+
 def http_head(payload_bytes: int) -> bytes:
     """The status line and headers that precede an HTML payload."""
     return b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % payload_bytes
@@ -29,6 +43,11 @@ def http_payload(block: bytes) -> bytes:
     return block.partition(_BLANK_LINE)[2]
 
 
+def is_transfer_encoded(block: bytes) -> bool:
+    """Whether an HTTP response came in chunks. Crawlers differ in whether a digest covers the chunks' framing."""
+    return b"\r\ntransfer-encoding:" in block[: block.find(_BLANK_LINE)].lower()
+
+
 def pack_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One compressed record. Headers whose value is None are left out."""
     fields = {**headers, "Content-Length": len(block)}
@@ -38,13 +57,35 @@ def pack_record(headers: Mapping[str, object], block: bytes, level: int) -> byte
 
 
 def unpack_record(member: bytes | memoryview) -> tuple[dict[str, str], bytes]:
-    """The headers and the content block of one compressed record."""
+    """The headers, with their names in lower case, and the content block of one compressed record."""
     try:
-        head, _, rest = zlib.decompress(member, _GZIP_FRAMING).partition(_BLANK_LINE)
+        return _split_record(zlib.decompress(member, _GZIP_FRAMING))
     except zlib.error as error:
         raise CorruptDataError(f"a record cannot be decompressed: {error}") from error
-    version, *lines = head.decode().split("\r\n")
-    headers = {name: value for name, _, value in (line.partition(": ") for line in lines)}
-    if version != _VERSION or headers.get("Content-Length") != str(len(rest) - len(_BLANK_LINE)):
+
+
+def scan_records(file: BinaryIO) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """Each record's offset and compressed length, and what ``unpack_record`` gives. One is held at a time."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_BYTES_SCANNED_AT_ONCE):
+        unpacker, parts, length = zlib.decompressobj(_GZIP_FRAMING), [], 0
+        while not unpacker.eof:
+            if not (piece := unread or file.read(_BYTES_SCANNED_AT_ONCE)):
+                raise CorruptDataError(f"the record at offset {offset} is cut off")
+            try:
+                parts.append(unpacker.decompress(piece))
+            except zlib.error as error:
+                raise CorruptDataError(f"the record at offset {offset} cannot be decompressed: {error}") from error
+            unread = unpacker.unused_data
+            length += len(piece) - len(unread)
+        yield offset, length, *_split_record(b"".join(parts))
+        offset += length
+
+
+def _split_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    head, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = head.decode(errors="replace").split("\r\n")
+    headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+    if version not in _READABLE_VERSIONS or headers.get("content-length") != str(len(rest) - len(_BLANK_LINE)):
         raise CorruptDataError("a record's version or length is wrong")
     return headers, rest[: -len(_BLANK_LINE)]

@@ -85,6 +85,56 @@ def test_only_selected_records_are_decoded_and_small_copies_stay_responses(spark
         records(spark, tmp_path).collect()
 
 
+def crawled(kind, address, block, *headers):
+    """A record as another crawler might write it: in version 1.0, and with header names in any case."""
+    fields = [f"WARC-Type: {kind}", f"warc-record-id:<urn:test:{kind}:{address}>", f"WARC-Target-URI: {address}"]
+    head = "\r\n".join(["WARC/1.0", *fields, *headers, f"Content-Length: {len(block)}"])
+    return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def test_scanning_the_files_gives_the_index_that_was_written(spark, archive):
+    columns = "regexp_extract(file, '[^/]+$', 0)", "offset", "length", "payload_digest", "record_type", "page_id"
+    scanned, written = warc.index_files(spark, f"{archive}/records"), warc.read_index(spark, str(archive))
+    assert bag(scanned.selectExpr(*columns)) == bag(written.selectExpr(*columns))
+
+
+def test_a_crawlers_files_are_indexed_and_read_by_range(spark, tmp_path):
+    digest = f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(b'hi').digest()).decode()}"
+    chunks = b"2\r\nhi\r\n0\r\n\r\n"
+    members = [
+        crawled("request", "http://a.example", b"GET / HTTP/1.1\r\n\r\n"),
+        crawled("response", "http://a.example", b"HTTP/1.1 200 OK\r\n\r\n\xff" + LONG.encode()),
+        crawled("response", "http://b.example", b"HTTP/1.1 200\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks, digest),
+        crawled("revisit", "http://c.example", b"", digest),
+    ]
+    assert warc.index_files(spark, str(tmp_path)).isEmpty()
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").touch()
+    (tmp_path / "notes.txt").write_text("no archive")
+
+    found = warc.read_records(warc.index_files(spark, str(tmp_path)), str(tmp_path))
+
+    assert bag(found.select("url", "payload")) == bag(
+        [("http://a.example", b"\xff" + LONG.encode()), ("http://b.example", chunks), ("http://c.example", None)]
+    )
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        crawled("response", "http://a.example", b"\r\n\r\npage")[:-3],
+        crawled("response", "http://a.example", b"\r\n\r\npage", f"WARC-Payload-Digest: sha1:{'A' * 32}"),
+        b"not compressed",
+    ],
+    ids=["cut off", "wrong digest", "no gzip"],
+)
+def test_a_damaged_file_is_named(spark, tmp_path, content):
+    # The damage is made up for the test.
+    (tmp_path / "damaged.warc.gz").write_bytes(content)
+    with pytest.raises(PySparkException, match="CorruptDataError: damaged.warc.gz"):
+        warc.index_files(spark, str(tmp_path)).collect()
+
+
 def test_neighbouring_ranges_share_a_read_of_bounded_size():
     spans = [(0, 10), (10, 10), (25, 10), (50, 10), (60, 45), (105, 500), (605, 1)]
     runs = warc.coalesce_spans(spans, max_gap_bytes=5, max_read_bytes=50)
