@@ -28,19 +28,22 @@ def with_running_totals(
     group = Window.partitionBy(*keys)
     earlier_bands = group.orderBy(*map(F.asc_nulls_last, bands))
     band_sums = rows.groupBy(*keys, *bands).agg(*[F.sum(amounts[name]).alias(name) for name in amounts])
+    # Structs are equal even in null fields, so this one key serves both the window and the join: one shuffle.
+    band_key = F.struct(*keys, *bands).alias("_band_key")
     openings = band_sums.select(
-        *keys,
-        *bands,
+        band_key,
         *[(F.sum(name).over(earlier_bands) - F.col(name)).alias(f"{name}_opening") for name in amounts],
         *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
     )
-    in_band = Window.partitionBy(*keys, *bands).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = rows.withColumns({f"{name}_through": F.sum(amounts[name]).over(in_band) for name in amounts})
+    in_band = Window.partitionBy("_band_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = {f"{name}_through": F.sum(amounts[name]).over(in_band) for name in amounts}
     carried = {f"{name}_through": F.col(f"{name}_opening") + F.col(f"{name}_through") for name in amounts}
     return (
-        join_groups(summed, openings, [*keys, *bands])
+        rows.select("*", band_key)
+        .withColumns(summed)
+        .join(openings, "_band_key")
         .withColumns(carried)
-        .drop(*[f"{name}_opening" for name in amounts])
+        .drop("_band_key", *[f"{name}_opening" for name in amounts])
     )
 
 
