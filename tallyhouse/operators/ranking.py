@@ -5,7 +5,8 @@ when ranking upwards. Spark's default is the opposite in both directions.
 
 The rank is compared with a literal, so Spark discards the losers of each input partition before
 the shuffle. However large a group is, only its contenders meet in one task. For a rank beyond 1,000,
-raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to keep that so.
+raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to keep that so. Where the ties
+themselves can grow with the data, ``tied_for_first`` leaves them in the tasks that hold them.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_groups
+
 
 def top_ranks(rows: DataFrame, keys: Sequence[str], measure: str, k: int, rank: str = "rank") -> DataFrame:
     """The rows of rank at most ``k`` in each group, highest measure first, with their rank."""
@@ -29,6 +32,17 @@ def at_rank(rows: DataFrame, keys: Sequence[str], measure: str, n: int) -> DataF
     return top_ranks(rows, keys, measure, n, "_rank").where(F.col("_rank") == n).drop("_rank")
 
 
+def tied_for_first(rows: DataFrame, keys: Sequence[str], measure: str, *, lowest: bool = False) -> DataFrame:
+    """The rows with their group's highest or lowest measure, however many they are.
+
+    Each group's best value is broadcast and compared with the rows, so the keys must have a bounded
+    number of values, as months do, and the measure must be exact.
+    """
+    order = F.asc_nulls_last(measure) if lowest else F.desc_nulls_first(measure)
+    best = first_per_key(rows.select(*keys, measure), keys, [order])
+    return join_groups(rows, F.broadcast(best), [*keys, measure], "semi")
+
+
 def _within_rank(rows: DataFrame, keys: Sequence[str], order: Column, k: int, rank: str) -> DataFrame:
     ranked = rows.withColumn(rank, F.rank().over(Window.partitionBy(*keys).orderBy(order)))
     return ranked.where(F.col(rank) <= k)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum, ratio, rounded_quotient
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.operators.ranking import at_rank
+from tallyhouse.operators.ranking import tied_for_first
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sales.lines import named_lines, total_revenue
 
@@ -36,7 +36,7 @@ def price_extremes(sales: DataFrame) -> DataFrame:
         .unpivot("article", ["highest", "lowest"], "extreme", "unit_price")
         .withColumn("reach", F.when(F.col("extreme") == "highest", price).otherwise(-price))
     )
-    return at_rank(candidates, ["extreme"], "reach", 1).select("extreme", "article", "unit_price")
+    return tied_for_first(candidates, ["extreme"], "reach").select("extreme", "article", "unit_price")
 
 
 def price_periods(sales: DataFrame) -> DataFrame:

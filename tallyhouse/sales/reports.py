@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import weekday
 from tallyhouse.functions.numbers import ratio, rounded_quotient
-from tallyhouse.operators.ranking import at_rank, bottom_ranks, top_ranks
+from tallyhouse.operators.ranking import at_rank, tied_for_first, top_ranks
 from tallyhouse.sales.lines import MONTH, line_revenue, monthly_totals, sale_month, sold_in, total_revenue
 
 
@@ -93,7 +93,7 @@ def peak_times(sales: DataFrame, article: str, k: int) -> DataFrame:
 def monthly_lowest(sales: DataFrame) -> DataFrame:
     """The articles with the lowest revenue in each month. Free goods and refunds can win."""
     revenues = sales.groupBy("article", *sale_month()).agg(total_revenue().alias("sales_revenue"))
-    return bottom_ranks(revenues, MONTH, "sales_revenue", 1).drop("rank")
+    return tied_for_first(revenues, MONTH, "sales_revenue", lowest=True)
 
 
 def revenue_share(sales: DataFrame, start: date, end: date) -> DataFrame:

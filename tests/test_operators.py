@@ -49,6 +49,11 @@ class TestRanking:
     def test_a_tie_skips_the_next_rank(self, scores):
         assert ranking.at_rank(scores, [], "score", 3).isEmpty()
 
+    def test_the_rows_tied_for_first_follow_the_same_order(self, scores):
+        assert bag(ranking.tied_for_first(scores, [], "score")) == bag([("d", None)])
+        assert bag(ranking.tied_for_first(scores.dropna(), [], "score")) == bag([("a", 5), ("b", 5)])
+        assert bag(ranking.tied_for_first(scores, [], "score", lowest=True)) == bag([("c", 1)])
+
     def test_ranking_all_rows_agrees_with_the_rank_filter(self, scores):
         assert bag(running.with_rank(scores, "score", "rank")) == bag(ranking.top_ranks(scores, [], "score", 9))
 

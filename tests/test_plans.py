@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.definitions import sql_definition
+from tallyhouse.operators import ranking, running
 from tallyhouse.plans import scratch, shaping
 from tallyhouse.plans.parallel import concurrently
 from tallyhouse.sources import rest
 from tests import awkward
 from tests.comparison import assert_matches_sql
-from tests.frames import star_of
+from tests.frames import bag, star_of
 
 
 def plan_of(rows):
@@ -53,7 +54,20 @@ def test_filters_and_column_choices_reach_the_scan(query, name, pushed, columns)
 @pytest.mark.parametrize("name", ["sales_nth_best_seller", "sales_monthly_lowest", "salary_top_earners"])
 def test_rank_filters_drop_losers_before_the_shuffle(query, name):
     steps = steps_of(query(name))
-    assert steps[steps.index("Exchange") + 1] == "WindowGroupLimit"
+    assert steps[steps.index("Exchange", steps.index("Window")) + 1] == "WindowGroupLimit"
+
+
+def test_a_third_of_all_rows_can_tie_for_first_without_meeting(spark):
+    rows = spark.range(24_000, numPartitions=8).selectExpr("NULL AS month", "if(id % 3 = 0, 0, id) AS revenue")
+    tied = ranking.tied_for_first(rows, ["month"], "revenue", lowest=True)
+    assert bag(tied.select(F.spark_partition_id())) == bag([(task,) for task in range(8)] * 1000)
+
+
+@pytest.mark.parametrize("name", ["sales_monthly_lowest", "sales_price_extremes"])
+def test_finding_the_best_values_takes_no_second_scan(query, name):
+    rows = query(name)
+    rows.collect()
+    assert plan_of(rows).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
 
 
 @pytest.mark.parametrize("name", ["customer_360_view", "conversion_weeks"])
@@ -102,6 +116,12 @@ class TestCustomersTooManyToBroadcast:
         tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "details").collect())
         assert tasks.total() == 24_000 and max(tasks.values()) < most
 
+    def test_running_totals_shuffle_whole_rows_once(self, session):
+        rows = session.range(100).selectExpr("nullif(id % 3, 0) AS key", "id % 7 AS band", "id", "uuid() AS details")
+        summed = running.with_running_totals(scratch.materialize(rows), ["key"], ["band"], ["id"], {"n": F.lit(1)})
+        assert len(re.findall(r"\) Exchange\nInput .*details", plan_of(summed))) == 1
+        assert summed.count() == 100
+
     @pytest.mark.parametrize("name", ["customer_360_view", "star_integrity_audit", "stream_weekly_orders"])
     def test_results_stay_the_same(self, session, tmp_path, name):
         query, source = named_queries()[name], awkward.write_tables(tmp_path, 200, seed=3)
