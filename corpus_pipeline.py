@@ -40,7 +40,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null among them, by the square roots of their sizes until one runs out."""
+    """Interleave the sources, null among them, by the square roots of their sizes until all have run out."""
     return mix_sources(docs)
 
 

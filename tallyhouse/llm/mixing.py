@@ -1,4 +1,4 @@
-"""Interleaving sources so that every prefix of the result holds them in their target proportions.
+"""Interleaving sources so that every prefix of the result holds them in their target proportions while they last.
 
 This is proportionate-fair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996). A source of weight
 ``w`` is cut into blocks, and its block ``k``, from 0, may be placed from slot ``floor(k / w)`` on and
@@ -6,7 +6,11 @@ must be placed before slot ``ceil((k + 1) / w)``. Each slot goes to the released
 earliest deadline. After any number of slots, every source is then less than one block from its share.
 
 Weights are whole numbers of slots per cycle, so the schedule repeats. One cycle is worked out by a
-SQL fold, and every block finds its slot by arithmetic. Only built-in Spark functions are used.
+SQL fold, and every block finds its turn by arithmetic. Only built-in Spark functions are used.
+
+The turns of a source that has run out are passed over, which shares its weight among the others in
+proportion to theirs. Each of those stays less than one block from its weight times the turns gone by.
+Slots number the turns that are taken.
 """
 
 import math
@@ -18,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.llm.frames import id_of, unused_name
-from tallyhouse.operators.running import with_running_totals
+from tallyhouse.operators.intervals import repeat_rows
+from tallyhouse.operators.running import with_range_band, with_running_totals
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import shuffle_partitions
 
@@ -31,6 +36,9 @@ class Mixture:
     sources without documents are shared out among the rest. Without it, a source of ``n`` documents
     weighs ``n ** (1 / temperature)``. Shares are rounded to whole slots of a cycle of about
     ``resolution`` slots, at least one each; more sources than that are refused.
+
+    ``budget`` is the part of all scheduled blocks that makes the mix, rounded up. By default that is
+    all of them, so the weights decide only the order.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -38,12 +46,15 @@ class Mixture:
     block_documents: int = 4
     resolution: int = 3600
     seed: int = 0
+    budget: float = 1.0
 
     def __post_init__(self):
         if self.temperature <= 0 or self.block_documents < 1 or self.resolution < 1:
             raise ValueError("temperature, block_documents and resolution must be positive")
         if any(not 0 <= weight < math.inf for weight in (self.weights or {}).values()):
             raise ValueError("weights must be finite and not negative")
+        if not 0 < self.budget <= 1:
+            raise ValueError("budget must be above 0 and at most 1")
 
 
 def schedule_sources(
@@ -51,16 +62,17 @@ def schedule_sources(
 ) -> DataFrame:
     """One row per input row, with its place in the mix.
 
-    Columns: ``doc_id``, ``source``, the source's ``weight`` as scheduled, the row's ``block`` within
-    the source, that block's ``release``, ``deadline`` and ``slot``, the row's ``position`` in the mix,
-    and ``selected``. The proportions hold until the first slot whose source has run out; ``selected``
-    marks the rows before it. A source's last block may be short, which leaves a gap in the positions.
+    Columns: ``doc_id``, ``source``, the source's ``weight`` while all sources last, the row's ``block``
+    within the source, that block's ``release``, ``deadline`` and ``slot``, the row's ``position`` in the
+    mix, and ``selected``, which marks the rows within the budget. When a source runs out, the others
+    go on. A source's last block may be short, which leaves a gap in the positions.
 
     A source's rows are taken in the order of a seeded hash of their ids. Rows of one source that
     share an id, or have none, follow each other in any order. Null is a source like any other. Rows
     of unscheduled sources have weight 0, no slot and are not selected. No rows give no rows.
     """
-    return _scheduled(documents, mixture, id_column, source_column).drop("row")
+    rows, plan = _in_blocks(documents, mixture, id_column, source_column)
+    return _scheduled(rows, plan, mixture).drop("row")
 
 
 def mix_sources(
@@ -75,7 +87,14 @@ def mix_sources(
 
     ``position_column`` adds or replaces a column with that position, so that later steps can restore the order.
     """
-    chosen = _scheduled(documents, mixture, id_column, source_column).where("selected")
+    rows, plan = _in_blocks(documents, mixture, id_column, source_column)
+    if position_column is None and mixture.budget == 1:
+        # Turns are in the same order as slots, and finding them takes no further shuffle of whole rows.
+        # The plan has at most ``resolution`` rows, and holds each turn of the cycle once.
+        turn = _turn(F.col("block"), F.col("turns"), F.col("cycle")).alias("turn")
+        timed = rows.join(F.broadcast(plan), "origin").select("row", turn, "place")
+        return timed.orderBy("turn", "place").select("row.*")
+    chosen = _scheduled(rows, plan, mixture).where("selected")
     position = unused_name(documents, "_position")
     mixed = chosen.select("row.*", F.col("position").alias(position)).orderBy(position)
     if position_column is None:
@@ -83,7 +102,10 @@ def mix_sources(
     return mixed.select(*map(named, documents.drop(position_column).columns), F.col(position).alias(position_column))
 
 
-def _scheduled(documents: DataFrame, mixture: Mixture, id_column: str, source_column: str) -> DataFrame:
+def _in_blocks(
+    documents: DataFrame, mixture: Mixture, id_column: str, source_column: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with its ``block`` and its ``place`` in that block, and the plan for their sources."""
     rows = documents.select(
         F.struct("*").alias("row"),
         id_of(id_column).alias("doc_id"),
@@ -91,25 +113,50 @@ def _scheduled(documents: DataFrame, mixture: Mixture, id_column: str, source_co
     )
     plan = _plan(rows.groupBy("origin").agg(F.count("*").alias("documents")), mixture)
     rank, size = F.col("rank_through") - 1, mixture.block_documents
-    block = _floor_divide(rank, F.lit(size))
-    quota, cycle = F.size("turns"), F.col("cycle")
-    slot = _slot(block, F.col("turns"), cycle)
-    # The plan has at most ``resolution`` rows, and holds each slot of the cycle once.
-    return (
-        _ranked(rows, mixture.seed)
-        .join(F.broadcast(plan), "origin", "left")
-        .select(
-            "doc_id",
-            F.col("origin.name").alias("source"),
-            F.coalesce(quota / cycle, F.lit(0.0)).alias("weight"),
-            block.alias("block"),
-            _release(block, quota, cycle).alias("release"),
-            _deadline(block, quota, cycle).alias("deadline"),
-            slot.alias("slot"),
-            (slot * size + rank % size).alias("position"),
-            F.coalesce(slot < F.col("first_vacant_slot"), F.lit(False)).alias("selected"),
-            "row",
-        )
+    places = {"block": _floor_divide(rank, F.lit(size)), "place": rank % size}
+    return _ranked(rows, mixture.seed).withColumns(places), plan
+
+
+def _scheduled(rows: DataFrame, plan: DataFrame, mixture: Mixture) -> DataFrame:
+    # Rounding keeps the last bits of the floating-point product from adding a block.
+    in_budget = F.col("slot") < F.greatest(F.round(F.col("slots") * mixture.budget, 6), F.lit(1))
+    return rows.join(_slots(plan), ["origin", "block"], "left").select(
+        "doc_id",
+        F.col("origin.name").alias("source"),
+        F.coalesce("weight", F.lit(0.0)).alias("weight"),
+        "block",
+        "release",
+        "deadline",
+        "slot",
+        (F.col("slot") * mixture.block_documents + F.col("place")).alias("position"),
+        F.coalesce(in_budget, F.lit(False)).alias("selected"),
+        "row",
+    )
+
+
+def _slots(plan: DataFrame) -> DataFrame:
+    """Each block's ``release``, ``deadline`` and ``slot``, as the number of turns taken before them, of ``slots``."""
+    block, quota, cycle = F.col("block"), F.size("turns"), F.col("cycle")
+    turns = {
+        "release": _release(block, quota, cycle),
+        "deadline": _deadline(block, quota, cycle),
+        "slot": _turn(block, F.col("turns"), cycle),
+    }
+    marks = repeat_rows(plan, F.col("blocks"), "block").select(
+        "origin",
+        "block",
+        (quota / cycle).alias("weight"),
+        F.inline(F.array(*[F.struct(F.lit(name).alias("mark"), turn.alias("turn")) for name, turn in turns.items()])),
+    )
+    is_taken = F.col("mark") == "slot"
+    order = [F.col("turn"), is_taken]
+    banded = with_range_band(marks, order, "band")
+    counted = with_running_totals(banded, [], ["band"], order, {"taken": is_taken.cast("long")})
+    earlier = F.col("taken_through") - is_taken.cast("long")
+    return counted.groupBy("origin", "block").agg(
+        F.max("weight").alias("weight"),
+        F.max("taken_total").alias("slots"),
+        *[F.max(F.when(F.col("mark") == name, earlier)).alias(name) for name in turns],
     )
 
 
@@ -122,7 +169,7 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _plan(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """One row per scheduled source: its ``turns`` in the ``cycle``, and where the whole mix ends."""
+    """One row per scheduled source: its number of ``blocks``, and its ``turns`` in the ``cycle``."""
     weighted = materialize(sizes.withColumn("weight", _weight(mixture)).where(F.col("weight") > 0))
     if weighted.count() > mixture.resolution:
         raise ValueError(f"more than {mixture.resolution} sources: group them, or raise the resolution")
@@ -146,13 +193,8 @@ def _plan(sizes: DataFrame, mixture: Mixture) -> DataFrame:
         slots = F.sequence(F.lit(0), F.size("owners") - 1)
         return source.withField("turns", F.filter(slots, lambda slot: F.col("owners")[slot] == number))
 
-    vacancies = F.transform("sources", lambda source: _slot(source.blocks, source.turns, F.col("cycle")))
-    return (
-        cycle.withColumn("sources", F.transform("sources", with_turns))
-        .withColumn("first_vacant_slot", F.array_min(vacancies))
-        .select(F.inline("sources"), "cycle", "first_vacant_slot")
-        .select("origin", "turns", "cycle", "first_vacant_slot")
-    )
+    sources = cycle.select(F.inline(F.transform("sources", with_turns)), "cycle")
+    return sources.select("origin", "blocks", "turns", "cycle")
 
 
 def _weight(mixture: Mixture) -> Column:
@@ -194,7 +236,7 @@ def _deadline(block: Column, quota: Column, cycle: Column) -> Column:
     return _floor_divide((block + 1) * cycle + quota - 1, quota)
 
 
-def _slot(block: Column, turns: Column, cycle: Column) -> Column:
+def _turn(block: Column, turns: Column, cycle: Column) -> Column:
     return _floor_divide(block, F.size(turns)) * cycle + turns[(block % F.size(turns)).cast("int")]
 
 

@@ -26,6 +26,16 @@ def earliest_deadline_first(weights, slots):
     return order
 
 
+def until_all_run_out(weights, blocks):
+    turns = max(math.ceil(blocks[source] / weight) for source, weight in weights.items())
+    left, order = Counter(blocks), []
+    for source in earliest_deadline_first(weights, turns):
+        if left[source]:
+            order.append(source)
+            left[source] -= 1
+    return order
+
+
 @pytest.mark.parametrize("parts", [(5, 3, 2), (90, 2, 2, 2, 2, 2), (1, 1, 1)])
 def test_blocks_follow_their_deadlines_and_no_source_strays_a_whole_block(spark, parts):
     weights = {f"s{number}": Fraction(part, sum(parts)) for number, part in enumerate(parts)}
@@ -35,17 +45,35 @@ def test_blocks_follow_their_deadlines_and_no_source_strays_a_whole_block(spark,
     selected = [row for row in rows if row.selected]
     assert [row.position for row in selected] == list(range(len(selected)))
     order = [row.source for row in selected[::2]]
-    *expected, starved = earliest_deadline_first(weights, len(order) + 1)
-    assert order == expected and order.count(starved) == 200
-    for slots in range(len(order) + 1):
+    assert selected == rows and order == until_all_run_out(weights, dict.fromkeys(weights, 200))
+    endless = earliest_deadline_first(weights, len(order) + 1)
+    first_vacant = next(slot for slot, source in enumerate(endless) if endless[:slot].count(source) == 200)
+    assert order[:first_vacant] == endless[:first_vacant]
+    for slots in range(first_vacant + 1):
         assert all(abs(order[:slots].count(source) - weight * slots) < 1 for source, weight in weights.items())
 
 
 def test_the_cycle_repeats_and_default_weights_are_square_roots(spark):
     mixture = Mixture(block_documents=1, resolution=6)
-    mixed = mix_sources(sources(spark, {"hot": 900, "warm": 400, "cool": 100}), mixture).collect()
+    sizes = {"hot": 900, "warm": 400, "cool": 100}
+    mixed = mix_sources(sources(spark, sizes), mixture).collect()
     weights = {"hot": Fraction(1, 2), "warm": Fraction(1, 3), "cool": Fraction(1, 6)}
-    assert 600 <= len(mixed) < 606 and [row.source for row in mixed] == earliest_deadline_first(weights, len(mixed))
+    assert len(mixed) == 1400 and [row.source for row in mixed] == until_all_run_out(weights, sizes)
+
+
+def test_one_row_without_a_source_does_not_end_the_mix(spark):
+    sizes = {f"s{number}": 500 for number in range(20)}
+    assert mix_sources(sources(spark, sizes)).count() == 10_000
+    with_stray = sources(spark, {**sizes, None: 1})
+    assert mix_sources(with_stray).count() == schedule_sources(with_stray).where("selected").count() == 10_001
+
+
+def test_a_budget_takes_its_part_from_the_start_of_the_whole_mix(spark):
+    rows = sources(spark, {"a": 316, "b": 80, None: 1})
+    whole = [row.doc_id for row in mix_sources(rows).collect()]
+    part = mix_sources(rows, Mixture(budget=0.55), position_column="position").collect()
+    assert [row.doc_id for row in part] == whole[: 54 * 4 + 1]
+    assert {row.position // 4 for row in part} == set(range(55))
 
 
 def test_the_schedule_depends_on_the_seed_but_not_on_the_partitioning(spark):
@@ -76,6 +104,8 @@ def test_nothing_to_schedule_gives_nothing(spark):
 def test_impossible_mixtures_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         Mixture({"a": -1})
+    with pytest.raises(ValueError, match="budget"):
+        Mixture(budget=0)
     with pytest.raises(ValueError, match="more than 2 sources"):
         schedule_sources(sources(spark, {"a": 1, "b": 1, "c": 1}), Mixture(resolution=2))
 

@@ -3,6 +3,7 @@
 import pickle
 import sys
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql.udf import UserDefinedFunction
@@ -50,8 +51,10 @@ def test_each_stage_removes_its_faults_and_nothing_else(spark, tmp_path):
     assert ids[0] - ids[1] == bag(row[:1] for row in toxic)
     assert ids[1] - ids[2] == bag([(900,), (101,), (0,), (None,)])
     assert ids[2] - ids[3] == bag([(3000,)])
-    mixed = dict(tables[4].groupBy("source").count().collect())
-    assert ids[4] < ids[3] and mixed["big"] == pytest.approx(2 * mixed["small"], abs=8)
+    assert ids[4] == ids[3]
+    mixed = [source for part in sorted(paths[4].glob("*.parquet")) for source in pd.read_parquet(part).source]
+    while_both_last = mixed[: len(mixed) - mixed[::-1].index("small")]
+    assert while_both_last.count("big") == pytest.approx(2 * while_both_last.count("small"), abs=8)
     assert bag(tokenized.select("doc_id")) == ids[4]
 
 
