@@ -1,7 +1,7 @@
-"""Recommending the products that other customers took up around the same time as one's own favourite.
+"""Recommending the products that other customers with the same favourite have had.
 
-Each customer's products are put in the order of their first purchase, and two products are *related*
-once for every history in which they stand close together. Products are then ranked once per
+A customer's favourite is the product that they ordered most often. It is *related* once to every other
+product in that customer's history, however long. Products are then ranked once per
 favourite, not once per customer. A customer who has had ``n`` products finds ``k`` new ones among the
 first ``n + k`` of that ranking, so all work is in proportion to the purchases, whatever the size of
 the catalogue. Best sellers fill the places that a short ranking leaves open.
@@ -19,11 +19,10 @@ from tallyhouse.operators.running import with_range_band, with_running_totals
 from tallyhouse.plans.scratch import materialize
 
 
-def recommend(star: Star, as_of: date, k: int = 5, reach: int = 8) -> DataFrame:
+def recommend(star: Star, as_of: date, k: int = 5) -> DataFrame:
     """The ``k`` best products that each customer had not ordered by the cut-off.
 
-    Products stand close together if they are at most ``reach`` places apart. ``ordered_later`` tells
-    whether the customer went on to order the product, for judging the model in hindsight.
+    ``ordered_later`` tells whether the customer went on to order the product, for judging the model in hindsight.
     """
     orders = star.with_product(star.with_customer(star.orders))
     purchases = materialize(
@@ -39,7 +38,7 @@ def recommend(star: Star, as_of: date, k: int = 5, reach: int = 8) -> DataFrame:
         F.count("*").alias("products"),
     )
     places = expand_range(customers, F.lit(1), F.col("products") + k, "place")
-    related = places.join(_placed(_relations(past, reach), ["favourite"]), ["favourite", "place"])
+    related = places.join(_placed(_relations(past, customers), ["favourite"]), ["favourite", "place"])
     best_sellers = places.join(_placed(_buyers(star.products, past), []), "place")
     candidates = related.withColumn("tier", F.lit(1)).unionByName(best_sellers.withColumn("tier", F.lit(2)))
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("merit"))
@@ -54,13 +53,10 @@ def recommend(star: Star, as_of: date, k: int = 5, reach: int = 8) -> DataFrame:
     )
 
 
-def _relations(past: DataFrame, reach: int) -> DataFrame:
-    """Rows ``(favourite, sk_product, count)``: in how many histories the two stand close together."""
-    history = Window.partitionBy("customer_id").orderBy("first_ordered", "sk_product")
-    around = F.collect_list("sk_product").over(history.rowsBetween(-reach, reach))
-    pairs = past.select(F.col("sk_product").alias("favourite"), around.alias("around"))
-    others = F.explode(F.array_remove("around", F.col("favourite"))).alias("sk_product")
-    return pairs.select("favourite", others).groupBy("favourite", "sk_product").count()
+def _relations(past: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows ``(favourite, sk_product, count)``: how many customers with that favourite have had the product."""
+    pairs = past.join(customers.select("customer_id", "favourite"), "customer_id")
+    return pairs.where(F.col("sk_product") != F.col("favourite")).groupBy("favourite", "sk_product").count()
 
 
 def _buyers(products: DataFrame, past: DataFrame) -> DataFrame:

@@ -197,6 +197,14 @@ class TestModels:
         star = star_of(spark, orders=[order(n, 1, "2023-01-02", fk_product=n) for n in (1, 3)])
         assert bag(recommendations.recommend(star, MODELS_AS_OF)) == bag([(101, 1, 2, False)])
 
+    def test_a_product_is_related_to_the_favourite_however_far_apart_they_were_bought(self, spark):
+        histories = {1: [1, *range(1, 12), 20], 2: [1, *range(1, 12)], 3: [15], 4: [15]}
+        bought = [(customer, product) for customer, products in histories.items() for product in products]
+        orders = [order(n, customer, "2023-01-02", fk_product=product) for n, (customer, product) in enumerate(bought)]
+        products = table(spark, "dim_product", [{"sk_product": n, "product_name": f"Box {n}"} for n in range(1, 21)])
+        found = recommendations.recommend(replace(star_of(spark, orders=orders), products=products), MODELS_AS_OF, k=2)
+        assert bag(found.where("customer_id = 102")) == bag([(102, 1, 20, False), (102, 2, 15, False)])
+
     def test_salary_estimates_beat_the_median_without_seeing_names_or_current_pay(self, spark, medium_tables, result):
         records = result("salary_clean").drop_duplicates("record_id")
         median = records.salary[(records.pay_year < 2020) & (records.salary > 0)].median()
