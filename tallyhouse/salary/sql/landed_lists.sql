@@ -1,15 +1,3 @@
--- The fetches that land when every list is paged from offset 0 to the end that it announces.
-WITH limits AS (
-    SELECT DISTINCT ON (resource_id) resource_id, page_limit
-    FROM (SELECT resource_id, page_limit, count(*) AS uses FROM salary_pages GROUP BY ALL) ORDER BY uses DESC, page_limit
-), landed AS (
-    SELECT *, CASE WHEN page_offset = 0 THEN 0
-                   WHEN page_offset % nullif(page_limit, 0) = 0 THEN page_offset // page_limit END AS page_no
-    FROM ({{salary/fetches}}) JOIN limits USING (resource_id, page_limit)
-    WHERE fetch_id IN (SELECT fetch_id FROM ({{salary/salary_page_fetch}})) AND page_no >= 0
-), openings AS (
-    SELECT resource_id, min(page_no) AS opening_no, arg_min(total, page_no) AS list_total
-    FROM landed WHERE total IS NOT NULL AND page_no < 64 GROUP BY ALL
-)
-SELECT landed.* FROM landed LEFT JOIN openings USING (resource_id)
-WHERE page_offset < list_total OR page_no < CASE WHEN opening_no = 0 THEN 1 WHEN opening_no < 8 THEN 8 ELSE 64 END
+-- The fetches that land when every list is paged from offset 0 to its end.
+SELECT landed.* FROM ({{salary/list_pages}}) AS landed JOIN ({{salary/list_extents}}) USING (resource_id)
+WHERE page_offset < list_total OR page_no < tried

@@ -144,10 +144,13 @@ class Landing:
     def fetch_lists(
         self, first_pages: DataFrame, service: Service, pages: int | None = None, max_attempts: int = 3
     ) -> DataFrame:
-        """Fetch each list from the given page on: to the end that it announces, or ``pages`` pages.
+        """Fetch each list from the given page on: to its end, or ``pages`` pages.
 
-        Returns the ``status`` of the pages, plus their list's ``list_total``. That is null if none of
-        the pages that were tried announced it, so that the list may have any number of further pages.
+        A list ends where it announces. One that announces nothing is read in growing waves, until a
+        short or empty page ends it or a whole wave brings no record.
+
+        Returns the ``status`` of the pages, plus their list's ``list_total``. That is null if the end was
+        neither announced nor found, so that the list may have any number of further pages.
         """
         starts = materialize(first_pages.select(PAGE).distinct())
         lists, most = starts.withColumn("list_total", F.lit(None).cast("bigint")), F.lit(pages)
@@ -156,11 +159,10 @@ class Landing:
             if probed > 1 and unknown.isEmpty():
                 break
             self.fetch(_following(unknown, F.least(F.lit(probed), most)), service, max_attempts)
-            announced = self._successes().where(F.col("total").isNotNull()).groupBy("resource_id")
-            totals = announced.agg(F.min_by("total", "page_offset").alias("list_total"))
-            lists = materialize(starts.join(totals, "resource_id", "left"))
+            lists = materialize(starts.join(self._totals("list_total"), "resource_id", "left"))
+        lists = self._seek_ends(lists, service, most, max_attempts)
         left = F.ceil(ratio(F.col("list_total") - F.col("page_offset"), F.greatest("page_limit", F.lit(0))))
-        count = F.when(F.col("list_total").isNull(), _PROBED_PAGES[-1]).otherwise(F.greatest(left, F.lit(1)))
+        count = F.when(F.col("list_total").isNull(), F.col("tried")).otherwise(F.greatest(left, F.lit(1)))
         status = self.fetch(_following(lists, F.least(count, most)), service, max_attempts)
         return join_groups(status, lists.select("resource_id", "list_total").distinct(), ["resource_id"])
 
@@ -182,6 +184,24 @@ class Landing:
     def _successes(self) -> DataFrame:
         return self._log.read().where(F.col("record_count").isNotNull())
 
+    def _totals(self, name: str) -> DataFrame:
+        announced = self._successes().where(F.col("total").isNotNull()).groupBy("resource_id")
+        return announced.agg(F.min_by("total", "page_offset").alias(name))
+
+    def _seek_ends(self, lists: DataFrame, service: Service, most: Column, max_attempts: int) -> DataFrame:
+        """Double the pages ``tried`` of each list without a ``list_total``, until it has one or brings nothing new."""
+        before, tried = _PROBED_PAGES[-2:]
+        lists, limit = lists.withColumn("tried", F.lit(tried)), F.col("page_limit").cast("bigint")
+        while not (unknown := lists.where(F.col("list_total").isNull() & (F.col("tried") == tried))).isEmpty():
+            status = self.fetch(_following(unknown, F.least("tried", most)), service, max_attempts)
+            found = _extents(status).join(self._totals("announced"), "resource_id", "left")
+            total = F.coalesce("list_total", "announced", "end")
+            has_grown = (limit > 0) & (F.col("last_offset") >= F.col("page_offset") + before * limit)
+            before, tried = tried, 2 * tried
+            changes = {"list_total": total, "tried": F.when(has_grown, tried).otherwise(F.col("tried"))}
+            lists = materialize(lists.join(found, "resource_id", "left").withColumns(changes).select(lists.columns))
+        return lists
+
     def _waves(self, pages: DataFrame, attempt: int, size: int) -> list[DataFrame]:
         """The pages due for this attempt, in parts that are committed one by one so a stop loses little."""
         is_new = not self._log.exists()
@@ -216,6 +236,17 @@ def fetch_gaps(status: DataFrame) -> DataFrame:
     return failed.unionByName(unknown, allowMissingColumns=True)
 
 
+def _extents(status: DataFrame) -> DataFrame:
+    """Per list, the ``last_offset`` that brought records, and the ``end`` of a short page that no record follows."""
+    size = F.col("record_count")
+    first_end = F.min(F.when(size < F.col("page_limit"), F.col("page_offset") + size))
+    last_end = F.max(F.when(size > 0, F.col("page_offset") + size))
+    return status.groupBy("resource_id").agg(
+        F.max(F.when(size > 0, F.col("page_offset"))).alias("last_offset"),
+        F.when(last_end.isNull() | (last_end <= first_end), first_end).alias("end"),
+    )
+
+
 def _following(starts: DataFrame, count: Column) -> DataFrame:
     offset = F.col("page_offset") + F.col("page_no") * F.col("page_limit").cast("bigint")
     return repeat_rows(starts, count, "page_no").withColumn("page_offset", offset)

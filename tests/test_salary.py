@@ -118,6 +118,13 @@ class TestFetchAndIngest:
         assert bag(loaded.select("record_id")) == bag(zip(range(1, 12)))
         assert self.gaps(spark, tmp_path) == bag([("list", 0, "not_fetched")])
 
+    def test_a_list_without_a_total_is_loaded_to_its_short_page_past_a_failed_one(self, spark, tmp_path):
+        records = [disclosure(n) for n in range(141)]
+        pages = [fetch(n, page_body(records[n : n + 2]), page_offset=n) for n in range(0, 141, 2) if n != 126]
+        loaded = self.run(spark, tmp_path, pages, allow_gaps=True)
+        assert bag(loaded.select("record_id")) == bag(zip(set(range(141)) - {126, 127}))
+        assert self.gaps(spark, tmp_path) == bag([("list", 126, "not_fetched")])
+
     def test_an_outage_leaves_the_target_untouched(self, spark, tmp_path):
         with pytest.raises(jobs.RejectedInput, match="unknown_extent"):
             self.run(spark, tmp_path, [fetch(1, None, http_status=503)])

@@ -9,17 +9,21 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.definitions import sql_definition
 from tallyhouse.plans.shipping import ship_with_tasks
+from tallyhouse.recipes.loading import landed_list_pages
 from tallyhouse.sources import jdbc, rest
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import SchemaError, conform
 from tallyhouse.sources.stored import StoredTable, summed_by
 from tallyhouse.sources.tables import read_table
-from tests import frames
+from tests import awkward, frames
+from tests.comparison import assert_matches_sql
 from tests.frames import bag, frame, page_body
 
 
@@ -213,3 +217,18 @@ class TestLiveService:
 
         monkeypatch.setattr(rest, "urlopen", urlopen)
         assert rest.http_get("https://service.invalid", 1) == expected
+
+
+def test_lists_without_a_total_are_read_to_their_end_or_reported(spark, tmp_path):
+    sizes = {"short": [2] * 140 + [1], "empty": [2] * 64 + [0], "broken off": [2] * 70, "thinned": [1] * 70}
+    pages = [(name, 2 * number, size) for name in sizes for number, size in enumerate(sizes[name])]
+    fetches = [
+        frames.fetch(number, page_body(range(offset, offset + size)), resource_id=name, page_offset=offset)
+        for number, (name, offset, size) in enumerate(pages)
+    ]
+    folder = awkward.write_tables(tmp_path, 0)
+    pq.write_table(frames.arrow_table("salary_pages", fetches), f"{folder}/salary_pages.parquet")
+    found = landed_list_pages(spark, folder)
+    reports = [("broken off", None), ("thinned", None)]
+    assert bag(found.select("resource_id", "page_offset")) == bag([page[:2] for page in pages] + reports)
+    assert_matches_sql(found, sql_definition(landed_list_pages), folder)
