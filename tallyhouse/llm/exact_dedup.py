@@ -139,7 +139,7 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, whole."""
     verdicts = find_exact_duplicates(documents, fold_case=fold_case, id_column=id_column, text_column=text_column)
-    return keep_one_of_each(documents, verdicts.where("kept").select("row_key"), id_column, text_column)
+    return keep_one_of_each(documents, verdicts, id_column, text_column)
 
 
 def _batches_of_copies(rows: DataFrame, fold_case: bool, key_bits: int) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.joins import possible_matches
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.shaping import shuffle_partitions
 
 MAX_LABELS = 1000
@@ -33,14 +35,22 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.struct(id_of(id_column).alias("id"), F.xxhash64(bytes_of(text_column)).alias("text_hash"))
 
 
-def keep_one_of_each(documents: DataFrame, wanted: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One whole row for each row key in ``wanted``. A hash of the other columns picks among rows that share a key."""
+def keep_one_of_each(documents: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One whole row for each ``row_key`` that is ``kept`` in ``verdicts``, which has a row for every document.
+
+    A hash of the other columns picks among rows that share a key. Only rows whose key may be dropped or
+    repeated are shuffled; all others stay in the tasks that read them.
+    """
     key, copy = unused_name(documents, "key"), unused_name(documents, "copy")
+    by_key = verdicts.groupBy(F.col("row_key").alias(key)).agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    contested = materialize(by_key.where((F.col("rows") > 1) | ~F.col("kept")))
+    keyed = documents.withColumn(key, row_key(id_column, text_column))
+    doubtful, certain = (possible_matches(keyed, contested, [key], how) for how in ("semi", "anti"))
     others = F.struct(*[named(name) for name in documents.columns if name != text_column])
-    numbered = documents.withColumn(key, row_key(id_column, text_column)).withColumn(
+    numbered = doubtful.join(contested.where(~F.col("kept")).select(key), key, "anti").withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others.cast("string"))))
     )
-    return numbered.where(F.col(copy) == 1).join(wanted.toDF(key), key, "semi").drop(key, copy)
+    return certain.drop(key).union(numbered.where(F.col(copy) == 1).drop(key, copy))
 
 
 def salt_of(rows: DataFrame, name: str) -> Column:

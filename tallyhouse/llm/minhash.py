@@ -8,8 +8,11 @@ import math
 from fractions import Fraction
 
 import numpy as np
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
+Count = Column | np.ndarray | int
+
 _HASHES_PER_BATCH = 32
 _SHINGLES_AT_ONCE = 512
 _MIXER_64 = np.uint64(0x9E3779B97F4A7C15)
@@ -87,7 +90,7 @@ class Similarity:
         agrees = earlier[pairs[:, 0]] == earlier[pairs[:, 1]]
         return agrees.reshape(len(pairs), band, self.band_hashes).all(2).any(1)
 
-    def is_reached(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+    def is_reached(self, shared: Count, both_sizes: Count) -> Column | np.ndarray | bool:
         """Whether sets with this intersection and this sum of sizes are linked, in exact arithmetic."""
         return shared * self.threshold.denominator >= (both_sizes - shared) * self.threshold.numerator
 

@@ -2,8 +2,10 @@
 
 Texts with equal shingle sets become one node first. Nodes that agree in a band share a bucket. Every
 member is compared with one *hub* of its bucket, which connects a group of near copies in linear time,
-however large it is. Buckets that stay crowded get new hubs for as long as that helps. Last, all members
-that are still in different components are compared, so no link that matters to the components is lost.
+however large it is. Buckets that stay crowded get new hubs for as long as that helps. Those that still
+hold many unconnected members, such as heavily edited copies of one text, are regrouped by their rarest shingles.
+Last, all members of a bucket that are still in different components are compared, so no link that matters to
+the components is lost.
 """
 
 import hashlib
@@ -11,12 +13,12 @@ import math
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import bytes_of, keep_one_of_each, row_key, salt_of, with_group_values
 from tallyhouse.llm.minhash import Similarity
-from tallyhouse.llm.near_links import bucket_layouts, verified_links
+from tallyhouse.llm.near_links import bucket_layouts, prefix_buckets, verified_links
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import possible_matches
@@ -60,7 +62,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, whole. Rows without words that repeat an id and text stay once."""
     verdicts = find_near_duplicates(documents, similarity, id_column=id_column, text_column=text_column)
-    return keep_one_of_each(documents, verdicts.where("kept").select("row_key"), id_column, text_column)
+    return keep_one_of_each(documents, verdicts, id_column, text_column)
 
 
 def _profiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -101,6 +103,7 @@ def _components(
     members: DataFrame, candidates: DataFrame, texts: DataFrame, similarity: Similarity, places: int, work: Workspace
 ) -> DataFrame:
     """Rows ``(node, component)`` for all candidates."""
+    whole = F.lit(0).alias("skipped")
 
     def merged(nodes: DataFrame, buckets: DataFrame, layouts: DataFrame) -> DataFrame:
         links = verified_links(buckets, layouts, candidates, texts, similarity)
@@ -108,26 +111,44 @@ def _components(
         return work.table(renamed.select("node", "size", F.coalesce("merged", "component").alias("component")))
 
     def merged_with_hubs(nodes: DataFrame, spokes: DataFrame) -> DataFrame:
-        stars = spokes.select(F.col("hub").alias("bucket"), F.lit(0).alias("band"), "node").distinct()
+        stars = spokes.select(F.col("hub").alias("bucket"), F.lit(0).alias("band"), "node", whole).distinct()
         stars = work.table(stars.join(nodes, "node").withColumn("side", (F.col("node") == F.col("bucket")).cast("int")))
         return merged(nodes, stars, bucket_layouts(stars, places))
 
+    def laid_out(nodes: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # Nodes that each need a smaller partner cannot be linked with one another, so lone ones share a side.
+        needs_smaller = ~similarity.is_reached(F.col("size") - F.col("skipped"), 2 * F.col("size"))
+        side = F.when(needs_smaller & (F.col("component") == F.col("node")), -1).otherwise(F.col("component"))
+        buckets = work.table(placed.select(*_BUCKET, "node", "skipped").join(nodes, "node").withColumn("side", side))
+        return buckets, bucket_layouts(buckets, places)
+
     nodes = merged_with_hubs(candidates.select("node", "size", F.col("node").alias("component")), members)
-    tiles_before = math.inf
+    banded, tiles_before = members.select(*_BUCKET, "node", whole), math.inf
     for attempt in count():
-        buckets = work.table(members.drop("hub").join(nodes, "node").withColumn("side", F.col("component")))
-        layouts = bucket_layouts(buckets, places)
+        buckets, layouts = laid_out(nodes, banded)
         crowded = layouts.where(F.col("minor_blocks") > _CROWDED_BLOCKS)
         (tiles,) = crowded.agg(F.sum(F.col("minor_blocks") * (F.col("minor_blocks") + F.col("major_blocks")))).first()
         if not tiles or tiles > tiles_before / 2:
-            return merged(nodes, buckets, layouts).drop("size")
-        nodes, tiles_before = merged_with_hubs(nodes, _random_spokes(buckets, crowded, attempt)), tiles
-
-
-def _random_spokes(buckets: DataFrame, crowded: DataFrame, attempt: int) -> DataFrame:
-    """A random ``hub`` for each crowded bucket, beside itself and each ``node`` of another component."""
+            break
+        at_random = F.xxhash64(F.lit(attempt), *_BUCKET, "node")
+        nodes, tiles_before = merged_with_hubs(nodes, _spokes(buckets, crowded, at_random)), tiles
+
+    # With a single minor block, a bucket's tiles grow only in proportion to its members.
+    large = layouts.where(F.col("minor_blocks") > 1)
+    if not large.isEmpty():
+        regrouped = prefix_buckets(buckets.join(large, _BUCKET, "semi"), candidates, texts, similarity, work)
+        buckets, layouts = laid_out(nodes, regrouped)
+        crowded = layouts.where(F.col("minor_blocks") + F.col("major_blocks") > 2)
+        # The member with the fewest rare shingles is closest to what the others have in common.
+        nodes = merged_with_hubs(nodes, _spokes(buckets, crowded, F.struct("skipped", "node")))
+        buckets, layouts = laid_out(nodes, banded.join(large, _BUCKET, "anti").unionByName(regrouped))
+    return merged(nodes, buckets, layouts).drop("size")
+
+
+def _spokes(buckets: DataFrame, crowded: DataFrame, order: Column) -> DataFrame:
+    """Each crowded bucket's first member in ``order`` as ``hub``, beside itself and each ``node`` of another side."""
     members = buckets.join(crowded, _BUCKET, "semi")
-    drawn = F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(attempt), *_BUCKET, "node"))
+    drawn = F.min_by(F.struct("node", "component"), order)
     hubs = materialize(members.groupBy(_BUCKET).agg(drawn.alias("drawn")))
     is_spoke = (F.col("component") != F.col("drawn.component")) | (F.col("node") == F.col("drawn.node"))
     return members.join(hubs, _BUCKET).where(is_spoke).select(F.col("drawn.node").alias("hub"), "node")

@@ -12,13 +12,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.tasks import map_rows
-from tallyhouse.operators.joins import possible_matches
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.operators.joins import join_groups, possible_matches
+from tallyhouse.plans.scratch import Workspace, materialize
 from tallyhouse.plans.shaping import shuffle_partitions
 
 _TILE = ("bucket", "band", "first_block", "second_block")
@@ -48,13 +48,43 @@ def bucket_layouts(members: DataFrame, block_places: int) -> DataFrame:
     )
 
 
+def prefix_buckets(
+    members: DataFrame, candidates: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """New buckets ``(bucket, band, node, skipped)`` for the members' nodes, in which any two linked ones meet.
+
+    This is prefix filtering with positions (Xiao, Wang, Lin and Yu, 2008). Sets are ordered from their rarest
+    shingle on, and a pair meets in the bucket of the first that it shares. The ``skipped`` shingles before
+    that one are then not shared, so a node enters a bucket only if the rest can still reach the threshold.
+    """
+
+    def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((node, size, similarity.shingle_hashes(text).view(np.int64)) for node, size, text in rows)
+
+    wanted = materialize(candidates.select("node", "size", "row").join(members.select("node"), "node", "semi"))
+    with_texts = _with_texts(wanted, texts).select("node", "size", "text")
+    dealt = with_texts.repartition(shuffle_partitions(texts.sparkSession), "node")
+    sets = work.table(map_rows(dealt, shingle, "node long, size long, shingles array<long>"))
+    held = sets.select("node", "size", F.explode("shingles").alias("bucket"))
+    # Both sides of the join then come from a shuffle of their own, which lets Spark split a frequent shingle.
+    repeated = work.table(held.groupBy("bucket").count().where(F.col("count") > 1))
+    size, rest = F.col("size"), F.col("rest")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    ranked = held.join(repeated, "bucket").withColumn("rest", F.row_number().over(commonest_first).cast("long"))
+    prefixes = work.table(ranked.where(similarity.is_reached(rest, size + rest)).drop("count"))
+    # The smaller set of a linked pair would also reach the threshold with a partner of its own size.
+    smallest = prefixes.where(similarity.is_reached(rest, 2 * size)).groupBy("bucket").agg(F.min(size).alias("least"))
+    in_reach = join_groups(prefixes, smallest, ["bucket"]).where(similarity.is_reached(rest, size + F.col("least")))
+    return work.table(in_reach.select("bucket", F.lit(0).alias("band"), "node", (size - rest).alias("skipped")))
+
+
 def verified_links(
     members: DataFrame, layouts: DataFrame, candidates: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Pairs of components that hold linked texts on different sides of a bucket, enough to connect all such.
 
     Pairs that share an earlier band are left to that band. ``candidates`` gives each node's ``sketch``
-    and ``row``, and ``texts`` each row's ``text``.
+    and ``row``, and ``texts`` each row's ``text``. A member's ``skipped`` shingles count as not shared.
     """
     tiles = _tiles(members, layouts).join(candidates.select("node", "sketch"), "node")
 
@@ -68,16 +98,19 @@ def verified_links(
             yield from _spanning_links([row[4:] for row in in_tile], similarity)
 
     survivors = map_rows(
-        _by_tile(tiles, "block", "node", "side", "component", "sketch"),
+        _by_tile(tiles, "block", "node", "side", "component", "size", "skipped", "sketch"),
         prune,
         "bucket long, band int, first_block long, second_block long, "
         "place int, node long, component long, partners array<int>",
     )
-    wanted = materialize(survivors.join(candidates.select("node", "row"), "node"))
-    with_texts = wanted.join(possible_matches(texts, wanted, ["row"]).dropDuplicates(["row"]), "row")
+    with_texts = _with_texts(materialize(survivors.join(candidates.select("node", "row"), "node")), texts)
     return map_rows(_by_tile(with_texts, "place", "component", "partners", "text"), confirm, "a long, b long")
 
 
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    return wanted.join(possible_matches(texts, wanted, ["row"]).dropDuplicates(["row"]), "row")
+
+
 def _tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each member once per tile that its block is part of. The largest side has the last blocks."""
     minor, major, draw = F.col("minor_blocks"), F.col("major_blocks"), F.xxhash64("node")
@@ -100,12 +133,14 @@ def _survivors(
     members: list[tuple], band: int, first_block: int, second_block: int, similarity: Similarity
 ) -> Iterator[tuple]:
     """The members that are in a plausible pair, each with the places of its later partners."""
-    blocks, nodes, sides, components, sketches = zip(*members)
+    blocks, nodes, sides, components, sizes, skipped, sketches = zip(*members)
     places, sides, in_first = np.arange(len(members)), np.array(sides), blocks.count(first_block)
     # Pairs inside a block belong to its tile with the next block, which always exists.
     last_skipped = places[:in_first, None] if second_block == first_block + 1 else in_first - 1
     sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(members), -1)
     is_due = (sides[:in_first, None] != sides) & (places > last_skipped)
+    sizes, rests = np.array(sizes), np.subtract(sizes, skipped)
+    is_due &= similarity.is_reached(np.minimum(rests[:in_first, None], rests), sizes[:in_first, None] + sizes)
     pairs = similarity.plausible_pairs(sketches, np.argwhere(is_due))
     if len(pairs):
         pairs = pairs[~similarity.share_band_before(band, sketches, pairs)]

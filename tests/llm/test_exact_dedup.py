@@ -47,6 +47,13 @@ def test_one_whole_row_of_each_text_stays(spark):
     assert bag(kept.select("doc_id")) == bag(verdict[:1] for verdict in by_hand(ROWS) if verdict[3])
 
 
+def test_rows_without_copies_stay_in_the_tasks_that_read_them(spark):
+    rows = spark.range(0, 200, numPartitions=5).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"))
+    placed = ["doc_id", F.spark_partition_id()]
+    kept = drop_exact_duplicates(rows.replace("0", "C7"))
+    assert bag(kept.select(*placed)) == bag(rows.select(*placed).where("doc_id > 0"))
+
+
 def test_case_can_be_made_to_count(spark):
     found = find_exact_duplicates(documents(spark, [(1, "a"), (2, "A"), (3, "a")]), fold_case=False)
     assert bag(found.select("doc_id", "keep_id")) == bag([(1, 3), (2, 2), (3, 3)])

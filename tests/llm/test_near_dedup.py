@@ -96,6 +96,22 @@ def test_a_crowd_whose_first_hub_is_no_near_copy_is_connected_by_another(spark,
     assert bag(found.select("component_id")) == bag([(0,), *[(1,)] * 199]) and widest == [1, 1, 1]
 
 
+def test_heavily_edited_copies_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    def recording(members, layouts, *rest):
+        tile_rows.append(near_links._tiles(members, layouts).count())
+        return near_links.verified_links(members, layouts, *rest)
+
+    tile_rows, similarity, chance = [], Similarity(shingle_words=1), random.Random(4)
+    monkeypatch.setattr(near_dedup, "verified_links", recording)
+    # Equal sketches put all texts into the same buckets and prune no pair.
+    similarity.sketch, similarity.bands = lambda hashes: bytes(288), 2
+    distant = [edited(numbered("w", 0, 100), 15, chance) for _ in range(200)]
+    close = [edited(numbered("w", 0, 100), edits, chance) for edits in range(13)]
+    rows = list(enumerate([*distant, *close, edited(distant[7], 11, chance), " ".join(distant[9].split()[:80])]))
+    found = find_near_duplicates(frame(spark, "doc_id long, text string", rows), similarity, block_places=8)
+    assert bag(found.drop("row_key")) == bag(by_hand(rows, 1)) and sum(tile_rows) < 10 * len(rows)
+
+
 class TestSequentialTest:
     SIMILARITY = Similarity(shingle_words=1)
 
