@@ -19,7 +19,9 @@ MIN_BACKFILL_BATCHES = 3
 _ARRIVAL_ORDER = {"salary_pages": "fetch_id"}
 # The note that names a finished copy.
 _FINISHED = "finished.txt"
-_BYTES_PER_FILE = 128 << 20
+# The task that writes a file sorts its rows unpacked, which takes many times their size in Parquet.
+_BYTES_PER_FILE = 16 << 20
+_ROWS_PER_FILE = 1 << 19
 # Small row groups let many tasks share a batch that few tasks wrote.
 _ROW_GROUP_BYTES = 2 << 20
 
@@ -48,7 +50,8 @@ class Backfill:
             if in_order and largest <= size // batches:
                 self.stream = read_arrivals(spark, path, table, size // batches)
                 return
-            name, files_per_load = uuid.uuid4().hex, 1 + size // batches // _BYTES_PER_FILE
+            files = max(size // _BYTES_PER_FILE, rows.count() // _ROWS_PER_FILE)
+            name, files_per_load = uuid.uuid4().hex, 1 + files // batches
             _copy_in_loads(rows, arrival, batches, files_per_load, copies.subfolder(f"{name}/waiting"))
             copies.publish_text(_FINISHED, name)
         self._copy = copies.subfolder(copies.read_text(_FINISHED))

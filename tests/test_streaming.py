@@ -84,6 +84,19 @@ def test_a_backfill_delivers_bounded_batches_in_order_of_arrival(spark, source,
     assert (tmp_path / "job/backfill").exists() == (layout != "in order")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_monthly_top_sellers,
+    ],
+)
+def test_a_backfill_is_copied_by_tasks_of_bounded_size(spark, source, tmp_path, monkeypatch, query):
+    monkeypatch.setattr("tallyhouse.streaming.arrivals._ROWS_PER_FILE", 16)
+    monkeypatch.setattr(queries, "scratch_folder", lambda spark, label: str(tmp_path))
+    assert_matches_sql(query(spark, source), sql_definition(query), source)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("backfill/**/*.parquet")) <= 32
+
+
 def test_a_run_clears_the_files_that_it_has_replaced(spark, source, tmp_path):
     job = LargeVisits(spark, str(tmp_path))
     found = job.backfill(source, clear_replaced=True)
