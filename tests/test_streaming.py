@@ -92,6 +92,7 @@ def test_a_backfill_delivers_bounded_batches_in_order_of_arrival(spark, source,
         queries.stream_conversion_orders,
         queries.stream_large_tickets,
         queries.stream_customer_loyalty,
+        queries.stream_weekly_orders,
     ],
 )
 def test_a_backfill_is_copied_by_tasks_of_bounded_size(spark, source, tmp_path, monkeypatch, query):
