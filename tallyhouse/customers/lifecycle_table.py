@@ -24,6 +24,9 @@ from tallyhouse.sources.loads import LoadWindow
 from tallyhouse.sources.stored import StoredTable
 
 _WEEK_ROW_KEY = ["customer_id", "order_week", "week_counter"]
+_ROWS_PER_TASK = 1 << 19
+# Spark deals files to readers by their bytes. Idle weeks take so few that large files would leave cores idle.
+_ROWS_PER_FILE = 1 << 17
 
 
 class LifecycleTable:
@@ -33,7 +36,7 @@ class LifecycleTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES):
-        self._rows = StoredTable(spark, location)
+        self._rows = StoredTable(spark, location, rows_per_file=_ROWS_PER_FILE)
         self._retractions = StoredTable(spark, f"{location}/retractions", slice_by=F.col("retracted_by"))
         self._broadcast_limit_bytes = broadcast_limit_bytes
 
@@ -41,11 +44,12 @@ class LifecycleTable:
         """Replace the table with one for the facts loaded before ``until``, and return its rows in sort order.
 
         The files are in that order too, but Spark reads files in no fixed one. Instead of sorting the
-        table again, the result expands the same checkpoint of sorted stretches from which it was written.
+        table again, the result sorts and expands the same checkpoint of stretches from which it was written.
         """
         star, as_of = star.checked(), as_of or date.today()
         window, calendar = LoadWindow.after({}, until, star.orders, star.conversions), Calendar.until(star.dates, as_of)
-        rows = weekly_rows(materialize(in_table_order(stretches(_known(star, window), calendar))), calendar)
+        compact = materialize(stretches(_known(star, window), calendar))
+        rows = weekly_rows(in_table_order(compact, _ROWS_PER_TASK), calendar)
         self._rows.replace(rows, _progress(window, as_of, revision=0, retracting=[]))
         return rows
 

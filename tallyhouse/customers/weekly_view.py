@@ -11,6 +11,7 @@ count every repeat. Stretches carry that number as a weight, so a customer's win
 two rows per calendar week, whatever the number of orders, conversions or repeats.
 """
 
+import math
 from dataclasses import replace
 from datetime import date
 
@@ -39,6 +40,7 @@ _TERM_COLUMNS = (
     *FIRST_ORDER_COLUMNS,
 )
 _RUNNING_COLUMNS = ("cum_revenue", "cum_revenue_lifetime", "loyalty", "loyalty_lifetime")
+_OWNER = ["owner_id", "is_anonymous"]
 
 # Equal first-order rows are counted, not listed. One row stands for at most this many of them.
 _REPEATS_PER_ROW = 1024
@@ -60,26 +62,40 @@ def stretches(star: Star, calendar: Calendar, wanted: DataFrame | None = None) -
     ``wanted`` has rows ``(customer_id, since_no)`` and narrows the result to those customers, each
     from that week on.
     """
-    chosen = star
+    chosen, conversions = star, star.conversions
     if wanted is not None:
         chosen = replace(star, customers=star.customers.join(wanted, "customer_id", "semi"))
-    # A first order may be anyone's, so it is looked up in the whole star.
-    terms = _terms(chosen, _numbered_first_orders(star), calendar)
+        conversions = chosen.with_customer(conversions)
+    # A first order may be anyone's, so it is looked up among all customers.
+    terms = _terms(chosen, _numbered_first_orders(replace(star, conversions=conversions)), calendar)
     terms = materialize(terms.withColumn("since_no", F.lit(0)) if wanted is None else terms.join(wanted, "customer_id"))
     # The repeats of one week must all precede the next week, so repeated stretches become single weeks.
     step = F.when(F.col("repeats") > 1, 1).otherwise(MAX_WEEKS)
+    # The windows leave the stretches sorted by owner. An equality would be one more join key and shuffle them again.
+    is_own_term = F.col("conversion_id").between(F.col("term_id"), F.col("term_id"))
     return (
         _running_totals(terms, chosen, calendar)
-        .join(terms, "conversion_id")
+        .join(_with_owner(terms), _OWNER)
+        .where(is_own_term)
         .where(F.col("end_no") >= F.col("since_no"))
         .withColumn("from_week_no", F.explode(F.sequence(F.greatest("start_no", "since_no"), "end_no", step)))
         .withColumn("to_week_no", F.least(F.col("from_week_no") + step - 1, "end_no"))
     )
 
 
-def in_table_order(compact: DataFrame) -> DataFrame:
-    """Stretches in the order that makes their weeks follow customer, conversion date and week."""
-    return compact.orderBy("customer_id", F.asc_nulls_last("conversion_date"), "from_week_no", "first_repeat")
+def in_table_order(compact: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Stretches in the order that makes their weeks follow customer, conversion date and week.
+
+    Spark sizes tasks by the bytes of the stretches. With ``rows_per_task``, their number follows the
+    weekly rows instead, rounded up to fill all cores. Counting those takes a pass over the stretches.
+    """
+    order = ["customer_id", F.asc_nulls_last("conversion_date"), "from_week_no", "first_repeat"]
+    if rows_per_task is None:
+        return compact.orderBy(*order)
+    weeks, repeats = F.col("to_week_no") - F.col("from_week_no") + 1, F.col("last_repeat") - F.col("first_repeat") + 1
+    rows, cores = compact.agg(F.sum(weeks * repeats)).first()[0], compact.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil((rows or 1) / (cores * rows_per_task))
+    return compact.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def weekly_rows(compact: DataFrame, calendar: Calendar) -> DataFrame:
@@ -127,12 +143,17 @@ def _terms(star: Star, numbered_first_orders: DataFrame, calendar: Calendar) ->
     )
 
 
+def _with_owner(rows: DataFrame) -> DataFrame:
+    """Add the customer as keys without nulls, which a join matches just as a window groups them."""
+    return rows.withColumns({"owner_id": or_zero("customer_id"), "is_anonymous": F.col("customer_id").isNull()})
+
+
 def _running_totals(terms: DataFrame, star: Star, calendar: Calendar) -> DataFrame:
     """One row per stretch, from week ``start_no`` to ``end_no``, with its order ``amounts`` and running totals."""
     term_starts = terms.where(F.col("first_repeat") == 1).select(
         "customer_id",
         F.col("term_start_no").alias("start_no"),
-        F.struct("conversion_id", "conversion_date", "repeats").alias("term"),
+        F.struct(F.col("conversion_id").alias("term_id"), "conversion_date", "repeats").alias("term"),
     )
     order_weeks = (
         star.resolved_orders(calendar)
@@ -141,13 +162,13 @@ def _running_totals(terms: DataFrame, star: Star, calendar: Calendar) -> DataFra
         .agg(F.lit(1).alias("had_delivery"), F.struct(*order_totals()).alias("amounts"))
     )
     # Within a week the term's start precedes the orders, whose stretch then leaves it an empty one.
-    timeline = Window.partitionBy("customer_id").orderBy("start_no", F.asc_nulls_first("had_delivery"))
+    timeline = Window.partitionBy(*_OWNER).orderBy("start_no", F.asc_nulls_first("had_delivery"))
     so_far = (Window.unboundedPreceding, Window.currentRow)
     lifetime = timeline.rowsBetween(*so_far)
-    same_date = Window.partitionBy("customer_id", "conversion_date").orderBy("start_no").rowsBetween(*so_far)
+    same_date = Window.partitionBy(*_OWNER, "conversion_date").orderBy("start_no").rowsBetween(*so_far)
     repeats = F.col("repeats")
     return (
-        order_weeks.unionByName(term_starts, allowMissingColumns=True)
+        _with_owner(order_weeks.unionByName(term_starts, allowMissingColumns=True))
         .withColumns(
             {
                 "term": F.last("term", ignorenulls=True).over(lifetime),
@@ -164,7 +185,8 @@ def _running_totals(terms: DataFrame, star: Star, calendar: Calendar) -> DataFra
             }
         )
         .select(
-            "conversion_id",
+            *_OWNER,
+            "term_id",
             "start_no",
             "end_no",
             "amounts",

@@ -70,13 +70,16 @@ class StoredTable:
     """A table in ``location``, split by the value of ``slice_by`` so that updates rewrite only a part.
 
     ``slice_by`` must have a modest number of values, such as months or key blocks. Readers need not
-    give it.
+    give it. With ``rows_per_file``, no file that is written holds more rows than that.
     """
 
-    def __init__(self, spark: SparkSession, location: str, slice_by: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, slice_by: Column | None = None, rows_per_file: int | None = None
+    ):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._slice_by = slice_by
+        self._write_options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
@@ -193,13 +196,13 @@ class StoredTable:
         self._own_writes.add(write)
         path = f"{self._folder.location}/{write}"
         if self._slice_by is None:
-            rows.write.parquet(path)
+            rows.write.options(**self._write_options).parquet(path)
             return {_DEFAULT_SLICE: write}
         sliced = rows.withColumn(_SLICE, self._slice_name())
         if not has_few_slices:
             # Rebalancing gives a small slice one file and splits a large one over many tasks.
             sliced = sliced.hint("rebalance", _SLICE)
-        sliced.write.partitionBy(_SLICE).parquet(path)
+        sliced.write.options(**self._write_options).partitionBy(_SLICE).parquet(path)
         return self._slice_folders(write)
 
     def _slice_folders(self, write: str) -> dict[str, str]:

@@ -65,6 +65,12 @@ class TestLifecycleTable:
         revenue = 15 * copies * copies
         assert {tuple(row[name] for name in RUNNING) for row in rows} == {(revenue, revenue + 13, copies, copies + 1)}
 
+    def test_a_customer_without_an_id_stays_apart_from_customer_zero(self, spark):
+        star = star_of(spark, CONVERSIONS, ORDERS)
+        customers = table(spark, "dim_customer", [{"sk_customer": 1}, {"sk_customer": 2, "customer_id": 0}])
+        found = customer_360(replace(star, customers=customers), AS_OF)
+        assert bag(found.drop("customer_id")) == bag(customer_360(star, AS_OF).drop("customer_id"))
+
     def test_a_cut_off_before_the_calendar_gives_no_rows(self, spark):
         assert customer_360(star_of(spark, CONVERSIONS, ORDERS), date(2000, 1, 1)).isEmpty()
 
@@ -76,6 +82,21 @@ class TestLifecycleTable:
         files = sorted(StoredTable(spark, str(tmp_path)).read().inputFiles())
         assert [row for file in files for row in pq.read_table(file).to_pylist()] == rows
 
+    def test_files_are_bounded_in_rows_and_stay_sorted(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("tallyhouse.customers.lifecycle_table._ROWS_PER_TASK", 4)
+        monkeypatch.setattr("tallyhouse.customers.lifecycle_table._ROWS_PER_FILE", 3)
+        star = star_of(spark, CONVERSIONS, ORDERS + [ORDERS[2]] * 19)
+        LifecycleTable(spark, str(tmp_path)).build(star, AS_OF)
+        files = [pq.read_table(file).to_pylist() for file in sorted(tmp_path.glob("data/*/*.parquet"))]
+        assert max(map(len, files)) == 3
+        assert [row for file in files for row in file] == [row.asDict() for row in customer_360(star, AS_OF).collect()]
+
+    def test_a_refresh_finds_a_first_order_of_an_unaffected_customer(self, spark, tmp_path):
+        conversions = [conversion(1, customer=1, day="2023-01-24", order_number=19)]
+        star, lifecycle = star_of(spark, conversions, [ORDERS[3]]), LifecycleTable(spark, str(tmp_path))
+        lifecycle.build(star, AS_OF, until=datetime(2023, 1, 10))
+        assert bag(lifecycle.refresh(star, AS_OF).select("first_order_number")) == bag([(19,), (19,)])
+
     def test_every_input_is_checked_before_anything_is_written(self, spark, awkward_star, tmp_path):
         with pytest.raises(SchemaError, match="dim_product"):
             LifecycleTable(spark, str(tmp_path)).build(replace(awkward_star, products=awkward_star.customers))

@@ -12,14 +12,16 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import named_queries
+from tallyhouse.customers.weekly_view import stretches
 from tallyhouse.definitions import sql_definition
 from tallyhouse.operators import ranking, running
+from tallyhouse.operators.weeks import Calendar
 from tallyhouse.plans import scratch, shaping
 from tallyhouse.plans.parallel import concurrently
 from tallyhouse.sources import rest
 from tests import awkward
 from tests.comparison import assert_matches_sql
-from tests.frames import bag, star_of
+from tests.frames import bag, conversion, star_of
 
 
 def plan_of(rows):
@@ -122,6 +124,12 @@ class TestCustomersTooManyToBroadcast:
         assert len(re.findall(r"\) Exchange\nInput .*details", plan_of(summed))) == 1
         assert summed.count() == 100
 
+    def test_stretches_meet_their_terms_without_another_shuffle(self, session):
+        star = star_of(session, [conversion(1, 1, "2023-01-03"), conversion(2, 1, "2023-01-24")])
+        compact = stretches(star, Calendar.whole(star.dates))
+        assert not re.findall(r"\) Exchange\nInput .*cum_revenue", plan_of(compact))
+        assert bag(compact.select("conversion_id")) == bag([(1,), (2,)])
+
     @pytest.mark.parametrize("name", ["customer_360_view", "star_integrity_audit", "stream_weekly_orders"])
     def test_results_stay_the_same(self, session, tmp_path, name):
         query, source = named_queries()[name], awkward.write_tables(tmp_path, 200, seed=3)
