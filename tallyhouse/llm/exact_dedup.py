@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm.frames import bytes_of, keep_one_of_each, row_key
 from tallyhouse.llm.hash_buckets import KEY_BITS, Bucket, read_pages, update_range
 from tallyhouse.llm.tasks import map_rows, text_pieces
-from tallyhouse.plans.scratch import Workspace, materialize
+from tallyhouse.plans.scratch import Workspace, materialize_packed
 from tallyhouse.plans.shaping import shuffle_partitions
 from tallyhouse.sources.files import Folder
 
@@ -76,7 +76,8 @@ class TextIndex:
         with Workspace(self._spark, "text-batches") as work:
             batches = work.table(_batches_of_copies(rows, **self._settings))
             self._insert(batches).write.parquet(f"{self._folder.location}/{name}")
-            verdicts = materialize(_per_row(batches, self._entries(self._read_directory(name).where("touched"))))
+            entries = self._entries(self._read_directory(name).where("touched"))
+            verdicts = materialize_packed(_per_row(batches, entries))
         self._folder.publish_text(f"loads/{number:010d}", json.dumps({"directory": name, "settings": self._settings}))
         return verdicts
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import possible_matches
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize_packed
 from tallyhouse.plans.shaping import shuffle_partitions
 
 MAX_LABELS = 1000
@@ -43,7 +43,7 @@ def keep_one_of_each(documents: DataFrame, verdicts: DataFrame, id_column: str,
     """
     key, copy = unused_name(documents, "key"), unused_name(documents, "copy")
     by_key = verdicts.groupBy(F.col("row_key").alias(key)).agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
-    contested = materialize(by_key.where((F.col("rows") > 1) | ~F.col("kept")))
+    contested = materialize_packed(by_key.where((F.col("rows") > 1) | ~F.col("kept")))
     keyed = documents.withColumn(key, row_key(id_column, text_column))
     doubtful, certain = (possible_matches(keyed, contested, [key], how) for how in ("semi", "anti"))
     others = F.struct(*[named(name) for name in documents.columns if name != text_column])

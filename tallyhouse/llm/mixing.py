@@ -24,7 +24,7 @@ from tallyhouse.functions.columns import named
 from tallyhouse.llm.frames import id_of, unused_name
 from tallyhouse.operators.intervals import repeat_rows
 from tallyhouse.operators.running import with_range_band, with_running_totals
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize, materialize_packed
 from tallyhouse.plans.shaping import shuffle_partitions
 
 
@@ -170,7 +170,7 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
 
 def _plan(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """One row per scheduled source: its number of ``blocks``, and its ``turns`` in the ``cycle``."""
-    weighted = materialize(sizes.withColumn("weight", _weight(mixture)).where(F.col("weight") > 0))
+    weighted = materialize_packed(sizes.withColumn("weight", _weight(mixture)).where(F.col("weight") > 0))
     if weighted.count() > mixture.resolution:
         raise ValueError(f"more than {mixture.resolution} sources: group them, or raise the resolution")
     blocks = _floor_divide(F.col("documents") + mixture.block_documents - 1, F.lit(mixture.block_documents))

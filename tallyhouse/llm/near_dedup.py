@@ -22,7 +22,7 @@ from tallyhouse.llm.near_links import bucket_layouts, prefix_buckets, verified_l
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import possible_matches
-from tallyhouse.plans.scratch import Workspace, materialize
+from tallyhouse.plans.scratch import Workspace, materialize_packed
 
 _BUCKET = ["bucket", "band"]
 # With more blocks than this outside a bucket's largest component, trying another hub is cheaper than all tiles.
@@ -48,13 +48,13 @@ def find_near_duplicates(
     """
     similarity = similarity or Similarity()
     rows = documents.select(row_key(id_column, text_column).alias("row"), bytes_of(text_column).alias("text"))
-    with Workspace(documents.sparkSession, "near-dedup") as work:
+    with Workspace(documents.sparkSession, "near-dedup", pack=True) as work:
         profiles = work.table(_profiles(rows, similarity))
         sets = work.table(_distinct_sets(profiles))
         members = work.table(_bucket_members(sets, similarity))
         candidates = sets.drop("digest", "salts").join(members.select("node").distinct(), "node", "semi")
         components = _components(members, work.table(candidates), rows, similarity, block_places, work)
-        return materialize(_verdicts(profiles, sets, components))
+        return materialize_packed(_verdicts(profiles, sets, components))
 
 
 def drop_near_duplicates(
@@ -95,7 +95,7 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     placed = sets.select("node", F.posexplode(keys).alias("band", "bucket"))
     buckets = placed.groupBy(_BUCKET).agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
     # Both sides of the join then come from a shuffle of their own, which lets Spark split a huge bucket.
-    shared = materialize(buckets.where(F.col("nodes") > 1).drop("nodes"))
+    shared = materialize_packed(buckets.where(F.col("nodes") > 1).drop("nodes"))
     return possible_matches(placed, shared, _BUCKET).join(shared, _BUCKET)
 
 
@@ -107,7 +107,8 @@ def _components(
 
     def merged(nodes: DataFrame, buckets: DataFrame, layouts: DataFrame) -> DataFrame:
         links = verified_links(buckets, layouts, candidates, texts, similarity)
-        renamed = nodes.join(materialize(connected_components(links)).toDF("component", "merged"), "component", "left")
+        names = materialize_packed(connected_components(links)).toDF("component", "merged")
+        renamed = nodes.join(names, "component", "left")
         return work.table(renamed.select("node", "size", F.coalesce("merged", "component").alias("component")))
 
     def merged_with_hubs(nodes: DataFrame, spokes: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def _spokes(buckets: DataFrame, crowded: DataFrame, order: Column) -> DataFrame:
     """Each crowded bucket's first member in ``order`` as ``hub``, beside itself and each ``node`` of another side."""
     members = buckets.join(crowded, _BUCKET, "semi")
     drawn = F.min_by(F.struct("node", "component"), order)
-    hubs = materialize(members.groupBy(_BUCKET).agg(drawn.alias("drawn")))
+    hubs = materialize_packed(members.groupBy(_BUCKET).agg(drawn.alias("drawn")))
     is_spoke = (F.col("component") != F.col("drawn.component")) | (F.col("node") == F.col("drawn.node"))
     return members.join(hubs, _BUCKET).where(is_spoke).select(F.col("drawn.node").alias("hub"), "node")
 
@@ -161,7 +162,7 @@ def _verdicts(profiles: DataFrame, sets: DataFrame, components: DataFrame) -> Da
         F.struct("lacks_id", "row", "node").alias("member"),
         F.coalesce("component", "node").alias("component"),
     )
-    led = with_group_values(materialize(placed), "component", {"first": F.min("member")}, "digest")
+    led = with_group_values(materialize_packed(placed), "component", {"first": F.min("member")}, "digest")
     judged = profiles.join(led.select("digest", "first", F.explode("salts").alias("salt")), ["digest", "salt"], "left")
     is_alone = F.col("digest").isNull()
     return judged.select(

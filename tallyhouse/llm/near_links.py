@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.joins import join_groups, possible_matches
-from tallyhouse.plans.scratch import Workspace, materialize
+from tallyhouse.plans.scratch import Workspace, materialize_packed
 from tallyhouse.plans.shaping import shuffle_partitions
 
 _TILE = ("bucket", "band", "first_block", "second_block")
@@ -32,7 +32,7 @@ def bucket_layouts(members: DataFrame, block_places: int) -> DataFrame:
     ``members`` has the columns ``bucket``, ``band``, ``node``, ``size``, ``side`` and ``component``.
     """
     places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)).alias("places")
-    return materialize(
+    return materialize_packed(
         members.groupBy("bucket", "band", "side")
         .agg(places)
         .groupBy("bucket", "band")
@@ -61,7 +61,7 @@ def prefix_buckets(
     def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((node, size, similarity.shingle_hashes(text).view(np.int64)) for node, size, text in rows)
 
-    wanted = materialize(candidates.select("node", "size", "row").join(members.select("node"), "node", "semi"))
+    wanted = materialize_packed(candidates.select("node", "size", "row").join(members.select("node"), "node", "semi"))
     with_texts = _with_texts(wanted, texts).select("node", "size", "text")
     dealt = with_texts.repartition(shuffle_partitions(texts.sparkSession), "node")
     sets = work.table(map_rows(dealt, shingle, "node long, size long, shingles array<long>"))
@@ -103,7 +103,7 @@ def verified_links(
         "bucket long, band int, first_block long, second_block long, "
         "place int, node long, component long, partners array<int>",
     )
-    with_texts = _with_texts(materialize(survivors.join(candidates.select("node", "row"), "node")), texts)
+    with_texts = _with_texts(materialize_packed(survivors.join(candidates.select("node", "row"), "node")), texts)
     return map_rows(_by_tile(with_texts, "place", "component", "partners", "text"), confirm, "a long, b long")
 
 

@@ -26,7 +26,7 @@ from tallyhouse.functions.columns import named
 from tallyhouse.llm.deobfuscation import fit_character_model, restore_texts, shared_restorer
 from tallyhouse.llm.frames import bytes_of, id_of, sample_per_label
 from tallyhouse.llm.tasks import map_rows, per_worker
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize_packed
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = range(3, 9)
@@ -85,12 +85,12 @@ def fit_toxicity_model(
     character_model = fit_character_model(documents, text_column=text_column)
     marked = labels.select(id_of(id_column).alias("id"), (named(label_column).cast("int") > 0).alias("toxic")).dropna()
     unique = marked.groupBy("id").agg(F.max("toxic").cast("long").alias("label"))
-    sample = sample_per_label(materialize(unique), max_documents, F.xxhash64("id"))
+    sample = sample_per_label(materialize_packed(unique), max_documents, F.xxhash64("id"))
     texts = documents.select(id_of(id_column).alias("id"), bytes_of(text_column).alias("text"))
     chosen = texts.join(F.broadcast(sample), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
     dealt = chosen.repartition(documents.sparkSession.sparkContext.defaultParallelism, "text")
     distinct = dealt.groupBy("text").agg(F.max("label").alias("label"))
-    examples = materialize(restore_texts(distinct, character_model, id_column="label").toDF("label", "text"))
+    examples = materialize_packed(restore_texts(distinct, character_model, id_column="label").toDF("label", "text"))
 
     cues, significance = _telling_cues(examples, max_cues)
     penalties = _LASSO * (_CHANCE_SIGNIFICANCE / significance) ** 4
@@ -179,7 +179,7 @@ def _telling_cues(examples: DataFrame, limit: int) -> tuple[list[str], np.ndarra
 
     partial = map_rows(examples, count, "cue string, toxic long, clean long, toxic_texts long")
     totals = partial.groupBy("cue").agg(*[F.sum(name).alias(name) for name in partial.columns[1:]])
-    counted = materialize(totals.where(F.col("toxic_texts") >= _MIN_TOXIC_TEXTS))
+    counted = materialize_packed(totals.where(F.col("toxic_texts") >= _MIN_TOXIC_TEXTS))
     words = counted.where(F.col("cue") == _ANY_WORD).first()
     if words is None or not words.clean:
         return [], np.empty(0)

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize_packed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,19 +20,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The first pass takes the least neighbour instead, so stars whose hubs come first need no second.
     """
-    edges = materialize(edges.toDF("a", "b"))
+    edges = materialize_packed(edges.toDF("a", "b"))
     merges = []
     for salt in count():
         ends = F.array("a", "b")
         neighbours = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
         chosen = F.min_by("neighbour", F.xxhash64(F.lit(salt), "neighbour")) if salt else F.min("neighbour")
-        merge = materialize(
+        merge = materialize_packed(
             neighbours.select("node", F.explode("ends").alias("neighbour"))
             .groupBy("node")
             .agg(chosen.alias("component"))
         )
         merges.append(merge)
-        edges = materialize(
+        edges = materialize_packed(
             edges.join(merge.toDF("a", "new_a"), "a")
             .join(merge.toDF("b", "new_b"), "b")
             .where(F.col("new_a") != F.col("new_b"))

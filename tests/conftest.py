@@ -46,6 +46,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def unmerged_spark(spark: SparkSession) -> SparkSession:
+    """A session whose shuffles keep all their partitions, however small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def sample_tables(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)

@@ -58,6 +58,29 @@ def test_each_stage_removes_its_faults_and_nothing_else(spark, tmp_path):
     assert bag(tokenized.select("doc_id")) == ids[4]
 
 
+def test_small_checkpoints_take_one_file_and_tokens_stay_if_shuffles_are_not_merged(
+    spark, unmerged_spark, tmp_path, monkeypatch
+):
+    def recording(rows):
+        stored = checkpoint(rows)
+        files.append(stored.rdd.getNumPartitions())
+        return stored
+
+    clean = [(number, prose(number, 80), f"source{number % 3}") for number in range(1000, 1060)]
+    toxic = [(number, f"{prose(number, 80)} idiot", None) for number in range(2000, 2015)]
+    exact = [(number, prose(1001, 80), None) for number in range(30)]
+    near = [(number, f"{prose(1002, 80)} {number}", None) for number in range(3000, 3030)]
+    write_tables(spark, tmp_path, clean + toxic + exact + near, [(row[0], int(row in toxic)) for row in clean + toxic])
+    expected = corpus_pipeline.tokenize(spark, documents(spark, clean, COLUMNS), str(tmp_path))
+    files, checkpoint = [], type(expected).checkpoint
+    monkeypatch.setattr(type(expected), "checkpoint", recording)
+
+    tokenized = corpus_pipeline.run(unmerged_spark, str(tmp_path))
+
+    assert bag(tokenized.drop("ids")) == bag(expected.drop("ids"))
+    assert max(files) == 1
+
+
 def test_no_documents_give_no_tokens_and_executors_need_no_package(spark, tmp_path, python_tasks, monkeypatch):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

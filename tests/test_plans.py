@@ -8,7 +8,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import named_queries
@@ -155,6 +155,30 @@ def test_a_workspace_removes_its_tables_when_it_ends(spark):
     assert not work.names() and kept.count() == 5
 
 
+@pytest.mark.parametrize("size", [0, 40])
+def test_few_rows_are_computed_in_all_their_tasks_and_packed_into_one_file(unmerged_spark, size):
+    rows = unmerged_spark.range(40, numPartitions=20).withColumn("task", F.spark_partition_id()).where(f"id < {size}")
+    expected, kept = bag((number, number // 2) for number in range(size)), scratch.materialize_packed(rows)
+    assert kept.rdd.getNumPartitions() == 1 and bag(kept) == expected
+    with scratch.Workspace(unmerged_spark, "test", pack=True) as work:
+        table = work.table(rows)
+        assert len(table.inputFiles()) == 1 and bag(table) == expected
+    assert rows.storageLevel == StorageLevel.NONE
+
+
+def test_packed_files_grow_in_number_with_the_rows(unmerged_spark, monkeypatch):
+    rows = unmerged_spark.range(1000, 3000, numPartitions=40)
+    monkeypatch.setattr(scratch, "_MAX_FILE_BYTES", shaping.measured_bytes(rows) // 20)
+    packed = [scratch.materialize_packed(some) for some in (rows.where("id % 2 = 0"), rows)]
+    assert [(some.rdd.getNumPartitions(), some.count()) for some in packed] == [(10, 1000), (20, 2000)]
+
+
+def test_packing_leaves_the_callers_cache_in_place(unmerged_spark):
+    rows = unmerged_spark.range(7).cache()
+    assert scratch.materialize_packed(rows).count() == 7 and rows.storageLevel.useMemory
+    rows.unpersist()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
